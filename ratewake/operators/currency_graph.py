@@ -1,0 +1,143 @@
+"""Currencies as a graph whose edges are the quoted pairs.
+
+Spark first reduces the candles to one edge per pair and period. Each period's graph is then
+solved in its own task, where its size depends on the pairs quoted and not on their bars.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratewake.functions.prices import is_tradable, pair_legs
+from ratewake.functions.times import month_label
+from ratewake.operators.bars import period_moves
+
+
+def conversion_rates(candles: DataFrame, anchor: str = "USD") -> DataFrame:
+    """Each currency's daily ``value`` in ``anchor``, through the shortest chain of pairs.
+
+    ``via`` is the next currency on that chain, the smallest code among equals. Currencies that
+    cannot reach the anchor on a day have nulls.
+    """
+
+    def value_day(links: pd.DataFrame) -> pd.DataFrame:
+        return _chain_values(links, anchor).assign(day=links["day"].iloc[0])
+
+    days = period_moves(_tradable(candles), F.to_date("timestamp").alias("day"))
+    return (
+        _with_legs(days)
+        .select("day", "base", "quote", "close")
+        .groupBy("day")
+        .applyInPandas(value_day, "day DATE, currency STRING, hops INT, via STRING, value DOUBLE")
+    )
+
+
+def strengths(candles: DataFrame) -> DataFrame:
+    """Per month, the currency strengths whose ratios best explain the moves of all pairs.
+
+    The fit is least squares on log returns, centred within each connected group of currencies.
+    """
+    months = period_moves(_tradable(candles), F.trunc("timestamp", "month").alias("month"))
+    log_return = F.log(F.col("close") / F.col("open")).alias("log_return")
+    return (
+        _with_legs(months)
+        .select(month_label("month").alias("year_month"), "base", "quote", log_return)
+        .groupBy("year_month")
+        .applyInPandas(
+            _fit_strengths,
+            "year_month STRING, currency STRING, group_code STRING, n_pairs LONG, strength DOUBLE",
+        )
+    )
+
+
+def _tradable(candles: DataFrame) -> DataFrame:
+    return candles.where(is_tradable(F.col("pair")))
+
+
+def _with_legs(moves: DataFrame) -> DataFrame:
+    return moves.withColumns(dict(zip(("base", "quote"), pair_legs())))
+
+
+def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted currency codes, and each edge's base and quote as places among them."""
+    codes, places = np.unique([*edges["base"], *edges["quote"]], return_inverse=True)
+    return codes.astype(object), places[: len(edges)], places[len(edges) :]
+
+
+def _chain_values(links: pd.DataFrame, anchor: str) -> pd.DataFrame:
+    codes, base, quote = _numbered(links)
+    close = links["close"].to_numpy()
+    # One unit of `source` is worth `rate` of `target`. Steps are sorted by preference: the
+    # smallest target first and, of a pair quoted both ways, the spelling that sorts first.
+    source, target = np.concatenate([base, quote]), np.concatenate([quote, base])
+    preferred = np.lexsort((np.tile(base, 2), target))
+    source, target = source[preferred], target[preferred]
+    rate = np.concatenate([close, 1 / close])[preferred]
+
+    hops = np.where(codes == anchor, 0, -1)
+    value = np.where(codes == anchor, 1.0, np.nan)
+    via = np.full(len(codes), None)
+    while len(steps := np.flatnonzero((hops[source] < 0) & (hops[target] >= 0))):
+        reached, first = np.unique(source[steps], return_index=True)
+        through = target[steps[first]]
+        hops[reached] = hops[through] + 1
+        via[reached] = codes[through]
+        value[reached] = rate[steps[first]] * value[through]
+    known_hops = pd.arrays.IntegerArray(hops.astype("int32"), hops < 0)
+    return pd.DataFrame({"currency": codes, "hops": known_hops, "via": via, "value": value})
+
+
+def _fit_strengths(edges: pd.DataFrame) -> pd.DataFrame:
+    codes, base, quote = _numbered(edges)
+    group = _smallest_connected(base, quote, len(codes))
+    degree = np.bincount(np.concatenate([base, quote]))
+    score = _least_squares(base, quote, edges["log_return"].to_numpy(), degree)
+    score -= np.bincount(group, score)[group] / np.bincount(group)[group]
+    return pd.DataFrame(
+        {
+            "year_month": edges["year_month"].iloc[0],
+            "currency": codes,
+            "group_code": codes[group],
+            "n_pairs": degree,
+            "strength": np.exp(score),
+        }
+    )
+
+
+def _smallest_connected(base: np.ndarray, quote: np.ndarray, size: int) -> np.ndarray:
+    """For each currency, the smallest place among those connected with it."""
+    group = np.arange(size)
+    while (group[base] != group[quote]).any():
+        smaller = np.minimum(group[base], group[quote])
+        np.minimum.at(group, np.concatenate([base, quote]), np.tile(smaller, 2))
+        group = group[group]
+    return group
+
+
+def _least_squares(
+    base: np.ndarray, quote: np.ndarray, returns: np.ndarray, degree: np.ndarray
+) -> np.ndarray:
+    """Scores whose differences best fit ``returns``.
+
+    Conjugate gradients work on the edge list, so no currency-by-currency matrix is built.
+    """
+    size = len(degree)
+
+    def net(per_edge: np.ndarray) -> np.ndarray:
+        return np.bincount(base, per_edge, size) - np.bincount(quote, per_edge, size)
+
+    score, direction = np.zeros(size), np.zeros(size)
+    residual, previous = net(returns), np.inf
+    converged = 1e-26 * (returns @ returns)
+    for _ in range(10 * size):
+        scaled = residual / degree
+        remaining = residual @ scaled
+        if remaining <= converged:
+            return score
+        direction = scaled + remaining / previous * direction
+        change = direction[base] - direction[quote]
+        length = remaining / (change @ change)
+        score += length * direction
+        residual, previous = residual - length * net(change), remaining
+    raise ArithmeticError("currency scores did not converge")
