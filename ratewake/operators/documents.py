@@ -161,7 +161,10 @@ def document_outcomes(parsed: DataFrame) -> DataFrame:
 def figure_report(events: DataFrame) -> DataFrame:
     """One row per flattened event and figure: its text, its value and its scaled value."""
     cleaned = F.col("cleaned")
-    return events.unpivot(list(EVENT_KEY), list(FIGURES), "field", "cleaned").withColumns(
+    figures = [
+        F.struct(F.lit(name).alias("field"), F.col(name).alias("cleaned")) for name in FIGURES
+    ]
+    return events.select(*EVENT_KEY, F.inline(F.array(*figures))).withColumns(
         {"value": parse_number(cleaned), "scaled_value": parse_number(cleaned, scale_suffixes=True)}
     )
 

@@ -9,17 +9,24 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from ratewake.functions.display import folder_label
-from ratewake.schemas import BOOLEAN, LONG, TEXT, schema_of
-from ratewake.session import cached, snapshot
+from ratewake.schemas import BOOLEAN, INSTANT, LONG, TEXT, schema_of
+from ratewake.session import snapshot
 from ratewake.sources import storage
 
 # Up to this many folders are named to the scan, which then opens no others.
 MAX_NAMED_FOLDERS = 10_000
 
 _IS_ROW = "_is_row"
+_FILE_LISTING = (
+    StructType()
+    .add("path", TEXT, nullable=False)
+    .add("modificationTime", INSTANT, nullable=False)
+    .add("length", LONG, nullable=False)
+    .add("content", BinaryType())
+)
 
 
 @dataclass(frozen=True)
@@ -66,7 +73,7 @@ class FolderTable:
 
     def sizes(self) -> DataFrame:
         """``n_files`` and ``n_bytes`` of each stored folder, from the listing alone."""
-        listing = schema_of(length=LONG, **dict.fromkeys(self.keys, TEXT))
+        listing = schema_of(_FILE_LISTING, **dict.fromkeys(self.keys, TEXT))
         return (
             self.read_as("binaryFile", listing)
             .groupBy(*self.keys)
@@ -96,9 +103,8 @@ class FolderTable:
     ) -> None:
         """Rewrite the folders that ``changes`` fall into as ``combine(stored, changes)``."""
         self.finish_rewrite()
-        with cached(changes):
-            stored = self.read_folders(self.folders_of(changes))
-            self.rewrite(combine(stored, changes))
+        changes = snapshot(changes)
+        self.rewrite(combine(self.read_folders(self.folders_of(changes)), changes))
 
     def merge_moving(
         self,
@@ -108,11 +114,11 @@ class FolderTable:
     ) -> None:
         """Like ``merge``, where a stored row of the same ``identity`` may lie in any folder."""
         self.finish_rewrite()
-        with cached(changes):
-            matched = self.read().join(changes, identity, "left_semi")
-            old_and_new = matched.select(*self.keys).union(changes.select(*self.keys))
-            touched = snapshot(self.folders_of(old_and_new))
-            self.rewrite(combine(self.read_folders(touched), changes), touched)
+        changes = snapshot(changes)
+        matched = self.read().join(changes, identity, "left_semi")
+        old_and_new = matched.select(*self.keys).union(changes.select(*self.keys))
+        touched = snapshot(self.folders_of(old_and_new))
+        self.rewrite(combine(self.read_folders(touched), changes), touched)
 
     def rewrite(self, rows: DataFrame, folders: DataFrame | None = None) -> None:
         """Like ``replace``, for rows that are computed from this table.
