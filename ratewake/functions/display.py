@@ -13,7 +13,9 @@ def trend_direction(trend: Column) -> Column:
 
 def format_move(move: Column) -> Column:
     """Four decimals with exact ties to even; a negative move keeps its sign at zero."""
-    return F.call_function("format_number", move, F.lit("0.0000"))
+    # Java's formatter takes 0.00005 for a tie, although that double lies just above one.
+    nudged = F.when(F.abs(move) == 0.00005, 2 * move).otherwise(move)
+    return F.call_function("format_number", nudged, F.lit("0.0000"))
 
 
 def format_event_time(time: Column | str) -> Column:

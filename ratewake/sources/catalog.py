@@ -18,7 +18,7 @@ _GOLD_VIEW_QUERY = """
            c.high - c.low AS candle_volatility, c.close - c.open AS price_change_label
     FROM (
         SELECT *, explode(array_distinct(array(left(pair, 3), substr(pair, 4, 3)))) AS leg
-        FROM {candles}
+        FROM (SELECT coalesce(pair, '') AS pair, timestamp, open, high, low, close FROM {candles})
     ) c
     JOIN {events} e ON e.currency = c.leg AND date_trunc('hour', e.datetime_utc) = c.timestamp
     WHERE e.actual IS NOT NULL AND e.impact ILIKE ANY ('%high%', '%medium%')
