@@ -54,6 +54,11 @@ def impact_level(impact: Column) -> Column:
     return F.when(label.contains("high"), "high").when(label.contains("medium"), "medium")
 
 
+def encode_impact_level(impact: Column) -> Column:
+    """The code of any label, short or long, by the word that it contains."""
+    return look_up(impact_level(impact), IMPACT_NAMES, LOW)
+
+
 def is_significant(impact: Column) -> Column:
     """Whether the label marks a release of high or medium impact."""
     return impact_level(impact).isNotNull()

@@ -7,6 +7,8 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode white space, of which the ideographic space comes last, and a pattern for the same.
+_SPACES = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 # A bare word of script notation that JSON needs quoted, such as jan1.
@@ -19,8 +21,7 @@ _COMMENT = r"(?>/\*.*?\*/)|//[^\r\n]*+"
 
 def trim_white_space(text: Column) -> Column:
     """Trim all Unicode white space; Spark's ``trim`` takes only plain spaces."""
-    edges = rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
-    return F.regexp_replace(text, edges, "")
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def repair_payload(payload: Column) -> Column:

@@ -27,7 +27,7 @@ def accepted_candles(lake: Lake) -> FolderTable:
 def quarantined_candles(lake: Lake) -> FolderTable:
     """The candles that failed validation, with the ``reason``."""
     schema = schema_of(CANDLES, reason=TEXT)
-    return lake.table("quarantine/candles", schema, ("reason",), order=BAR_KEY)
+    return lake.table("quarantine/candles", schema, ("reason",), rebalance=False)
 
 
 def seed_candles(lake: Lake, candles: DataFrame) -> None:
@@ -42,7 +42,7 @@ def apply_vendor_bars(lake: Lake, pulls: DataFrame) -> None:
     because a bar goes under its UTC year wherever the old rows were filed.
     """
     bars = current_bars(pulls).drop("volume")
-    corrected_candles(lake).merge_moving(bars, list(BAR_KEY), _corrected)
+    corrected_candles(lake).merge(bars, _corrected, moving_by=BAR_KEY)
 
 
 def sort_out_candles(lake: Lake, candles: DataFrame) -> None:

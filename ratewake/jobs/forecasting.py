@@ -1,4 +1,4 @@
-"""Training a run year's trend model and storing its forecasts."""
+"""Training a lake's trend model, storing its forecasts and evaluating it."""
 
 from datetime import UTC, datetime
 
@@ -6,13 +6,18 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewake.functions.lookups import encode_impact_title
+from ratewake.models import evaluation
 from ratewake.models.trend import (
     Boosting,
     fit_trend_model,
     forecast_next_month,
     save_model,
+    score,
     split_train_live,
 )
+from ratewake.operators.monthly import monthly_features
+from ratewake.session import snapshot
 from ratewake.sources.lake import Lake
 
 
@@ -39,3 +44,16 @@ def forecast_year(
         forecasts = forecast_next_month(model, live, datetime.now(UTC))
         lake.predictions.replace(forecasts.withColumn("year", F.lit(year)))
     return model
+
+
+def evaluate_lake(
+    lake: Lake, *, by_time: bool = False, boosting: Boosting = evaluation.HOLDOUT_BOOSTING
+) -> DataFrame:
+    """Fit and save a holdout model, and return its error figures on both sides of the split."""
+    side = "time_side" if by_time else "side"
+    months = monthly_features(lake.calendar.read(), lake.prices.read(), encode_impact_title)
+    split = snapshot(evaluation.split_holdout(snapshot(months)))
+    model = evaluation.fit_on_side(split, side, boosting)
+    if model is not None:
+        save_model(lake.spark, model, lake.model_path("holdout"))
+    return evaluation.error_figures(score(model, split), side)

@@ -27,10 +27,10 @@ def apply_load(lake: Lake, events: DataFrame) -> None:
     batch = events.withColumns(
         {"surprise_factor": surprise(), "first_loaded_at": F.col("loaded_at")}
     )
-    release_table(lake).merge_moving(
+    release_table(lake).merge(
         _newest_versions(batch),
-        ["event_id"],
         lambda stored, changes: _newest_versions(stored.unionByName(changes)),
+        moving_by=["event_id"],
     )
 
 

@@ -1,8 +1,6 @@
 """The chance that a pair rises in a release's hour, given the direction of the surprise."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,16 +57,25 @@ def with_up_probability(counts: DataFrame, penalty: float = 0.005) -> DataFrame:
     The counts, 15 rows at most, serve as weights, which gives the same model as the gold rows
     themselves would after one pass over the data. There are no rows unless both outcomes occur.
     """
-    assembler = VectorAssembler(inputCols=SIGNALS, outputCol="features")
-    cells = assembler.transform(snapshot(counts.repartition(1).sortWithinPartitions(*SIGNALS)))
-    by_outcome = F.array(F.col("n_rows") - F.col("n_up"), "n_up")
-    outcomes = cells.select("features", F.posexplode(by_outcome).alias("label", "weight")).where(
-        F.col("weight") > 0
-    )
-    if outcomes.select("label").distinct().count() < 2:
+    counts = snapshot(counts)
+    cells = counts.select(*SIGNALS, F.lit(1), "n_rows", "n_up").collect()
+    if not 0 < sum(cell["n_up"] for cell in cells) < sum(cell["n_rows"] for cell in cells):
         return counts.limit(0).withColumn("up_probability", F.lit(None).cast("double"))
-    regression = LogisticRegression(
-        regParam=2 * penalty, standardization=False, weightCol="weight", tol=0.0, maxIter=200
-    )
-    up_probability = vector_to_array(F.col("probability"))[1].alias("up_probability")
-    return regression.fit(outcomes).transform(cells).select(*counts.columns, up_probability)
+    table = np.array(sorted(cells), dtype=float)
+    *slopes, intercept = _fit_logistic(table[:, :-2], table[:, -2], table[:, -1], penalty)
+    odds = F.exp(sum(slope * F.col(name) for slope, name in zip(slopes, SIGNALS)) + intercept)
+    return counts.withColumn("up_probability", odds / (1 + odds))
+
+
+def _fit_logistic(
+    design: np.ndarray, trials: np.ndarray, successes: np.ndarray, penalty: float
+) -> list[float]:
+    """Coefficients by Newton's method; the last column is the unpenalized intercept."""
+    ridge = 2 * penalty * trials.sum() * np.diag([1.0] * (design.shape[1] - 1) + [0.0])
+    coefficients = np.zeros(design.shape[1])
+    for _ in range(100):
+        fitted = 1 / (1 + np.exp(-design @ coefficients))
+        gradient = design.T @ (trials * fitted - successes) + ridge @ coefficients
+        curvature = (design.T * trials * fitted * (1 - fitted)) @ design + ridge
+        coefficients -= np.linalg.solve(curvature, gradient)
+    return coefficients.tolist()

@@ -36,12 +36,13 @@ def split_holdout(monthly: DataFrame, train_share: float = 0.8) -> DataFrame:
     labelled = monthly.select(*MONTH_KEY, *FEATURES, F.col(TARGET).alias("target")).dropna(
         subset="target"
     )
-    by_pair = with_position(
-        labelled.withColumn("base", F.substring("pair", 1, 3)), ["base"], MONTH_KEY
+    sectioned = labelled.withColumns(
+        {"base": F.substring("pair", 1, 3), "initial": F.substring("pair", 1, 1)}
+    )
+    by_pair = with_position(sectioned, ["base"], MONTH_KEY)
+    by_time = with_position(sectioned, ["year_month", "initial"], ["pair"]).select(
+        *MONTH_KEY, F.col("position").alias("time_position")
     )
-    by_time = with_position(
-        labelled.withColumn("initial", F.substring("pair", 1, 1)), ["year_month", "initial"], ["pair"]
-    ).select(*MONTH_KEY, F.col("position").alias("time_position"))
 
     share = Fraction(str(train_share))
     cut = labelled.select(F.count("*") * share.numerator).scalar()

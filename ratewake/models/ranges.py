@@ -42,15 +42,16 @@ def range_features(
 
 
 def with_range_prediction(features: DataFrame) -> DataFrame:
-    """Add the ``prediction`` of a linear regression fitted on the training side, if it has rows.
+    """Add the ``prediction`` of a linear regression fitted on the training side.
 
     Ranges and release counts enter as logarithms, so that a spike has little pull, and the hour
-    of day as two harmonics. The normal equations need a single pass over the rows.
+    of day as two harmonics. The normal equations need a single pass over the rows. Without
+    training rows, the previous hour's range stands in.
     """
     rows = snapshot(features)
     train = rows.where(F.col("side") == TRAIN)
     if train.isEmpty():
-        return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
+        return rows.withColumn("prediction", F.col("previous_range_bp"))
     terms = _range_terms()
     # The slight penalty keeps the equations solvable when terms move together.
     model = LinearRegression(labelCol="range_bp", solver="normal", regParam=1e-6).fit(

@@ -105,5 +105,5 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel | None:
     """The newest model saved under ``folder``, or None if there is none."""
-    markers = storage.matches(spark, f"{folder}/*/{_SAVED}")
-    return PipelineModel.load(max(markers).removesuffix(f"/{_SAVED}")) if markers else None
+    newest = max(storage.matches(spark, f"{folder}/*/{_SAVED}"), default=None)
+    return PipelineModel.load(newest.removesuffix(f"/{_SAVED}")) if newest else None

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. Nothing here writes to storage."""
+"""Transformations from DataFrames to DataFrames. Nothing here changes a stored table."""

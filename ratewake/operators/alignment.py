@@ -17,7 +17,7 @@ from ratewake.operators.bars import hourly_bars
 from ratewake.operators.releases import current_releases, significant_events
 from ratewake.schemas import PRICES
 
-MATCH_KEY = ["currency", "hour"]
+MATCH_KEY = ["hour", "currency"]
 
 GOLD_COLUMNS = (
     "event_time",

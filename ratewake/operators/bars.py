@@ -15,8 +15,8 @@ RIVAL_ORDER = ("close", "open", "high", "low")
 
 
 def usable_candles(candles: DataFrame) -> DataFrame:
-    """Rows with a time and four positive prices; repeats and rivals are still there."""
-    usable = F.col("timestamp").isNotNull() & has_positive_prices()
+    """Rows with a pair, a time and four positive prices; repeats and rivals are still there."""
+    usable = F.col("pair").isNotNull() & F.col("timestamp").isNotNull() & has_positive_prices()
     return candles.where(usable).select(*BAR_KEY, *PRICES)
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from ratewake.functions.figures import surprise
 from ratewake.functions.lookups import HIGH, encode_impact
 from ratewake.functions.prices import price_change, same_direction
-from ratewake.functions.times import HOUR, month_label, period_start
+from ratewake.functions.times import month_label
 from ratewake.operators.alignment import MATCH_KEY, candle_side, event_side
 from ratewake.operators.bars import period_moves
 from ratewake.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
+from ratewake.session import broadcast_if_small
 
 MONTH_KEY = ["pair", "year_month"]
 TARGET = "target_next_month_trend"
@@ -61,11 +62,9 @@ def monthly_totals(
     events: DataFrame, candles: DataFrame, encode: ImpactEncoder = encode_impact
 ) -> DataFrame:
     """The sums and the first and last prices of each pair's gold rows per month."""
-    # Grouping by more than the join key also keeps a shuffle directly under the join, which
-    # Spark needs in order to split an hour that holds very many copies of a candle.
     news = (
         event_side(events)
-        .groupBy(*MATCH_KEY, F.trunc("datetime_utc", "month"))
+        .groupBy(*MATCH_KEY)
         .agg(
             F.count("*").alias("n_rows"),
             F.count(surprise()).alias("n_surprises"),
@@ -74,9 +73,9 @@ def monthly_totals(
             F.min("datetime_utc").alias("first_time"),
             F.max("datetime_utc").alias("last_time"),
         )
-        .withColumn("year_month", month_label(period_start(F.col("hour"), HOUR)))
+        .withColumn("year_month", month_label("first_time"))
     )
-    matched = news.join(candle_side(candles), MATCH_KEY).withColumns(
+    matched = candle_side(candles).join(broadcast_if_small(news), MATCH_KEY).withColumns(
         {
             "total_move": F.col("n_rows") * price_change(),
             "opening": _timed_price("first_time", "open"),

@@ -7,7 +7,7 @@ from ratewake.functions.figures import NEGLIGIBLE, surprise_sign
 from ratewake.functions.lookups import (
     HIGH,
     MEDIUM,
-    encode_impact,
+    encode_impact_level,
     impact_level,
     is_significant,
     look_up,
@@ -31,6 +31,7 @@ from ratewake.operators.alignment import (
 from ratewake.operators.bars import hourly_bars
 from ratewake.operators.releases import INDICATOR, current_releases
 from ratewake.operators.rows import top_per_key
+from ratewake.session import broadcast_if_small
 
 _OUTCOMES = {1: "beat", 0: "inline", -1: "miss"}
 _NEWS_LEVELS = {HIGH: "high", MEDIUM: "medium"}
@@ -90,9 +91,7 @@ def roll_up_reactions(events: DataFrame, candles: DataFrame) -> DataFrame:
     depth = sum(1 - F.grouping(name) for name in groups).cast("int").alias("depth")
     weight = F.col("count")
     moves = (
-        releases.groupBy(*groups, "hour")
-        .count()
-        .join(bars, MATCH_KEY)
+        bars.join(broadcast_if_small(releases.groupBy(*groups, "hour").count()), MATCH_KEY)
         .groupBy(*groups, "pair")
         .agg(
             F.sum(weight).alias("n"),
@@ -145,7 +144,7 @@ def window_returns(
     log_return = F.log(F.get("closes", "step") / F.col("open"))
     weight = F.col("count")
     return (
-        bars.join(news, MATCH_KEY)
+        bars.join(broadcast_if_small(news), MATCH_KEY)
         .select("*", F.posexplode("hours").alias("step", "near_hour"))
         .withColumn("offset_hours", (F.col("near_hour") - F.col("hour")).cast("int"))
         .where(F.col("offset_hours").between(-hours_before, hours_after))
@@ -169,16 +168,17 @@ def with_leg_news(bars: DataFrame, news: DataFrame) -> DataFrame:
 
     Each is a struct of the news columns, null where that currency has no row for the hour.
     """
-    measures = F.struct(*news.drop(*MATCH_KEY).columns)
+    measures = F.struct(*news.drop(*MATCH_KEY).columns).alias("news")
+    packed = broadcast_if_small(news.select(*MATCH_KEY, measures))
     for name, leg in zip(("base", "quote"), pair_legs()):
-        leg_news = news.select(*MATCH_KEY, measures.alias(name))
-        bars = bars.withColumn("currency", leg).join(leg_news, MATCH_KEY, "left")
+        joined = bars.withColumn("currency", leg).join(packed, MATCH_KEY, "left")
+        bars = joined.withColumnRenamed("news", name)
     return bars.drop("currency")
 
 
 def scheduled_news(events: DataFrame) -> DataFrame:
     """``n_high`` and ``n_medium`` releases per currency and hour, with or without figures."""
-    code = encode_impact(impact_level(F.col("impact")))
+    code = encode_impact_level(F.col("impact"))
     return (
         with_hour(current_releases(events).where(is_significant(F.col("impact"))))
         .groupBy(*MATCH_KEY)

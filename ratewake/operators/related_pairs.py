@@ -141,7 +141,8 @@ def _correlate_blocks(
         common = ~np.isnan(returns[partners] + returns[row])
         enough = common.sum(axis=1) >= min_days
         common, partners = common[enough], np.flatnonzero(partners)[enough]
-        correlation = _pearson(np.broadcast_to(returns[row], common.shape), returns[partners], common)
+        own = np.broadcast_to(returns[row], common.shape)
+        correlation = _pearson(own, returns[partners], common)
         found += zip([pair] * len(partners), pairs[partners], common.sum(axis=1), correlation)
     return pd.DataFrame(found, columns=["pair_a", "pair_b", "n_days", "correlation"])
 

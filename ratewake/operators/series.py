@@ -124,11 +124,8 @@ def with_smoothed(
         raise ValueError(f"decay must lie strictly between 0 and 1, not {decay}")
     # Runs are short enough for the weights decay ** -step to stay far from overflow.
     run_length = max(1, int(math.log(1e-100, decay)))
-    run_keys = [*keys, _SLICE, "_run"]
     place = F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(time)) - 1
-    in_run = Window.partitionBy(*run_keys).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    step, own = F.col("_step"), F.col("_value")
-    weighted = (1 - decay) * own * F.pow(decay, -step)
+    step = F.col("_step")
     runs = (
         rows.withColumn(_SLICE, period_number(time, slice_length))
         .withColumn("_place", place)
@@ -139,31 +136,33 @@ def with_smoothed(
                 "_value": value,
             }
         )
+        .withColumn("_weighted", (1 - decay) * F.col("_value") * F.pow(decay, -step))
     )
-    summed = runs.join(_run_seeds(runs, keys, time, decay), run_keys).withColumns(
+    in_run = Window.partitionBy(*keys, _SLICE, "_run").orderBy(time)
+    summed = runs.join(_run_starts(runs, keys, time, decay), [*keys, _SLICE], "left").withColumns(
         {
-            "_through": F.sum(weighted).over(in_run),
-            "_before": F.sum(weighted).over(in_run.rowsBetween(Window.unboundedPreceding, -1)),
+            name: F.sum("_weighted").over(in_run.rowsBetween(Window.unboundedPreceding, end))
+            for name, end in {"_through": 0, "_before": -1}.items()
         }
     )
-    seed = F.col("_seed")
+    start = F.col("_starts")[F.col("_run")]
+    seed = start["seed"]
     previous = F.pow(decay, step - 1) * (seed + F.zeroifnull("_before"))
     return summed.select(
         *rows.columns,
         (F.pow(decay, step) * (seed + F.col("_through"))).alias("smoothed"),
-        F.when(F.col("_rows_before") + step > 1, previous).alias("previous_smoothed"),
+        F.when(start["rows_before"] + step > 1, previous).alias("previous_smoothed"),
     )
 
 
-def _run_seeds(runs: DataFrame, keys: Sequence[str], time: str, decay: float) -> DataFrame:
-    """Per run, the smoothed value with which it starts and the number of rows before it."""
-    weighted = (1 - decay) * F.col("_value") * F.pow(decay, -F.col("_step"))
+def _run_starts(runs: DataFrame, keys: Sequence[str], time: str, decay: float) -> DataFrame:
+    """Per slice, a map from its runs to the smoothed value and the number of rows before them."""
     in_series = Window.partitionBy(*keys).orderBy(_SLICE, "_run")
     totals = (
         runs.groupBy(*keys, _SLICE, "_run")
         .agg(
             F.count("*").alias("_n"),
-            (F.sum(weighted) * F.pow(decay, F.count("*"))).alias("_left"),
+            (F.sum("_weighted") * F.pow(decay, F.count("*"))).alias("_left"),
             F.min_by("_value", time).alias("_opening"),
         )
         .withColumns(
@@ -178,16 +177,16 @@ def _run_seeds(runs: DataFrame, keys: Sequence[str], time: str, decay: float) ->
         F.col("_start") * F.pow(decay, "_rows"),
         lambda total, run: total + run["_left"] * F.pow(decay, F.col("_rows") - run["_rows"]),
     )
+    start = F.struct(
+        F.coalesce(F.lag("_ending").over(in_series), "_start").alias("seed"),
+        (F.col("_rows") - F.col("_n")).alias("rows_before"),
+    )
     return (
         totals.withColumn("_reachable", F.collect_list(F.struct("_rows", "_left")).over(reachable))
         .withColumn("_ending", ending)
-        .select(
-            *keys,
-            _SLICE,
-            "_run",
-            F.coalesce(F.lag("_ending").over(in_series), "_start").alias("_seed"),
-            (F.col("_rows") - F.col("_n")).alias("_rows_before"),
-        )
+        .withColumn("_entry", F.struct("_run", start))
+        .groupBy(*keys, _SLICE)
+        .agg(F.map_from_entries(F.collect_list("_entry")).alias("_starts"))
     )
 
 

@@ -11,18 +11,19 @@ from ratewake.functions.display import (
 )
 from ratewake.functions.figures import surprise
 from ratewake.functions.prices import price_change
-from ratewake.functions.times import DAY, HOUR, period_number, period_start
+from ratewake.functions.times import DAY, HOUR, on_the_hour, period_number, period_start
 from ratewake.operators.alignment import (
     GOLD_COLUMNS,
     MATCH_KEY,
     align,
-    candle_side,
     event_side,
     gold_counts,
     gold_features,
+    per_currency,
 )
 from ratewake.operators.rows import top_per_key
 from ratewake.operators.series import with_position
+from ratewake.session import broadcast_if_small
 
 HISTORY_ROWS = 1000
 
@@ -73,10 +74,12 @@ def sample_points(
 
     Every gold row draws a waiting time from a hash of its values and the shortest waits win.
     Equal rows would all draw the same time, so they are merged and given the successive order
-    statistics of as many independent draws (Renyi, 1953), of which ``per_pair`` can matter.
+    statistics of as many independent draws (Renyi, 1953). Knowing each pair's population, rows
+    that wait far too long to win are rejected before any sorting (Meng, 2013).
     """
     releases = (
         event_side(events)
+        .where(surprise().isNotNull())
         .groupBy(
             *MATCH_KEY,
             "event_id",
@@ -86,31 +89,36 @@ def sample_points(
         .agg(F.count("*").alias("event_copies"))
     )
     moves = (
-        candle_side(candles)
-        .groupBy(*MATCH_KEY, "pair", price_change().alias("price_change_label"))
+        candles.where(on_the_hour("timestamp") & price_change().isNotNull())
+        .groupBy(
+            "pair",
+            period_number("timestamp", HOUR).alias("hour"),
+            price_change().alias("price_change_label"),
+        )
         .agg(F.count("*").alias("candle_copies"))
     )
-    points = (
-        releases.join(moves, MATCH_KEY)
-        .dropna(subset=_CHART_AXES)
-        .withColumn("copies", F.col("event_copies") * F.col("candle_copies"))
-    )
+    copies = F.col("event_copies") * F.col("candle_copies")
+    points = releases.join(per_currency(moves), MATCH_KEY)
+    population = points.groupBy("pair").agg(F.sum(copies).alias("n_population"))
     shown = ["pair", "event_id", "event_time", *_CHART_AXES]
 
     def gap_before(copy: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "currency", *shown, copy), 11)
-        return -F.log((bits + 1) / 2.0**53) / (F.col("copies") - copy + 1)
+        return -F.log((bits + 1) / 2.0**53) / (copies - copy + 1)
 
     one = F.lit(1).cast("long")
     wait = F.aggregate(
         F.sequence(one, "copy"), F.lit(0.0), lambda total, copy: total + gap_before(copy)
     )
-    draws = points.withColumn(
-        "copy", F.explode(F.sequence(one, F.least("copies", F.lit(per_pair))))
-    ).select(*shown, wait.alias("wait"))
-    population = points.groupBy("pair").agg(F.sum("copies").alias("n_population"))
-    drawn = top_per_key(draws, ["pair"], ["wait", *shown], per_pair)
-    return drawn.join(population, "pair").select(*shown, "n_population")
+    # The chance that this leaves a pair fewer than `per_pair` rows is below 1e-100.
+    in_time = -F.expm1(-gap_before(one)) * F.col("n_population") <= 2 * per_pair + 500
+    draws = (
+        points.join(broadcast_if_small(population), "pair")
+        .where(in_time)
+        .withColumn("copy", F.explode(F.sequence(one, F.least(copies, F.lit(per_pair)))))
+        .select(*shown, "n_population", wait.alias("wait"))
+    )
+    return top_per_key(draws, ["pair"], ["wait", *shown], per_pair).drop("wait", "rank")
 
 
 def training_rows(events: DataFrame, candles: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ Each function takes the current version of every release, as ``current_releases`
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewake.functions.figures import NEGLIGIBLE, surprise, surprise_sign
 from ratewake.functions.lookups import (
     UNKNOWN_CURRENCY,
-    encode_impact,
+    encode_impact_level,
     impact_level,
     is_significant,
 )
@@ -40,7 +40,7 @@ def surprise_index(releases: DataFrame, days: int = 90) -> DataFrame:
 
     High impact weighs twice as much as medium. The windows hold one row per day.
     """
-    weight = encode_impact(impact_level(F.col("impact")))
+    weight = encode_impact_level(F.col("impact"))
     measures = {"n": F.count("*"), "weight": F.sum(weight), "net": F.sum(weight * surprise_sign())}
     release_days = (
         _of_known_currencies(releases)
@@ -84,7 +84,7 @@ def score_consensus(releases: DataFrame) -> DataFrame:
 def restatements(releases: DataFrame) -> DataFrame:
     """Releases whose ``previous`` differs from what the indicator's prior release reported."""
 
-    def prior(window: WindowSpec) -> dict:
+    def prior(window: WindowSpec) -> dict[str, Column]:
         return {f"prior_{name}": F.lag(name).over(window) for name in ("event_id", "actual")}
 
     named = (

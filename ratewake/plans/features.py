@@ -1,10 +1,14 @@
 """Releases aligned with candles, and the feature tables built on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratewake.functions.lookups import encode_impact_title
+from ratewake.functions.lookups import encode_impact_level, encode_impact_title
+from ratewake.models import trend
 from ratewake.models.evaluation import split_holdout
 from ratewake.operators import alignment, monthly, reactions, serving
+from ratewake.operators.bars import hourly_bars
+from ratewake.operators.releases import current_releases
 from ratewake.session import snapshot
 from ratewake.sources.catalog import GOLD_VIEW
 from ratewake.sources.inputs import Inputs
@@ -29,6 +33,25 @@ def monthly_macro_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.monthly_features(inputs.events, inputs.candles)
 
 
+def deduplicated_monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly features with each release and bar counted once and every high label counted.
+
+    The standard features count all loaded versions of a release against all copies of a candle,
+    and only the short label ``high``. This shows the model's inputs without those distortions.
+    """
+    inputs = Inputs(spark, data_dir)
+    releases, bars = current_releases(inputs.events), hourly_bars(inputs.candles)
+    return monthly.monthly_features(releases, bars, encode_impact_level)
+
+
+def trend_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matrix that the trend model sees, and whether each month trains or is forecast."""
+    months = monthly_macro_features(spark, data_dir)
+    is_live = F.col(monthly.TARGET).isNull().alias("is_live")
+    given = months.select(*monthly.MONTH_KEY, is_live, monthly.TARGET, *trend.FEATURES)
+    return trend.model_inputs().transform(given).drop(*trend.FEATURES)
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature matrix, with impact read from long labels, cut 80 to 20 by position."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,13 @@
 """The results of the feature queries, stated in DuckDB's SQL."""
 
-from ratewake.plans.shared_sql import BARS, WITH_GOLD, WITH_MONTHLY, WITH_RELEASES_AND_BARS
+from ratewake.plans.shared_sql import (
+    BARS,
+    GOLD_OF,
+    MONTHLY,
+    WITH_GOLD,
+    WITH_MONTHLY,
+    WITH_RELEASES_AND_BARS,
+)
 
 GOLD_EVENT_FEATURES = f"""{WITH_GOLD}
 SELECT datetime_utc AS event_time, title AS event_name, country, currency, impact, actual,
@@ -18,6 +25,26 @@ FROM gold ORDER BY position
 
 MONTHLY_MACRO_FEATURES = f"{WITH_MONTHLY} SELECT * FROM monthly"
 
+DEDUPLICATED_MONTHLY_FEATURES = f"""
+{WITH_RELEASES_AND_BARS}, {GOLD_OF.format(events="releases", candles="hourly")}, {MONTHLY}
+SELECT monthly.* REPLACE (n_high AS high_impact_count) FROM monthly JOIN (
+    SELECT pair, strftime(datetime_utc, '%Y-%m') AS year_month,
+           count(*) FILTER (impact_level = 'high') AS n_high
+    FROM gold GROUP BY ALL
+) USING (pair, year_month)
+"""
+
+TREND_MODEL_INPUTS = f"""{WITH_MONTHLY}
+SELECT pair, year_month, target_next_month_trend IS NULL AS is_live, target_next_month_trend,
+       round(total_surprise, 12) AS total_surprise_value, 0::DOUBLE AS total_surprise_missing,
+       round(coalesce(avg_surprise, 0), 12) AS avg_surprise_value,
+       (avg_surprise IS NULL)::DOUBLE AS avg_surprise_missing,
+       high_impact_count::DOUBLE AS high_impact_count_value, 0::DOUBLE AS high_impact_count_missing,
+       round(coalesce(this_month_trend, 0), 12) AS this_month_trend_value,
+       (this_month_trend IS NULL)::DOUBLE AS this_month_trend_missing
+FROM monthly
+"""
+
 HOLDOUT_SPLIT = f"""{WITH_MONTHLY}, titled AS (
     SELECT pair, strftime(datetime_utc, '%Y-%m') AS year_month,
            count(*) FILTER (impact = 'High Impact Expected') AS n_titled

@@ -30,6 +30,13 @@ def land_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.raw_prices.read()
 
 
+def landed_price_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the vendor's bars and measure each folder in storage, flagging those to land again."""
+    lake = Lake.scratch(spark)
+    landing.land_bars(lake, Inputs(spark, data_dir).vendor_bars, Coverage())
+    return landing.raw_price_folders(lake)
+
+
 def load_silver_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all calendar documents into the typed event table, and read it back."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)

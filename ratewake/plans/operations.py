@@ -1,26 +1,22 @@
 """Running a lake: backfills, daily runs, recovery, reloads and the catalog.
 
-Several of these rehearse an operation. They first bring a new lake into the state in which the
-operation is needed, such as a stopped load, and then run the production job on it.
+An operation needs a lake to work on, so these queries first build one from the rows that had
+arrived by some earlier point, and then run the job on it with all rows.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewake.functions.display import folder_label
 from ratewake.jobs import landing, loading, runs
 from ratewake.operators import coverage
-from ratewake.operators.documents import parse_documents, timed_events, with_currency
-from ratewake.operators.price_files import file_candles, parse_price_files
 from ratewake.operators.rows import flag_matches
 from ratewake.schemas import CALENDAR_EVENTS, CALENDAR_FOLDER, CANDLES, PRICE_FOLDER
-from ratewake.session import background, snapshot
+from ratewake.session import background
 from ratewake.settings import HOURLY, Coverage
-from ratewake.sources import catalog
+from ratewake.sources import catalog, inventory
 from ratewake.sources.folders import FolderTable
 from ratewake.sources.inputs import Inputs
 from ratewake.sources.lake import Lake
@@ -58,33 +54,17 @@ def run_target_year(
         files.where(F.col("landed_at") < previous_run),
         currencies,
     )
-    finished = _finished_folders(lake)
+    finished = inventory.finished_folders(lake)
     runs.run_year(lake, year, payloads, files, currencies)
     action = (
         F.when(F.col("year") != year, "untouched")
         .when(F.col("was_finished"), "skipped")
         .otherwise("loaded")
     )
-    folders = _typed_folders(lake, finished)
+    folders = flag_matches(inventory.typed_folders(lake), finished, ["folder"], "was_finished")
     return folders.select("dataset", "folder", action.alias("action"), "n_rows")
 
 
-def resume_stopped_load(spark: SparkSession, data_dir: str, stopped_in: str = "2025") -> DataFrame:
-    """Stop a typed load inside one year, restart it, and say which attempt finished each folder."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    payloads, files, currencies = inputs.payloads, inputs.price_files, inputs.currencies
-    earlier = F.col("year") < stopped_in
-    runs.load_typed_layer(lake, payloads.where(earlier), files.where(earlier), currencies)
-    _leave_unfinished(lake, inputs, stopped_in)
-    finished = _finished_folders(lake)
-
-    runs.load_typed_layer(lake, payloads, files, currencies)
-    attempt = F.when(F.col("was_finished"), 1).otherwise(2)
-    return _typed_folders(lake, finished).select(
-        "dataset", "folder", attempt.alias("attempt"), "n_rows", "first_time", "last_time"
-    )
-
-
 def reload_calendar_month(
     spark: SparkSession, data_dir: str, year: str = "2026", month: str = "02"
 ) -> DataFrame:
@@ -97,6 +77,20 @@ def reload_calendar_month(
     return lake.calendar.read()
 
 
+def reload_price_folders(
+    spark: SparkSession, data_dir: str, previous_run: datetime = _PREVIOUS_RUN
+) -> DataFrame:
+    """Rebuild the typed price folders that have had deliveries since ``previous_run``.
+
+    A daily run skips finished folders, so a year's folder stays frozen until it is reloaded.
+    """
+    files, lake = Inputs(spark, data_dir).price_files, Lake.scratch(spark)
+    is_late = F.col("landed_at") >= previous_run
+    loading.load_prices(lake, files.where(~is_late))
+    loading.reload_prices(lake, files, files.where(is_late & (F.col("timeframe") == HOURLY)))
+    return lake.prices.read()
+
+
 def register_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register both typed tables, rebuild their definitions, and list each partition."""
     lake = Lake.scratch(spark)
@@ -104,18 +98,17 @@ def register_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     def register(name: str, table: FolderTable, rows: DataFrame, time: str) -> DataFrame:
         table.replace(rows)
         catalog.register_table(lake, name, table)
+        # Registering again drops the table, and must find the files still there.
         catalog.register_table(lake, name, table)
-        folders = _folder_contents(catalog.read_table(lake, name), table.keys, time)
-        return folders.withColumn("table_name", F.lit(name))
+        folders = inventory.folder_contents(catalog.read_table(lake, name), table.keys, time)
+        return folders.drop("year")
 
-    with background(spark) as submit:
-        parts = [submit(register, *typed) for typed in _typed_inputs(lake, data_dir)]
-    return _union(part.result() for part in parts).select(
-        "table_name", "folder", "n_rows", "first_time", "last_time"
-    )
+    return _for_both_tables(lake, data_dir, register)
 
 
-def sync_catalog_partitions(spark: SparkSession, data_dir: str, new_from: str = "2026") -> DataFrame:
+def sync_catalog_partitions(
+    spark: SparkSession, data_dir: str, new_from: str = "2026"
+) -> DataFrame:
     """Add the folders of the newest years behind the catalog's back, sync, and mark the finds."""
     lake = Lake.scratch(spark)
     is_new = F.col("year") >= new_from
@@ -126,69 +119,29 @@ def sync_catalog_partitions(spark: SparkSession, data_dir: str, new_from: str =
         table.append(rows.where(is_new))
         known = catalog.known_partitions(lake, name)
         catalog.recover_partitions(lake, name, table)
-        folders = _folder_contents(catalog.read_table(lake, name), table.keys, time)
+        folders = inventory.folder_contents(catalog.read_table(lake, name), table.keys, time)
         return flag_matches(folders, known, ["folder"], "known").select(
-            F.lit(name).alias("table_name"), "folder", (~F.col("known")).alias("added"), "n_rows"
+            "folder", (~F.col("known")).alias("added"), "n_rows"
         )
 
-    with background(spark) as submit:
-        parts = [submit(sync, *typed) for typed in _typed_inputs(lake, data_dir)]
-    return _union(part.result() for part in parts)
+    return _for_both_tables(lake, data_dir, sync)
 
 
-def _typed_inputs(lake: Lake, data_dir: str) -> list[tuple[str, FolderTable, DataFrame, str]]:
-    """For both delivered typed tables: catalog name, place in the lake, rows and time column."""
+def _for_both_tables(
+    lake: Lake, data_dir: str, step: Callable[[str, FolderTable, DataFrame, str], DataFrame]
+) -> DataFrame:
+    """Run ``step(name, table, rows, time column)`` on both tables and stack the results."""
     inputs = Inputs(lake.spark, data_dir)
     candles = lake.table("silver/candles", CANDLES, PRICE_FOLDER)
     events = lake.table("silver/calendar_events", CALENDAR_EVENTS, CALENDAR_FOLDER)
-    return [
-        (catalog.CANDLES_TABLE, candles, inputs.candles, "timestamp"),
-        (catalog.EVENTS_TABLE, events, inputs.events, "datetime_utc"),
-    ]
-
-
-def _leave_unfinished(lake: Lake, inputs: Inputs, year: str) -> None:
-    """Write a year's folders without logging them, as a load killed before its end would."""
-    of_year = F.col("year") == year
-    events = timed_events(parse_documents(inputs.payloads.where(of_year)))
-    files = inputs.price_files.where(of_year & (F.col("timeframe") == lake.timeframe))
+    tables = {
+        catalog.CANDLES_TABLE: (candles, inputs.candles, "timestamp"),
+        catalog.EVENTS_TABLE: (events, inputs.events, "datetime_utc"),
+    }
     with background(lake.spark) as submit:
-        submit(lake.calendar.append, with_currency(events, inputs.currencies))
-        submit(lake.prices.append, file_candles(parse_price_files(files)))
-
-
-def _finished_folders(lake: Lake) -> DataFrame:
-    """The typed folders that are finished now."""
-    logs = (lake.calendar_log, lake.prices_log)
-    return snapshot(_union(log.finished_folders().select(_folder(log.table.keys)) for log in logs))
-
-
-def _typed_folders(lake: Lake, finished: DataFrame) -> DataFrame:
-    """What each typed folder holds, and whether it ``was_finished`` earlier."""
-    datasets = {"calendar": (lake.calendar, "datetime_utc"), "prices": (lake.prices, "timestamp")}
-    folders = _union(
-        _folder_contents(table.read(), table.keys, time).withColumn("dataset", F.lit(dataset))
-        for dataset, (table, time) in datasets.items()
+        results = {name: submit(step, name, *table) for name, table in tables.items()}
+    first, second = (
+        future.result().select(F.lit(name).alias("table_name"), "*")
+        for name, future in results.items()
     )
-    return flag_matches(folders, finished, ["folder"], "was_finished")
-
-
-def _folder_contents(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    return (
-        rows.groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
-        )
-        .fillna("", list(keys))
-        .select(_folder(keys), "year", "n_rows", "first_time", "last_time")
-    )
-
-
-def _folder(keys: Sequence[str]) -> Column:
-    return folder_label(keys).alias("folder")
-
-
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    return first.unionByName(second)

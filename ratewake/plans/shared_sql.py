@@ -43,12 +43,13 @@ VENDOR = """vendor AS (
     ) = 1
 )"""
 
-GOLD = """gold AS (
+GOLD_OF = """gold AS (
     SELECT e.*, c.pair, c.base, c.open, c.high, c.low, c.close, c.close - c.open AS move
-    FROM loads e
-    JOIN stored c ON c.timestamp = e.event_hour AND e.currency IN (c.base, c.quote)
+    FROM {events} e
+    JOIN {candles} c ON c.timestamp = e.event_hour AND e.currency IN (c.base, c.quote)
     WHERE e.actual IS NOT NULL AND e.impact_level IS NOT NULL
 )"""
+GOLD = GOLD_OF.format(events="loads", candles="stored")
 
 MONTHLY = """monthly AS (
     SELECT *,

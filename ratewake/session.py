@@ -11,10 +11,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-# Writing many small folders is bound by file creation, not by bytes. Spark's default of 1 MB
-# would hand all of an incremental load's folders to a single task.
-_SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+MAX_BROADCAST_ROWS = 1_000_000
+
+# Applied to any session that leaves them unset. They change speed, never results.
+_TUNING = {
+    # Writing many small folders is bound by file creation, not by bytes. The default of 1 MB
+    # would hand all of an incremental load's folders to a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Hash instead of sorting both sides, where each partition of one side measures this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The default lists each folder in a task of its own, which costs more than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 
 _OWN_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,9 +45,9 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. Days, months and years in this library are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    setting, size = _SMALLEST_TASK
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, size)
+    for setting, value in _TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
     return spark
 
 
@@ -75,6 +83,16 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Measure a summary of narrow rows, and mark it for broadcast only if it is small.
+
+    Spark learns a summary's true size only after it has begun to shuffle the table on the other
+    side of the join. Measuring first spares that shuffle; a large summary is joined as usual.
+    """
+    measured = snapshot(summary)
+    return measured.hint("broadcast") if measured.count() <= MAX_BROADCAST_ROWS else measured
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them."""

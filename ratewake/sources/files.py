@@ -41,7 +41,7 @@ def read_price_files(
 
 def _read_whole(spark: SparkSession, root: str, keys: tuple[str, ...], pattern: str) -> DataFrame:
     folder = dict.fromkeys(keys, schemas.TEXT)
-    if not storage.exists(spark, "/".join([root, *[f"{key}=*" for key in keys], pattern])):
+    if not storage.holds(spark, root, *[f"{key}=*" for key in keys], pattern):
         return no_rows(spark, schemas.schema_of(_WHOLE_FILE, **folder))
     return (
         spark.read.schema(schemas.schema_of(value=schemas.TEXT, **folder))

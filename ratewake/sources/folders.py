@@ -4,22 +4,21 @@ Rows are only ever replaced folder by folder, through Spark's partition overwrit
 deletes a path, and folders that a write does not name keep their files.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from ratewake.functions.display import folder_label
-from ratewake.schemas import BOOLEAN, INSTANT, LONG, TEXT, schema_of
+from ratewake.schemas import INSTANT, LONG, TEXT, schema_of
 from ratewake.session import snapshot
 from ratewake.sources import storage
 
 # Up to this many folders are named to the scan, which then opens no others.
 MAX_NAMED_FOLDERS = 10_000
 
-_IS_ROW = "_is_row"
 _FILE_LISTING = (
     StructType()
     .add("path", TEXT, nullable=False)
@@ -28,22 +27,29 @@ _FILE_LISTING = (
     .add("content", BinaryType())
 )
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class FolderTable:
-    """A table under ``path``, partitioned by text ``keys`` and sorted within files by ``order``."""
+    """A table under ``path``, partitioned by text ``keys`` and sorted within files by ``order``.
+
+    With ``rebalance``, a write gives a small folder one file and shares a large one among many
+    tasks. Turn it off where writes go to very few folders, and the shuffle gains nothing.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: tuple[str, ...]
     order: tuple[str, ...] = ()
+    rebalance: bool = True
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether any folder has been written."""
-        return storage.exists(self.spark, f"{self.path}/{self.keys[0]}=*")
+        return storage.holds(self.spark, self.path, *[f"{key}=*" for key in self.keys])
 
     def read(self) -> DataFrame:
         """All stored rows; a table that was never written is empty."""
@@ -57,16 +63,6 @@ class FolderTable:
         # Keys are never null, but Spark reads the folder of an empty key as null.
         return stored.fillna("", list(self.keys)).select(*schema.names)
 
-    def read_folders(self, folders: DataFrame) -> DataFrame:
-        """The stored rows of the distinct ``folders``, given by all keys or by some of them."""
-        if not self.exists():
-            return self.read()
-        label = folder_label(folders.columns)
-        named = folders.select(label).take(MAX_NAMED_FOLDERS + 1)
-        if len(named) > MAX_NAMED_FOLDERS:
-            return self.read().join(folders, folders.columns, "left_semi")
-        return self.read().where(label.isin([row[0] for row in named]))
-
     def folders_of(self, rows: DataFrame) -> DataFrame:
         """The distinct folders to which ``rows`` belong."""
         return rows.select(*self.keys).distinct()
@@ -87,7 +83,7 @@ class FolderTable:
     def replace(self, rows: DataFrame, folders: DataFrame | None = None) -> None:
         """Replace the folders that ``rows`` fall into, and empty any other of ``folders``.
 
-        ``rows`` must not read this table; ``rewrite`` is for that.
+        ``rows`` must not read this table; ``merge`` is for that.
         """
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
@@ -98,66 +94,61 @@ class FolderTable:
         """Make ``rows`` the table's only rows."""
         self.replace(rows, snapshot(self.folders_of(self.sizes())) if self.exists() else None)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the folders that ``changes`` fall into as ``combine(stored, changes)``."""
-        self.finish_rewrite()
-        changes = snapshot(changes)
-        self.rewrite(combine(self.read_folders(self.folders_of(changes)), changes))
-
-    def merge_moving(
-        self,
-        changes: DataFrame,
-        identity: list[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        """Like ``merge``, where a stored row of the same ``identity`` may lie in any folder."""
-        self.finish_rewrite()
-        changes = snapshot(changes)
-        matched = self.read().join(changes, identity, "left_semi")
-        old_and_new = matched.select(*self.keys).union(changes.select(*self.keys))
-        touched = snapshot(self.folders_of(old_and_new))
-        self.rewrite(combine(self.read_folders(touched), changes), touched)
-
-    def rewrite(self, rows: DataFrame, folders: DataFrame | None = None) -> None:
-        """Like ``replace``, for rows that are computed from this table.
+    def merge(self, changes: DataFrame, combine: Combine, moving_by: Sequence[str] = ()) -> None:
+        """Rewrite the folders that ``changes`` touch as ``combine(stored, changes)``.
+
+        Where a change can move its row to another folder, ``moving_by`` names the columns by
+        which to find the old row. Applying ``combine`` twice must equal applying it once.
+        """
+        self._finish_rewrite()
+        if not self.exists():
+            self.replace(combine(self.read(), changes))
+            return
+        changes, stored = snapshot(changes), self.read()
+        touched = self.folders_of(changes)
+        if moving_by:
+            matched = stored.join(changes, list(moving_by), "left_semi")
+            touched = snapshot(self.folders_of(matched).union(touched).distinct())
+        merged = combine(in_folders(stored, touched), changes)
+        self._stage_rewrite(merged, touched if moving_by else None)
+        self._finish_rewrite()
+
+    def _stage_rewrite(self, rows: DataFrame, folders: DataFrame | None) -> None:
+        """Store the arguments of a ``replace`` whose rows are computed from this table.
 
         Swapping folders is not atomic, and a stop halfway would lose rows that exist nowhere
-        else. The result is therefore staged first, and ``finish_rewrite`` can publish it again.
+        else. From the staged copy, the next merge can finish the swap.
         """
-        staged = rows.select(*self.schema.names, F.lit(True).alias(_IS_ROW))
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._staged)
         if folders is not None:
-            markers = folders.withColumn(_IS_ROW, F.lit(False))
-            staged = staged.unionByName(markers, allowMissingColumns=True)
-        staged.write.mode("overwrite").parquet(self._staged)
+            folders.write.parquet(f"{self._staged}/_folders/keys")
         storage.touch(self.spark, f"{self._staged}/_COMPLETE")
-        self.finish_rewrite()
 
-    def finish_rewrite(self) -> None:
-        """Publish a staged rewrite, unless there is none or it is published already."""
-        complete, published = f"{self._staged}/_COMPLETE", f"{self._staged}/_PUBLISHED"
-        if not storage.exists(self.spark, complete) or storage.exists(self.spark, published):
+    def _finish_rewrite(self) -> None:
+        """Publish the staged rewrite, unless there is none or it is published already."""
+
+        def staged(name: str) -> bool:
+            return storage.exists(self.spark, f"{self._staged}/{name}")
+
+        if not staged("_COMPLETE") or staged("_PUBLISHED"):
             return
-        schema = schema_of(self.schema, **{_IS_ROW: BOOLEAN})
-        staged = self.spark.read.schema(schema).parquet(self._staged)
-        self.replace(staged.where(_IS_ROW), staged.where(~F.col(_IS_ROW)).select(*self.keys))
-        storage.touch(self.spark, published)
+        folders = None
+        if staged("_folders"):
+            keys = schema_of(**dict.fromkeys(self.keys, TEXT))
+            folders = self.spark.read.schema(keys).parquet(f"{self._staged}/_folders/keys")
+        self.replace(self.spark.read.schema(self.schema).parquet(self._staged), folders)
+        storage.touch(self.spark, f"{self._staged}/_PUBLISHED")
 
     @property
     def _staged(self) -> str:
         return f"{self.path}/_rewrite/rows"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small folder one file and shares a large one among many tasks."""
-        return (
-            rows.select(*self.schema.names)
-            .hint("rebalance", *self.keys)
-            .sortWithinPartitions(*self.keys, *self.order)
-            .write.format(self.format)
-            .options(**self.options)
-            .partitionBy(*self.keys)
-        )
+        rows = rows.select(*self.schema.names)
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.keys)
+        writer = rows.sortWithinPartitions(*self.keys, *self.order).write.format(self.format)
+        return writer.options(**self.options).partitionBy(*self.keys)
 
     def _empty(self, folders: DataFrame) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite cannot do."""
@@ -166,8 +157,6 @@ class FolderTable:
         table = self.spark.read.load(
             self.path, self.format, self.schema, partitionOverwriteMode="static"
         )
-        if table.isEmpty():
-            return
         nothing = no_rows(self.spark, table.drop(*self.keys).schema)
         partition = ", ".join(f"`{key}` = :{key}" for key in self.keys)
         statement = f"INSERT OVERWRITE {{table}} PARTITION ({partition}) SELECT * FROM {{nothing}}"
@@ -175,7 +164,16 @@ class FolderTable:
             self.spark.sql(statement, folder.asDict(), table=table, nothing=nothing)
 
 
+def in_folders(stored: DataFrame, folders: DataFrame) -> DataFrame:
+    """The rows of a table's distinct ``folders``, given by all its keys or by some of them."""
+    label = folder_label(folders.columns)
+    named = folders.select(label).take(MAX_NAMED_FOLDERS + 1)
+    if len(named) > MAX_NAMED_FOLDERS:
+        return stored.join(folders, folders.columns, "left_semi")
+    return stored.where(label.isin([row[0] for row in named]))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    columns: list[Column] = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(0).select(*columns).limit(0)

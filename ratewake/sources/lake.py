@@ -11,6 +11,8 @@ from ratewake.settings import HOURLY
 from ratewake.sources import storage
 from ratewake.sources.folders import FolderTable
 
+DEFAULT_NAMESPACE = "ratewake"
+
 _RAW_CSV = {
     "header": "true",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -66,7 +68,11 @@ class Lake:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, namespace: str = "ratewake", timeframe: str = HOURLY
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str = DEFAULT_NAMESPACE,
+        timeframe: str = HOURLY,
     ) -> None:
         self.spark = configure(spark)
         self.root = storage.qualified(spark, root)

@@ -1,20 +1,28 @@
 """Path checks on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path, or anything that matches a glob pattern, exists."""
-    file_system, path = _resolve(spark, pattern)
-    return bool(file_system.globStatus(path))
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern. Meant for short lists."""
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    return (status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def holds(spark: SparkSession, folder: str, *levels: str) -> bool:
+    """Whether anything under ``folder`` matches the glob ``levels``. Stops at the first find."""
+    first, *deeper = levels
+    found = matches(spark, f"{folder}/{first}")
+    return any(not deeper or holds(spark, path, *deeper) for path in found)
 
 
 def touch(spark: SparkSession, location: str) -> None:
@@ -30,5 +38,5 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

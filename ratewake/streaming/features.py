@@ -9,7 +9,7 @@ from ratewake.jobs.monthly import add_releases
 from ratewake.operators.alignment import align
 from ratewake.operators.releases import significant_events
 from ratewake.schemas import CALENDAR_EVENTS, CANDLES, DOUBLE, INSTANT, LONG, TEXT, schema_of
-from ratewake.sources.folders import FolderTable
+from ratewake.sources.folders import FolderTable, in_folders
 from ratewake.sources.lake import Lake
 from ratewake.streaming.runner import each_batch
 
@@ -32,7 +32,7 @@ _ARRIVALS = schema_of(event=CALENDAR_EVENTS, candle=CANDLES, year_month=TEXT, ba
 
 def live_gold(lake: Lake) -> FolderTable:
     """Gold rows, filed under the micro-batch in which their later half arrived."""
-    return lake.table("live/gold_rows", _MATCHES, ("batch",))
+    return lake.table("live/gold_rows", _MATCHES, ("batch",), rebalance=False)
 
 
 def follow_gold_rows(lake: Lake, events: DataFrame, candles: DataFrame) -> DataStreamWriter:
@@ -54,7 +54,7 @@ def follow_gold_rows(lake: Lake, events: DataFrame, candles: DataFrame) -> DataS
     def apply(batch: DataFrame, number: int) -> None:
         this_batch = F.lit(str(number))
         arrivals.replace(batch.withColumn("batch", this_batch))
-        known = arrivals.read_folders(batch.select("year_month").distinct())
+        known = in_folders(arrivals.read(), batch.select("year_month").distinct())
         is_new = F.col("batch") == this_batch
         new, old = known.where(is_new), known.where(~is_new)
         of_new_events = align(unwrapped(new, "event"), unwrapped(known, "candle"))

@@ -24,7 +24,7 @@ from ratewake.schemas import (
     schema_of,
 )
 from ratewake.session import cached
-from ratewake.sources.folders import FolderTable
+from ratewake.sources.folders import FolderTable, in_folders
 from ratewake.sources.lake import Lake
 from ratewake.streaming.runner import each_batch
 
@@ -112,7 +112,7 @@ def follow_vendor_bars(lake: Lake, pulls: DataFrame) -> DataStreamWriter:
     def apply(batch: DataFrame, _: int) -> None:
         hours.merge(batch, lambda stored, new: latest_pulls(stored.unionByName(new)))
         months = hours.folders_of(batch)
-        with cached(_with_month(daily_bars(hours.read_folders(months)), "day")) as days:
+        with cached(_with_month(daily_bars(in_folders(hours.read(), months)), "day")) as days:
             live_days(lake).replace(days, months)
 
     standardized = _with_month(standardize_pulls(pulls), "timestamp")
@@ -120,11 +120,11 @@ def follow_vendor_bars(lake: Lake, pulls: DataFrame) -> DataStreamWriter:
 
 
 def _current_documents(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """All rows of each feed month's newest document; of a replayed one, only the stored rows."""
+    """All rows of each feed month's newest document; of a replayed one, only the new rows."""
     rivals = stored.withColumn("is_new", F.lit(False)).unionByName(
         events.select(*stored.columns, F.lit(True).alias("is_new"))
     )
-    newest_first = Window.partitionBy(*FEED_MONTH).orderBy(*map(F.desc, FETCH_ORDER), "is_new")
+    newest_first = Window.partitionBy(*FEED_MONTH).orderBy(*map(F.desc, (*FETCH_ORDER, "is_new")))
     return rivals.withColumn("rank", F.rank().over(newest_first)).where(F.col("rank") == 1)
 
 

@@ -83,7 +83,7 @@ def follow_alerts(lake: Lake, events: DataFrame) -> DataStreamWriter:
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        alerts(lake).merge_moving(batch, ["event_id"], superseding(["event_id"]))
+        alerts(lake).merge(batch, superseding(["event_id"]), moving_by=["event_id"])
 
     return each_batch(lake, "alerts", changed, apply).outputMode("update")
 

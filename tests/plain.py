@@ -9,7 +9,7 @@ import re
 from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from ratewake.schemas import FIGURES, PRICES
+from ratewake.schemas import CALENDAR_FOLDER, FIGURES, PRICE_FOLDER, PRICES
 from tests.compare import grouped, pick
 
 _LEXEME = re.compile(
@@ -171,6 +171,28 @@ def typed_candles(files: list[dict]) -> list[dict]:
     ]
 
 
+def typed_folders(fetches: list[dict], files: list[dict]) -> dict[str, dict]:
+    """What each typed folder holds after a load of these inputs, by folder."""
+    datasets = [
+        ("calendar", CALENDAR_FOLDER, "datetime_utc", typed_events(fetches, [])),
+        ("prices", PRICE_FOLDER, "timestamp", typed_candles(files)),
+    ]
+    folders = {}
+    for dataset, keys, time, typed in datasets:
+        for values, rows in grouped(typed, *keys).items():
+            folder = "/".join(f"{key}={value}" for key, value in zip(keys, values))
+            times = [row[time] for row in rows if row[time]]
+            folders[folder] = {
+                "dataset": dataset,
+                "folder": folder,
+                "year": rows[0]["year"],
+                "n_rows": len(rows),
+                "first_time": min(times, default=None),
+                "last_time": max(times, default=None),
+            }
+    return folders
+
+
 def _bar_time(text: str | None) -> datetime | None:
     if text is None:
         return None

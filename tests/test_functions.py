@@ -44,7 +44,7 @@ def test_repair_payload(check):
 
 
 def test_repair_payload_on_random_text(check):
-    cases = jumbles("{", "}", ":", ":", " ", "\n", "a", "_", "1", "b2", "é", '"', "undefined", longest=14)
+    cases = jumbles(*'{}:: \na_1é"', "b2", "undefined", longest=14)
     check(text.repair_payload, {case: plain.repair(case) for case in cases})
 
 
@@ -61,7 +61,7 @@ def test_drop_trailing_commas(check):
 def test_strip_markup(check):
     cases = {
         None: "",
-        "\xa0 CPI m/m\t　": "CPI m/m",
+        "\xa0 CPI m/m\t\u3000": "CPI m/m",
         "<span class='better'>3.4%</span>": "3.4%",
         "<b>S&amp;P</b> ": "S&P ",
         "S&amp;P": "S&amp;P",
@@ -73,7 +73,7 @@ def test_strip_markup(check):
 
 
 def test_parse_number(check):
-    readable = {"50%": 0.5, "-12.5 %": -0.125, "1,234.5": 1234.5, "\xa052.25 ": 52.25, "1e3": 1000.0}
+    readable = {"50%": 0.5, "-12.5 %": -0.125, "1,234.5": 1234.5, "\xa05.25 ": 5.25, "1e3": 1000.0}
     unreadable = (None, "", "nan", "inf", "216K", "<0.1%", "2-0-7", "1.5d", "2F", "+-1", "1e999")
     check(figures.parse_number, readable | dict.fromkeys(unreadable))
 

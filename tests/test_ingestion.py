@@ -8,7 +8,7 @@ import pytest
 from ratewake.operators.documents import EVENT_KEY
 from ratewake.operators.fetches import FEED_MONTH
 from ratewake.plans import features_sql, ingestion, ingestion_sql, operations, streams
-from ratewake.schemas import CALENDAR_FOLDER, PRICE_FOLDER, SILVER_CALENDAR
+from ratewake.schemas import PRICE_FOLDER, PRICES, SILVER_CALENDAR
 from ratewake.settings import Coverage
 from tests import plain, tables
 from tests.compare import assert_same_rows, grouped, pick, run_sql
@@ -42,28 +42,6 @@ def stored(events):
     return [pick(event, *SILVER_CALENDAR.names) for event in events]
 
 
-def typed_folders(fetches, files, lookup):
-    """What each typed folder holds after a load of these inputs, by folder."""
-    datasets = [
-        ("calendar", CALENDAR_FOLDER, "datetime_utc", plain.typed_events(fetches, lookup)),
-        ("prices", PRICE_FOLDER, "timestamp", plain.typed_candles(files)),
-    ]
-    folders = {}
-    for dataset, keys, time, typed in datasets:
-        for values, rows in grouped(typed, *keys).items():
-            folder = "/".join(f"{key}={value}" for key, value in zip(keys, values))
-            times = [row[time] for row in rows if row[time]]
-            folders[folder] = {
-                "dataset": dataset,
-                "folder": folder,
-                "year": rows[0]["year"],
-                "n_rows": len(rows),
-                "first_time": min(times, default=None),
-                "last_time": max(times, default=None),
-            }
-    return folders
-
-
 def test_repair_payload_text(spark, data_dir, fetches):
     expected = [
         {"payload_id": fetch["payload_id"], "repaired": text, "changed": text != fetch["payload"]}
@@ -113,12 +91,12 @@ def test_calendar_load_report(spark, data_dir, fetches):
             documents = [fetch for fetch in of_feed if month_of(fetch) == month]
             timed = [bool(e["datetime_utc"]) for fetch in documents for e in plain.events_of(fetch)]
             failed = sum(plain.decode(fetch["payload"]) is None for fetch in documents)
-            statuses = {"missing": not documents, "loaded": any(timed), "failed": failed, "empty": 1}
+            statuses = {"missing": not documents, "loaded": any(timed), "failed": failed}
             expected.append(
                 {"feed_id": feed_id, "year": month[:4], "month": month[5:]}
                 | {"n_documents": len(documents), "n_failed": failed}
                 | {"n_events": timed.count(True), "n_dropped": timed.count(False)}
-                | {"status": next(status for status, holds in statuses.items() if holds)}
+                | {"status": next((status for status, holds in statuses.items() if holds), "empty")}
             )
     assert_same_rows(ingestion.calendar_load_report(spark, data_dir), expected)
 
@@ -163,28 +141,34 @@ def test_reload_calendar_month(spark, data_dir, fetches, lookup):
     assert_same_rows(operations.reload_calendar_month(spark, data_dir), expected)
 
 
-def test_resume_stopped_load(spark, data_dir, fetches, files, lookup):
-    expected = [
-        pick(folder, "dataset", "folder")
-        | {"attempt": 1 if folder["year"] < "2025" else 2}
-        | pick(folder, "n_rows", "first_time", "last_time")
-        for folder in typed_folders(fetches, files, lookup).values()
-    ]
-    assert_same_rows(operations.resume_stopped_load(spark, data_dir), expected)
+def test_reload_price_folders(spark, data_dir, files):
+    assert_same_rows(operations.reload_price_folders(spark, data_dir), plain.typed_candles(files))
+
+
+def test_landed_price_folders(spark, sample_dir):
+    landed = run_sql(sample_dir, ingestion_sql.LAND_VENDOR_BARS)
+    columns = ("timestamp", *PRICES, "volume")
+    expected = []
+    for (pair, year), bars in grouped(landed, *PRICE_FOLDER).items():
+        lines = [columns, *[pick(bar, *columns).values() for bar in bars]]
+        size = sum(len(",".join(map(str, cells)).replace("None", "")) + 1 for cells in lines)
+        expected.append(
+            {"pair": pair, "year": year, "n_files": 1, "n_bytes": size, "undersized": size <= 5000}
+        )
+    assert_same_rows(ingestion.landed_price_folders(spark, sample_dir), expected)
 
 
 @pytest.mark.slow
-def test_run_target_year(spark, data_dir, fetches, files, lookup):
+def test_run_target_year(spark, data_dir, fetches, files):
     cutoff = datetime(2026, 1, 15)
-    before = typed_folders(
+    before = plain.typed_folders(
         [fetch for fetch in fetches if fetch["fetched_at"] < cutoff],
         [file for file in files if file["landed_at"] < cutoff],
-        lookup,
     )
     actions = [(f, "skipped" if f["year"] == "2026" else "untouched") for f in before.values()]
     actions += [
         (folder, "loaded")
-        for name, folder in typed_folders(fetches, files, lookup).items()
+        for name, folder in plain.typed_folders(fetches, files).items()
         if folder["year"] == "2026" and name not in before
     ]
     expected = [

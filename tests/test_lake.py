@@ -14,7 +14,7 @@ from ratewake.sources import catalog, files, folders
 from ratewake.sources.folders import FolderTable
 from ratewake.sources.inputs import Inputs
 from tests.compare import assert_same_rows, data_files, rows_of
-from tests.tables import at, candle, document, event, fetch, frame, price_file, pull
+from tests.tables import candle, document, event, fetch, frame, price_file, pull
 
 CSV = "timestamp,open,high,low,close\n2024-01-05 13:00:00,1,2,0.5,1.5\n"
 QUICK = Boosting(trees=2)
@@ -37,7 +37,7 @@ def test_coverage_runs_from_january_to_the_end_date():
 
 
 def test_landed_documents_are_kept_byte_for_byte_and_never_replaced(spark, lake):
-    first = "﻿{broken\r\n会議\n"
+    first = "\ufeff{broken\r\n会議\n"
     landing.land_documents(lake, frame(spark, "calendar_payloads", [fetch(5, first)]), Coverage())
     before = data_files(lake.raw_calendar.path)
     later = [fetch(1, "earlier"), fetch(2, "{}", "2024-02"), fetch(3, "outside", "2026-03")]
@@ -61,7 +61,10 @@ def test_landing_again_replaces_only_undersized_price_folders(spark, lake):
 
 
 def test_landing_can_be_limited_to_pairs_and_keep_the_last_day(spark, lake):
-    rows = [pull(1, "2024-12-31", "2025-01-01"), pull(2, "2024-06-03", "2025-01-01", symbol="GBPUSD=X")]
+    rows = [
+        pull(1, "2024-12-31", "2025-01-01"),
+        pull(2, "2024-06-03", "2025-01-01", symbol="GBPUSD=X"),
+    ]
     pulls, coverage = frame(spark, "vendor_bars", rows), Coverage(pairs=("EURUSD",))
     landing.land_bars(lake, pulls, coverage)
     assert not lake.raw_prices.exists()
@@ -118,7 +121,8 @@ def test_a_reload_leaves_no_old_row_and_touches_no_other_month(spark, lake, newe
 def test_chosen_price_folders_are_rebuilt(spark, lake):
     old = [price_file(n, CSV, year=year) for n, year in enumerate(("2023", "2024", "2025"))]
     loading.load_prices(lake, frame(spark, "price_files", old))
-    new = frame(spark, "price_files", [*old[:2], price_file(7, CSV), price_file(8, CSV, year="2023")])
+    late = [price_file(7, CSV), price_file(8, CSV, year="2023")]
+    new = frame(spark, "price_files", old[:2] + late)
     loading.reload_prices(lake, new, lake.prices.read().where("year > '2023'"))
     assert values(lake.prices.read(), "year") == ["2023", "2024", "2024"]
 
@@ -243,7 +247,7 @@ def test_a_backfill_forecasts_every_year_and_a_rerun_changes_nothing(spark, lake
 
 def test_nothing_is_stored_without_a_labelled_month(spark, lake):
     months = monthly_features(
-        frame(spark, "calendar_events", [event(1, "2024-01-05 13:30", loaded_at=at("2024-01-06"))]),
+        frame(spark, "calendar_events", [event(1, "2024-01-05 13:30")]),
         frame(spark, "candles", [candle("EURUSD", "2024-01-05 13:00")]),
     )
     assert forecasting.forecast_year(lake, months, "2024") is None

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from ratewake.models import attribution, direction, evaluation, ranges, trend
 from ratewake.models.trend import FEATURES, Boosting
+from ratewake.operators.backtest import FORECAST
 from ratewake.operators.monthly import MONTH_KEY, TARGET
 from ratewake.plans import features_sql, modelling
 from ratewake.plans.shared_sql import WITH_BARS, WITH_GOLD, WITH_RELEASES_AND_BARS
+from ratewake.sources.inputs import Inputs
 from tests.compare import assert_same_rows, grouped, pick, rows_of, run_sql
 
 QUICK = Boosting(trees=5, max_depth=3, learning_rate=0.2)
@@ -116,9 +118,9 @@ def test_train_and_forecast(spark, small_dir, months):
         | {"is_live": row[TARGET] is None, TARGET: row[TARGET]}
         for row in months
     ]
-    assert_same_rows(result.drop("predicted_next_month_trend"), expected)
-    assert np.isfinite(column(rows_of(result), "predicted_next_month_trend")).all()
-    assert_beats_the_mean(rows_of(result.where("NOT is_live")), TARGET, "predicted_next_month_trend")
+    assert_same_rows(result.drop(FORECAST), expected)
+    assert np.isfinite(column(rows_of(result), FORECAST)).all()
+    assert_beats_the_mean(rows_of(result.where("NOT is_live")), TARGET, FORECAST)
 
 
 @pytest.mark.slow
@@ -238,14 +240,14 @@ def test_event_direction_model_minimizes_the_penalized_loss(spark, data_dir):
     result = modelling.event_direction_model(spark, data_dir)
     assert_same_rows(result.drop("up_probability"), counts)
     if rows := rows_of(result):
-        design = np.column_stack([*(column(rows, name) for name in direction.SIGNALS), [1] * len(rows)])
+        design = np.array([[*pick(row, *direction.SIGNALS).values(), 1] for row in rows])
         shares = column(rows, "n_rows") / column(rows, "n_rows").sum()
         rises = column(rows, "n_up") / column(rows, "n_rows")
         weights = np.zeros(4)
         for _ in range(20_000):
             fitted = 1 / (1 + np.exp(-design @ weights))
             weights -= design.T @ (shares * (fitted - rises)) + weights * [0.01, 0.01, 0.01, 0]
-        assert column(rows, "up_probability") == pytest.approx(fitted, abs=1e-7)
+        assert column(rows, "up_probability") == pytest.approx(fitted, abs=1e-12)
 
 
 def test_one_outcome_alone_gives_no_direction_model(spark):
@@ -280,6 +282,13 @@ def test_hourly_range_model_beats_the_training_mean_on_both_sides(spark, sample_
         assert np.mean((actual - column(rows, "prediction")) ** 2) < np.mean((actual - usual) ** 2)
 
 
+def test_without_training_hours_the_previous_range_is_the_prediction(spark, sample_dir):
+    inputs = Inputs(spark, sample_dir)
+    tested = ranges.range_features(inputs.events, inputs.candles).where("side = 'test'")
+    expected = tested.withColumn("prediction", F.col("previous_range_bp"))
+    assert_same_rows(ranges.with_range_prediction(tested), expected)
+
+
 def test_volatility_regimes_are_a_converged_clustering(spark, data_dir):
     levels = run_sql(
         data_dir,

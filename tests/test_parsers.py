@@ -67,7 +67,7 @@ def test_why_price_files_are_rejected(spark):
         f"{HEADER}\n{TIME},1,1,1,1\n{TIME},1,1,1,1e999": "bad_price",
         f'{HEADER}\n{TIME},"1,5",1,1,1': "bad_price",
         f"{HEADER},volume\n,NaN,,1\n{TIME},1,1,1,1,closed": "loaded",
-        f"﻿{HEADER}\n{TIME},1,1,1,1": "loaded",
+        f"\ufeff{HEADER}\n{TIME},1,1,1,1": "loaded",
     }
     files = frame(spark, "price_files", [price_file(n, text) for n, text in enumerate(statuses)])
     parsed = price_files.parse_price_files(files).orderBy("file_id").select("status")
@@ -75,7 +75,8 @@ def test_why_price_files_are_rejected(spark):
 
 
 def test_price_columns_bind_by_name(spark):
-    content = f'desk,Date,"Close", Low ,HIGH,open,Local time\r\n"a,\n""b""",soon,4,3,2,"1",{TIME}\r\n'
+    header = 'desk,Date,"Close", Low ,HIGH,open,Local time'
+    content = f'{header}\r\n"a,\n""b""",soon,4,3,2,"1",{TIME}\r\n'
     parsed = price_files.parse_price_files(frame(spark, "price_files", [price_file(1, content)]))
     (row,) = rows_of(price_files.file_candles(parsed))
     assert [row[name] for name in ("open", "high", "low", "close")] == [1, 2, 3, 4]

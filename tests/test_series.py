@@ -16,9 +16,10 @@ SLICES = [timedelta(seconds=40), timedelta(hours=1), timedelta(days=9000)]
 @pytest.fixture(scope="module")
 def points(spark):
     """Made-up series whose spacing grows, so that slices hold many rows, then few, then none."""
+    key = F.when(F.col("id") == 7, "lone").when(F.hash("id") > 1e9, "thin").otherwise("thick")
     return spark.range(1500).select(
         F.col("id"),
-        F.when(F.col("id") == 7, "lone").otherwise((F.hash("id") > 1e9).cast("string")).alias("key"),
+        key.alias("key"),
         F.timestamp_seconds(F.col("id") ** 2 / 10 - 500).alias("time"),
         (F.hash("id", F.lit(1)) / 2**31).alias("value"),
     )

@@ -26,7 +26,7 @@ JOBS = {
     "release_alerts": (monitors.follow_alerts, monitors.alerts, ["events"], []),
     "feed_health": (monitors.follow_feed_health, monitors.feed_health, ["pulls"], []),
 }
-INPUT_NAMES = {"files": "price_files", "pulls": "vendor_bars"}
+TABLES = {"files": "price_files", "pulls": "vendor_bars"}
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -37,10 +37,8 @@ def test_shuffled_arrival_and_a_replayed_batch_change_nothing(
     inputs = Inputs(spark, awkward_dir)
     job = partial(follow, **{argument: getattr(inputs, argument) for argument in static})
     turn = F.floor(F.rand(seed=3) * 3)
-    dealt = {
-        argument: snapshot(getattr(inputs, INPUT_NAMES.get(argument, argument)).withColumn("turn", turn))
-        for argument in streamed
-    }
+    whole = {argument: getattr(inputs, TABLES.get(argument, argument)) for argument in streamed}
+    dealt = {argument: snapshot(rows.withColumn("turn", turn)) for argument, rows in whole.items()}
     first, second, third = (
         {argument: rows.where(F.col("turn") == n).drop("turn") for argument, rows in dealt.items()}
         for n in range(3)
