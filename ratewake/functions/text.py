@@ -15,6 +15,7 @@ WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _TOKEN = r"[A-Za-z_]++[0-9]++"
 _TAG = r"</?[A-Za-z][^>]*+>"
 _ENTITY = r"^&(#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z][A-Za-z0-9]*+;?)"
+_NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html5.items()})
 _QUOTED = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _COMMENT = r"(?>/\*.*?\*/)|//[^\r\n]*+"
 
@@ -61,22 +62,23 @@ def strip_markup(text: Column) -> Column:
 
 def decode_entities(text: Column) -> Column:
     """Decode named and numeric HTML entities in one pass; unknown ones stay as written."""
-    return F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
+    pieces = F.split(text, "(?=&)")
+    return F.array_join(F.zip_with(pieces, F.transform(pieces, _code_point), _decode_leading), "")
 
 
-def _decode_leading_entity(piece: Column) -> Column:
-    name = F.regexp_extract(piece, _ENTITY, 1)
-    digits = F.translate(name, "#xX;", "")
-    code = F.when(name.rlike("^#[xX]"), _from_hex(digits)).otherwise(digits.try_cast("long"))
-    named = F.try_variant_get(
-        F.parse_json(F.lit(json.dumps(html5))), F.format_string("$['%s']", name), "string"
-    )
-    character = F.when(name.startswith("#"), _character(code)).when(name != "", named)
-    return F.coalesce(F.concat(character, F.substr(piece, F.length(name) + 2)), piece)
+def _code_point(piece: Column) -> Column:
+    """The number in the piece's leading numeric entity, if it has one of a readable size."""
+    decimal = F.regexp_substr(piece, F.lit(r"(?<=^&#)[0-9]+"))
+    hexadecimal = F.regexp_extract(piece, r"^&#[xX]0*+(\p{XDigit}{1,6}+)(?!\p{XDigit})", 1)
+    return F.coalesce(decimal, F.conv(hexadecimal, 16, 10)).try_cast("long")
 
 
-def _from_hex(digits: Column) -> Column:
-    return F.when(digits.rlike("^0*.{1,6}$"), F.conv(digits, 16, 10).cast("long"))
+def _decode_leading(piece: Column, code: Column) -> Column:
+    name = F.regexp_extract(piece, _ENTITY, 1)
+    entities = F.parse_json(F.lit(_NAMED_ENTITIES))
+    named = F.try_variant_get(entities, F.format_string("$['&%s']", name), "string")
+    character = F.when(name.startswith("#"), _character(code)).otherwise(named)
+    return F.coalesce(F.concat(character, F.regexp_replace(piece, _ENTITY, "")), piece)
 
 
 def _character(code: Column) -> Column:

@@ -14,18 +14,13 @@ from ratewake.operators.monthly import (
     with_target,
 )
 from ratewake.operators.releases import significant_events
-from ratewake.schemas import DOUBLE, LONG, TEXT, schema_of
+from ratewake.operators.rows import superseding
+from ratewake.schemas import DOUBLE, LONG, schema_of
 from ratewake.sources.folders import FolderTable
 from ratewake.sources.lake import Lake
 
-# All months of a pair share a folder, so that a label and the month it comes from are rewritten
-# together. A folder per pair would hold only a few dozen rows.
-_PAIR_GROUPS = 16
-
 _DERIVED = ("avg_surprise", "first_open", "last_close", "this_month_trend", TARGET)
-_SCHEMA = schema_of(
-    TOTALS, **dict.fromkeys(_DERIVED, DOUBLE), last_update=LONG, added_rows=LONG, pair_group=TEXT
-)
+_SCHEMA = schema_of(TOTALS, **dict.fromkeys(_DERIVED, DOUBLE), last_update=LONG, added_rows=LONG)
 
 
 def monthly_table(lake: Lake) -> FolderTable:
@@ -34,7 +29,7 @@ def monthly_table(lake: Lake) -> FolderTable:
     ``last_update`` numbers the update that last added gold rows to a month, ``added_rows`` of
     them.
     """
-    return lake.table("gold/monthly_features", _SCHEMA, ("pair_group",), order=tuple(MONTH_KEY))
+    return lake.table("gold/monthly_features", _SCHEMA, ("year_month",), order=("pair",))
 
 
 def add_releases(lake: Lake, events: DataFrame, candles: DataFrame, update: int) -> None:
@@ -49,24 +44,26 @@ def add_releases(lake: Lake, events: DataFrame, candles: DataFrame, update: int)
         times.select(F.max("datetime_utc")).scalar(),
     )
     totals = monthly_totals(events, candles.where(in_reach)).withColumns(
-        {
-            "last_update": F.lit(update).cast("long"),
-            "added_rows": F.col("n_rows"),
-            "pair_group": F.pmod(F.xxhash64("pair"), F.lit(_PAIR_GROUPS)).cast("string"),
-        }
+        {"last_update": F.lit(update).cast("long"), "added_rows": F.col("n_rows")}
     )
-    monthly_table(lake).merge(totals, _with_totals_added)
+    table = monthly_table(lake)
+    table.finish_merge()
+    table.merge(_changed_months(table.read(), totals), superseding(MONTH_KEY))
 
 
-def _with_totals_added(stored: DataFrame, totals: DataFrame) -> DataFrame:
+def _changed_months(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """The months that gain ``totals``, and the months before them whose label changes."""
     seen = stored.select(*MONTH_KEY, F.col("last_update").alias("seen"))
     unseen = totals.join(seen, MONTH_KEY, "left").where(
         F.col("seen").isNull() | (F.col("seen") < F.col("last_update"))
     )
     added = add_totals(
-        stored.unionByName(unseen, allowMissingColumns=True),
+        stored.unionByName(unseen.withColumn("gained", F.lit(True)), allowMissingColumns=True),
         F.max("last_update").alias("last_update"),
         F.max_by("added_rows", "last_update").alias("added_rows"),
-        F.max("pair_group").alias("pair_group"),
+        F.max("gained").alias("gained"),
+        F.max(TARGET).alias("old_label"),
     )
-    return with_target(with_features(added))
+    relabelled = ~F.col(TARGET).eqNullSafe(F.col("old_label"))
+    months = with_target(with_features(added))
+    return months.where(F.col("gained") | relabelled).select(*_SCHEMA.names)

@@ -1,62 +1,29 @@
-"""Currencies as a graph whose edges are the quoted pairs.
-
-Spark first reduces the candles to one edge per pair and period. Each period's graph is then
-solved in its own task, where its size depends on the pairs quoted and not on their bars.
-"""
+"""Solvers that give each period's currency graph to one task, in memory linear in its edges."""
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ratewake.functions.prices import is_tradable, pair_legs
-from ratewake.functions.times import month_label
-from ratewake.operators.bars import period_moves
-
 
-def conversion_rates(candles: DataFrame, anchor: str = "USD") -> DataFrame:
-    """Each currency's daily ``value`` in ``anchor``, through the shortest chain of pairs.
+# Conjugate gradients stop when the squared residual is this share of the squared returns. Exact
+# arithmetic would need one step per currency at most.
+TOLERANCE = 1e-26
+STEPS_PER_CURRENCY = 10
 
-    ``via`` is the next currency on that chain, the smallest code among equals. Currencies that
-    cannot reach the anchor on a day have nulls.
-    """
-
-    def value_day(links: pd.DataFrame) -> pd.DataFrame:
-        return _chain_values(links, anchor).assign(day=links["day"].iloc[0])
 
-    days = period_moves(_tradable(candles), F.to_date("timestamp").alias("day"))
-    return (
-        _with_legs(days)
-        .select("day", "base", "quote", "close")
-        .groupBy("day")
-        .applyInPandas(value_day, "day DATE, currency STRING, hops INT, via STRING, value DOUBLE")
-    )
-
-
-def strengths(candles: DataFrame) -> DataFrame:
-    """Per month, the currency strengths whose ratios best explain the moves of all pairs.
-
-    The fit is least squares on log returns, centred within each connected group of currencies.
-    """
-    months = period_moves(_tradable(candles), F.trunc("timestamp", "month").alias("month"))
-    log_return = F.log(F.col("close") / F.col("open")).alias("log_return")
-    return (
-        _with_legs(months)
-        .select(month_label("month").alias("year_month"), "base", "quote", log_return)
-        .groupBy("year_month")
-        .applyInPandas(
-            _fit_strengths,
-            "year_month STRING, currency STRING, group_code STRING, n_pairs LONG, strength DOUBLE",
-        )
-    )
+def chain_values(edges: DataFrame, anchor: str) -> DataFrame:
+    """Per period and currency: the ``hops``, ``via`` and ``value`` of its chain."""
 
+    def value_period(links: pd.DataFrame) -> pd.DataFrame:
+        return _chain_values(links, anchor).assign(period=links["period"].iloc[0])
 
-def _tradable(candles: DataFrame) -> DataFrame:
-    return candles.where(is_tradable(F.col("pair")))
+    schema = "period DATE, currency STRING, hops INT, via STRING, value DOUBLE"
+    return edges.groupBy("period").applyInPandas(value_period, schema)
 
 
-def _with_legs(moves: DataFrame) -> DataFrame:
-    return moves.withColumns(dict(zip(("base", "quote"), pair_legs())))
+def fit_scores(edges: DataFrame) -> DataFrame:
+    """Per period and currency: its ``group_code``, ``n_pairs`` and centred ``score``."""
+    schema = "period DATE, currency STRING, group_code STRING, n_pairs LONG, score DOUBLE"
+    return edges.groupBy("period").applyInPandas(_fit_scores, schema)
 
 
 def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,7 +55,7 @@ def _chain_values(links: pd.DataFrame, anchor: str) -> pd.DataFrame:
     return pd.DataFrame({"currency": codes, "hops": known_hops, "via": via, "value": value})
 
 
-def _fit_strengths(edges: pd.DataFrame) -> pd.DataFrame:
+def _fit_scores(edges: pd.DataFrame) -> pd.DataFrame:
     codes, base, quote = _numbered(edges)
     group = _smallest_connected(base, quote, len(codes))
     degree = np.bincount(np.concatenate([base, quote]))
@@ -96,11 +63,11 @@ def _fit_strengths(edges: pd.DataFrame) -> pd.DataFrame:
     score -= np.bincount(group, score)[group] / np.bincount(group)[group]
     return pd.DataFrame(
         {
-            "year_month": edges["year_month"].iloc[0],
+            "period": edges["period"].iloc[0],
             "currency": codes,
             "group_code": codes[group],
             "n_pairs": degree,
-            "strength": np.exp(score),
+            "score": score,
         }
     )
 
@@ -129,8 +96,8 @@ def _least_squares(
 
     score, direction = np.zeros(size), np.zeros(size)
     residual, previous = net(returns), np.inf
-    converged = 1e-26 * (returns @ returns)
-    for _ in range(10 * size):
+    converged = TOLERANCE * (returns @ returns)
+    for _ in range(STEPS_PER_CURRENCY * size):
         scaled = residual / degree
         remaining = residual @ scaled
         if remaining <= converged:

@@ -2,8 +2,13 @@
 
 A document is ``{"days": [{"events": [{...}]}]}`` in JSON or in script notation. Columns other
 than ``payload`` are carried through every step, so each event can be traced to its fetch.
+
+The larger column expressions are cached. They are immutable, and building one takes thousands of
+calls into the JVM, which a stream would otherwise repeat for every micro-batch.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,25 +58,12 @@ def decode_documents(payloads: DataFrame) -> DataFrame:
     A document fails unless it is one object whose days, and each day's events, are absent or
     lists of objects.
     """
-    # Spark stops reading after the first JSON value; the envelope makes it read to the end.
-    wrapped = F.concat(F.lit('{"documents": ['), "payload", F.lit('\n], "complete": true}'))
     parsed = (
         payloads.withColumn("payload", repair_payload(F.col("payload")))
         .withColumn("payload", drop_trailing_commas(F.col("payload")))
-        .withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _LENIENT_JSON))
+        .withColumn("envelope", _parse_in_envelope(F.col("payload")))
     )
-    envelope = F.col("envelope")
-    document = F.get(envelope["documents"], 0)
-    days = F.coalesce(document["days"], F.array())
-    sound = (
-        envelope["corrupt"].isNull()
-        & envelope["complete"]
-        & (F.size(envelope["documents"]) == 1)
-        & document.isNotNull()
-        & ~_has_null_item(days)
-        & ~_has_null_list(document["days"], F.col("payload"))
-    )
-    return computed_once(parsed, days=F.when(sound, days)).drop("payload", "envelope")
+    return computed_once(parsed, days=_sound_days()).drop("payload", "envelope")
 
 
 def flatten_events(documents: DataFrame, *, keep_empty: bool = False) -> DataFrame:
@@ -81,28 +73,13 @@ def flatten_events(documents: DataFrame, *, keep_empty: bool = False) -> DataFra
     ``event_index``, so that one pass gives both the events and each document's outcome.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    carried = [*documents.drop("days").columns, "failed"]
-    event = F.col("event")
-    name_missing = F.coalesce(event["name"].cast("string"), F.lit("")) == ""
-    title = F.when(name_missing, event["title"]).otherwise(event["name"])
-    country = F.when(event["country"].isNull(), "").otherwise(event["country"].cast("string"))
-    impact = F.when(event["impactTitle"] != "", event["impactTitle"]).otherwise(event["impactName"])
     return (
         documents.withColumn("failed", F.col("days").isNull())
-        .select(*carried, explode("days").alias("day_index", "day"))
-        .select(*carried, "day_index", explode("day.events").alias("event_index", "event"))
-        .select(
-            *carried,
-            "day_index",
-            "event_index",
-            _only_text(title).alias("title"),
-            country.alias("country"),
-            impact.alias("impact"),
-            event["date"].alias("date_text"),
-            event["timeLabel"].alias("time_label"),
-            *[_only_text(event[figure]).alias(figure) for figure in FIGURES],
-        )
-        .withColumns({name: strip_markup(F.col(name)) for name in ("title", *FIGURES)})
+        .select("*", explode("days").alias("day_index", "day"))
+        .select("*", explode("day.events").alias("event_index", "event"))
+        .withColumns(_event_fields())
+        .withColumns(_cleaned_texts())
+        .drop("days", "day", "event")
     )
 
 
@@ -123,7 +100,7 @@ def parse_documents(payloads: DataFrame) -> DataFrame:
     """
     events = with_event_time(flatten_events(decode_documents(payloads), keep_empty=True))
     return (
-        events.withColumns({figure: parse_number(F.col(figure)) for figure in FIGURES})
+        events.withColumns(_parsed_figures())
         .withColumn("surprise_factor", surprise())
         .drop("date_text", "time_label")
     )
@@ -179,6 +156,52 @@ def time_report(events: DataFrame) -> DataFrame:
     )
 
 
+def _parse_in_envelope(text: Column) -> Column:
+    """Spark stops reading after the first JSON value; an envelope makes it read to the end."""
+    wrapped = F.concat(F.lit('{"documents": ['), text, F.lit('\n], "complete": true}'))
+    return F.from_json(wrapped, _ENVELOPE, _LENIENT_JSON)
+
+
+@cache
+def _sound_days() -> Column:
+    envelope = F.col("envelope")
+    document = F.get(envelope["documents"], 0)
+    days = F.coalesce(document["days"], F.array())
+    sound = (
+        envelope["corrupt"].isNull()
+        & envelope["complete"]
+        & (F.size(envelope["documents"]) == 1)
+        & document.isNotNull()
+        & ~_has_null_item(days)
+        & ~_has_null_list(document["days"], F.col("payload"))
+    )
+    return F.when(sound, days)
+
+
+@cache
+def _event_fields() -> dict[str, Column]:
+    event = F.col("event")
+    name, country, impact = event["name"], event["country"], event["impactTitle"]
+    return {
+        "title": _only_text(F.when(name.cast("string") != "", name).otherwise(event["title"])),
+        "country": F.when(country.isNull(), "").otherwise(country.cast("string")),
+        "impact": F.when(impact != "", impact).otherwise(event["impactName"]),
+        "date_text": event["date"],
+        "time_label": event["timeLabel"],
+        **{figure: _only_text(event[figure]) for figure in FIGURES},
+    }
+
+
+@cache
+def _cleaned_texts() -> dict[str, Column]:
+    return {name: strip_markup(F.col(name)) for name in ("title", *FIGURES)}
+
+
+@cache
+def _parsed_figures() -> dict[str, Column]:
+    return {figure: parse_number(F.col(figure)) for figure in FIGURES}
+
+
 def _only_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 

@@ -23,7 +23,7 @@ from ratewake.operators.alignment import (
 )
 from ratewake.operators.rows import top_per_key
 from ratewake.operators.series import with_position
-from ratewake.session import broadcast_if_small
+from ratewake.session import broadcast_if_small, snapshot
 
 HISTORY_ROWS = 1000
 
@@ -77,6 +77,7 @@ def sample_points(
     statistics of as many independent draws (Renyi, 1953). Knowing each pair's population, rows
     that wait far too long to win are rejected before any sorting (Meng, 2013).
     """
+    copies = F.col("event_copies") * F.col("candle_copies")
     releases = (
         event_side(events)
         .where(surprise().isNotNull())
@@ -88,18 +89,19 @@ def sample_points(
         )
         .agg(F.count("*").alias("event_copies"))
     )
-    moves = (
-        candles.where(on_the_hour("timestamp") & price_change().isNotNull())
-        .groupBy(
-            "pair",
-            period_number("timestamp", HOUR).alias("hour"),
-            price_change().alias("price_change_label"),
-        )
-        .agg(F.count("*").alias("candle_copies"))
+    priced = candles.where(on_the_hour("timestamp") & price_change().isNotNull())
+    moves = priced.groupBy(
+        "pair",
+        period_number("timestamp", HOUR).alias("hour"),
+        price_change().alias("price_change_label"),
+    ).agg(F.count("*").alias("candle_copies"))
+    population = (
+        releases.groupBy(*MATCH_KEY)
+        .agg(F.sum("event_copies").alias("event_copies"))
+        .join(per_currency(moves), MATCH_KEY)
+        .groupBy("pair")
+        .agg(F.sum(copies).alias("n_population"))
     )
-    copies = F.col("event_copies") * F.col("candle_copies")
-    points = releases.join(per_currency(moves), MATCH_KEY)
-    population = points.groupBy("pair").agg(F.sum(copies).alias("n_population"))
     shown = ["pair", "event_id", "event_time", *_CHART_AXES]
 
     def gap_before(copy: Column) -> Column:
@@ -113,7 +115,8 @@ def sample_points(
     # The chance that this leaves a pair fewer than `per_pair` rows is below 1e-100.
     in_time = -F.expm1(-gap_before(one)) * F.col("n_population") <= 2 * per_pair + 500
     draws = (
-        points.join(broadcast_if_small(population), "pair")
+        per_currency(moves.join(broadcast_if_small(population), "pair"))
+        .join(releases, MATCH_KEY)
         .where(in_time)
         .withColumn("copy", F.explode(F.sequence(one, F.least(copies, F.lit(per_pair)))))
         .select(*shown, "n_population", wait.alias("wait"))
@@ -126,9 +129,8 @@ def training_rows(events: DataFrame, candles: DataFrame) -> DataFrame:
 
     Positions follow from counts per event time and join the releases before these fan out.
     """
-    times = gold_counts(events, candles, "datetime_utc").withColumn(
-        "day", period_number("datetime_utc", DAY)
-    )
+    counts = snapshot(gold_counts(events, candles, "datetime_utc"))
+    times = counts.withColumn("day", period_number("datetime_utc", DAY))
     positions = with_position(times, ["day"], ["datetime_utc"], weight="gold_rows")
     placed = events.join(positions.select("datetime_utc", "position"), "datetime_utc")
     feed = align(placed, candles).select(

@@ -100,7 +100,7 @@ class FolderTable:
         Where a change can move its row to another folder, ``moving_by`` names the columns by
         which to find the old row. Applying ``combine`` twice must equal applying it once.
         """
-        self._finish_rewrite()
+        self.finish_merge()
         if not self.exists():
             self.replace(combine(self.read(), changes))
             return
@@ -110,22 +110,11 @@ class FolderTable:
             matched = stored.join(changes, list(moving_by), "left_semi")
             touched = snapshot(self.folders_of(matched).union(touched).distinct())
         merged = combine(in_folders(stored, touched), changes)
-        self._stage_rewrite(merged, touched if moving_by else None)
-        self._finish_rewrite()
+        self._stage(merged, touched if moving_by else None)
+        self.finish_merge()
 
-    def _stage_rewrite(self, rows: DataFrame, folders: DataFrame | None) -> None:
-        """Store the arguments of a ``replace`` whose rows are computed from this table.
-
-        Swapping folders is not atomic, and a stop halfway would lose rows that exist nowhere
-        else. From the staged copy, the next merge can finish the swap.
-        """
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._staged)
-        if folders is not None:
-            folders.write.parquet(f"{self._staged}/_folders/keys")
-        storage.touch(self.spark, f"{self._staged}/_COMPLETE")
-
-    def _finish_rewrite(self) -> None:
-        """Publish the staged rewrite, unless there is none or it is published already."""
+    def finish_merge(self) -> None:
+        """Publish the last merge's staged result, unless it is incomplete or published already."""
 
         def staged(name: str) -> bool:
             return storage.exists(self.spark, f"{self._staged}/{name}")
@@ -139,9 +128,20 @@ class FolderTable:
         self.replace(self.spark.read.schema(self.schema).parquet(self._staged), folders)
         storage.touch(self.spark, f"{self._staged}/_PUBLISHED")
 
+    def _stage(self, rows: DataFrame, folders: DataFrame | None) -> None:
+        """Store the arguments of a ``replace`` whose rows are computed from this table.
+
+        Swapping folders is not atomic, and a stop halfway would lose rows that exist nowhere
+        else. From the staged copy, the next merge can finish the swap.
+        """
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._staged)
+        if folders is not None:
+            folders.write.parquet(f"{self._staged}/_folders/keys")
+        storage.touch(self.spark, f"{self._staged}/_COMPLETE")
+
     @property
     def _staged(self) -> str:
-        return f"{self.path}/_rewrite/rows"
+        return f"{self.path}/_merge/rows"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)

@@ -19,6 +19,12 @@ WHERE regexp_full_match(pair, '[A-Z]{{6}}') AND base <> quote ORDER BY timestamp
 """
 
 
+@pytest.fixture(params=["in_tasks", "by_joins"])
+def either_solver(request, monkeypatch):
+    if request.param == "by_joins":
+        monkeypatch.setattr(currency_graph, "MAX_EDGES_PER_TASK", 0)
+
+
 def code(number):
     return "".join(chr(ord("A") + number // 26**place % 26) for place in (2, 1, 0))
 
@@ -40,6 +46,7 @@ def test_smoothed_volatility_follows_the_recurrence(spark, data_dir):
     assert_same_rows(markets.smoothed_volatility(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("either_solver")
 def test_usd_conversion_rates_follow_shortest_chains(spark, data_dir):
     expected = []
     for (day,), bars in grouped(run_sql(data_dir, TRADABLE_BARS), "day").items():
@@ -60,6 +67,7 @@ def test_usd_conversion_rates_follow_shortest_chains(spark, data_dir):
     assert_same_rows(markets.usd_conversion_rates(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("either_solver")
 def test_currency_strength_is_the_least_squares_solution(spark, data_dir):
     expected = []
     for (month,), bars in grouped(run_sql(data_dir, TRADABLE_BARS), "year_month").items():

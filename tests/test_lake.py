@@ -8,7 +8,7 @@ import pytest
 from ratewake.jobs import candles, forecasting, landing, loading, monthly, releases, runs
 from ratewake.models.trend import Boosting, load_model
 from ratewake.operators.alignment import gold_features
-from ratewake.operators.monthly import MONTHLY_COLUMNS, monthly_features
+from ratewake.operators.monthly import MONTHLY_COLUMNS, TARGET, monthly_features
 from ratewake.settings import Coverage
 from ratewake.sources import catalog, files, folders
 from ratewake.sources.folders import FolderTable
@@ -206,6 +206,20 @@ def test_a_repeated_monthly_update_adds_nothing(spark, lake, awkward_dir):
     assert_same_rows(stored, monthly_features(inputs.events, inputs.candles))
 
 
+def test_a_late_release_rewrites_only_its_month_and_the_one_before(spark, lake):
+    times = [f"2024-{month}-05 13:00" for month in ("01", "02", "04", "05")]
+    stored = frame(spark, "candles", [candle("EURUSD", t, 0, 9, 0, int(t[5:7])) for t in times])
+    events = frame(spark, "calendar_events", [event(n, time) for n, time in enumerate(times)])
+    table = monthly.monthly_table(lake)
+    monthly.add_releases(lake, events.where("month <> '04'"), stored, update=0)
+    before = data_files(table.path)
+    monthly.add_releases(lake, events.where("month = '04'"), stored, update=1)
+    written = {name.split("/")[0] for name in data_files(table.path).keys() - before.keys()}
+    assert written == {"year_month=2024-02", "year_month=2024-04"}
+    labels = rows_of(table.read().orderBy("year_month").select(TARGET))
+    assert [row[TARGET] for row in labels] == [2, 4, 5, None]
+
+
 def test_the_catalog_shows_new_folders_after_a_sync_and_touches_no_file(spark, lake):
     loading.load_prices(lake, frame(spark, "price_files", [price_file(1, CSV)]))
     catalog.publish(lake)

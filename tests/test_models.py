@@ -62,6 +62,12 @@ def test_test_targets_and_row_order_do_not_shape_the_model(planted):
     assert_same_rows(trend.score(first, split), trend.score(second, split))
 
 
+@pytest.mark.parametrize("kept", ["pair = 'P000'", "pair = 'P000' AND year_month = '2024-01'"])
+def test_constant_or_single_rows_can_be_fitted(planted, kept):
+    scored = trend.score(trend.fit_trend_model(planted.where(kept), QUICK), planted)
+    assert {row["prediction"] for row in rows_of(scored)} == {-2.0}
+
+
 def test_the_newest_complete_model_is_loaded(spark, planted, tmp_path):
     assert trend.load_model(spark, str(tmp_path)) is None
     trend.save_model(spark, trend.fit_trend_model(planted, Boosting(1, 1)), str(tmp_path))
