@@ -8,7 +8,7 @@ from ratewake.operators.price_quality import with_rejection_reason
 from ratewake.operators.rows import flag_matches
 from ratewake.operators.vendor import current_bars
 from ratewake.schemas import CANDLES, PRICE_FOLDER, TEXT, schema_of
-from ratewake.session import cached
+from ratewake.session import snapshot
 from ratewake.sources.folders import FolderTable
 from ratewake.sources.lake import Lake
 
@@ -27,7 +27,7 @@ def accepted_candles(lake: Lake) -> FolderTable:
 def quarantined_candles(lake: Lake) -> FolderTable:
     """The candles that failed validation, with the ``reason``."""
     schema = schema_of(CANDLES, reason=TEXT)
-    return lake.table("quarantine/candles", schema, ("reason",), rebalance=False)
+    return lake.table("quarantine/candles", schema, ("reason",))
 
 
 def seed_candles(lake: Lake, candles: DataFrame) -> None:
@@ -48,9 +48,9 @@ def apply_vendor_bars(lake: Lake, pulls: DataFrame) -> None:
 def sort_out_candles(lake: Lake, candles: DataFrame) -> None:
     """Split ``candles`` into the accepted table and the quarantine, replacing both."""
     rejected = F.col("reason").isNotNull()
-    with cached(with_rejection_reason(candles)) as judged:
-        accepted_candles(lake).replace_all(judged.where(~rejected))
-        quarantined_candles(lake).replace_all(judged.where(rejected))
+    judged = snapshot(with_rejection_reason(candles))
+    accepted_candles(lake).replace_all(judged.where(~rejected))
+    quarantined_candles(lake).replace_all(judged.where(rejected))
 
 
 def _corrected(stored: DataFrame, bars: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from ratewake.functions.times import folder_month
 from ratewake.operators.fetches import FEED_MONTH, first_fetches
 from ratewake.operators.vendor import covered_bars, current_bars
 from ratewake.schemas import PRICE_FOLDER
+from ratewake.session import broadcast_if_small
 from ratewake.settings import FINISHED_FOLDER_BYTES, Coverage
 from ratewake.sources.lake import Lake
 
@@ -28,10 +29,11 @@ def land_bars(
 ) -> None:
     """Store the vendor's current bars as headed CSV, except in folders that are finished."""
     bars = covered_bars(current_bars(pulls), coverage, include_last_day=include_last_day)
-    finished = raw_price_folders(lake).where(~F.col("undersized"))
-    pending = bars.join(finished, list(PRICE_FOLDER), "left_anti")
+    if lake.raw_prices.exists():
+        finished = broadcast_if_small(raw_price_folders(lake).where(~F.col("undersized")))
+        bars = bars.join(finished, list(PRICE_FOLDER), "left_anti")
     # The cast prints fractions of a second only where there are any.
-    lake.raw_prices.replace(pending.withColumn("timestamp", F.col("timestamp").cast("string")))
+    lake.raw_prices.replace(bars.withColumn("timestamp", F.col("timestamp").cast("string")))
 
 
 def raw_price_folders(lake: Lake, finished_bytes: int = FINISHED_FOLDER_BYTES) -> DataFrame:

@@ -16,7 +16,7 @@ from ratewake.operators.documents import (
 )
 from ratewake.operators.fetches import last_fetches
 from ratewake.operators.price_files import file_candles, file_outcomes, parse_price_files
-from ratewake.session import cached, snapshot
+from ratewake.session import broadcast_if_small, cached, snapshot
 from ratewake.sources.lake import Lake
 
 
@@ -48,7 +48,7 @@ def reload_month(
 def reload_prices(lake: Lake, files: DataFrame, folders: DataFrame) -> None:
     """Rebuild the listed typed ``pair`` and ``year`` folders from all their files."""
     folders = snapshot(lake.prices.folders_of(folders))
-    chosen = files.join(folders, list(lake.prices.keys), "left_semi")
+    chosen = files.join(broadcast_if_small(folders), list(lake.prices.keys), "left_semi")
     _store_candles(lake, chosen, folders)
 
 

@@ -70,7 +70,8 @@ def error_figures(scored: DataFrame, *by: str) -> DataFrame:
 def holdout_report(model: PipelineModel | None, split: DataFrame) -> DataFrame:
     """Every row's prediction, beside the error figures of its side."""
     scored = score(model, split)
-    return scored.join(error_figures(scored, "side"), "side").select(
+    two_sides = F.broadcast(error_figures(scored, "side"))
+    return scored.join(two_sides, "side").select(
         *MONTH_KEY, "side", "target", "prediction", "mae", "directional_accuracy"
     )
 

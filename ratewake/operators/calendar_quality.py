@@ -14,6 +14,7 @@ from ratewake.operators.documents import (
 )
 from ratewake.operators.fetches import FEED_MONTH
 from ratewake.operators.rows import flag_matches
+from ratewake.session import broadcast_if_small
 from ratewake.settings import Coverage
 
 
@@ -53,7 +54,7 @@ def changes_between_fetches(payloads: DataFrame) -> DataFrame:
     has_events = F.exists("days", lambda day: F.size(day["events"]) > 0)
     fetch = F.struct("fetched_at", "payload_id")
     compared = (
-        decode_documents(payloads.join(refetched, FEED_MONTH, "left_semi"))
+        decode_documents(payloads.join(broadcast_if_small(refetched), FEED_MONTH, "left_semi"))
         .where(has_events)
         .groupBy(*FEED_MONTH)
         .agg(F.min(fetch)["payload_id"].alias("first"), F.max(fetch)["payload_id"].alias("last"))
@@ -61,7 +62,7 @@ def changes_between_fetches(payloads: DataFrame) -> DataFrame:
         .unpivot([], ["first", "last"], "fetch", "payload_id")
     )
     return (
-        timed_events(parse_documents(payloads.join(compared, "payload_id")))
+        timed_events(parse_documents(payloads.join(broadcast_if_small(compared), "payload_id")))
         .groupBy(*FEED_MONTH, "title", "country", "datetime_utc", "actual", "forecast")
         .agg(*[F.count_if(F.col("fetch") == end).alias(f"n_{end}") for end in ("first", "last")])
         .where(F.col("n_first") != F.col("n_last"))

@@ -90,8 +90,7 @@ def folder_sizes(files: DataFrame, finished_bytes: int = FINISHED_FOLDER_BYTES)
 
 def _lines(content: Column) -> Column:
     """The non-blank lines. A line break inside a quoted cell does not end a line."""
-    unmarked = F.ltrim(content, F.lit("\N{BYTE ORDER MARK}"))
-    return F.filter(F.regexp_extract_all(unmarked, F.lit(_LINE), 0), lambda line: line.rlike(r"\S"))
+    return F.filter(F.regexp_extract_all(content, F.lit(_LINE), 0), lambda line: line.rlike(r"\S"))
 
 
 def _cells(line: Column) -> Column:
@@ -102,7 +101,8 @@ def _cells(line: Column) -> Column:
 
 
 def _header_names(header: Column) -> Column:
-    return F.transform(_cells(header), lambda name: F.lower(trim_white_space(name)))
+    unmarked = F.replace(header, F.lit("\N{BYTE ORDER MARK}"))
+    return F.transform(_cells(unmarked), lambda name: F.lower(trim_white_space(name)))
 
 
 def _column_places(names: Column) -> Column:

@@ -108,7 +108,7 @@ def roll_up_reactions(events: DataFrame, candles: DataFrame) -> DataFrame:
         )
     )
     counts = (
-        releases.join(bars.select(*MATCH_KEY).distinct(), MATCH_KEY)
+        releases.join(broadcast_if_small(bars.select(*MATCH_KEY).distinct()), MATCH_KEY)
         .rollup(*groups)
         .agg(F.count_distinct("event_id").alias("n_releases"))
         .select(F.struct(*groups).alias("group"), "n_releases")

@@ -23,6 +23,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1).drop("rank")
 
 
+def in_order(rows: DataFrame, key: str) -> DataFrame:
+    """Sort by ``key``. Ties go by input partition, so that a crowded key can be split."""
+    return rows.orderBy(key, F.spark_partition_id())
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether some row of ``others`` has the same ``keys``."""
     present = others.select(*keys).distinct().withColumn(flag, F.lit(True))

@@ -21,7 +21,7 @@ from ratewake.operators.alignment import (
     gold_features,
     per_currency,
 )
-from ratewake.operators.rows import top_per_key
+from ratewake.operators.rows import in_order, top_per_key
 from ratewake.operators.series import with_position
 from ratewake.session import broadcast_if_small, snapshot
 
@@ -143,8 +143,7 @@ def training_rows(events: DataFrame, candles: DataFrame) -> DataFrame:
         "candle_close",
         "price_change_label",
     )
-    # The further sort keys let the range partitioner split a crowded event time.
-    return feed.orderBy("position", "pair", "surprise_factor")
+    return in_order(feed, "position")
 
 
 def outlook(predictions: DataFrame) -> DataFrame:
@@ -173,15 +172,12 @@ def registry(predictions: DataFrame) -> DataFrame:
     positions = with_position(
         entries, [*newest_first, "initial"], ["pair"], descending=newest_first, weight="count"
     )
-    return (
-        predictions.join(positions, [*newest_first, "pair"])
-        .select(
-            "position",
-            "pair",
-            "current_month",
-            "predicted_next_month_trend",
-            format_run_time("forecast_generated_at").alias("generated_text"),
-            "year",
-        )
-        .orderBy("position", F.desc("generated_text"))
+    listed = predictions.join(positions, [*newest_first, "pair"]).select(
+        "position",
+        "pair",
+        "current_month",
+        "predicted_next_month_trend",
+        format_run_time("forecast_generated_at").alias("generated_text"),
+        "year",
     )
+    return in_order(listed, "position")

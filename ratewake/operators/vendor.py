@@ -1,5 +1,7 @@
 """The market-data vendor's pulls as standard bars."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,9 @@ def covered_bars(
 
     A year's request to the vendor ends before December 31; ``include_last_day`` keeps that day.
     """
-    covered = bars.where(F.col("year").isin(coverage.years))
+    first = datetime(coverage.start.year, 1, 1, tzinfo=UTC)
+    after = datetime(coverage.end.year + 1, 1, 1, tzinfo=UTC)
+    covered = bars.where((F.col("timestamp") >= first) & (F.col("timestamp") < after))
     if coverage.pairs is not None:
         covered = covered.where(F.col("pair").isin(list(coverage.pairs)))
     if include_last_day:
@@ -63,3 +67,26 @@ def daily_bars(bars: DataFrame) -> DataFrame:
             F.count("*").alias("n_bars"),
         )
     )
+
+
+def quote_checks(pulls: DataFrame) -> DataFrame:
+    """Per pull: its day of arrival, its delay in microseconds and whether it lacks a price."""
+    return pulls.select(
+        "quote_id",
+        "symbol",
+        F.to_date("fetched_at").alias("fetch_day"),
+        (F.unix_micros("fetched_at") - F.unix_micros("datetime")).alias("delay"),
+        (~has_positive_prices()).alias("unpriced"),
+    )
+
+
+def daily_health(checks: DataFrame, late_after: timedelta = timedelta(hours=48)) -> DataFrame:
+    """Counts of untimed, unpriced and late quotes per symbol and day of arrival."""
+    delay_seconds = F.col("delay") / 1e6
+    return checks.groupBy("symbol", "fetch_day").agg(
+        F.count("*").alias("n_quotes"),
+        F.count_if(delay_seconds.isNull()).alias("n_untimed"),
+        F.count_if("unpriced").alias("n_bad_prices"),
+        F.count_if(delay_seconds > late_after.total_seconds()).alias("n_late"),
+        F.floor(F.max(delay_seconds)).alias("max_delay_seconds"),
+    )

@@ -13,17 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
 
-# Applied to any session that leaves them unset. They change speed, never results.
-_TUNING = {
-    # Writing many small folders is bound by file creation, not by bytes. The default of 1 MB
-    # would hand all of an incremental load's folders to a single task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # Hash instead of sorting both sides, where each partition of one side measures this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The default lists each folder in a task of its own, which costs more than the listing.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-}
-
 _OWN_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -45,12 +34,25 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. Days, months and years in this library are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for setting, value in _TUNING.items():
+    for setting, value in _tuning(spark.sparkContext.defaultParallelism).items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
 
 
+def _tuning(cores: int) -> dict[str, str]:
+    """Settings for a session that leaves them unset. They change speed, never results."""
+    return {
+        # Writing many small folders is bound by file creation, not by bytes. The default of 1 MB
+        # would hand all of an incremental load's folders to a single task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+        # Hash instead of sorting both sides, where each partition of one measures this small.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # The default lists each folder in a task of its own, which costs more than the listing.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, 4 * cores)),
+    }
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -35,7 +35,7 @@ class FolderTable:
     """A table under ``path``, partitioned by text ``keys`` and sorted within files by ``order``.
 
     With ``rebalance``, a write gives a small folder one file and shares a large one among many
-    tasks. Turn it off where writes go to very few folders, and the shuffle gains nothing.
+    tasks. Turn it off where each write goes to a single folder, and the shuffle gains nothing.
     """
 
     spark: SparkSession
@@ -94,6 +94,13 @@ class FolderTable:
         """Make ``rows`` the table's only rows."""
         self.replace(rows, snapshot(self.folders_of(self.sizes())) if self.exists() else None)
 
+    def summarize(
+        self, source: "FolderTable", changes: DataFrame, summary: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rebuild the folders that ``changes`` touch as a ``summary`` of those of ``source``."""
+        folders = snapshot(self.folders_of(changes))
+        self.replace(snapshot(summary(in_folders(source.read(), folders))), folders)
+
     def merge(self, changes: DataFrame, combine: Combine, moving_by: Sequence[str] = ()) -> None:
         """Rewrite the folders that ``changes`` touch as ``combine(stored, changes)``.
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from ratewake import schemas
 from ratewake.schemas import CALENDAR_FOLDER, INSTANT, LONG, PRICE_FOLDER, TEXT, schema_of
-from ratewake.session import configure, scratch_folder, snapshot, unique_name
+from ratewake.session import broadcast_if_small, configure, scratch_folder, unique_name
 from ratewake.settings import HOURLY
 from ratewake.sources import storage
 from ratewake.sources.folders import FolderTable
@@ -57,7 +57,8 @@ class LoadLog:
         """The inputs whose typed folder is missing or unfinished at the time of the call."""
         if not self.entries.exists():
             return inputs
-        return inputs.join(snapshot(self.finished_folders()), list(self.table.keys), "left_anti")
+        finished = broadcast_if_small(self.finished_folders())
+        return inputs.join(finished, list(self.table.keys), "left_anti")
 
 
 class Lake:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratewake.functions.times import month_label
 from ratewake.operators.documents import parse_documents, timed_events, with_currency
 from ratewake.operators.fetches import FEED_MONTH, FETCH_ORDER
 from ratewake.operators.price_files import file_candles, parse_price_files
@@ -24,12 +23,10 @@ from ratewake.schemas import (
     schema_of,
 )
 from ratewake.session import cached
-from ratewake.sources.folders import FolderTable, in_folders
+from ratewake.sources.folders import FolderTable
 from ratewake.sources.lake import Lake
-from ratewake.streaming.runner import each_batch
+from ratewake.streaming.runner import BY_MONTH, each_batch, with_month
 
-# Arrivals cluster in time, so month folders keep most of a table out of each micro-batch.
-_BY_MONTH = ("year_month",)
 _BAR = schema_of(pair=TEXT, timestamp=INSTANT, **PRICE_COLUMNS, year_month=TEXT)
 
 
@@ -44,7 +41,7 @@ def live_prices(lake: Lake) -> FolderTable:
     schema = schema_of(
         _BAR, timeframe=TEXT, candle_volatility=DOUBLE, file_id=LONG, landed_at=INSTANT, line=LONG
     )
-    return lake.table("live/prices", schema, _BY_MONTH, order=("pair", "timestamp"))
+    return lake.table("live/prices", schema, BY_MONTH, order=("pair", "timestamp"))
 
 
 def live_days(lake: Lake) -> FolderTable:
@@ -52,7 +49,7 @@ def live_days(lake: Lake) -> FolderTable:
     schema = schema_of(
         pair=TEXT, day=DATE, **PRICE_COLUMNS, volume=LONG, n_bars=LONG, year_month=TEXT
     )
-    return lake.table("live/daily_bars", schema, _BY_MONTH, order=("pair", "day"))
+    return lake.table("live/daily_bars", schema, BY_MONTH, order=("pair", "day"))
 
 
 def failed_documents(lake: Lake) -> FolderTable:
@@ -92,7 +89,7 @@ def follow_price_files(lake: Lake, files: DataFrame) -> DataStreamWriter:
     def apply(batch: DataFrame, number: int) -> None:
         with cached(parse_price_files(batch)) as parsed:
             bars = file_candles(parsed).dropna(subset="timestamp")
-            live_prices(lake).merge(_with_month(bars, "timestamp"), winners)
+            live_prices(lake).merge(with_month(bars, "timestamp"), winners)
             bad = parsed.where(F.col("status").startswith("bad_")).select("file_id", "status")
             rejected = batch.join(bad, "file_id")
             rejected_files(lake).replace(rejected.withColumn("batch", F.lit(str(number))))
@@ -107,15 +104,13 @@ def follow_vendor_bars(lake: Lake, pulls: DataFrame) -> DataStreamWriter:
     of each bar is therefore stored too, and the touched months' days are rebuilt from those.
     """
     schema = schema_of(_BAR, volume=LONG, fetched_at=INSTANT, quote_id=LONG)
-    hours = lake.table("live/vendor_bars", schema, _BY_MONTH, order=("pair", "timestamp"))
+    hours = lake.table("live/vendor_bars", schema, BY_MONTH, order=("pair", "timestamp"))
 
     def apply(batch: DataFrame, _: int) -> None:
         hours.merge(batch, lambda stored, new: latest_pulls(stored.unionByName(new)))
-        months = hours.folders_of(batch)
-        with cached(_with_month(daily_bars(in_folders(hours.read(), months)), "day")) as days:
-            live_days(lake).replace(days, months)
+        live_days(lake).summarize(hours, batch, lambda bars: with_month(daily_bars(bars), "day"))
 
-    standardized = _with_month(standardize_pulls(pulls), "timestamp")
+    standardized = with_month(standardize_pulls(pulls), "timestamp")
     return each_batch(lake, "vendor_bars", standardized, apply)
 
 
@@ -126,7 +121,3 @@ def _current_documents(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
     newest_first = Window.partitionBy(*FEED_MONTH).orderBy(*map(F.desc, (*FETCH_ORDER, "is_new")))
     return rivals.withColumn("rank", F.rank().over(newest_first)).where(F.col("rank") == 1)
-
-
-def _with_month(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("year_month", month_label(time))

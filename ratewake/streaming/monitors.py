@@ -1,26 +1,17 @@
-"""Alerts on surprising releases, and the health of the vendor's feed.
+"""Alerts on surprising releases, and the health of the vendor's feed."""
 
-Both are streaming aggregations in update mode. Their state is a few values per key, which the
-state store updates in place, and only changed keys reach the stored tables.
-"""
-
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratewake.functions.figures import surprise
 from ratewake.functions.lookups import impact_level
-from ratewake.functions.prices import has_positive_prices
-from ratewake.functions.times import month_label
 from ratewake.operators.rows import superseding
+from ratewake.operators.vendor import daily_health, quote_checks
 from ratewake.schemas import BOOLEAN, DATE, DOUBLE, INSTANT, LONG, TEXT, schema_of
 from ratewake.sources.folders import FolderTable
 from ratewake.sources.lake import Lake
-from ratewake.streaming.runner import each_batch
-
-LATE_AFTER = timedelta(hours=48)
+from ratewake.streaming.runner import BY_MONTH, each_batch, with_month
 
 _ALERTS = schema_of(
     event_id=LONG,
@@ -33,6 +24,9 @@ _ALERTS = schema_of(
     overturned=BOOLEAN,
     year_month=TEXT,
 )
+_QUOTES = schema_of(
+    quote_id=LONG, symbol=TEXT, fetch_day=DATE, delay=LONG, unpriced=BOOLEAN, year_month=TEXT
+)
 _HEALTH = schema_of(
     symbol=TEXT,
     fetch_day=DATE,
@@ -47,18 +41,19 @@ _HEALTH = schema_of(
 
 def alerts(lake: Lake) -> FolderTable:
     """One alert per release, filed under the month in which it was raised."""
-    return lake.table("live/alerts", _ALERTS, ("year_month",), order=("event_id",))
+    return lake.table("live/alerts", _ALERTS, BY_MONTH, order=("event_id",))
 
 
 def feed_health(lake: Lake) -> FolderTable:
     """Counts of the vendor's quotes per symbol and day of arrival."""
-    return lake.table("live/feed_health", _HEALTH, ("year_month",), order=("symbol", "fetch_day"))
+    return lake.table("live/feed_health", _HEALTH, BY_MONTH, order=("symbol", "fetch_day"))
 
 
 def follow_alerts(lake: Lake, events: DataFrame) -> DataStreamWriter:
     """Alert on the first load in which a high-impact release beats or misses its forecast.
 
-    An alert is ``overturned`` while the release's latest load shows another outcome.
+    An alert is ``overturned`` while the release's latest load shows another outcome. The state
+    store keeps a few values per release, and only releases with new loads reach the table.
     """
     outcome = F.when(surprise() > 0, "beat").when(surprise() < 0, "miss").otherwise("none")
     qualifies = (impact_level(F.col("impact")) == "high") & (outcome != "none")
@@ -79,37 +74,27 @@ def follow_alerts(lake: Lake, events: DataFrame) -> DataStreamWriter:
         .where(F.col("alert").isNotNull())
         .withColumn("overturned", F.col("latest") != F.col("alert.outcome"))
         .select("event_id", "alert.*", "overturned")
-        .withColumn("year_month", month_label("alerted_at"))
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        alerts(lake).merge(batch, superseding(["event_id"]), moving_by=["event_id"])
+        filed = with_month(batch, "alerted_at")
+        alerts(lake).merge(filed, superseding(["event_id"]), moving_by=["event_id"])
 
     return each_batch(lake, "alerts", changed, apply).outputMode("update")
 
 
-def follow_feed_health(
-    lake: Lake, pulls: DataFrame, late_after: timedelta = LATE_AFTER
-) -> DataStreamWriter:
-    """Count each quote once, however often it is delivered, as untimed, unpriced or late."""
-    changed = (
-        pulls.dropDuplicates(["quote_id"])
-        .groupBy("symbol", F.to_date("fetched_at").alias("fetch_day"))
-        .agg(
-            F.count("*").alias("n_quotes"),
-            F.count_if(F.col("datetime").isNull()).alias("n_untimed"),
-            F.count_if(~has_positive_prices()).alias("n_bad_prices"),
-            F.count_if(F.col("fetched_at") > F.col("datetime") + F.lit(late_after)).alias("n_late"),
-            F.max(_delay_seconds()).alias("max_delay_seconds"),
-        )
-        .withColumn("year_month", month_label("fetch_day"))
-    )
-
-    def apply(batch: DataFrame, _: int) -> None:
-        feed_health(lake).merge(batch, superseding(["symbol", "fetch_day"]))
+def follow_feed_health(lake: Lake, pulls: DataFrame) -> DataStreamWriter:
+    """Count each quote once, however often it is delivered, as untimed, unpriced or late.
 
-    return each_batch(lake, "feed_health", changed, apply).outputMode("update")
+    A redelivery repeats its fetch time, so it meets the original in one month folder. Unlike a
+    streaming ``dropDuplicates``, this merges copies before the shuffle and keeps no id in memory.
+    """
+    quotes = lake.table("live/quotes", _QUOTES, BY_MONTH, order=("quote_id",))
 
+    def apply(batch: DataFrame, _: int) -> None:
+        quotes.merge(batch, lambda stored, new: stored.unionByName(new).distinct())
+        feed_health(lake).summarize(
+            quotes, batch, lambda checks: with_month(daily_health(checks), "fetch_day")
+        )
 
-def _delay_seconds() -> Column:
-    return F.floor((F.unix_micros("fetched_at") - F.unix_micros("datetime")) / 1e6)
+    return each_batch(lake, "feed_health", with_month(quote_checks(pulls), "fetch_day"), apply)

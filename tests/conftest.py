@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
-from ratewake.session import build_session
+from ratewake.session import build_session, snapshot
 from ratewake.sources.lake import Lake
 from tests import tables
 
@@ -48,6 +50,27 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def result_of(spark):
+    """``result_of(query, data_dir)`` runs a named query once and remembers its rows."""
+    return cache(lambda query, data_dir: snapshot(query(spark, data_dir)))
+
+
+@pytest.fixture(scope="session")
+def run_ahead(result_of):
+    """Run queries side by side, as one alone leaves most cores idle on tables this small.
+
+    A failure is not remembered, so it surfaces again in the test that asks for the result.
+    """
+
+    def run(queries, data_dir):
+        with ThreadPoolExecutor(6) as pool:
+            for query in queries:
+                pool.submit(result_of, query, data_dir)
+
+    return run
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"), namespace=f"lake_{abs(hash(tmp_path))}")
+    return Lake(spark, str(tmp_path / "a lake"), namespace=f"lake_{abs(hash(tmp_path))}")

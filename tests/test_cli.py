@@ -1,6 +1,7 @@
 """The command line, run in the tests' own session."""
 
 import inspect
+import re
 
 import pytest
 
@@ -29,7 +30,7 @@ def test_a_lake_is_built_reloaded_and_reported_on(lake, small_dir, capsys):
     cli.main(["run-year", *located, "--data", small_dir, "--year", "2023"])
     cli.main(["reload-month", *located, "--data", small_dir, "--year", "2023", "--month", "02"])
     cli.main(["report", "outlook", *located])
-    assert "ish " in capsys.readouterr().out
+    assert re.search("Bullish|Bearish", capsys.readouterr().out)
     cli.main(["evaluate", *located, "--by-time"])
     assert "test" in capsys.readouterr().out
 

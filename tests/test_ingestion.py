@@ -14,6 +14,31 @@ from tests import plain, tables
 from tests.compare import assert_same_rows, grouped, pick, run_sql
 
 
+@pytest.fixture(scope="module", autouse=True)
+def results_ready(run_ahead, data_dir):
+    queries = [
+        ingestion.repair_payload_text,
+        ingestion.flatten_calendar_payloads,
+        ingestion.parse_release_figures,
+        ingestion.resolve_event_times,
+        ingestion.load_silver_calendar,
+        ingestion.calendar_load_report,
+        ingestion.refetch_changes,
+        ingestion.load_silver_prices,
+        ingestion.price_load_report,
+        operations.reload_calendar_month,
+        operations.reload_price_folders,
+        streams.stream_calendar_load,
+        streams.stream_price_load,
+    ]
+    run_ahead(queries, data_dir)
+
+
+@pytest.fixture(scope="module")
+def whole_runs_ready(run_ahead, data_dir):
+    run_ahead([operations.backfill_lake, operations.run_target_year], data_dir)
+
+
 @pytest.fixture(scope="module")
 def fetches(data_dir):
     return run_sql(data_dir, "FROM calendar_payloads ORDER BY fetched_at, payload_id")
@@ -42,22 +67,22 @@ def stored(events):
     return [pick(event, *SILVER_CALENDAR.names) for event in events]
 
 
-def test_repair_payload_text(spark, data_dir, fetches):
+def test_repair_payload_text(result_of, data_dir, fetches):
     expected = [
         {"payload_id": fetch["payload_id"], "repaired": text, "changed": text != fetch["payload"]}
         for fetch in fetches
         for text in [plain.repair(fetch["payload"])]
     ]
-    assert_same_rows(ingestion.repair_payload_text(spark, data_dir), expected)
+    assert_same_rows(result_of(ingestion.repair_payload_text, data_dir), expected)
 
 
-def test_flatten_calendar_payloads(spark, data_dir, events):
+def test_flatten_calendar_payloads(result_of, data_dir, events):
     columns = (*EVENT_KEY, "title", "country", "impact", "date_text", "time_label")
     expected = [pick(event, *columns) for event in events]
-    assert_same_rows(ingestion.flatten_calendar_payloads(spark, data_dir), expected)
+    assert_same_rows(result_of(ingestion.flatten_calendar_payloads, data_dir), expected)
 
 
-def test_parse_release_figures(spark, data_dir, events):
+def test_parse_release_figures(result_of, data_dir, events):
     expected = [
         pick(event, *EVENT_KEY)
         | {"field": field, "cleaned": text}
@@ -65,10 +90,10 @@ def test_parse_release_figures(spark, data_dir, events):
         for event in events
         for field, text in event["texts"].items()
     ]
-    assert_same_rows(ingestion.parse_release_figures(spark, data_dir), expected)
+    assert_same_rows(result_of(ingestion.parse_release_figures, data_dir), expected)
 
 
-def test_resolve_event_times(spark, data_dir, events):
+def test_resolve_event_times(result_of, data_dir, events):
     expected = [
         pick(event, *EVENT_KEY)
         | {"untimed": plain.untimed(event["time_label"]), "datetime_utc": time}
@@ -76,15 +101,15 @@ def test_resolve_event_times(spark, data_dir, events):
         for event in events
         for time in [event["datetime_utc"]]
     ]
-    assert_same_rows(ingestion.resolve_event_times(spark, data_dir), expected)
+    assert_same_rows(result_of(ingestion.resolve_event_times, data_dir), expected)
 
 
-def test_load_silver_calendar(spark, data_dir, fetches, lookup):
+def test_load_silver_calendar(result_of, data_dir, fetches, lookup):
     expected = stored(plain.typed_events(fetches, lookup))
-    assert_same_rows(ingestion.load_silver_calendar(spark, data_dir), expected)
+    assert_same_rows(result_of(ingestion.load_silver_calendar, data_dir), expected)
 
 
-def test_calendar_load_report(spark, data_dir, fetches):
+def test_calendar_load_report(result_of, data_dir, fetches):
     expected = []
     for (feed_id,), of_feed in grouped(fetches, "feed_id").items():
         for month in Coverage().months:
@@ -98,10 +123,10 @@ def test_calendar_load_report(spark, data_dir, fetches):
                 | {"n_events": timed.count(True), "n_dropped": timed.count(False)}
                 | {"status": next((status for status, holds in statuses.items() if holds), "empty")}
             )
-    assert_same_rows(ingestion.calendar_load_report(spark, data_dir), expected)
+    assert_same_rows(result_of(ingestion.calendar_load_report, data_dir), expected)
 
 
-def test_refetch_changes(spark, data_dir, fetches):
+def test_refetch_changes(result_of, data_dir, fetches):
     columns = (*FEED_MONTH, "title", "country", "datetime_utc", "actual", "forecast")
     expected = []
     for rivals in grouped(list(filter(plain.events_of, fetches)), *FEED_MONTH).values():
@@ -114,14 +139,15 @@ def test_refetch_changes(spark, data_dir, fetches):
             for event in first | last
             if first[event] != last[event]
         ]
-    assert_same_rows(ingestion.refetch_changes(spark, data_dir), expected)
+    assert_same_rows(result_of(ingestion.refetch_changes, data_dir), expected)
 
 
-def test_load_silver_prices(spark, data_dir, files):
-    assert_same_rows(ingestion.load_silver_prices(spark, data_dir), plain.typed_candles(files))
+def test_load_silver_prices(result_of, data_dir, files):
+    expected = plain.typed_candles(files)
+    assert_same_rows(result_of(ingestion.load_silver_prices, data_dir), expected)
 
 
-def test_price_load_report(spark, data_dir, files):
+def test_price_load_report(result_of, data_dir, files):
     expected = []
     for file in files:
         status, n_lines, bars = plain.read_file(file["content"])
@@ -131,18 +157,19 @@ def test_price_load_report(spark, data_dir, files):
             | {"n_lines": n_lines, "status": status, "n_rows": len(bars)}
             | {"first_time": min(times, default=None), "last_time": max(times, default=None)}
         )
-    assert_same_rows(ingestion.price_load_report(spark, data_dir), expected)
+    assert_same_rows(result_of(ingestion.price_load_report, data_dir), expected)
 
 
-def test_reload_calendar_month(spark, data_dir, fetches, lookup):
+def test_reload_calendar_month(result_of, data_dir, fetches, lookup):
     kept = [f for f in plain.one_per_feed_month(fetches) if "2023-01" <= month_of(f) < "2026-02"]
     newest = [f for f in plain.one_per_feed_month(fetches, max) if month_of(f) == "2026-02"]
     expected = stored(plain.typed_events(kept + newest, lookup))
-    assert_same_rows(operations.reload_calendar_month(spark, data_dir), expected)
+    assert_same_rows(result_of(operations.reload_calendar_month, data_dir), expected)
 
 
-def test_reload_price_folders(spark, data_dir, files):
-    assert_same_rows(operations.reload_price_folders(spark, data_dir), plain.typed_candles(files))
+def test_reload_price_folders(result_of, data_dir, files):
+    expected = plain.typed_candles(files)
+    assert_same_rows(result_of(operations.reload_price_folders, data_dir), expected)
 
 
 def test_landed_price_folders(spark, sample_dir):
@@ -159,7 +186,8 @@ def test_landed_price_folders(spark, sample_dir):
 
 
 @pytest.mark.slow
-def test_run_target_year(spark, data_dir, fetches, files):
+@pytest.mark.usefixtures("whole_runs_ready")
+def test_run_target_year(result_of, data_dir, fetches, files):
     cutoff = datetime(2026, 1, 15)
     before = plain.typed_folders(
         [fetch for fetch in fetches if fetch["fetched_at"] < cutoff],
@@ -175,11 +203,12 @@ def test_run_target_year(spark, data_dir, fetches, files):
         pick(folder, "dataset", "folder") | {"action": action, "n_rows": folder["n_rows"]}
         for folder, action in actions
     ]
-    assert_same_rows(operations.run_target_year(spark, data_dir), expected)
+    assert_same_rows(result_of(operations.run_target_year, data_dir), expected)
 
 
 @pytest.mark.slow
-def test_backfill_lake(spark, data_dir, fetches, lookup, tmp_path):
+@pytest.mark.usefixtures("whole_runs_ready")
+def test_backfill_lake(result_of, data_dir, fetches, lookup, tmp_path):
     landed = [f for f in plain.one_per_feed_month(fetches) if "2023-01" <= month_of(f) <= "2026-02"]
     typed_dir = tables.write(
         tmp_path,
@@ -187,19 +216,19 @@ def test_backfill_lake(spark, data_dir, fetches, lookup, tmp_path):
         candles=run_sql(data_dir, ingestion_sql.LAND_VENDOR_BARS),
     )
     expected = run_sql(typed_dir, features_sql.MONTHLY_MACRO_FEATURES)
-    assert_same_rows(operations.backfill_lake(spark, data_dir), expected)
+    assert_same_rows(result_of(operations.backfill_lake, data_dir), expected)
 
 
-def test_stream_calendar_load(spark, data_dir, fetches, lookup):
+def test_stream_calendar_load(result_of, data_dir, fetches, lookup):
     usable = [fetch for fetch in fetches if plain.typed_events([fetch], [])]
     expected = [
         pick(event, "feed_id", "payload_id", *SILVER_CALENDAR.names)
         for event in plain.typed_events(plain.one_per_feed_month(usable, max), lookup)
     ]
-    assert_same_rows(streams.stream_calendar_load(spark, data_dir), expected)
+    assert_same_rows(result_of(streams.stream_calendar_load, data_dir), expected)
 
 
-def test_stream_price_load(spark, data_dir, files):
+def test_stream_price_load(result_of, data_dir, files):
     lines = [
         pick(file, "pair", "timeframe") | bar | pick(file, "file_id")
         for file in files
@@ -207,4 +236,4 @@ def test_stream_price_load(spark, data_dir, files):
         if bar["timestamp"]
     ]
     expected = [rivals[-1] for rivals in grouped(lines, "pair", "timeframe", "timestamp").values()]
-    assert_same_rows(streams.stream_price_load(spark, data_dir), expected)
+    assert_same_rows(result_of(streams.stream_price_load, data_dir), expected)

@@ -17,6 +17,21 @@ from ratewake.sources.inputs import Inputs
 from tests.compare import assert_same_rows, grouped, pick, rows_of, run_sql
 
 QUICK = Boosting(trees=5, max_depth=3, learning_rate=0.2)
+BOOSTED_QUERIES = (
+    modelling.train_and_forecast,
+    modelling.evaluate_holdout,
+    modelling.score_with_saved_model,
+    modelling.walk_forward_evaluation,
+    modelling.tune_trend_model,
+    modelling.explain_forecasts,
+)
+
+
+@pytest.fixture(scope="module")
+def boosted(run_ahead, result_of, small_dir):
+    """The result of a query that trains full-size models, on the small tables."""
+    run_ahead(BOOSTED_QUERIES, small_dir)
+    return lambda query: result_of(query, small_dir)
 
 
 @pytest.fixture(scope="module")
@@ -101,24 +116,14 @@ def test_contributions_are_the_shapley_values(planted):
         assert found["base_value"] == pytest.approx(worth(row, ()))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        modelling.train_and_forecast,
-        modelling.evaluate_holdout,
-        modelling.score_with_saved_model,
-        modelling.walk_forward_evaluation,
-        modelling.tune_trend_model,
-        modelling.explain_forecasts,
-    ],
-)
+@pytest.mark.parametrize("query", BOOSTED_QUERIES)
 def test_nothing_to_train_on_gives_no_rows(spark, empty_dir, query):
     assert rows_of(query(spark, empty_dir)) == []
 
 
 @pytest.mark.slow
-def test_train_and_forecast(spark, small_dir, months):
-    result = modelling.train_and_forecast(spark, small_dir)
+def test_train_and_forecast(boosted, months):
+    result = boosted(modelling.train_and_forecast)
     expected = [
         {"pair": row["pair"], "current_month": row["year_month"]}
         | {"is_live": row[TARGET] is None, TARGET: row[TARGET]}
@@ -130,8 +135,8 @@ def test_train_and_forecast(spark, small_dir, months):
 
 
 @pytest.mark.slow
-def test_evaluate_holdout(spark, small_dir):
-    result = modelling.evaluate_holdout(spark, small_dir)
+def test_evaluate_holdout(boosted, small_dir):
+    result = boosted(modelling.evaluate_holdout)
     given = (*MONTH_KEY, "side", "target")
     split = run_sql(small_dir, features_sql.HOLDOUT_SPLIT)
     assert_same_rows(result.select(*given), [pick(row, *given) for row in split])
@@ -145,8 +150,8 @@ def test_evaluate_holdout(spark, small_dir):
 
 
 @pytest.mark.slow
-def test_score_with_saved_model(spark, small_dir, months):
-    result = modelling.score_with_saved_model(spark, small_dir)
+def test_score_with_saved_model(boosted, months):
+    result = boosted(modelling.score_with_saved_model)
     expected = [
         pick(row, *MONTH_KEY)
         | {"trained_on": row[TARGET] is not None and row["year_month"] < "2025-01"}
@@ -159,8 +164,8 @@ def test_score_with_saved_model(spark, small_dir, months):
 
 
 @pytest.mark.slow
-def test_walk_forward_evaluation(spark, small_dir, months):
-    result = modelling.walk_forward_evaluation(spark, small_dir)
+def test_walk_forward_evaluation(boosted, months):
+    result = boosted(modelling.walk_forward_evaluation)
     labelled = [(row, after) for row, after in zip(months, months[1:]) if row[TARGET] is not None]
     expected = []
     for year in (2024, 2025, 2026):
@@ -178,8 +183,8 @@ def test_walk_forward_evaluation(spark, small_dir, months):
 
 
 @pytest.mark.slow
-def test_tune_trend_model(spark, small_dir):
-    result = rows_of(modelling.tune_trend_model(spark, small_dir))
+def test_tune_trend_model(boosted, small_dir):
+    result = rows_of(boosted(modelling.tune_trend_model))
     given = (*MONTH_KEY, "time_side", "target")
     split = [pick(row, *given) for row in run_sql(small_dir, features_sql.HOLDOUT_SPLIT)]
     settings = grouped(result, "test_mae", "max_depth", "learning_rate")
@@ -194,8 +199,8 @@ def test_tune_trend_model(spark, small_dir):
 
 
 @pytest.mark.slow
-def test_explain_forecasts(spark, small_dir, months):
-    result = rows_of(modelling.explain_forecasts(spark, small_dir))
+def test_explain_forecasts(boosted, months):
+    result = rows_of(boosted(modelling.explain_forecasts))
     forecasts = grouped(result, "pair", "current_month")
     live = grouped([row for row in months if row[TARGET] is None], *MONTH_KEY)
     assert forecasts.keys() == live.keys()

@@ -27,6 +27,11 @@ def stated_queries():
                 yield pytest.param(query, statements[name.upper()], id=name)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def results_ready(run_ahead, data_dir):
+    run_ahead([case.values[0] for case in stated_queries()], data_dir)
+
+
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_agrees_with_its_sql(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, statement))
+def test_query_agrees_with_its_sql(result_of, data_dir, query, statement):
+    assert_same_rows(result_of(query, data_dir), run_sql(data_dir, statement))

@@ -31,7 +31,7 @@ TABLES = {"files": "price_files", "pulls": "vendor_bars"}
 
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_arrival_and_a_replayed_batch_change_nothing(
-    spark, lake, awkward_dir, monkeypatch, name
+    spark, lake, result_of, awkward_dir, monkeypatch, name
 ):
     follow, table, streamed, static = JOBS[name]
     inputs = Inputs(spark, awkward_dir)
@@ -58,7 +58,7 @@ def test_shuffled_arrival_and_a_replayed_batch_change_nothing(
         replay(lake, job, [second])
     replay(lake, job, [third])
 
-    expected = getattr(streams, f"stream_{name}")(spark, awkward_dir)
+    expected = result_of(getattr(streams, f"stream_{name}"), awkward_dir)
     assert not expected.isEmpty()
     assert_same_rows(table(lake).read().select(*expected.columns), expected)
 
