@@ -136,17 +136,18 @@ def window_returns(
     # The bars within some hours of a bar are among that many neighbouring rows.
     in_order = Window.partitionBy("pair").orderBy("hour")
     steps = range(-hours_before, hours_after + 1)
-    around = {
-        f"{name}s": F.array(*[F.lead(name, step).over(in_order) for step in steps])
-        for name in ("hour", "close")
-    }
-    bars = per_currency(hourly_bars(candles).withColumns(around))
-    log_return = F.log(F.get("closes", "step") / F.col("open"))
+    around = F.array(*[F.lead("point", step).over(in_order) for step in steps])
+    bars = per_currency(
+        hourly_bars(candles)
+        .withColumn("point", F.struct("hour", "close"))
+        .withColumn("around", around)
+    )
+    log_return = F.log(F.col("near.close") / F.col("open"))
     weight = F.col("count")
     return (
         bars.join(broadcast_if_small(news), MATCH_KEY)
-        .select("*", F.posexplode("hours").alias("step", "near_hour"))
-        .withColumn("offset_hours", (F.col("near_hour") - F.col("hour")).cast("int"))
+        .withColumn("near", F.explode("around"))
+        .withColumn("offset_hours", (F.col("near.hour") - F.col("hour")).cast("int"))
         .where(F.col("offset_hours").between(-hours_before, hours_after))
         .groupBy("currency", "sign", "offset_hours")
         .agg(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewake.functions.times import WEEK, period_number
+from ratewake.session import snapshot
 
 _SLICE = "_slice"
 
@@ -25,12 +26,15 @@ def over_neighbours(
     *,
     before: int = 0,
     after: int = 0,
-    slice_length: timedelta = WEEK,
+    slice_length: timedelta | None = WEEK,
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``before`` rows back and ``after`` rows ahead.
 
     ``order`` starts with a non-null time and is unique within a key. Rows deep inside a slice
     find their neighbours there; rows at its edges find them among the rims of all slices.
+
+    Without a ``slice_length``, slices are ranges of about equally many rows. That costs another
+    shuffle and a checkpoint, but also splits a series that crowds into one instant.
     """
     time = order[0]
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
@@ -40,8 +44,13 @@ def over_neighbours(
         earlier, later = F.lag(time, back).over(in_slice), F.lead(time, ahead).over(in_slice)
         return earlier.isNull() | later.isNull()
 
+    if slice_length is None:
+        ranges = rows.repartitionByRange(*keys, *order)
+        sliced = snapshot(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    else:
+        sliced = rows.withColumn(_SLICE, period_number(time, slice_length))
     reach = before + after
-    placed = rows.withColumn(_SLICE, period_number(time, slice_length)).withColumns(
+    placed = sliced.withColumns(
         {"_edge": near_edge(before, after), "_rim": near_edge(reach, reach)}
     )
     inner = placed.withColumns(columns(in_slice)).where(~F.col("_edge"))
@@ -54,57 +63,54 @@ def with_earlier_spread(
 ) -> DataFrame:
     """Add ``n_earlier`` and ``earlier_stddev`` of ``value`` over the key's strictly earlier rows.
 
-    Slices are combined through their means and variances (Chan, Golub and LeVeque, 1979), which
-    stays accurate for nearly constant values where sums of squares would cancel.
+    That history is the earlier instants of a row's own slice plus all earlier slices. The two
+    are combined through their means and variances (Chan, Golub and LeVeque, 1979), which stays
+    accurate for nearly constant values where sums of squares would cancel.
     """
     sliced = rows.withColumn(_SLICE, period_number(time, slice_length))
-    in_slice = (
-        Window.partitionBy(*keys, _SLICE)
-        .orderBy(F.unix_micros(time))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    both = sliced.join(_earlier_slices(sliced, keys, value), [*keys, _SLICE]).withColumns(
-        {
-            "_n": F.count(value).over(in_slice),
-            "_mean": F.avg(value).over(in_slice),
-            "_variance": F.var_pop(value).over(in_slice),
-        }
-    )
-    near, far = F.col("_n"), F.col("_far_n")
-    between = (F.col("_mean") - F.col("_far_mean")) ** 2 * near * F.try_divide(far, near + far)
-    parts = (near * F.col("_variance"), F.col("_far_squares"), between)
-    squares = sum(F.zeroifnull(part) for part in parts)
-    return both.select(
-        *rows.columns,
-        (near + far).alias("n_earlier"),
-        F.when(near + far > 1, F.sqrt(squares / (near + far - 1))).alias("earlier_stddev"),
+    instants = _earlier_moments(sliced, [*keys, _SLICE], time, value, "_near")
+    slices = _earlier_moments(sliced, keys, _SLICE, value, "_far")
+    near, far = F.col("_near"), F.col("_far")
+    n = near["n"] + far["n"]
+    between = (near["mean"] - far["mean"]) ** 2 * near["n"] * far["n"] / n
+    stddev = F.sqrt((near["squares"] + far["squares"] + between) / (n - 1))
+    spread = instants.join(slices, [*keys, _SLICE]).select(
+        *keys, time, n.alias("n_earlier"), F.when(n > 1, stddev).alias("earlier_stddev")
     )
+    return rows.join(spread, [*keys, time]).select(*rows.columns, "n_earlier", "earlier_stddev")
 
 
-def _earlier_slices(sliced: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per slice, the count, mean and summed squared deviations of all slices before it."""
-    slices = sliced.groupBy(*keys, _SLICE).agg(
+def _earlier_moments(
+    rows: DataFrame, keys: Sequence[str], step: str, value: str, name: str
+) -> DataFrame:
+    """Per key and ``step``: the ``n``, ``mean`` and summed squared deviations of earlier steps.
+
+    Values are measured from the first step's mean, which keeps the sums small.
+    """
+    steps = rows.groupBy(*keys, step).agg(
         F.count(value).alias("_n"), F.avg(value).alias("_mean"), F.var_pop(value).alias("_variance")
     )
-    in_series = Window.partitionBy(*keys).orderBy(_SLICE)
-    earlier = in_series.rowsBetween(Window.unboundedPreceding, -1)
-    n, shift = F.col("_n"), F.col("_mean") - F.col("_origin")
-    sums = slices.withColumn("_origin", F.first("_mean").over(in_series)).withColumns(
+    in_order = Window.partitionBy(*keys).orderBy(step)
+
+    def earlier(amount: Column) -> Column:
+        frame = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum(F.col("_n") * amount).over(frame))
+
+    shift = F.col("_mean") - F.col("_origin")
+    sums = steps.withColumn("_origin", F.first("_mean").over(in_order)).withColumns(
         {
-            "_far_n": F.zeroifnull(F.sum(n).over(earlier)),
-            "_first": F.sum(n * shift).over(earlier),
-            "_second": F.sum(n * (F.col("_variance") + shift**2)).over(earlier),
+            "_count": earlier(F.lit(1)),
+            "_first": earlier(shift),
+            "_second": earlier(F.col("_variance") + shift**2),
         }
     )
-    mean_shift = F.try_divide("_first", "_far_n")
-    squares = F.greatest(F.col("_second") - F.col("_first") * mean_shift, F.lit(0.0))
-    return sums.select(
-        *keys,
-        _SLICE,
-        "_far_n",
-        (F.col("_origin") + mean_shift).alias("_far_mean"),
-        squares.alias("_far_squares"),
+    mean_shift = F.col("_first") / F.greatest("_count", F.lit(1))
+    moments = F.struct(
+        F.col("_count").alias("n"),
+        (F.col("_origin") + mean_shift).alias("mean"),
+        F.greatest(F.col("_second") - F.col("_first") * mean_shift, F.lit(0.0)).alias("squares"),
     )
+    return sums.select(*keys, step, moments.alias(name))
 
 
 def with_smoothed(
@@ -115,10 +121,12 @@ def with_smoothed(
     decay: float,
     slice_length: timedelta = 4 * WEEK,
 ) -> DataFrame:
-    """Add ``smoothed = decay * previous_smoothed + (1 - decay) * value``, and the former.
+    """Add the exponentially ``smoothed`` value, and the row before's as ``previous_smoothed``.
 
-    A series starts at its first value, and ``time`` is unique within a key. The recurrence is
-    linear, so each run of rows is smoothed from zero and then given what earlier runs left.
+    ``smoothed = decay * previous_smoothed + (1 - decay) * value``, starting at the first value;
+    ``time`` is unique within a key. Unrolled over a run of rows that starts from ``seed``, this is
+    ``decay ** step * (seed + running sum of (1 - decay) * value * decay ** -step)``, so runs can
+    be summed in parallel, and only their totals are needed to find the seeds.
     """
     if not 0 < decay < 1:
         raise ValueError(f"decay must lie strictly between 0 and 1, not {decay}")

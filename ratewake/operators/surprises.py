@@ -92,8 +92,9 @@ def restatements(releases: DataFrame) -> DataFrame:
         .where(F.col("title") != "")
         .select("event_id", *INDICATOR, "datetime_utc", "actual", "previous")
     )
+    order = ["datetime_utc", "event_id"]
     return (
-        over_neighbours(named, INDICATOR, ["datetime_utc", "event_id"], prior, before=1)
+        over_neighbours(named, INDICATOR, order, prior, before=1, slice_length=None)
         .withColumn("restated_actual", F.col("previous"))
         .withColumn("revision", F.col("previous") - F.col("prior_actual"))
         .where(F.abs("revision") > NEGLIGIBLE)

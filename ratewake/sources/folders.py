@@ -1,7 +1,7 @@
 """Tables stored as ``key=value`` folders.
 
-Rows are only ever replaced folder by folder, through Spark's partition overwrite. Nothing here
-deletes a path, and folders that a write does not name keep their files.
+Rows are only ever replaced folder by folder, through Spark's partition overwrite, and folders that
+a write does not name keep their files.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,11 +14,12 @@ from pyspark.sql.types import BinaryType, StructType
 from ratewake.functions.display import folder_label
 from ratewake.schemas import INSTANT, LONG, TEXT, schema_of
 from ratewake.session import snapshot
-from ratewake.sources import storage
+from ratewake.sources import staging, storage
 
 # Up to this many folders are named to the scan, which then opens no others.
 MAX_NAMED_FOLDERS = 10_000
 
+_STAGING = "_staging"
 _FILE_LISTING = (
     StructType()
     .add("path", TEXT, nullable=False)
@@ -78,6 +79,7 @@ class FolderTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored ones."""
+        self.finish_merge()
         self._writer(rows).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame, folders: DataFrame | None = None) -> None:
@@ -85,10 +87,8 @@ class FolderTable:
 
         ``rows`` must not read this table; ``merge`` is for that.
         """
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
-        if folders is not None:
-            self._empty(folders.join(self.folders_of(rows), list(self.keys), "left_anti"))
+        self.finish_merge()
+        self._swap(rows, folders)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
@@ -109,46 +109,26 @@ class FolderTable:
         """
         self.finish_merge()
         if not self.exists():
-            self.replace(combine(self.read(), changes))
+            self._swap(combine(self.read(), changes))
             return
         changes, stored = snapshot(changes), self.read()
-        touched = self.folders_of(changes)
+        touched, parts = self.folders_of(changes), {}
         if moving_by:
             matched = stored.join(changes, list(moving_by), "left_semi")
             touched = snapshot(self.folders_of(matched).union(touched).distinct())
-        merged = combine(in_folders(stored, touched), changes)
-        self._stage(merged, touched if moving_by else None)
-        self.finish_merge()
+            parts["folders"] = touched
+        parts["rows"] = combine(in_folders(stored, touched), changes).select(*self.schema.names)
+        staging.publish_staged(self.spark, f"{self.path}/{_STAGING}", self._swap, parts)
 
     def finish_merge(self) -> None:
-        """Publish the last merge's staged result, unless it is incomplete or published already."""
+        """Complete a merge that was stopped midway, if there is one. Every write does so first."""
+        staging.publish_interrupted(self.spark, f"{self.path}/{_STAGING}", self._swap)
 
-        def staged(name: str) -> bool:
-            return storage.exists(self.spark, f"{self._staged}/{name}")
-
-        if not staged("_COMPLETE") or staged("_PUBLISHED"):
-            return
-        folders = None
-        if staged("_folders"):
-            keys = schema_of(**dict.fromkeys(self.keys, TEXT))
-            folders = self.spark.read.schema(keys).parquet(f"{self._staged}/_folders/keys")
-        self.replace(self.spark.read.schema(self.schema).parquet(self._staged), folders)
-        storage.touch(self.spark, f"{self._staged}/_PUBLISHED")
-
-    def _stage(self, rows: DataFrame, folders: DataFrame | None) -> None:
-        """Store the arguments of a ``replace`` whose rows are computed from this table.
-
-        Swapping folders is not atomic, and a stop halfway would lose rows that exist nowhere
-        else. From the staged copy, the next merge can finish the swap.
-        """
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._staged)
+    def _swap(self, rows: DataFrame, folders: DataFrame | None = None) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.path)
         if folders is not None:
-            folders.write.parquet(f"{self._staged}/_folders/keys")
-        storage.touch(self.spark, f"{self._staged}/_COMPLETE")
-
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}/_merge/rows"
+            self._empty(folders.join(self.folders_of(rows), list(self.keys), "left_anti"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)

@@ -1,4 +1,4 @@
-"""Path checks on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach."""
 
 from collections.abc import Iterator
 from typing import Any
@@ -31,6 +31,12 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder. Only for paths that the caller itself has just created."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute URI of a path. The catalog would resolve a relative one elsewhere."""
     file_system, path = _resolve(spark, location)

@@ -183,18 +183,34 @@ def test_a_rewrite_that_stops_between_folders_is_finished_by_the_next(spark, lak
     def apply(*rows):
         releases.apply_load(lake, frame(spark, "calendar_events", list(rows)))
 
-    def lose_rows_and_stop(table, rows, _=None):
-        replace(table, rows.where("event_id = 2"))
+    def lose_rows_and_stop(table, rows, folders):
+        swap(table, rows.where("event_id = 2"), folders)
         raise InterruptedError
 
     apply(event(1, "2024-01-05 13:30"))
-    replace = FolderTable.replace
+    swap = FolderTable._swap
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(FolderTable, "replace", lose_rows_and_stop)
+        patch.setattr(FolderTable, "_swap", lose_rows_and_stop)
         apply(event(2, "2024-01-06 13:30"))
     assert values(releases.release_table(lake).read(), "event_id") == [2]
-    apply(event(3, "2024-03-05 13:30"))
-    assert values(releases.release_table(lake).read(), "event_id") == [1, 2, 3]
+    area = Path(releases.release_table(lake).path.removeprefix("file:"), "_staging")
+    left_behind = list(area.iterdir())
+
+    apply(event(3, "2024-01-07 13:30"))
+    apply(event(4, "2024-03-05 13:30"))
+    assert values(releases.release_table(lake).read(), "event_id") == [1, 2, 3, 4]
+    assert list(area.iterdir()) == left_behind
+
+
+@pytest.mark.parametrize("pair", ["", "..", "*", "EUR/U D+%='"])
+def test_emptying_an_oddly_named_folder_spares_the_others(spark, lake, pair):
+    names = [(pair, "2023"), (pair, "2024"), ("EURUSD", "2023")]
+    rows = frame(spark, "candles", [candle(name, f"{year}-01-05") for name, year in names])
+    table = candles.accepted_candles(lake)
+    table.replace(rows)
+    kept = rows.where("pair = 'EURUSD' OR year = '2024'")
+    table.replace(rows.limit(0), table.folders_of(rows.subtract(kept)))
+    assert_same_rows(table.read(), kept)
 
 
 def test_a_repeated_monthly_update_adds_nothing(spark, lake, awkward_dir):

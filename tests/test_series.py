@@ -13,6 +13,14 @@ from tests.compare import assert_same_rows, rows_of
 SLICES = [timedelta(seconds=40), timedelta(hours=1), timedelta(days=9000)]
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep Spark from merging the ranges of so few rows into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="module")
 def points(spark):
     """Made-up series whose spacing grows, so that slices hold many rows, then few, then none."""
@@ -25,8 +33,9 @@ def points(spark):
     )
 
 
-@pytest.mark.parametrize("slice_length", SLICES, ids=str)
+@pytest.mark.parametrize("slice_length", [*SLICES, None], ids=str)
 @pytest.mark.parametrize(("before", "after"), [(1, 0), (0, 2), (5, 5)])
+@pytest.mark.usefixtures("uncoalesced")
 def test_neighbours_are_found_across_slices(points, slice_length, before, after):
     def total(window):
         return {"total": F.sum("value").over(window.rowsBetween(-before, after))}
