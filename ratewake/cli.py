@@ -19,7 +19,7 @@ from ratewake.session import build_session
 from ratewake.settings import HOURLY, Coverage
 from ratewake.sources import catalog, files, inventory
 from ratewake.sources.inputs import Inputs
-from ratewake.sources.lake import DEFAULT_NAMESPACE, Lake
+from ratewake.sources.lake import DEFAULT_NAMESPACE, PERIOD_FORMATS, Lake
 from ratewake.streaming import features, loads, monitors, runner
 
 Arguments = argparse.Namespace
@@ -135,12 +135,15 @@ def build_parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="root folder or URI of the lake")
     lake.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="its name in the catalog")
     lake.add_argument("--timeframe", default=HOURLY, help="the timeframe of its prices")
+    lake.add_argument(
+        "--live-period", default="month", choices=PERIOD_FORMATS, help="size of streamed folders"
+    )
     data.add_argument("--data", required=True, help="folder of the delivered tables")
     year.add_argument("--year", required=True, help="four digits")
     shown.add_argument("--output", help="write all rows as Parquet to this new folder")
     shown.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
 
-    parser = argparse.ArgumentParser(prog="ratewake", description=__doc__)
+    parser = argparse.ArgumentParser("ratewake", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -186,4 +189,4 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    return Lake(spark, args.lake, args.namespace, args.timeframe)
+    return Lake(spark, args.lake, args.namespace, args.timeframe, args.live_period)

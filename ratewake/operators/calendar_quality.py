@@ -91,7 +91,7 @@ def find_unmapped_countries(events: DataFrame, currencies: DataFrame) -> DataFra
     spelling = F.lower(F.trim("country")).alias("spelling")
     suggestions = currencies.groupBy(spelling).agg(F.min("currency").alias("suggested_currency"))
     return (
-        events.join(currencies, "country", "left_anti")
+        events.join(broadcast_if_small(currencies), "country", "left_anti")
         .groupBy("country", "event_id")
         .agg(F.count("*").alias("n_rows"), F.bool_or(significant).alias("significant"))
         .groupBy("country")

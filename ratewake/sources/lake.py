@@ -13,6 +13,11 @@ from ratewake.sources.folders import FolderTable
 
 DEFAULT_NAMESPACE = "ratewake"
 
+# Streamed tables are filed by period. Arrivals cluster in time, so this keeps most of a table
+# out of each micro-batch.
+BY_PERIOD = ("period",)
+PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+
 _RAW_CSV = {
     "header": "true",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -65,7 +70,8 @@ class Lake:
     """All tables under ``root``, which may be any path or URI that Spark can write to.
 
     A lake holds prices of one ``timeframe`` and is published in the catalog as ``namespace``.
-    Only one job at a time may write to each table.
+    A micro-batch rewrites every ``live_period`` that it touches, so choose ``day`` where a month
+    of arrivals is large, and keep to that choice. Only one job at a time may write to a table.
     """
 
     def __init__(
@@ -74,11 +80,13 @@ class Lake:
         root: str,
         namespace: str = DEFAULT_NAMESPACE,
         timeframe: str = HOURLY,
+        live_period: str = "month",
     ) -> None:
         self.spark = configure(spark)
         self.root = storage.qualified(spark, root)
         self.namespace = namespace
         self.timeframe = timeframe
+        self._period_format = PERIOD_FORMATS[live_period]
 
         self.raw_calendar = self.table(
             "bronze/calendar", schemas.CALENDAR_PAYLOADS, CALENDAR_FOLDER
@@ -118,6 +126,10 @@ class Lake:
         """A table inside the lake."""
         return FolderTable(self.spark, self.path(name), schema, keys, **layout)
 
+    def with_period(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add the ``period`` folder of a streamed table to which each row belongs."""
+        return rows.withColumn("period", F.date_format(time, self._period_format))
+
     def model_path(self, name: str) -> str:
         """Where the trend model of a run year, or of a named experiment, is kept."""
         return self.path(f"models/trend/{name}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratewake.functions.times import month_label, on_the_hour
+from ratewake.functions.times import on_the_hour
 from ratewake.jobs.monthly import add_releases
 from ratewake.operators.alignment import align
 from ratewake.operators.releases import significant_events
@@ -27,7 +27,7 @@ _MATCHES = schema_of(
     price_change_label=DOUBLE,
     batch=TEXT,
 )
-_ARRIVALS = schema_of(event=CALENDAR_EVENTS, candle=CANDLES, year_month=TEXT, batch=TEXT)
+_ARRIVALS = schema_of(event=CALENDAR_EVENTS, candle=CANDLES, period=TEXT, batch=TEXT)
 
 
 def live_gold(lake: Lake) -> FolderTable:
@@ -39,14 +39,14 @@ def follow_gold_rows(lake: Lake, events: DataFrame, candles: DataFrame) -> DataS
     """Append each match of two streams to ``live_gold`` once, whichever side comes first.
 
     Without a watermark, Spark's stream-stream join would keep both histories in its state store
-    and could not split a hot key. Arrivals are kept in month folders instead, and a micro-batch
-    is an ordinary join against the months that it touches.
+    and could not split a hot key. Arrivals are kept in period folders instead, and a micro-batch
+    is an ordinary join against the periods that it touches.
     """
-    arrivals = lake.table("live/gold_arrivals", _ARRIVALS, ("year_month", "batch"))
+    arrivals = lake.table("live/gold_arrivals", _ARRIVALS, ("period", "batch"))
 
     def wrapped(rows: DataFrame, side: str, time: str) -> DataFrame:
         fields = _ARRIVALS[side].dataType.names
-        return rows.select(F.struct(*fields).alias(side), month_label(time).alias("year_month"))
+        return lake.with_period(rows, time).select(F.struct(*fields).alias(side), "period")
 
     def unwrapped(rows: DataFrame, side: str) -> DataFrame:
         return rows.where(F.col(side).isNotNull()).select(f"{side}.*")
@@ -54,7 +54,7 @@ def follow_gold_rows(lake: Lake, events: DataFrame, candles: DataFrame) -> DataS
     def apply(batch: DataFrame, number: int) -> None:
         this_batch = F.lit(str(number))
         arrivals.replace(batch.withColumn("batch", this_batch))
-        known = in_folders(arrivals.read(), batch.select("year_month").distinct())
+        known = in_folders(arrivals.read(), batch.select("period").distinct())
         is_new = F.col("batch") == this_batch
         new, old = known.where(is_new), known.where(~is_new)
         of_new_events = align(unwrapped(new, "event"), unwrapped(known, "candle"))

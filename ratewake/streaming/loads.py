@@ -24,10 +24,10 @@ from ratewake.schemas import (
 )
 from ratewake.session import cached
 from ratewake.sources.folders import FolderTable
-from ratewake.sources.lake import Lake
-from ratewake.streaming.runner import BY_MONTH, each_batch, with_month
+from ratewake.sources.lake import BY_PERIOD, Lake
+from ratewake.streaming.runner import each_batch
 
-_BAR = schema_of(pair=TEXT, timestamp=INSTANT, **PRICE_COLUMNS, year_month=TEXT)
+_BAR = schema_of(pair=TEXT, timestamp=INSTANT, **PRICE_COLUMNS, period=TEXT)
 
 
 def live_calendar(lake: Lake) -> FolderTable:
@@ -41,15 +41,13 @@ def live_prices(lake: Lake) -> FolderTable:
     schema = schema_of(
         _BAR, timeframe=TEXT, candle_volatility=DOUBLE, file_id=LONG, landed_at=INSTANT, line=LONG
     )
-    return lake.table("live/prices", schema, BY_MONTH, order=("pair", "timestamp"))
+    return lake.table("live/prices", schema, BY_PERIOD, order=("pair", "timestamp"))
 
 
 def live_days(lake: Lake) -> FolderTable:
     """Daily candles built from the vendor's latest pulls."""
-    schema = schema_of(
-        pair=TEXT, day=DATE, **PRICE_COLUMNS, volume=LONG, n_bars=LONG, year_month=TEXT
-    )
-    return lake.table("live/daily_bars", schema, BY_MONTH, order=("pair", "day"))
+    schema = schema_of(pair=TEXT, day=DATE, **PRICE_COLUMNS, volume=LONG, n_bars=LONG, period=TEXT)
+    return lake.table("live/daily_bars", schema, BY_PERIOD, order=("pair", "day"))
 
 
 def failed_documents(lake: Lake) -> FolderTable:
@@ -89,7 +87,7 @@ def follow_price_files(lake: Lake, files: DataFrame) -> DataStreamWriter:
     def apply(batch: DataFrame, number: int) -> None:
         with cached(parse_price_files(batch)) as parsed:
             bars = file_candles(parsed).dropna(subset="timestamp")
-            live_prices(lake).merge(with_month(bars, "timestamp"), winners)
+            live_prices(lake).merge(lake.with_period(bars, "timestamp"), winners)
             bad = parsed.where(F.col("status").startswith("bad_")).select("file_id", "status")
             rejected = batch.join(bad, "file_id")
             rejected_files(lake).replace(rejected.withColumn("batch", F.lit(str(number))))
@@ -101,16 +99,18 @@ def follow_vendor_bars(lake: Lake, pulls: DataFrame) -> DataStreamWriter:
     """Keep ``live_days`` current.
 
     A correction can lower a day's high, which no running aggregate could undo. The latest pull
-    of each bar is therefore stored too, and the touched months' days are rebuilt from those.
+    of each bar is therefore stored too, and the touched periods' days are rebuilt from those.
     """
     schema = schema_of(_BAR, volume=LONG, fetched_at=INSTANT, quote_id=LONG)
-    hours = lake.table("live/vendor_bars", schema, BY_MONTH, order=("pair", "timestamp"))
+    hours = lake.table("live/vendor_bars", schema, BY_PERIOD, order=("pair", "timestamp"))
 
     def apply(batch: DataFrame, _: int) -> None:
         hours.merge(batch, lambda stored, new: latest_pulls(stored.unionByName(new)))
-        live_days(lake).summarize(hours, batch, lambda bars: with_month(daily_bars(bars), "day"))
+        live_days(lake).summarize(
+            hours, batch, lambda bars: lake.with_period(daily_bars(bars), "day")
+        )
 
-    standardized = with_month(standardize_pulls(pulls), "timestamp")
+    standardized = lake.with_period(standardize_pulls(pulls), "timestamp")
     return each_batch(lake, "vendor_bars", standardized, apply)
 
 

@@ -10,8 +10,8 @@ from ratewake.operators.rows import superseding
 from ratewake.operators.vendor import daily_health, quote_checks
 from ratewake.schemas import BOOLEAN, DATE, DOUBLE, INSTANT, LONG, TEXT, schema_of
 from ratewake.sources.folders import FolderTable
-from ratewake.sources.lake import Lake
-from ratewake.streaming.runner import BY_MONTH, each_batch, with_month
+from ratewake.sources.lake import BY_PERIOD, Lake
+from ratewake.streaming.runner import each_batch
 
 _ALERTS = schema_of(
     event_id=LONG,
@@ -22,10 +22,10 @@ _ALERTS = schema_of(
     outcome=TEXT,
     surprise_factor=DOUBLE,
     overturned=BOOLEAN,
-    year_month=TEXT,
+    period=TEXT,
 )
 _QUOTES = schema_of(
-    quote_id=LONG, symbol=TEXT, fetch_day=DATE, delay=LONG, unpriced=BOOLEAN, year_month=TEXT
+    quote_id=LONG, symbol=TEXT, fetch_day=DATE, delay=LONG, unpriced=BOOLEAN, period=TEXT
 )
 _HEALTH = schema_of(
     symbol=TEXT,
@@ -35,18 +35,18 @@ _HEALTH = schema_of(
     n_bad_prices=LONG,
     n_late=LONG,
     max_delay_seconds=LONG,
-    year_month=TEXT,
+    period=TEXT,
 )
 
 
 def alerts(lake: Lake) -> FolderTable:
     """One alert per release, filed under the month in which it was raised."""
-    return lake.table("live/alerts", _ALERTS, BY_MONTH, order=("event_id",))
+    return lake.table("live/alerts", _ALERTS, BY_PERIOD, order=("event_id",))
 
 
 def feed_health(lake: Lake) -> FolderTable:
     """Counts of the vendor's quotes per symbol and day of arrival."""
-    return lake.table("live/feed_health", _HEALTH, BY_MONTH, order=("symbol", "fetch_day"))
+    return lake.table("live/feed_health", _HEALTH, BY_PERIOD, order=("symbol", "fetch_day"))
 
 
 def follow_alerts(lake: Lake, events: DataFrame) -> DataStreamWriter:
@@ -77,7 +77,7 @@ def follow_alerts(lake: Lake, events: DataFrame) -> DataStreamWriter:
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        filed = with_month(batch, "alerted_at")
+        filed = lake.with_period(batch, "alerted_at")
         alerts(lake).merge(filed, superseding(["event_id"]), moving_by=["event_id"])
 
     return each_batch(lake, "alerts", changed, apply).outputMode("update")
@@ -86,15 +86,16 @@ def follow_alerts(lake: Lake, events: DataFrame) -> DataStreamWriter:
 def follow_feed_health(lake: Lake, pulls: DataFrame) -> DataStreamWriter:
     """Count each quote once, however often it is delivered, as untimed, unpriced or late.
 
-    A redelivery repeats its fetch time, so it meets the original in one month folder. Unlike a
+    A redelivery repeats its fetch time, so it meets the original in the same folder. Unlike a
     streaming ``dropDuplicates``, this merges copies before the shuffle and keeps no id in memory.
     """
-    quotes = lake.table("live/quotes", _QUOTES, BY_MONTH, order=("quote_id",))
+    quotes = lake.table("live/quotes", _QUOTES, BY_PERIOD, order=("quote_id",))
 
     def apply(batch: DataFrame, _: int) -> None:
         quotes.merge(batch, lambda stored, new: stored.unionByName(new).distinct())
         feed_health(lake).summarize(
-            quotes, batch, lambda checks: with_month(daily_health(checks), "fetch_day")
+            quotes, batch, lambda checks: lake.with_period(daily_health(checks), "fetch_day")
         )
 
-    return each_batch(lake, "feed_health", with_month(quote_checks(pulls), "fetch_day"), apply)
+    checked = lake.with_period(quote_checks(pulls), "fetch_day")
+    return each_batch(lake, "feed_health", checked, apply)

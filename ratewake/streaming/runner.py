@@ -6,23 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from ratewake.functions.times import month_label
 from ratewake.sources.lake import Lake
 
 # Bounds a micro-batch, and with it the work that a failure can cost.
 MAX_BATCH_BYTES = 64 * 2**30
 
-# Arrivals cluster in time, so month folders keep most of a table out of each micro-batch.
-BY_MONTH = ("year_month",)
-
 StreamJob = Callable[..., DataStreamWriter]
 
 
-def with_month(rows: DataFrame, time: str) -> DataFrame:
-    """Add the month folder to which each row belongs."""
-    return rows.withColumn("year_month", month_label(time))
-
-
 def read_inbox(lake: Lake, name: str, schema: StructType) -> DataFrame:
     """The Parquet files arriving in the lake's ``inbox/<name>`` folder, as a stream."""
     reader = lake.spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)

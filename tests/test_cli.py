@@ -15,7 +15,8 @@ from tests.tables import document
 
 def test_a_query_is_written_to_the_output_folder(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["query", "candle_gaps", "--data", small_dir, "--output", output])
+    (tmp_path / "options").write_text(f"--data={small_dir}\n")
+    cli.main(["query", "candle_gaps", f"@{tmp_path}/options", "--output", output])
     assert_same_rows(spark.read.parquet(output), run_sql(small_dir, health_sql.CANDLE_GAPS))
 
 

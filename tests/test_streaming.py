@@ -11,6 +11,7 @@ from ratewake.jobs.monthly import monthly_table
 from ratewake.plans import streams
 from ratewake.session import snapshot
 from ratewake.sources.inputs import Inputs
+from ratewake.sources.lake import Lake
 from ratewake.streaming import features, loads, monitors
 from ratewake.streaming.runner import replay
 from tests.compare import assert_same_rows, rows_of
@@ -63,6 +64,17 @@ def test_shuffled_arrival_and_a_replayed_batch_change_nothing(
     assert_same_rows(table(lake).read().select(*expected.columns), expected)
 
 
+@pytest.mark.parametrize("name", ["daily_bars", "gold_features"])
+def test_day_folders_give_the_same_table(spark, tmp_path, result_of, awkward_dir, name):
+    follow, table, streamed, _ = JOBS[name]
+    inputs, lake = Inputs(spark, awkward_dir), Lake(spark, str(tmp_path), live_period="day")
+    whole = {argument: getattr(inputs, TABLES.get(argument, argument)) for argument in streamed}
+    replay(lake, follow, [whole])
+    expected = result_of(getattr(streams, f"stream_{name}"), awkward_dir)
+    assert any(tmp_path.glob("live/*/period=2024-03-08"))
+    assert_same_rows(table(lake).read().select(*expected.columns), expected)
+
+
 def test_bad_inputs_are_set_aside(spark, lake):
     # Both broken inputs are made up.
     payloads = frame(spark, "calendar_payloads", [fetch(1, document({})), fetch(2, "{cut")])
