@@ -42,7 +42,7 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily candles from the vendor's stream, in which later pulls correct earlier ones."""
     pulls = Inputs(spark, data_dir).vendor_bars
     lake = _replayed(spark, loads.follow_vendor_bars, pulls=(pulls, "fetched_at"))
-    return loads.live_days(lake).read().drop("year_month")
+    return loads.live_days(lake).read().drop("period")
 
 
 def stream_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +69,14 @@ def stream_release_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per surprising high-impact release, marked if a correction overturns it."""
     events = Inputs(spark, data_dir).events
     lake = _replayed(spark, monitors.follow_alerts, events=(events, "loaded_at"))
-    return monitors.alerts(lake).read().drop("year_month")
+    return monitors.alerts(lake).read().drop("period")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late, untimed and unpriced quotes per vendor symbol and day of arrival."""
     pulls = Inputs(spark, data_dir).vendor_bars
     lake = _replayed(spark, monitors.follow_feed_health, pulls=(pulls, "fetched_at"))
-    return monitors.feed_health(lake).read().drop("year_month")
+    return monitors.feed_health(lake).read().drop("period")
 
 
 def _replayed(spark: SparkSession, job: StreamJob, **history: tuple[DataFrame, str]) -> Lake:

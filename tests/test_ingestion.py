@@ -8,7 +8,7 @@ import pytest
 from ratewake.operators.documents import EVENT_KEY
 from ratewake.operators.fetches import FEED_MONTH
 from ratewake.plans import features_sql, ingestion, ingestion_sql, operations, streams
-from ratewake.schemas import PRICE_FOLDER, PRICES, SILVER_CALENDAR
+from ratewake.schemas import SILVER_CALENDAR
 from ratewake.settings import Coverage
 from tests import plain, tables
 from tests.compare import assert_same_rows, grouped, pick, run_sql
@@ -172,19 +172,6 @@ def test_reload_price_folders(result_of, data_dir, files):
     assert_same_rows(result_of(operations.reload_price_folders, data_dir), expected)
 
 
-def test_landed_price_folders(spark, sample_dir):
-    landed = run_sql(sample_dir, ingestion_sql.LAND_VENDOR_BARS)
-    columns = ("timestamp", *PRICES, "volume")
-    expected = []
-    for (pair, year), bars in grouped(landed, *PRICE_FOLDER).items():
-        lines = [columns, *[pick(bar, *columns).values() for bar in bars]]
-        size = sum(len(",".join(map(str, cells)).replace("None", "")) + 1 for cells in lines)
-        expected.append(
-            {"pair": pair, "year": year, "n_files": 1, "n_bytes": size, "undersized": size <= 5000}
-        )
-    assert_same_rows(ingestion.landed_price_folders(spark, sample_dir), expected)
-
-
 @pytest.mark.slow
 @pytest.mark.usefixtures("whole_runs_ready")
 def test_run_target_year(result_of, data_dir, fetches, files):

@@ -9,11 +9,13 @@ from ratewake.jobs import candles, forecasting, landing, loading, monthly, relea
 from ratewake.models.trend import Boosting, load_model
 from ratewake.operators.alignment import gold_features
 from ratewake.operators.monthly import MONTHLY_COLUMNS, TARGET, monthly_features
+from ratewake.plans import ingestion, ingestion_sql
+from ratewake.schemas import PRICE_FOLDER, PRICES
 from ratewake.settings import Coverage
 from ratewake.sources import catalog, files, folders
 from ratewake.sources.folders import FolderTable
 from ratewake.sources.inputs import Inputs
-from tests.compare import assert_same_rows, data_files, rows_of
+from tests.compare import assert_same_rows, data_files, grouped, pick, rows_of, run_sql
 from tests.tables import candle, document, event, fetch, frame, price_file, pull
 
 CSV = "timestamp,open,high,low,close\n2024-01-05 13:00:00,1,2,0.5,1.5\n"
@@ -60,6 +62,19 @@ def test_landing_again_replaces_only_undersized_price_folders(spark, lake):
     ]
 
 
+def test_landed_price_folders_are_measured_in_storage(spark, sample_dir):
+    landed = run_sql(sample_dir, ingestion_sql.LAND_VENDOR_BARS)
+    columns = ("timestamp", *PRICES, "volume")
+    expected = []
+    for (pair, year), bars in grouped(landed, *PRICE_FOLDER).items():
+        lines = [columns, *[pick(bar, *columns).values() for bar in bars]]
+        size = sum(len(",".join(map(str, cells)).replace("None", "")) + 1 for cells in lines)
+        expected.append(
+            {"pair": pair, "year": year, "n_files": 1, "n_bytes": size, "undersized": size <= 5000}
+        )
+    assert_same_rows(ingestion.landed_price_folders(spark, sample_dir), expected)
+
+
 def test_landing_can_be_limited_to_pairs_and_keep_the_last_day(spark, lake):
     rows = [
         pull(1, "2024-12-31", "2025-01-01"),
