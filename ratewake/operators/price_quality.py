@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewake.functions.prices import has_all_prices, has_positive_prices, is_tradable
-from ratewake.functions.times import HOUR, WEEK, on_the_hour, period_number
+from ratewake.functions.times import HOUR, WEEK, on_the_hour, period_number, year_label
 from ratewake.operators.bars import BAR_KEY, RIVAL_ORDER, usable_candles
-from ratewake.operators.rows import flag_matches
+from ratewake.operators.rows import computed_once
 from ratewake.operators.series import over_neighbours
 from ratewake.schemas import PRICES
 
@@ -76,15 +76,15 @@ def find_spikes(candles: DataFrame, reach: int = 5, tolerance: float = 0.01) ->
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         steps = [step for step in range(-reach, reach + 1) if step != 0]
-        return {"around": F.array(*[F.lead("close", step).over(window) for step in steps])}
+        return {"neighbours": F.array(*[F.lead("close", step).over(window) for step in steps])}
 
     closes = usable_candles(candles).groupBy(*BAR_KEY).agg(F.max("close").alias("close"))
     around = F.col("around")
     # Sorting puts the null of a missing neighbour first.
     median = F.when(around[0].isNotNull(), (around[reach - 1] + around[reach]) / 2)
+    placed = over_neighbours(closes, ["pair"], ["timestamp"], neighbours, before=reach, after=reach)
     return (
-        over_neighbours(closes, ["pair"], ["timestamp"], neighbours, before=reach, after=reach)
-        .withColumn("around", F.sort_array(around))
+        computed_once(placed, around=F.sort_array("neighbours"))
         .select(*BAR_KEY, "close", median.alias("neighbour_median"))
         .withColumn("deviation", F.col("close") / F.col("neighbour_median") - 1)
         .where(F.abs("deviation") > tolerance)
@@ -92,14 +92,25 @@ def find_spikes(candles: DataFrame, reach: int = 5, tolerance: float = 0.01) ->
 
 
 def find_stale_folders(bars: DataFrame, candles: DataFrame) -> DataFrame:
-    """Per pair and year, the vendor's current ``bars`` that the stored candles lack or misstate."""
-    prices = F.struct(*PRICES).alias("prices")
-    stored = candles.select(*BAR_KEY, prices)
-    checked = flag_matches(bars.select(*BAR_KEY, "year", prices), stored, BAR_KEY, "present")
-    checked = flag_matches(checked, stored, [*BAR_KEY, "prices"], "equal")
-    present, equal = F.col("present"), F.col("equal")
+    """Per pair and year, the vendor's current ``bars`` that the stored candles lack or misstate.
+
+    The two sides meet in aggregates instead of joins, which merge any flood of copies or rivals
+    before the shuffle.
+    """
+    sides = [
+        rows.select(*BAR_KEY, *PRICES, F.lit(is_stored).alias("stored"))
+        for rows, is_stored in ((bars, False), (candles, True))
+    ]
+    quoted, present, equal = F.col("quoted"), F.col("present"), F.col("equal")
     return (
-        checked.groupBy("pair", "year")
+        DataFrame.unionByName(*sides)
+        .groupBy(*BAR_KEY, *PRICES)
+        .agg(F.bool_or(~F.col("stored")).alias("quoted"), F.bool_or("stored").alias("present"))
+        .withColumn("equal", quoted & present)
+        .groupBy(*BAR_KEY)
+        .agg(*[F.bool_or(name).alias(name) for name in ("quoted", "present", "equal")])
+        .where(quoted)
+        .groupBy("pair", year_label("timestamp").alias("year"))
         .agg(
             F.count("*").alias("n_bars"),
             F.count_if(~present).alias("n_missing"),

@@ -16,6 +16,7 @@ from ratewake.operators.alignment import (
     GOLD_COLUMNS,
     MATCH_KEY,
     align,
+    candle_side,
     event_side,
     gold_counts,
     gold_features,
@@ -77,31 +78,26 @@ def sample_points(
     statistics of as many independent draws (Renyi, 1953). Knowing each pair's population, rows
     that wait far too long to win are rejected before any sorting (Meng, 2013).
     """
-    copies = F.col("event_copies") * F.col("candle_copies")
-    releases = (
-        event_side(events)
-        .where(surprise().isNotNull())
-        .groupBy(
-            *MATCH_KEY,
-            "event_id",
-            F.col("datetime_utc").alias("event_time"),
-            surprise().alias("surprise_factor"),
-        )
-        .agg(F.count("*").alias("event_copies"))
-    )
+    news = event_side(events).where(surprise().isNotNull())
     priced = candles.where(on_the_hour("timestamp") & price_change().isNotNull())
+    population = (
+        candle_side(priced)
+        .join(broadcast_if_small(news.groupBy(*MATCH_KEY).count()), MATCH_KEY)
+        .groupBy("pair")
+        .agg(F.sum("count").alias("n_population"))
+    )
+    releases = news.groupBy(
+        *MATCH_KEY,
+        "event_id",
+        F.col("datetime_utc").alias("event_time"),
+        surprise().alias("surprise_factor"),
+    ).agg(F.count("*").alias("event_copies"))
     moves = priced.groupBy(
         "pair",
         period_number("timestamp", HOUR).alias("hour"),
         price_change().alias("price_change_label"),
     ).agg(F.count("*").alias("candle_copies"))
-    population = (
-        releases.groupBy(*MATCH_KEY)
-        .agg(F.sum("event_copies").alias("event_copies"))
-        .join(per_currency(moves), MATCH_KEY)
-        .groupBy("pair")
-        .agg(F.sum(copies).alias("n_population"))
-    )
+    copies = F.col("event_copies") * F.col("candle_copies")
     shown = ["pair", "event_id", "event_time", *_CHART_AXES]
 
     def gap_before(copy: Column) -> Column:

@@ -40,7 +40,7 @@ _HEALTH = schema_of(
 
 
 def alerts(lake: Lake) -> FolderTable:
-    """One alert per release, filed under the month in which it was raised."""
+    """One alert per release, filed under the period in which it was raised."""
     return lake.table("live/alerts", _ALERTS, BY_PERIOD, order=("event_id",))
 
 
