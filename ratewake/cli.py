@@ -9,6 +9,7 @@ from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratewake import plans, schemas
@@ -94,6 +95,16 @@ def reload_month(spark: SparkSession, args: Arguments) -> None:
     catalog.publish(lake)
 
 
+def reload_prices(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild one year's typed price folders from all their delivered files."""
+    delivered, lake = Inputs(spark, args.data).price_files, _lake(spark, args)
+    chosen = (F.col("year") == args.year) & (F.col("timeframe") == args.timeframe)
+    if args.pairs:
+        chosen &= F.col("pair").isin(args.pairs)
+    loading.reload_prices(lake, delivered, delivered.where(chosen))
+    catalog.publish(lake)
+
+
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Register the typed tables, their partitions and the feature view in the catalog."""
     catalog.publish(_lake(spark, args))
@@ -112,6 +123,8 @@ def report(spark: SparkSession, args: Arguments) -> DataFrame:
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over the lake's inbox folders."""
     job, streamed, static = STREAMS[args.name]
+    if static and not args.data:
+        raise SystemExit(f"the {args.name} stream needs --data for its {' and '.join(static)}")
     inputs, lake = Inputs(spark, args.data), _lake(spark, args)
     writer = job(
         lake,
@@ -163,11 +176,14 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--pattern", default="*.csv", help="names of the price files to read")
     options = command(reload_month, lake, data, year)
     options.add_argument("--month", required=True, choices=[f"{n:02d}" for n in range(1, 13)])
+    options = command(reload_prices, lake, data, year)
+    options.add_argument("--pairs", nargs="+", help="default: all delivered pairs")
     command(publish, lake)
     options = command(evaluate, lake, shown)
     options.add_argument("--by-time", action="store_true", help="test on the latest months")
     command(report, lake, shown).add_argument("name", choices=REPORTS)
-    options = command(follow, lake, data)
+    options = command(follow, lake)
+    options.add_argument("--data", help="folder of the delivered tables, for jobs that join one")
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     command(query, data, shown).add_argument("name", choices=sorted(named_queries()))

@@ -31,6 +31,12 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def remove(spark: SparkSession, location: str) -> None:
     """Remove a file or folder. Only for paths that the caller itself has just created."""
     file_system, path = _resolve(spark, location)

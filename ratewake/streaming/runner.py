@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from ratewake.sources import storage
 from ratewake.sources.lake import Lake
 
 # Bounds a micro-batch, and with it the work that a failure can cost.
@@ -16,8 +17,10 @@ StreamJob = Callable[..., DataStreamWriter]
 
 def read_inbox(lake: Lake, name: str, schema: StructType) -> DataFrame:
     """The Parquet files arriving in the lake's ``inbox/<name>`` folder, as a stream."""
+    inbox = lake.path(f"inbox/{name}")
+    storage.make_folder(lake.spark, inbox)
     reader = lake.spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(lake.path(f"inbox/{name}"))
+    return reader.parquet(inbox)
 
 
 def deliver(lake: Lake, name: str, rows: DataFrame) -> None:

@@ -46,9 +46,19 @@ def test_loose_files_are_loaded(lake, tmp_path):
 
 
 def test_a_stream_catches_up_with_its_inbox(spark, lake, small_dir):
+    cli.main(["follow", "alerts", "--lake", lake.root])
     runner.deliver(lake, "events", Inputs(spark, small_dir).events)
-    cli.main(["follow", "alerts", "--lake", lake.root, "--data", small_dir])
+    cli.main(["follow", "alerts", "--lake", lake.root])
     assert not monitors.alerts(lake).read().isEmpty()
+    with pytest.raises(SystemExit, match="needs --data"):
+        cli.main(["follow", "monthly-features", "--lake", lake.root])
+
+
+def test_only_the_named_price_folders_are_reloaded(lake, sample_dir):
+    chosen = ["--year", "2024", "--pairs", "EURUSD"]
+    cli.main(["reload-prices", "--lake", lake.root, "--data", sample_dir, *chosen])
+    folders = lake.prices.folders_of(lake.prices.read())
+    assert_same_rows(folders, [{"pair": "EURUSD", "year": "2024"}])
 
 
 @pytest.mark.parametrize("name", cli.STREAMS)
