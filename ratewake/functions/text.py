@@ -14,7 +14,14 @@ WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 # A bare word of script notation that JSON needs quoted, such as jan1.
 _TOKEN = r"[A-Za-z_]++[0-9]++"
 _TAG = r"</?[A-Za-z][^>]*+>"
-_ENTITY = r"^&(#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z][A-Za-z0-9]*+;?)"
+_ENTITY = r"^&(#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z][A-Za-z0-9]*+;)"
+# Old names need no semicolon, and the longest of them that fits is meant.
+_OLD_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_OLD_ENTITY = f"^&({'|'.join(_OLD_NAMES)})"
+# HTML reads the numbers of these control codes as Windows-1252, where that has a character.
+_WINDOWS_CODES = {
+    chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)
+}
 _NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html5.items()})
 _QUOTED = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _COMMENT = r"(?>/\*.*?\*/)|//[^\r\n]*+"
@@ -74,14 +81,19 @@ def _code_point(piece: Column) -> Column:
 
 
 def _decode_leading(piece: Column, code: Column) -> Column:
-    name = F.regexp_extract(piece, _ENTITY, 1)
     entities = F.parse_json(F.lit(_NAMED_ENTITIES))
-    named = F.try_variant_get(entities, F.format_string("$['&%s']", name), "string")
-    character = F.when(name.startswith("#"), _character(code)).otherwise(named)
-    return F.coalesce(F.concat(character, F.regexp_replace(piece, _ENTITY, "")), piece)
+
+    def decoded(pattern: str) -> Column:
+        name = F.regexp_extract(piece, pattern, 1)
+        named = F.try_variant_get(entities, F.format_string("$['&%s']", name), "string")
+        character = F.when(name.startswith("#"), _character(code)).otherwise(named)
+        return F.concat(character, F.regexp_replace(piece, pattern, ""))
+
+    return F.coalesce(decoded(_ENTITY), decoded(_OLD_ENTITY), piece)
 
 
 def _character(code: Column) -> Column:
     assigned = code.between(1, sys.maxunicode) & ~code.between(0xD800, 0xDFFF)
     decoded = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    return F.when(assigned, decoded).otherwise("\N{REPLACEMENT CHARACTER}")
+    meant = F.translate(decoded, "".join(_WINDOWS_CODES), "".join(_WINDOWS_CODES.values()))
+    return F.when(assigned, meant).otherwise("\N{REPLACEMENT CHARACTER}")

@@ -72,6 +72,13 @@ def test_strip_markup(check):
     check(text.strip_markup, cases)
 
 
+def test_strip_markup_on_windows_codes_and_entities_without_semicolons(check):
+    numbered = [f"&#{code};&#x{code:x} " for code in range(128, 160)]
+    named = ["&", "&nbsp", "&not", "in", "&amp", "&lt", "&frac12", "&euro", ";", "5.2", "x", " "]
+    cases = [f"<b>{case}</b>" for case in jumbles(*numbered, *named * 4)]
+    check(text.strip_markup, {case: plain.readable(case) for case in cases})
+
+
 def test_parse_number(check):
     readable = {"50%": 0.5, "-12.5 %": -0.125, "1,234.5": 1234.5, "\xa05.25 ": 5.25, "1e3": 1000.0}
     unreadable = (None, "", "nan", "inf", "216K", "<0.1%", "2-0-7", "1.5d", "2F", "+-1", "1e999")
