@@ -22,6 +22,18 @@ def significant_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("actual").isNotNull() & is_significant(F.col("impact")))
 
 
+def known_at_month_end(events: DataFrame) -> DataFrame:
+    """The version of each release that was the latest when the release's UTC month ended.
+
+    A release that was moved to another month can have one in each. Copies are merged before the
+    window, which therefore holds one row per daily load at most.
+    """
+    month_end = F.date_trunc("month", "datetime_utc") + F.make_ym_interval(months=F.lit(1))
+    next_load = F.lead("loaded_at").over(Window.partitionBy("event_id").orderBy("loaded_at"))
+    was_latest = (F.col("loaded_at") < month_end) & (F.coalesce(next_load, month_end) >= month_end)
+    return events.distinct().withColumn("known", was_latest).where("known").drop("known")
+
+
 def version_history(events: DataFrame) -> DataFrame:
     """The periods over which each release's time and figures stood unchanged.
 

@@ -8,7 +8,7 @@ from ratewake.models import trend
 from ratewake.models.evaluation import split_holdout
 from ratewake.operators import alignment, monthly, reactions, serving
 from ratewake.operators.bars import hourly_bars
-from ratewake.operators.releases import current_releases
+from ratewake.operators.releases import current_releases, known_at_month_end
 from ratewake.session import snapshot
 from ratewake.sources.catalog import GOLD_VIEW
 from ratewake.sources.inputs import Inputs
@@ -44,6 +44,19 @@ def deduplicated_monthly_features(spark: SparkSession, data_dir: str) -> DataFra
     return monthly.monthly_features(releases, bars, encode_impact_level)
 
 
+def point_in_time_monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's features from only the release versions that were loaded by its end.
+
+    Figures are corrected long afterwards. A model trained on the corrections would look better in
+    a backtest than it could have been at the time.
+    """
+    inputs = Inputs(spark, data_dir)
+    versions = inputs.events.drop("title", "country", "previous", "year", "month")
+    totals = monthly.monthly_totals(known_at_month_end(versions), inputs.candles)
+    labelled = monthly.with_target(monthly.with_features(totals))
+    return labelled.select(*monthly.MONTHLY_COLUMNS, "n_rows")
+
+
 def trend_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix that the trend model sees, and whether each month trains or is forecast."""
     months = monthly_macro_features(spark, data_dir)

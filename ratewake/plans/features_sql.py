@@ -3,7 +3,9 @@
 from ratewake.plans.shared_sql import (
     BARS,
     GOLD_OF,
+    LOADS,
     MONTHLY,
+    STORED,
     WITH_GOLD,
     WITH_MONTHLY,
     WITH_RELEASES_AND_BARS,
@@ -34,6 +36,22 @@ SELECT monthly.* REPLACE (n_high AS high_impact_count) FROM monthly JOIN (
 ) USING (pair, year_month)
 """
 
+POINT_IN_TIME_MONTHLY_FEATURES = f"""
+WITH {LOADS}, {STORED}, latest AS (
+    SELECT loads.*, month_start
+    FROM loads
+    JOIN (SELECT DISTINCT date_trunc('month', datetime_utc) AS month_start FROM loads)
+        ON loaded_at < month_start + INTERVAL 1 MONTH
+    QUALIFY row_number() OVER (PARTITION BY event_id, month_start ORDER BY loaded_at DESC) = 1
+), known AS (
+    SELECT * FROM latest WHERE date_trunc('month', datetime_utc) = month_start
+), {GOLD_OF.format(events="known", candles="stored")}, {MONTHLY}
+SELECT monthly.*, n_rows FROM monthly JOIN (
+    SELECT pair, strftime(datetime_utc, '%Y-%m') AS year_month, count(*) AS n_rows
+    FROM gold GROUP BY ALL
+) USING (pair, year_month)
+"""
+
 TREND_MODEL_INPUTS = f"""{WITH_MONTHLY}
 SELECT pair, year_month, target_next_month_trend IS NULL AS is_live, target_next_month_trend,
        round(total_surprise, 12) AS total_surprise_value, 0::DOUBLE AS total_surprise_missing,
