@@ -15,27 +15,34 @@ from pyspark.sql.streaming import DataStreamWriter
 from ratewake import plans, schemas
 from ratewake.jobs import forecasting, loading, runs
 from ratewake.operators import serving
+from ratewake.operators.alignment import gold_features
 from ratewake.operators.coverage import count_layers
+from ratewake.operators.monthly import monthly_features
 from ratewake.session import build_session
-from ratewake.settings import HOURLY, Coverage
+from ratewake.settings import HOURLY, PERIOD_FORMATS, Bounds, Coverage, LiveLayout
 from ratewake.sources import catalog, files, inventory
 from ratewake.sources.inputs import Inputs
-from ratewake.sources.lake import DEFAULT_NAMESPACE, PERIOD_FORMATS, Lake
+from ratewake.sources.lake import DEFAULT_NAMESPACE, Lake
 from ratewake.streaming import features, loads, monitors, runner
 
 Arguments = argparse.Namespace
 
-REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
+# Reports on the typed calendar and prices, which can be limited to pairs and dates.
+TYPED_REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "gold": gold_features,
+    "latest-events": serving.latest_events,
+    "scatter": lambda *tables: serving.surprise_versus_move(serving.latest_events(*tables)),
+    "features": monthly_features,
+    "layers": count_layers,
+}
+LAKE_REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "outlook": lambda lake: serving.outlook(lake.predictions.read()),
     "registry": lambda lake: serving.registry(lake.predictions.read()),
-    "latest-events": lambda lake: serving.latest_events(lake.calendar.read(), lake.prices.read()),
-    "scatter": lambda lake: serving.surprise_versus_move(REPORTS["latest-events"](lake)),
-    "features": runs.lake_features,
-    "layers": lambda lake: count_layers(lake.calendar.read(), lake.prices.read()),
     "folders": inventory.typed_folders,
     "failed-documents": lambda lake: lake.calendar_log.failures(),
     "rejected-files": lambda lake: lake.prices_log.failures(),
 }
+REPORTS = (*TYPED_REPORTS, *LAKE_REPORTS)
 
 # Per streaming job: its function, the inboxes that it follows and the static inputs it needs.
 STREAMS: dict[str, tuple[Callable[..., DataStreamWriter], list[str], list[str]]] = {
@@ -78,14 +85,15 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 def run_year(spark: SparkSession, args: Arguments) -> None:
     """The daily run: load what one year lacks, refresh the catalog and forecast."""
     inputs, lake = Inputs(spark, args.data), _lake(spark, args)
-    runs.run_year(lake, args.year, inputs.payloads, inputs.price_files, inputs.currencies)
+    tables = inputs.payloads, inputs.price_files, inputs.currencies
+    runs.run_year(lake, args.year, *tables, pairs=args.pairs)
 
 
 def run_files(spark: SparkSession, args: Arguments) -> None:
     """The daily run, from loose documents and CSV files instead of delivered tables."""
     payloads = files.read_document_files(spark, args.documents)
     prices = files.read_price_files(spark, args.prices, args.timeframe, args.pattern)
-    runs.run_year(_lake(spark, args), args.year, payloads, prices)
+    runs.run_year(_lake(spark, args), args.year, payloads, prices, pairs=args.pairs)
 
 
 def reload_month(spark: SparkSession, args: Arguments) -> None:
@@ -117,7 +125,13 @@ def evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show one of a lake's reports."""
-    return REPORTS[args.name](_lake(spark, args))
+    lake = _lake(spark, args)
+    bounds = Bounds(tuple(args.pairs) if args.pairs else None, args.since, args.before)
+    if args.name in TYPED_REPORTS:
+        return TYPED_REPORTS[args.name](lake.calendar.read(bounds), lake.prices.read(bounds))
+    if bounds != Bounds():
+        raise SystemExit(f"only these reports take pairs or dates: {', '.join(TYPED_REPORTS)}")
+    return LAKE_REPORTS[args.name](lake)
 
 
 def follow(spark: SparkSession, args: Arguments) -> None:
@@ -125,7 +139,8 @@ def follow(spark: SparkSession, args: Arguments) -> None:
     job, streamed, static = STREAMS[args.name]
     if static and not args.data:
         raise SystemExit(f"the {args.name} stream needs --data for its {' and '.join(static)}")
-    inputs, lake = Inputs(spark, args.data), _lake(spark, args)
+    live = LiveLayout(args.live_period, args.live_buckets)
+    inputs, lake = Inputs(spark, args.data), _lake(spark, args, live)
     writer = job(
         lake,
         **{name: runner.read_inbox(lake, name, INBOXES[name]) for name in streamed},
@@ -144,15 +159,13 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     """The command line. Each command is named after the function that runs it."""
-    lake, data, year, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, data, year, pairs, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root folder or URI of the lake")
     lake.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="its name in the catalog")
     lake.add_argument("--timeframe", default=HOURLY, help="the timeframe of its prices")
-    lake.add_argument(
-        "--live-period", default="month", choices=PERIOD_FORMATS, help="size of streamed folders"
-    )
     data.add_argument("--data", required=True, help="folder of the delivered tables")
     year.add_argument("--year", required=True, help="four digits")
+    pairs.add_argument("--pairs", nargs="+", help="default: all pairs")
     shown.add_argument("--output", help="write all rows as Parquet to this new folder")
     shown.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
 
@@ -165,27 +178,34 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    options = command(backfill, lake, data)
+    options = command(backfill, lake, data, pairs)
     options.add_argument("--start", type=date.fromisoformat, default=Coverage.start)
     options.add_argument("--end", type=date.fromisoformat, default=Coverage.end)
-    options.add_argument("--pairs", nargs="+", help="default: all delivered pairs")
-    command(run_year, lake, data, year)
-    options = command(run_files, lake, year)
+    command(run_year, lake, data, year, pairs)
+    options = command(run_files, lake, year, pairs)
     options.add_argument("--documents", required=True, help="holds year=Y/month=MM folders")
     options.add_argument("--prices", required=True, help="holds pair=P/year=Y folders")
     options.add_argument("--pattern", default="*.csv", help="names of the price files to read")
     options = command(reload_month, lake, data, year)
     options.add_argument("--month", required=True, choices=[f"{n:02d}" for n in range(1, 13)])
-    options = command(reload_prices, lake, data, year)
-    options.add_argument("--pairs", nargs="+", help="default: all delivered pairs")
+    command(reload_prices, lake, data, year, pairs)
     command(publish, lake)
     options = command(evaluate, lake, shown)
     options.add_argument("--by-time", action="store_true", help="test on the latest months")
-    command(report, lake, shown).add_argument("name", choices=REPORTS)
+    options = command(report, lake, pairs, shown)
+    options.add_argument("name", choices=REPORTS)
+    options.add_argument("--since", type=date.fromisoformat, help="first UTC day to read")
+    options.add_argument("--before", type=date.fromisoformat, help="first UTC day to leave out")
     options = command(follow, lake)
     options.add_argument("--data", help="folder of the delivered tables, for jobs that join one")
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    options.add_argument(
+        "--live-period", default=LiveLayout.period, choices=PERIOD_FORMATS, help="span of a folder"
+    )
+    options.add_argument(
+        "--live-buckets", type=int, default=LiveLayout.buckets, help="folders per period"
+    )
     command(query, data, shown).add_argument("name", choices=sorted(named_queries()))
     return parser
 
@@ -204,5 +224,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=60)
 
 
-def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    return Lake(spark, args.lake, args.namespace, args.timeframe, args.live_period)
+def _lake(spark: SparkSession, args: Arguments, live: LiveLayout = LiveLayout()) -> Lake:
+    return Lake(spark, args.lake, args.namespace, args.timeframe, live)

@@ -18,7 +18,9 @@ UNTIMED_AT = "12:00am"
 
 _EVENT_DATE = r"^[A-Za-z]{3} +[0-9]{1,2}, +[0-9]{4} *\z"
 _EVENT_TIME = r"^ *(0?[1-9]|1[0-2]):[0-5]?[0-9][AaPp][Mm]\z"
-_BAR_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)?\z"
+_BAR_TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d"
+_FRACTION = r"(?:\.\d+)?"
+_OFFSET = r"(?:Z|[+-]\d\d:\d\d)?"
 
 
 def is_untimed(label: Column) -> Column:
@@ -41,9 +43,10 @@ def eastern_to_utc(wall_time: Column) -> Column:
     return F.when(fits, standard).otherwise(F.to_utc_timestamp(wall_time, CALENDAR_ZONE))
 
 
-def to_utc_instant(text: Column) -> Column:
+def to_utc_instant(text: Column, *, fractional_seconds: bool = False) -> Column:
     """The instant of a price file's time, which is UTC unless it has an offset; else null."""
-    return F.when(text.rlike(_BAR_TIME), text.try_cast("timestamp"))
+    pattern = rf"^{_BAR_TIME}{_FRACTION if fractional_seconds else ''}{_OFFSET}\z"
+    return F.when(text.rlike(pattern), text.try_cast("timestamp"))
 
 
 def period_number(time: Column | str, length: timedelta) -> Column:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewake.functions.times import year_label
 from ratewake.operators.bars import BAR_KEY
-from ratewake.operators.price_quality import with_rejection_reason
+from ratewake.operators.price_quality import split_valid
 from ratewake.operators.rows import flag_matches
 from ratewake.operators.vendor import current_bars
 from ratewake.schemas import CANDLES, PRICE_FOLDER, TEXT, schema_of
-from ratewake.session import snapshot
 from ratewake.sources.folders import FolderTable
 from ratewake.sources.lake import Lake
 
@@ -38,19 +38,27 @@ def seed_candles(lake: Lake, candles: DataFrame) -> None:
 def apply_vendor_bars(lake: Lake, pulls: DataFrame) -> None:
     """Let each of the vendor's current bars replace all stored rows of its pair and time.
 
-    Only folders that gain a bar or lose a row are rewritten. Around New Year these can differ,
-    because a bar goes under its UTC year wherever the old rows were filed.
+    Only the bars' pairs are read, and only folders that gain a bar or lose a row are rewritten.
+    These can differ, because a bar goes under its UTC year wherever the old rows were filed.
     """
-    bars = current_bars(pulls).drop("volume")
-    corrected_candles(lake).merge(bars, _corrected, moving_by=BAR_KEY)
+    table = corrected_candles(lake)
+
+    def old_rows(bars: DataFrame) -> DataFrame:
+        of_pairs = table.read_folders(bars.select("pair").distinct())
+        misfiled = of_pairs.where(F.col("year") != year_label("timestamp"))
+        return misfiled.join(bars, list(BAR_KEY), "left_semi")
+
+    table.merge(current_bars(pulls).drop("volume"), _corrected, old_rows)
 
 
 def sort_out_candles(lake: Lake, candles: DataFrame) -> None:
-    """Split ``candles`` into the accepted table and the quarantine, replacing both."""
-    rejected = F.col("reason").isNotNull()
-    judged = snapshot(with_rejection_reason(candles))
-    accepted_candles(lake).replace_all(judged.where(~rejected))
-    quarantined_candles(lake).replace_all(judged.where(rejected))
+    """Split ``candles`` into the accepted table and the quarantine, replacing both.
+
+    ``candles`` must not read either of the two.
+    """
+    accepted, rejected = split_valid(candles)
+    accepted_candles(lake).replace_all(accepted)
+    quarantined_candles(lake).replace_all(rejected)
 
 
 def _corrected(stored: DataFrame, bars: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewake.functions.times import folder_month
+from ratewake.functions.times import folder_month, year_label
 from ratewake.operators.fetches import FEED_MONTH, first_fetches
-from ratewake.operators.vendor import covered_bars, current_bars
+from ratewake.operators.vendor import covered_bars, latest_pulls, standardize_pulls
 from ratewake.schemas import PRICE_FOLDER
 from ratewake.session import broadcast_if_small
 from ratewake.settings import FINISHED_FOLDER_BYTES, Coverage
@@ -28,10 +28,12 @@ def land_bars(
     lake: Lake, pulls: DataFrame, coverage: Coverage, *, include_last_day: bool = False
 ) -> None:
     """Store the vendor's current bars as headed CSV, except in folders that are finished."""
-    bars = covered_bars(current_bars(pulls), coverage, include_last_day=include_last_day)
+    filed = standardize_pulls(pulls).withColumn("year", year_label("timestamp"))
+    wanted = covered_bars(filed, coverage, include_last_day=include_last_day)
     if lake.raw_prices.exists():
         finished = broadcast_if_small(raw_price_folders(lake).where(~F.col("undersized")))
-        bars = bars.join(finished, list(PRICE_FOLDER), "left_anti")
+        wanted = wanted.join(finished, list(PRICE_FOLDER), "left_anti")
+    bars = latest_pulls(wanted)
     # The cast prints fractions of a second only where there are any.
     lake.raw_prices.replace(bars.withColumn("timestamp", F.col("timestamp").cast("string")))
 

@@ -1,8 +1,8 @@
 """Loading raw inputs into the typed layer.
 
-A load skips finished folders, parses each remaining input once, replaces whole folders and only
-then logs them. Bad inputs end up in the log and stop nothing, and a load that is cut short
-leaves its folders unlogged, so the next one writes them again.
+A load skips finished folders, parses each remaining input once and replaces whole folders. Bad
+inputs end up in the log and stop nothing. A load that is cut short leaves its folders marked as
+begun, so the next one writes them again.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from ratewake.operators.fetches import last_fetches
 from ratewake.operators.price_files import file_candles, file_outcomes, parse_price_files
 from ratewake.session import broadcast_if_small, cached, snapshot
 from ratewake.sources.lake import Lake
+from ratewake.sources.load_log import LoadLog
 
 
 def load_calendar(lake: Lake, payloads: DataFrame, currencies: DataFrame | None = None) -> None:
@@ -25,9 +26,9 @@ def load_calendar(lake: Lake, payloads: DataFrame, currencies: DataFrame | None
     _store_events(lake, lake.calendar_log.pending(payloads), currencies)
 
 
-def load_prices(lake: Lake, files: DataFrame) -> None:
+def load_prices(lake: Lake, files: DataFrame, *, fractional_seconds: bool = False) -> None:
     """Type the files of the lake's timeframe for all unfinished pair and year folders."""
-    _store_candles(lake, lake.prices_log.pending(files))
+    _store_candles(lake, lake.prices_log.pending(files), fractional_seconds=fractional_seconds)
 
 
 def reload_month(
@@ -56,11 +57,28 @@ def _store_events(
     lake: Lake, payloads: DataFrame, currencies: DataFrame | None, folders: DataFrame | None = None
 ) -> None:
     with cached(parse_documents(payloads)) as parsed:
-        lake.calendar.replace(with_currency(timed_events(parsed), currencies), folders)
-        lake.calendar_log.record(document_outcomes(parsed), "payload_id")
+        events = with_currency(timed_events(parsed), currencies)
+        _store(lake.calendar_log, events, document_outcomes(parsed), "payload_id", folders)
 
 
-def _store_candles(lake: Lake, files: DataFrame, folders: DataFrame | None = None) -> None:
-    with cached(parse_price_files(files.where(F.col("timeframe") == lake.timeframe))) as parsed:
-        lake.prices.replace(file_candles(parsed), folders)
-        lake.prices_log.record(file_outcomes(parsed), "file_id")
+def _store_candles(
+    lake: Lake, files: DataFrame, folders: DataFrame | None = None, fractional_seconds: bool = False
+) -> None:
+    of_timeframe = files.where(F.col("timeframe") == lake.timeframe)
+    with cached(parse_price_files(of_timeframe, fractional_seconds=fractional_seconds)) as parsed:
+        _store(lake.prices_log, file_candles(parsed), file_outcomes(parsed), "file_id", folders)
+
+
+def _store(
+    log: LoadLog, rows: DataFrame, outcomes: DataFrame, input_id: str, folders: DataFrame | None
+) -> None:
+    """Make ``rows`` the only rows of their inputs' folders, or of the given ``folders``."""
+    table, occupied = log.table, None
+    written = table.folders_of(outcomes.where(F.col("n_rows") > 0))
+    if table.exists():
+        rebuilt = table.folders_of(outcomes if folders is None else folders)
+        occupied = snapshot(rebuilt.join(table.sizes(), list(table.keys), "left_semi"))
+        written = written.union(occupied).distinct()
+    with log.writing(snapshot(written)):
+        table.replace(rows, occupied)
+        log.record(outcomes, input_id)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
-from ratewake.functions.times import HOUR
+from ratewake.functions.prices import pair_legs
+from ratewake.functions.times import HOUR, month_label
 from ratewake.operators.monthly import (
     MONTH_KEY,
     TARGET,
@@ -15,52 +17,84 @@ from ratewake.operators.monthly import (
 )
 from ratewake.operators.releases import significant_events
 from ratewake.operators.rows import superseding
-from ratewake.schemas import DOUBLE, LONG, schema_of
+from ratewake.schemas import DOUBLE, LONG, TEXT, schema_of
+from ratewake.session import broadcast_if_small, snapshot
 from ratewake.sources.folders import FolderTable
 from ratewake.sources.lake import Lake
 
+# An update that touches more months or currencies than this does not name them to the scan.
+MAX_NAMED_MONTHS = 24
+MAX_NAMED_CURRENCIES = 10_000
+
 _DERIVED = ("avg_surprise", "first_open", "last_close", "this_month_trend", TARGET)
-_SCHEMA = schema_of(TOTALS, **dict.fromkeys(_DERIVED, DOUBLE), last_update=LONG, added_rows=LONG)
+_SCHEMA = schema_of(
+    TOTALS, **dict.fromkeys(_DERIVED, DOUBLE), progress=MapType(TEXT, LONG), added_rows=LONG
+)
 
 
 def monthly_table(lake: Lake) -> FolderTable:
     """Totals, features and label per pair and month.
 
-    ``last_update`` numbers the update that last added gold rows to a month, ``added_rows`` of
-    them.
+    ``progress`` has the number of each writer's last update that added gold rows to the month, and
+    ``added_rows`` counts those of the most recent one.
     """
     return lake.table("gold/monthly_features", _SCHEMA, ("year_month",), order=("pair",))
 
 
-def add_releases(lake: Lake, events: DataFrame, candles: DataFrame, update: int) -> None:
+def add_releases(
+    lake: Lake, events: DataFrame, candles: DataFrame, update: int, writer: str = "batch"
+) -> None:
     """Add the gold rows of newly arrived ``events`` to their months and correct the labels.
 
-    Number the updates in rising order: a month ignores an update that it has already seen,
-    which makes a repeated one harmless.
+    Each ``writer`` numbers its own updates in rising order. A month ignores an update that it has
+    already had from that writer, which makes a repeated one harmless.
     """
-    times = significant_events(events).select("datetime_utc")
-    in_reach = F.col("timestamp").between(
-        times.select(F.min("datetime_utc") - F.lit(HOUR)).scalar(),
-        times.select(F.max("datetime_utc")).scalar(),
-    )
-    totals = monthly_totals(events, candles.where(in_reach)).withColumns(
-        {"last_update": F.lit(update).cast("long"), "added_rows": F.col("n_rows")}
-    )
+    totals = snapshot(monthly_totals(events, candles_in_reach(events, candles)))
     table = monthly_table(lake)
     table.finish_merge()
-    table.merge(_changed_months(table.read(), totals), superseding(MONTH_KEY))
+    pairs = broadcast_if_small(totals.select("pair").distinct())
+    stored = table.read().join(pairs, "pair", "left_semi")
+    table.merge(_changed_months(stored, totals, writer, update), superseding(MONTH_KEY))
+
+
+def candles_in_reach(events: DataFrame, candles: DataFrame) -> DataFrame:
+    """The candles of the releases' currencies, from each month's first release to its last.
+
+    The currencies select pair folders. The times go to the files' statistics instead of the year
+    folders, since a candle may be filed under another year than its own.
+    """
+    releases, time = significant_events(events), F.unix_micros("datetime_utc")
+    named = releases.select("currency").distinct().take(MAX_NAMED_CURRENCIES + 1)
+    if len(named) <= MAX_NAMED_CURRENCIES:
+        (base, quote), currencies = pair_legs(), [row.currency for row in named]
+        candles = candles.where(base.isin(currencies) | quote.isin(currencies))
+
+    months = releases.groupBy(month_label("datetime_utc")).agg(F.min(time), F.max(time))
+    spans = months.take(MAX_NAMED_MONTHS + 1)
+    if len(spans) > MAX_NAMED_MONTHS:
+        spans = releases.agg(F.min(time), F.max(time)).collect()
+    in_reach = F.lit(False)
+    for span in spans:
+        first, last = (F.timestamp_micros(F.lit(micros)) for micros in span[-2:])
+        in_reach |= F.col("timestamp").between(first - F.lit(HOUR), last)
+    return candles.where(in_reach)
 
 
-def _changed_months(stored: DataFrame, totals: DataFrame) -> DataFrame:
+def _changed_months(stored: DataFrame, totals: DataFrame, writer: str, update: int) -> DataFrame:
     """The months that gain ``totals``, and the months before them whose label changes."""
-    seen = stored.select(*MONTH_KEY, F.col("last_update").alias("seen"))
-    unseen = totals.join(seen, MONTH_KEY, "left").where(
-        F.col("seen").isNull() | (F.col("seen") < F.col("last_update"))
+    seen = F.try_element_at("progress", F.lit(writer))
+    own = F.create_map(F.lit(writer), F.lit(update).cast(LONG))
+    others = F.map_filter("progress", lambda name, _: name != writer)
+    unseen = (
+        totals.join(stored.select(*MONTH_KEY, "progress"), MONTH_KEY, "left")
+        .where(seen.isNull() | (seen < update))
+        .withColumn("progress", F.coalesce(F.map_concat(others, own), own))
+        .withColumns({"added_rows": F.col("n_rows"), "gained": F.lit(True)})
     )
     added = add_totals(
-        stored.unionByName(unseen.withColumn("gained", F.lit(True)), allowMissingColumns=True),
-        F.max("last_update").alias("last_update"),
-        F.max_by("added_rows", "last_update").alias("added_rows"),
+        stored.withColumn("gained", F.lit(False)).unionByName(unseen, allowMissingColumns=True),
+        F.max_by("progress", "gained").alias("progress"),
+        F.max_by("added_rows", "gained").alias("added_rows"),
         F.max("gained").alias("gained"),
         F.max(TARGET).alias("old_label"),
     )

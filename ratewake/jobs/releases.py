@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.functions.figures import surprise
-from ratewake.schemas import CALENDAR_FOLDER, INSTANT, LONG, SILVER_CALENDAR, schema_of
+from ratewake.schemas import CALENDAR_FOLDER, INSTANT, LONG, SILVER_CALENDAR, TEXT, schema_of
+from ratewake.session import snapshot
 from ratewake.sources.folders import FolderTable
 from ratewake.sources.lake import Lake
 
+INDEX_BUCKETS = 32
+
 _SCHEMA = schema_of(
     schema_of(event_id=LONG), SILVER_CALENDAR, loaded_at=INSTANT, first_loaded_at=INSTANT
 )
@@ -18,6 +21,12 @@ def release_table(lake: Lake) -> FolderTable:
     return lake.table("silver/releases", _SCHEMA, CALENDAR_FOLDER, order=("event_id",))
 
 
+def release_index(lake: Lake) -> FolderTable:
+    """Every month under which each release has been filed, in buckets of ``event_id``."""
+    schema = schema_of(event_id=LONG, year=TEXT, month=TEXT, bucket=TEXT)
+    return lake.table("silver/release_index", schema, ("bucket",), order=("event_id",))
+
+
 def apply_load(lake: Lake, events: DataFrame) -> None:
     """Merge a batch of calendar rows into the release table.
 
@@ -27,13 +36,33 @@ def apply_load(lake: Lake, events: DataFrame) -> None:
     batch = events.withColumns(
         {"surprise_factor": surprise(), "first_loaded_at": F.col("loaded_at")}
     )
+    changes = snapshot(_newest_versions(batch))
+    known = _enter_in_index(lake, changes)
     release_table(lake).merge(
-        _newest_versions(batch),
-        lambda stored, changes: _newest_versions(stored.unionByName(changes)),
-        moving_by=["event_id"],
+        changes, lambda stored, new: _newest_versions(stored.unionByName(new)), lambda _: known
     )
 
 
+def _enter_in_index(lake: Lake, changes: DataFrame) -> DataFrame:
+    """Add the places of ``changes`` to the index, and return those it had for their releases.
+
+    The index is written before the table and never loses a row, so a stop at any point leaves it
+    naming every folder that may hold a release.
+    """
+
+    def places(rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("event_id"), F.lit(INDEX_BUCKETS)).cast("string")
+        return rows.select("event_id", *CALENDAR_FOLDER, bucket.alias("bucket"))
+
+    table, index, new = release_table(lake), release_index(lake), places(changes)
+    if table.exists() and not index.exists():
+        table.finish_merge()
+        index.append(places(table.read()))
+    known = snapshot(index.read_folders(index.folders_of(new)).join(new, "event_id", "left_semi"))
+    index.append(new.join(known, new.columns, "left_anti"))
+    return known
+
+
 def _newest_versions(versions: DataFrame) -> DataFrame:
     row = F.struct(*versions.drop("event_id", "first_loaded_at").columns)
     return (

@@ -1,6 +1,7 @@
-"""The two entry points that take a lake from raw inputs to forecasts."""
+"""The entry points that take a lake from raw inputs to forecasts."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ratewake.jobs.loading import load_calendar, load_prices
 from ratewake.models.trend import Boosting
 from ratewake.operators.monthly import monthly_features
 from ratewake.session import background, snapshot
-from ratewake.settings import Coverage
+from ratewake.settings import Bounds, Coverage
 from ratewake.sources import catalog
 from ratewake.sources.files import read_price_files
 from ratewake.sources.lake import Lake
@@ -19,9 +20,9 @@ from ratewake.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 
-def lake_features(lake: Lake) -> DataFrame:
-    """The monthly features of everything in the typed layer."""
-    return monthly_features(lake.calendar.read(), lake.prices.read())
+def lake_features(lake: Lake, bounds: Bounds = Bounds()) -> DataFrame:
+    """The monthly features of everything in the typed layer that lies within ``bounds``."""
+    return monthly_features(lake.calendar.read(bounds), lake.prices.read(bounds))
 
 
 def load_typed_layer(
@@ -33,6 +34,22 @@ def load_typed_layer(
         submit(load_prices, lake, files)
 
 
+def load_years(
+    lake: Lake,
+    years: Sequence[str],
+    payloads: DataFrame,
+    files: DataFrame,
+    currencies: DataFrame | None = None,
+    pairs: Sequence[str] | None = None,
+) -> None:
+    """Load what ``years`` still lack: the calendar, and the prices of ``pairs`` or of all pairs."""
+    log.info("loading %s", ", ".join(years))
+    in_years = F.col("year").isin(list(years))
+    if pairs is not None:
+        files = files.where(F.col("pair").isin(list(pairs)))
+    load_typed_layer(lake, payloads.where(in_years), files.where(in_years), currencies)
+
+
 def run_year(
     lake: Lake,
     year: str,
@@ -40,11 +57,13 @@ def run_year(
     files: DataFrame,
     currencies: DataFrame | None = None,
     boosting: Boosting = Boosting(),
+    pairs: Sequence[str] | None = None,
 ) -> None:
-    """The daily run: load what ``year`` still lacks, refresh the catalog and forecast."""
-    of_year = F.col("year") == year
-    log.info("loading %s", year)
-    load_typed_layer(lake, payloads.where(of_year), files.where(of_year), currencies)
+    """The daily run: load what ``year`` still lacks, refresh the catalog and forecast.
+
+    ``pairs`` limits the prices that are loaded. The model learns from all that the lake holds.
+    """
+    load_years(lake, [year], payloads, files, currencies, pairs)
     catalog.publish(lake)
     if not has_forecasts(lake, year):
         log.info("forecasting %s", year)
@@ -87,4 +106,5 @@ def _backfill_calendar(
 def _backfill_prices(lake: Lake, coverage: Coverage, pulls: DataFrame) -> None:
     land_bars(lake, pulls, coverage)
     landed = read_price_files(lake.spark, lake.raw_prices.path, lake.timeframe)
-    load_prices(lake, landed.where(F.col("year").isin(coverage.years)))
+    # Landing keeps times exactly. Accepting them all makes it irrelevant where files were cut.
+    load_prices(lake, landed.where(F.col("year").isin(coverage.years)), fractional_seconds=True)

@@ -26,11 +26,12 @@ _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 _LINE = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED_CELL}|")++'
 
 
-def parse_price_files(files: DataFrame) -> DataFrame:
+def parse_price_files(files: DataFrame, *, fractional_seconds: bool = False) -> DataFrame:
     """Replace ``content`` with ``n_lines``, ``status`` and, for a loaded file, its ``bars``.
 
     The status is the first that applies of ``empty``, ``bad_header``, ``bad_time``,
-    ``bad_price`` and ``loaded``. One unreadable cell rejects the whole file.
+    ``bad_price`` and ``loaded``. One unreadable cell rejects the whole file. Times must be in
+    whole seconds unless ``fractional_seconds`` are allowed.
     """
     lines, places, texts, parsed = map(F.col, ("lines", "places", "texts", "parsed"))
     data_cells = F.transform(F.slice(lines, 2, F.size(lines)), _cells)
@@ -39,7 +40,7 @@ def parse_price_files(files: DataFrame) -> DataFrame:
         .withColumn("names", _header_names(F.get(lines, 0)))
         .withColumn("places", _column_places(F.col("names")))
         .withColumn("texts", F.transform(data_cells, lambda cells: _pick(cells, places)))
-        .withColumn("parsed", F.transform(texts, _to_bar))
+        .withColumn("parsed", F.transform(texts, lambda row: _to_bar(row, fractional_seconds)))
     )
     status = (
         F.when(F.size(texts) == 0, "empty")
@@ -118,11 +119,10 @@ def _pick(cells: Column, places: Column) -> Column:
     return F.struct(*[F.trim(F.get(cells, places[name] - 1)).alias(name) for name in _COLUMNS])
 
 
-def _to_bar(texts: Column) -> Column:
-    return F.struct(
-        to_utc_instant(texts["timestamp"]).alias("timestamp"),
-        *[to_decimal(texts[price]).alias(price) for price in PRICES],
-    )
+def _to_bar(texts: Column, fractional_seconds: bool) -> Column:
+    time = to_utc_instant(texts["timestamp"], fractional_seconds=fractional_seconds)
+    prices = [to_decimal(texts[price]).alias(price) for price in PRICES]
+    return F.struct(time.alias("timestamp"), *prices)
 
 
 def _any_unreadable(texts: Column, parsed: Column, names: Iterable[str]) -> Column:

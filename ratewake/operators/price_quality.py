@@ -11,6 +11,7 @@ from ratewake.operators.bars import BAR_KEY, RIVAL_ORDER, usable_candles
 from ratewake.operators.rows import computed_once
 from ratewake.operators.series import over_neighbours
 from ratewake.schemas import PRICES
+from ratewake.session import broadcast_if_small, snapshot
 
 # Markets quote for 120 hours from Sunday 22:00 UTC; this is one such opening.
 _A_WEEK_OPENING = datetime(2023, 1, 1, 22, tzinfo=UTC)
@@ -18,12 +19,11 @@ _TRADING_HOURS = 120
 _WEEK_HOURS = WEEK // HOUR
 
 
-def with_rejection_reason(candles: DataFrame) -> DataFrame:
-    """Add the first ``reason`` to reject each row; it is null for the accepted rows.
+def split_valid(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows, and the rejected rows with the first ``reason`` that applies.
 
-    Of several sound rows for one bar, all but the preferred one are a ``repeat``. They compete
-    within their input partition first and only the winners meet, so no number of copies of one
-    bar can pile up in a task.
+    Of several sound rows for one bar, all but the preferred one are a ``repeat``. Only such rivals
+    are ranked; finding them shuffles nothing but the keys of the sound rows.
     """
     lowest, highest = F.least(*PRICES), F.greatest(*PRICES)
     fault = (
@@ -34,15 +34,29 @@ def with_rejection_reason(candles: DataFrame) -> DataFrame:
         .when((F.col("high") < highest) | (F.col("low") > lowest), "bad_range")
         .when(~on_the_hour("timestamp"), "off_hour")
     )
+    judged = candles.withColumn("reason", fault)
+    sound, key = judged.where(F.col("reason").isNull()), list(BAR_KEY)
+    contested = broadcast_if_small(sound.groupBy(*key).count().where(F.col("count") > 1))
+    rivals = snapshot(_mark_repeats(sound.join(contested, key, "left_semi")))
+    accepted = sound.join(contested, key, "left_anti").unionByName(rivals.where("reason IS NULL"))
+    return accepted.drop("reason"), judged.unionByName(rivals).where("reason IS NOT NULL")
+
+
+def _mark_repeats(rivals: DataFrame) -> DataFrame:
+    """Give all but each bar's preferred row the ``reason`` that it is a repeat.
+
+    Rows compete within their input partition first and only the winners meet, so no number of
+    copies of one bar can pile up in a task.
+    """
     reason = F.col("reason")
     preference = [reason.asc_nulls_first(), *map(F.desc, (*RIVAL_ORDER, "year"))]
     place = F.row_number().over(Window.partitionBy(*BAR_KEY, "heat").orderBy(*preference))
-    contested = F.coalesce(reason, F.when(place > 1, "repeat"))
+    beaten = F.coalesce(reason, F.when(place > 1, "repeat"))
     return (
-        candles.withColumns({"reason": fault, "heat": F.spark_partition_id()})
-        .withColumn("reason", contested)
+        rivals.withColumn("heat", F.spark_partition_id())
+        .withColumn("reason", beaten)
         .withColumn("heat", F.when(reason.isNotNull(), F.col("heat")))
-        .withColumn("reason", contested)
+        .withColumn("reason", beaten)
         .drop("heat")
     )
 

@@ -14,26 +14,29 @@ from ratewake.jobs.monthly import monthly_table
 from ratewake.models.trend import FEATURES
 from ratewake.operators.monthly import MONTH_KEY
 from ratewake.schemas import PRICES, SILVER_CALENDAR
+from ratewake.settings import Coverage, LiveLayout
 from ratewake.sources.inputs import Inputs
-from ratewake.sources.lake import Lake
+from ratewake.sources.lake import LIVE_FOLDER, Lake
 from ratewake.streaming import features, loads, monitors
 from ratewake.streaming.runner import StreamJob, replay
 
 RESTART_AT = datetime(2025, 1, 1, tzinfo=UTC)
 
+_ROWS_PER_FILE = 100
+
 
 def stream_calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed calendar, where each newer usable fetch replaces its feed month."""
     inputs = Inputs(spark, data_dir)
     job = partial(loads.follow_documents, currencies=inputs.currencies)
-    lake = _replayed(spark, job, payloads=(inputs.payloads, "fetched_at"))
+    lake = _replayed(spark, job, _ROWS_PER_FILE, payloads=(inputs.payloads, "fetched_at"))
     return loads.live_calendar(lake).read().select("feed_id", "payload_id", *SILVER_CALENDAR.names)
 
 
 def stream_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per pair, timeframe and time, from price files loaded as they land."""
     files = Inputs(spark, data_dir).price_files
-    lake = _replayed(spark, loads.follow_price_files, files=(files, "landed_at"))
+    lake = _replayed(spark, loads.follow_price_files, _ROWS_PER_FILE, files=(files, "landed_at"))
     bars = loads.live_prices(lake).read()
     return bars.select("pair", "timeframe", "timestamp", *PRICES, "candle_volatility", "file_id")
 
@@ -42,7 +45,7 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily candles from the vendor's stream, in which later pulls correct earlier ones."""
     pulls = Inputs(spark, data_dir).vendor_bars
     lake = _replayed(spark, loads.follow_vendor_bars, pulls=(pulls, "fetched_at"))
-    return loads.live_days(lake).read().drop("period")
+    return loads.live_days(lake).read().drop(*LIVE_FOLDER)
 
 
 def stream_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,19 +72,25 @@ def stream_release_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per surprising high-impact release, marked if a correction overturns it."""
     events = Inputs(spark, data_dir).events
     lake = _replayed(spark, monitors.follow_alerts, events=(events, "loaded_at"))
-    return monitors.alerts(lake).read().drop("period")
+    return monitors.alerts(lake).read().drop(*LIVE_FOLDER)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late, untimed and unpriced quotes per vendor symbol and day of arrival."""
     pulls = Inputs(spark, data_dir).vendor_bars
     lake = _replayed(spark, monitors.follow_feed_health, pulls=(pulls, "fetched_at"))
-    return monitors.feed_health(lake).read().drop("period")
+    return monitors.feed_health(lake).read().drop(*LIVE_FOLDER)
+
 
+def _replayed(
+    spark: SparkSession, job: StreamJob, expansion: int = 1, **history: tuple[DataFrame, str]
+) -> Lake:
+    """A new lake after ``job`` has seen each stream's rows, ordered by the named arrival time.
 
-def _replayed(spark: SparkSession, job: StreamJob, **history: tuple[DataFrame, str]) -> Lake:
-    """A new lake after ``job`` has seen each stream's rows, ordered by the named arrival time."""
-    lake = Lake.scratch(spark)
+    The lake's folders are sized for the history, each row of which gives about ``expansion`` rows.
+    """
+    n_rows = sum(rows.count() for rows, _ in history.values())
+    lake = Lake.scratch(spark, LiveLayout.for_volume(n_rows * expansion // len(Coverage().months)))
     deliveries = [
         {
             name: rows.where((F.col(arrival) < RESTART_AT).eqNullSafe(True) == early)

@@ -44,6 +44,6 @@ def refresh_monthly_features(
     is_new = F.col("loaded_at") >= last_refresh
     monthly.add_releases(lake, inputs.events.where(~is_new), inputs.candles, update=0)
     monthly.add_releases(lake, inputs.events.where(is_new), inputs.candles, update=1)
-    new_rows = F.when(F.col("last_update") == 1, F.col("added_rows")).otherwise(0)
+    new_rows = F.when(F.col("progress")["batch"] == 1, F.col("added_rows")).otherwise(0)
     stored = monthly.monthly_table(lake).read()
     return stored.select(*MONTHLY_COLUMNS, new_rows.alias("new_gold_rows"))

@@ -18,7 +18,6 @@ _OWN_SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -48,6 +47,8 @@ def _tuning(cores: int) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         # Hash instead of sorting both sides, where each partition of one measures this small.
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # Times in the default encoding have no statistics, so a scan could not skip by them.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # The default lists each folder in a task of its own, which costs more than the listing.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, 4 * cores)),
     }

@@ -1,5 +1,6 @@
 """Run parameters and their defaults."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,6 +9,39 @@ HOURLY = "h1"
 # A raw price folder counts as finished only when it holds more bytes than this.
 FINISHED_FOLDER_BYTES = 5000
 
+PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+# A streamed folder of this many rows is cheap to rewrite, and still worth a file of its own.
+LIVE_FOLDER_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class LiveLayout:
+    """How streamed tables are filed: by ``period``, and by a hash of the key into ``buckets``.
+
+    A micro-batch reads and rewrites only the folders that its rows fall into.
+    """
+
+    period: str = "day"
+    buckets: int = 4
+
+    @classmethod
+    def for_volume(cls, rows_per_month: int) -> "LiveLayout":
+        """The layout with the fewest folders that keeps them to about ``LIVE_FOLDER_ROWS``."""
+        folders = max(1, math.ceil(rows_per_month / LIVE_FOLDER_ROWS))
+        return cls("month", folders) if folders < 30 else cls("day", math.ceil(folders / 30))
+
+
+@dataclass(frozen=True)
+class Bounds:
+    """The ``pairs`` and the UTC days from ``start`` up to but excluding ``end`` that a read wants.
+
+    Whatever is None is not limited.
+    """
+
+    pairs: tuple[str, ...] | None = None
+    start: date | None = None
+    end: date | None = None
+
 
 @dataclass(frozen=True)
 class Coverage:

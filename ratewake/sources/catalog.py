@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewake.operators.alignment import gold_features
+from ratewake.settings import Bounds
 from ratewake.sources.folders import FolderTable
 from ratewake.sources.lake import Lake
 
@@ -77,6 +79,17 @@ def publish(lake: Lake) -> None:
     create_gold_view(lake.spark, *names)
 
 
+def session_view(lake: Lake, bounds: Bounds = Bounds(), name: str = GOLD_VIEW) -> DataFrame:
+    """Publish the feature view within ``bounds`` for this session, and return its rows.
+
+    Unlike the lasting view, it also serves typed files with nanosecond times, which Spark cannot
+    read through a catalog table.
+    """
+    gold = gold_features(lake.calendar.read(bounds), lake.prices.read(bounds))
+    gold.createOrReplaceTempView(name)
+    return lake.spark.table(name)
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

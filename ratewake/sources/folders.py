@@ -4,7 +4,8 @@ Rows are only ever replaced folder by folder, through Spark's partition overwrit
 a write does not name keep their files.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,8 +19,14 @@ from ratewake.sources import staging, storage
 
 # Up to this many folders are named to the scan, which then opens no others.
 MAX_NAMED_FOLDERS = 10_000
+# Up to this many are opened by their paths, without listing the rest of the table.
+MAX_OPENED_FOLDERS = 256
 
 _STAGING = "_staging"
+# Folder values that stand in a path as they are, unescaped.
+_PLAIN_VALUE = re.compile("[A-Za-z0-9_-]+")
+# Readers skip files whose names begin with an underscore.
+_EMPTY_MARKER = {"mapreduce.output.basename": "_emptied"}
 _FILE_LISTING = (
     StructType()
     .add("path", TEXT, nullable=False)
@@ -49,30 +56,47 @@ class FolderTable:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
-        """Whether any folder has been written."""
-        return storage.holds(self.spark, self.path, *[f"{key}=*" for key in self.keys])
+        """Whether any folder holds a file that is not hidden."""
+        return storage.holds(self.spark, self.path, *[f"{key}=*" for key in self.keys], "[!_.]*")
 
     def read(self) -> DataFrame:
         """All stored rows; a table that was never written is empty."""
-        return self.read_as(self.format, self.schema, **self.options)
-
-    def read_as(self, file_format: str, schema: StructType, **options: str) -> DataFrame:
-        """The table's files through another reader, whose ``schema`` includes the keys."""
         if not self.exists():
-            return no_rows(self.spark, schema)
-        stored = self.spark.read.load(self.path, file_format, schema, **options)
-        # Keys are never null, but Spark reads the folder of an empty key as null.
-        return stored.fillna("", list(self.keys)).select(*schema.names)
+            return no_rows(self.spark, self.schema)
+        stored = self.spark.read.load(self.path, self.format, self.schema, **self.options)
+        return self._declared(stored, self.schema)
+
+    def read_folders(self, folders: DataFrame) -> DataFrame:
+        """The rows of distinct ``folders``, given by all keys or by the leading ones."""
+        named = folders.take(MAX_OPENED_FOLDERS + 1)
+        plain = all(_PLAIN_VALUE.fullmatch(value or "") for row in named for value in row)
+        if len(named) > MAX_OPENED_FOLDERS or not plain:
+            return in_folders(self.read(), folders)
+        keys = self.keys[: len(folders.columns)]
+        names = ["/".join(f"{key}={row[key]}" for key in keys) for row in named]
+        paths = storage.existing(self.spark, self.path, names)
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.options(basePath=self.path, **self.options)
+        return self._declared(reader.load(paths, self.format, self.schema), self.schema)
 
     def folders_of(self, rows: DataFrame) -> DataFrame:
         """The distinct folders to which ``rows`` belong."""
         return rows.select(*self.keys).distinct()
 
-    def sizes(self) -> DataFrame:
-        """``n_files`` and ``n_bytes`` of each stored folder, from the listing alone."""
+    def files(self) -> DataFrame:
+        """The folder, ``name``, ``path`` and ``length`` of each file, from the listing alone."""
         listing = schema_of(_FILE_LISTING, **dict.fromkeys(self.keys, TEXT))
+        named = schema_of(listing, name=TEXT)
+        if not self.exists():
+            return no_rows(self.spark, named)
+        stored = self.spark.read.load(self.path, "binaryFile", listing)
+        return self._declared(stored.withColumn("name", F.col("_metadata.file_name")), named)
+
+    def sizes(self) -> DataFrame:
+        """``n_files`` and ``n_bytes`` of each stored folder."""
         return (
-            self.read_as("binaryFile", listing)
+            self.files()
             .groupBy(*self.keys)
             .agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
         )
@@ -99,25 +123,29 @@ class FolderTable:
     ) -> None:
         """Rebuild the folders that ``changes`` touch as a ``summary`` of those of ``source``."""
         folders = snapshot(self.folders_of(changes))
-        self.replace(snapshot(summary(in_folders(source.read(), folders))), folders)
+        self.replace(snapshot(summary(source.read_folders(folders))), folders)
 
-    def merge(self, changes: DataFrame, combine: Combine, moving_by: Sequence[str] = ()) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Combine,
+        old_folders: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Rewrite the folders that ``changes`` touch as ``combine(stored, changes)``.
 
-        Where a change can move its row to another folder, ``moving_by`` names the columns by
-        which to find the old row. Applying ``combine`` twice must equal applying it once.
+        Where a change can move its row, ``old_folders(changes)`` names the folders in which the
+        old rows may lie. No others are read. Applying ``combine`` twice must equal doing so once.
         """
         self.finish_merge()
         if not self.exists():
             self._swap(combine(self.read(), changes))
             return
-        changes, stored = snapshot(changes), self.read()
+        changes = snapshot(changes)
         touched, parts = self.folders_of(changes), {}
-        if moving_by:
-            matched = stored.join(changes, list(moving_by), "left_semi")
-            touched = snapshot(self.folders_of(matched).union(touched).distinct())
+        if old_folders:
+            touched = snapshot(self.folders_of(old_folders(changes)).union(touched).distinct())
             parts["folders"] = touched
-        parts["rows"] = combine(in_folders(stored, touched), changes).select(*self.schema.names)
+        parts["rows"] = combine(self.read_folders(touched), changes).select(*self.schema.names)
         staging.publish_staged(self.spark, f"{self.path}/{_STAGING}", self._swap, parts)
 
     def finish_merge(self) -> None:
@@ -137,18 +165,21 @@ class FolderTable:
         writer = rows.sortWithinPartitions(*self.keys, *self.order).write.format(self.format)
         return writer.options(**self.options).partitionBy(*self.keys)
 
+    def _declared(self, stored: DataFrame, schema: StructType) -> DataFrame:
+        # Keys are never null, but Spark reads the folder of an empty key as null.
+        return stored.fillna("", list(self.keys)).select(*schema.names)
+
     def _empty(self, folders: DataFrame) -> None:
-        """Overwrite partitions with no rows, which a dynamic overwrite cannot do."""
+        """Leave ``folders`` without rows, all in one job.
+
+        A dynamic overwrite replaces only the folders into which it writes, so each is given a
+        hidden marker file. As CSV, its single null takes no bytes.
+        """
         if folders.isEmpty() or not self.exists():
             return
-        table = self.spark.read.load(
-            self.path, self.format, self.schema, partitionOverwriteMode="static"
-        )
-        nothing = no_rows(self.spark, table.drop(*self.keys).schema)
-        partition = ", ".join(f"`{key}` = :{key}" for key in self.keys)
-        statement = f"INSERT OVERWRITE {{table}} PARTITION ({partition}) SELECT * FROM {{nothing}}"
-        for folder in folders.toLocalIterator():
-            self.spark.sql(statement, folder.asDict(), table=table, nothing=nothing)
+        markers = folders.withColumn("nothing", F.lit(None).cast(TEXT)).repartition(*self.keys)
+        writer = markers.write.options(partitionOverwriteMode="dynamic", **_EMPTY_MARKER)
+        writer.partitionBy(*self.keys).mode("overwrite").csv(self.path)
 
 
 def in_folders(stored: DataFrame, folders: DataFrame) -> DataFrame:

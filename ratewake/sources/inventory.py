@@ -1,6 +1,6 @@
 """What the folders of a lake hold."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratewake.functions.display import folder_label
 from ratewake.session import snapshot
 from ratewake.sources.lake import Lake
+from ratewake.sources.load_log import LoadLog
 
 
 def folder_contents(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -33,10 +34,40 @@ def typed_folders(lake: Lake) -> DataFrame:
     )
 
 
+def raw_folders(lake: Lake, payloads: DataFrame, files: DataFrame) -> DataFrame:
+    """Per ``dataset`` and ``folder`` of raw inputs: their size, failures and typed contents."""
+
+    def described(dataset: str, inputs: DataFrame, content: str, log: LoadLog) -> DataFrame:
+        folder = folder_label(log.table.keys).alias("folder")
+        failures = log.failures().groupBy(folder).agg(F.count("*").alias("n_failed"))
+        return (
+            inputs.groupBy(folder)
+            .agg(F.count("*").alias("n_files"), F.sum(F.octet_length(content)).alias("n_bytes"))
+            .join(failures, "folder", "left")
+            .withColumn("dataset", F.lit(dataset))
+        )
+
+    return (
+        described("calendar", payloads, "payload", lake.calendar_log)
+        .unionByName(described("prices", files, "content", lake.prices_log))
+        .join(typed_folders(lake).drop("year"), ["dataset", "folder"], "left")
+        .fillna(0, ["n_failed", "n_rows"])
+    )
+
+
+def attempted_folders(lake: Lake) -> DataFrame:
+    """The ``folder`` labels of all inputs that loads have read by the time of the call."""
+    return _labels(lake, LoadLog.outcomes)
+
+
 def finished_folders(lake: Lake) -> DataFrame:
     """The ``folder`` labels of the typed folders that are finished at the time of the call."""
+    return _labels(lake, LoadLog.finished_folders)
+
+
+def _labels(lake: Lake, rows_of: Callable[[LoadLog], DataFrame]) -> DataFrame:
     calendar, prices = (
-        log.finished_folders().select(folder_label(log.table.keys).alias("folder"))
+        rows_of(log).select(folder_label(log.table.keys).alias("folder"))
         for log in (lake.calendar_log, lake.prices_log)
     )
     return snapshot(calendar.unionByName(prices))

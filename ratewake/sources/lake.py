@@ -1,22 +1,22 @@
 """The layout of a lake: raw (bronze), typed (silver) and derived (gold) tables under one root."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewake import schemas
-from ratewake.schemas import CALENDAR_FOLDER, INSTANT, LONG, PRICE_FOLDER, TEXT, schema_of
-from ratewake.session import broadcast_if_small, configure, scratch_folder, unique_name
-from ratewake.settings import HOURLY
+from ratewake.schemas import CALENDAR_FOLDER, PRICE_FOLDER
+from ratewake.session import configure, scratch_folder, unique_name
+from ratewake.settings import HOURLY, PERIOD_FORMATS, LiveLayout
 from ratewake.sources import storage
 from ratewake.sources.folders import FolderTable
+from ratewake.sources.load_log import LoadLog
+from ratewake.sources.typed import TypedTable
 
 DEFAULT_NAMESPACE = "ratewake"
 
-# Streamed tables are filed by period. Arrivals cluster in time, so this keeps most of a table
-# out of each micro-batch.
-BY_PERIOD = ("period",)
-PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+# The folders of most streamed tables; see ``LiveLayout``.
+LIVE_FOLDER = ("period", "bucket")
 
 _RAW_CSV = {
     "header": "true",
@@ -26,52 +26,12 @@ _RAW_CSV = {
 }
 
 
-class LoadLog:
-    """What became of every input of a typed table's loads.
-
-    An entry is written only after its rows are committed. The log thus serves both as the
-    report of failed inputs and as the proof that a folder was finished.
-    """
-
-    def __init__(self, table: FolderTable, path: str) -> None:
-        schema = schema_of(
-            **dict.fromkeys(table.keys, TEXT),
-            input_id=LONG,
-            status=TEXT,
-            n_rows=LONG,
-            logged_at=INSTANT,
-        )
-        self.table = table
-        self.entries = FolderTable(table.spark, path, schema, ("year",))
-
-    def record(self, outcomes: DataFrame, input_id: str) -> None:
-        """Log one entry per input, identified by the column ``input_id``."""
-        stamped = {"input_id": F.col(input_id), "logged_at": F.current_timestamp()}
-        self.entries.append(outcomes.withColumns(stamped))
-
-    def failures(self) -> DataFrame:
-        """The entries of inputs that were rejected."""
-        return self.entries.read().where(~F.col("status").isin("loaded", "empty"))
-
-    def finished_folders(self) -> DataFrame:
-        """The folders that a completed load gave rows and that are still in storage."""
-        logged = self.table.folders_of(self.entries.read().where(F.col("n_rows") > 0))
-        return logged.join(self.table.sizes(), list(self.table.keys), "left_semi")
-
-    def pending(self, inputs: DataFrame) -> DataFrame:
-        """The inputs whose typed folder is missing or unfinished at the time of the call."""
-        if not self.entries.exists():
-            return inputs
-        finished = broadcast_if_small(self.finished_folders())
-        return inputs.join(finished, list(self.table.keys), "left_anti")
-
-
 class Lake:
     """All tables under ``root``, which may be any path or URI that Spark can write to.
 
     A lake holds prices of one ``timeframe`` and is published in the catalog as ``namespace``.
-    A micro-batch rewrites every ``live_period`` that it touches, so choose ``day`` where a month
-    of arrivals is large, and keep to that choice. Only one job at a time may write to a table.
+    Its streamed tables are filed by the ``live`` layout, which must stay the same from run to run.
+    Only one job at a time may write to a table.
     """
 
     def __init__(
@@ -80,13 +40,13 @@ class Lake:
         root: str,
         namespace: str = DEFAULT_NAMESPACE,
         timeframe: str = HOURLY,
-        live_period: str = "month",
+        live: LiveLayout = LiveLayout(),
     ) -> None:
         self.spark = configure(spark)
         self.root = storage.qualified(spark, root)
         self.namespace = namespace
         self.timeframe = timeframe
-        self._period_format = PERIOD_FORMATS[live_period]
+        self.live = live
 
         self.raw_calendar = self.table(
             "bronze/calendar", schemas.CALENDAR_PAYLOADS, CALENDAR_FOLDER
@@ -99,11 +59,16 @@ class Lake:
             format="csv",
             options=_RAW_CSV,
         )
-        self.calendar = self.table(
-            "silver/calendar", schemas.SILVER_CALENDAR, CALENDAR_FOLDER, order=("datetime_utc",)
+        self.calendar = TypedTable(
+            self.spark,
+            self.path("silver/calendar"),
+            schemas.SILVER_CALENDAR,
+            CALENDAR_FOLDER,
+            order=("datetime_utc",),
         )
-        self.prices = self.table(
-            f"silver/prices_{timeframe}",
+        self.prices = TypedTable(
+            self.spark,
+            self.path(f"silver/prices_{timeframe}"),
             schemas.SILVER_PRICES,
             PRICE_FOLDER,
             order=("timestamp",),
@@ -114,9 +79,9 @@ class Lake:
         self.predictions = self.table("gold/predictions", schemas.PREDICTIONS, ("year",))
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, live: LiveLayout = LiveLayout()) -> "Lake":
         """An empty lake in the shared folder, with a namespace of its own."""
-        return cls(spark, scratch_folder(spark, "lake"), unique_name("lake"))
+        return cls(spark, scratch_folder(spark, "lake"), unique_name("lake"), live=live)
 
     def path(self, name: str) -> str:
         """A location inside the lake."""
@@ -126,9 +91,17 @@ class Lake:
         """A table inside the lake."""
         return FolderTable(self.spark, self.path(name), schema, keys, **layout)
 
-    def with_period(self, rows: DataFrame, time: str) -> DataFrame:
-        """Add the ``period`` folder of a streamed table to which each row belongs."""
-        return rows.withColumn("period", F.date_format(time, self._period_format))
+    def period_of(self, time: str) -> Column:
+        """The ``period`` folder of a streamed table to which a time belongs."""
+        return F.date_format(time, PERIOD_FORMATS[self.live.period])
+
+    def bucket_of(self, key: str) -> Column:
+        """The ``bucket`` folder of a streamed table to which a key belongs."""
+        return F.pmod(F.xxhash64(key), F.lit(self.live.buckets)).cast("string")
+
+    def filed(self, rows: DataFrame, time: str, key: str) -> DataFrame:
+        """Add the ``period`` and ``bucket`` of each row."""
+        return rows.withColumns({"period": self.period_of(time), "bucket": self.bucket_of(key)})
 
     def model_path(self, name: str) -> str:
         """Where the trend model of a run year, or of a named experiment, is kept."""

@@ -1,6 +1,6 @@
 """Paths on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,6 +12,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those ``names`` under ``folder`` that exist."""
+    file_system, path = _resolve(spark, folder)
+    return [f"{folder}/{name}" for name in names if file_system.exists(path.suffix(f"/{name}"))]
+
+
 def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)

@@ -9,10 +9,12 @@ from ratewake.jobs.monthly import add_releases
 from ratewake.operators.alignment import align
 from ratewake.operators.releases import significant_events
 from ratewake.schemas import CALENDAR_EVENTS, CANDLES, DOUBLE, INSTANT, LONG, TEXT, schema_of
-from ratewake.sources.folders import FolderTable, in_folders
+from ratewake.sources.folders import FolderTable
 from ratewake.sources.lake import Lake
 from ratewake.streaming.runner import each_batch
 
+ARRIVAL_SLOTS = 16
+
 _MATCHES = schema_of(
     event_id=LONG,
     event_time=INSTANT,
@@ -27,7 +29,7 @@ _MATCHES = schema_of(
     price_change_label=DOUBLE,
     batch=TEXT,
 )
-_ARRIVALS = schema_of(event=CALENDAR_EVENTS, candle=CANDLES, period=TEXT, batch=TEXT)
+_ARRIVALS = schema_of(event=CALENDAR_EVENTS, candle=CANDLES, batch=TEXT, period=TEXT, slot=TEXT)
 
 
 def live_gold(lake: Lake) -> FolderTable:
@@ -40,22 +42,26 @@ def follow_gold_rows(lake: Lake, events: DataFrame, candles: DataFrame) -> DataS
 
     Without a watermark, Spark's stream-stream join would keep both histories in its state store
     and could not split a hot key. Arrivals are kept in period folders instead, and a micro-batch
-    is an ordinary join against the periods that it touches.
+    is an ordinary join against the periods that it touches. Batches take turns among a period's
+    ``ARRIVAL_SLOTS`` folders and merge with what is there, so files do not pile up.
     """
-    arrivals = lake.table("live/gold_arrivals", _ARRIVALS, ("period", "batch"))
+    arrivals = lake.table("live/gold_arrivals", _ARRIVALS, ("period", "slot"))
 
     def wrapped(rows: DataFrame, side: str, time: str) -> DataFrame:
         fields = _ARRIVALS[side].dataType.names
-        return lake.with_period(rows, time).select(F.struct(*fields).alias(side), "period")
+        return rows.select(F.struct(*fields).alias(side), lake.period_of(time).alias("period"))
 
     def unwrapped(rows: DataFrame, side: str) -> DataFrame:
         return rows.where(F.col(side).isNotNull()).select(f"{side}.*")
 
     def apply(batch: DataFrame, number: int) -> None:
-        this_batch = F.lit(str(number))
-        arrivals.replace(batch.withColumn("batch", this_batch))
-        known = in_folders(arrivals.read(), batch.select("period").distinct())
+        this_batch, slot = F.lit(str(number)), F.lit(str(number % ARRIVAL_SLOTS))
         is_new = F.col("batch") == this_batch
+        arrivals.merge(
+            batch.withColumns({"batch": this_batch, "slot": slot}),
+            lambda stored, arrived: stored.where(~is_new).unionByName(arrived),
+        )
+        known = arrivals.read_folders(batch.select("period").distinct())
         new, old = known.where(is_new), known.where(~is_new)
         of_new_events = align(unwrapped(new, "event"), unwrapped(known, "candle"))
         of_new_candles = align(unwrapped(old, "event"), unwrapped(new, "candle"))
@@ -73,6 +79,6 @@ def follow_monthly_features(lake: Lake, events: DataFrame, candles: DataFrame) -
     """Add a stream of releases, against static candles, to the stored monthly features."""
 
     def apply(batch: DataFrame, number: int) -> None:
-        add_releases(lake, batch, candles, update=number)
+        add_releases(lake, batch, candles, update=number, writer="stream")
 
     return each_batch(lake, "monthly_features", significant_events(events), apply)

@@ -24,16 +24,17 @@ from ratewake.schemas import (
 )
 from ratewake.session import cached
 from ratewake.sources.folders import FolderTable
-from ratewake.sources.lake import BY_PERIOD, Lake
+from ratewake.sources.lake import LIVE_FOLDER, Lake
 from ratewake.streaming.runner import each_batch
 
-_BAR = schema_of(pair=TEXT, timestamp=INSTANT, **PRICE_COLUMNS, period=TEXT)
+_BAR = schema_of(pair=TEXT, timestamp=INSTANT, **PRICE_COLUMNS, period=TEXT, bucket=TEXT)
 
 
 def live_calendar(lake: Lake) -> FolderTable:
     """The typed events of each feed month's current document."""
-    schema = schema_of(SILVER_CALENDAR, feed_id=LONG, payload_id=LONG, fetched_at=INSTANT)
-    return lake.table("live/calendar", schema, CALENDAR_FOLDER, order=("feed_id",))
+    origin = schema_of(feed_id=LONG, payload_id=LONG, fetched_at=INSTANT, bucket=TEXT)
+    schema = schema_of(SILVER_CALENDAR, origin)
+    return lake.table("live/calendar", schema, (*CALENDAR_FOLDER, "bucket"), order=("feed_id",))
 
 
 def live_prices(lake: Lake) -> FolderTable:
@@ -41,13 +42,15 @@ def live_prices(lake: Lake) -> FolderTable:
     schema = schema_of(
         _BAR, timeframe=TEXT, candle_volatility=DOUBLE, file_id=LONG, landed_at=INSTANT, line=LONG
     )
-    return lake.table("live/prices", schema, BY_PERIOD, order=("pair", "timestamp"))
+    return lake.table("live/prices", schema, LIVE_FOLDER, order=("pair", "timestamp"))
 
 
 def live_days(lake: Lake) -> FolderTable:
     """Daily candles built from the vendor's latest pulls."""
-    schema = schema_of(pair=TEXT, day=DATE, **PRICE_COLUMNS, volume=LONG, n_bars=LONG, period=TEXT)
-    return lake.table("live/daily_bars", schema, BY_PERIOD, order=("pair", "day"))
+    schema = schema_of(
+        pair=TEXT, day=DATE, **PRICE_COLUMNS, volume=LONG, n_bars=LONG, period=TEXT, bucket=TEXT
+    )
+    return lake.table("live/daily_bars", schema, LIVE_FOLDER, order=("pair", "day"))
 
 
 def failed_documents(lake: Lake) -> FolderTable:
@@ -69,7 +72,8 @@ def follow_documents(
     def apply(batch: DataFrame, number: int) -> None:
         with cached(parse_documents(batch)) as parsed:
             events = with_currency(timed_events(parsed), currencies)
-            live_calendar(lake).merge(events, _current_documents)
+            filed = events.withColumn("bucket", lake.bucket_of("feed_id"))
+            live_calendar(lake).merge(filed, _current_documents)
             failed = batch.join(parsed.where("failed"), "payload_id", "left_semi")
             failed_documents(lake).replace(failed.withColumn("batch", F.lit(str(number))))
 
@@ -87,7 +91,7 @@ def follow_price_files(lake: Lake, files: DataFrame) -> DataStreamWriter:
     def apply(batch: DataFrame, number: int) -> None:
         with cached(parse_price_files(batch)) as parsed:
             bars = file_candles(parsed).dropna(subset="timestamp")
-            live_prices(lake).merge(lake.with_period(bars, "timestamp"), winners)
+            live_prices(lake).merge(lake.filed(bars, "timestamp", "pair"), winners)
             bad = parsed.where(F.col("status").startswith("bad_")).select("file_id", "status")
             rejected = batch.join(bad, "file_id")
             rejected_files(lake).replace(rejected.withColumn("batch", F.lit(str(number))))
@@ -99,18 +103,18 @@ def follow_vendor_bars(lake: Lake, pulls: DataFrame) -> DataStreamWriter:
     """Keep ``live_days`` current.
 
     A correction can lower a day's high, which no running aggregate could undo. The latest pull
-    of each bar is therefore stored too, and the touched periods' days are rebuilt from those.
+    of each bar is therefore stored too, and the touched folders' days are rebuilt from those.
     """
     schema = schema_of(_BAR, volume=LONG, fetched_at=INSTANT, quote_id=LONG)
-    hours = lake.table("live/vendor_bars", schema, BY_PERIOD, order=("pair", "timestamp"))
+    hours = lake.table("live/vendor_bars", schema, LIVE_FOLDER, order=("pair", "timestamp"))
 
     def apply(batch: DataFrame, _: int) -> None:
         hours.merge(batch, lambda stored, new: latest_pulls(stored.unionByName(new)))
         live_days(lake).summarize(
-            hours, batch, lambda bars: lake.with_period(daily_bars(bars), "day")
+            hours, batch, lambda bars: lake.filed(daily_bars(bars), "day", "pair")
         )
 
-    standardized = lake.with_period(standardize_pulls(pulls), "timestamp")
+    standardized = lake.filed(standardize_pulls(pulls), "timestamp", "pair")
     return each_batch(lake, "vendor_bars", standardized, apply)
 
 

@@ -10,7 +10,7 @@ from ratewake.operators.rows import superseding
 from ratewake.operators.vendor import daily_health, quote_checks
 from ratewake.schemas import BOOLEAN, DATE, DOUBLE, INSTANT, LONG, TEXT, schema_of
 from ratewake.sources.folders import FolderTable
-from ratewake.sources.lake import BY_PERIOD, Lake
+from ratewake.sources.lake import LIVE_FOLDER, Lake
 from ratewake.streaming.runner import each_batch
 
 _ALERTS = schema_of(
@@ -23,9 +23,16 @@ _ALERTS = schema_of(
     surprise_factor=DOUBLE,
     overturned=BOOLEAN,
     period=TEXT,
+    bucket=TEXT,
 )
 _QUOTES = schema_of(
-    quote_id=LONG, symbol=TEXT, fetch_day=DATE, delay=LONG, unpriced=BOOLEAN, period=TEXT
+    quote_id=LONG,
+    symbol=TEXT,
+    fetch_day=DATE,
+    delay=LONG,
+    unpriced=BOOLEAN,
+    period=TEXT,
+    bucket=TEXT,
 )
 _HEALTH = schema_of(
     symbol=TEXT,
@@ -36,24 +43,27 @@ _HEALTH = schema_of(
     n_late=LONG,
     max_delay_seconds=LONG,
     period=TEXT,
+    bucket=TEXT,
 )
 
 
 def alerts(lake: Lake) -> FolderTable:
     """One alert per release, filed under the period in which it was raised."""
-    return lake.table("live/alerts", _ALERTS, BY_PERIOD, order=("event_id",))
+    return lake.table("live/alerts", _ALERTS, LIVE_FOLDER, order=("event_id",))
 
 
 def feed_health(lake: Lake) -> FolderTable:
     """Counts of the vendor's quotes per symbol and day of arrival."""
-    return lake.table("live/feed_health", _HEALTH, BY_PERIOD, order=("symbol", "fetch_day"))
+    return lake.table("live/feed_health", _HEALTH, LIVE_FOLDER, order=("symbol", "fetch_day"))
 
 
 def follow_alerts(lake: Lake, events: DataFrame) -> DataStreamWriter:
     """Alert on the first load in which a high-impact release beats or misses its forecast.
 
     An alert is ``overturned`` while the release's latest load shows another outcome. The state
-    store keeps a few values per release, and only releases with new loads reach the table.
+    store keeps a few values per release, and only releases with new loads reach the table. A late
+    load can move an alert to an earlier period, so the state also names the periods that it may
+    have been filed under, and the table is never searched.
     """
     outcome = F.when(surprise() > 0, "beat").when(surprise() < 0, "miss").otherwise("none")
     qualifies = (impact_level(F.col("impact")) == "high") & (outcome != "none")
@@ -70,15 +80,21 @@ def follow_alerts(lake: Lake, events: DataFrame) -> DataStreamWriter:
         .agg(
             F.min(F.when(qualifies, alert)).alias("alert"),
             F.max_by(outcome, "loaded_at").alias("latest"),
+            F.collect_set(F.when(qualifies, lake.period_of("loaded_at"))).alias("periods"),
         )
         .where(F.col("alert").isNotNull())
         .withColumn("overturned", F.col("latest") != F.col("alert.outcome"))
-        .select("event_id", "alert.*", "overturned")
+        .select("event_id", "alert.*", "overturned", "periods")
     )
 
+    def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return superseding(["event_id"])(stored, new.drop("periods"))
+
+    def old_folders(new: DataFrame) -> DataFrame:
+        return new.select(F.explode("periods").alias("period"), "bucket")
+
     def apply(batch: DataFrame, _: int) -> None:
-        filed = lake.with_period(batch, "alerted_at")
-        alerts(lake).merge(filed, superseding(["event_id"]), moving_by=["event_id"])
+        alerts(lake).merge(lake.filed(batch, "alerted_at", "event_id"), replaced, old_folders)
 
     return each_batch(lake, "alerts", changed, apply).outputMode("update")
 
@@ -89,13 +105,13 @@ def follow_feed_health(lake: Lake, pulls: DataFrame) -> DataStreamWriter:
     A redelivery repeats its fetch time, so it meets the original in the same folder. Unlike a
     streaming ``dropDuplicates``, this merges copies before the shuffle and keeps no id in memory.
     """
-    quotes = lake.table("live/quotes", _QUOTES, BY_PERIOD, order=("quote_id",))
+    quotes = lake.table("live/quotes", _QUOTES, LIVE_FOLDER, order=("quote_id",))
 
     def apply(batch: DataFrame, _: int) -> None:
         quotes.merge(batch, lambda stored, new: stored.unionByName(new).distinct())
         feed_health(lake).summarize(
-            quotes, batch, lambda checks: lake.with_period(daily_health(checks), "fetch_day")
+            quotes, batch, lambda checks: lake.filed(daily_health(checks), "fetch_day", "symbol")
         )
 
-    checked = lake.with_period(quote_checks(pulls), "fetch_day")
+    checked = lake.filed(quote_checks(pulls), "fetch_day", "symbol")
     return each_batch(lake, "feed_health", checked, apply)

@@ -7,15 +7,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratewake.jobs.monthly import monthly_table
+from ratewake.jobs.monthly import add_releases, monthly_table
+from ratewake.operators.monthly import MONTHLY_COLUMNS, monthly_features
 from ratewake.plans import streams
 from ratewake.session import snapshot
+from ratewake.settings import LiveLayout
+from ratewake.sources.folders import FolderTable
 from ratewake.sources.inputs import Inputs
 from ratewake.sources.lake import Lake
 from ratewake.streaming import features, loads, monitors
 from ratewake.streaming.runner import replay
-from tests.compare import assert_same_rows, rows_of
-from tests.tables import document, fetch, frame, price_file, pull
+from tests.compare import assert_same_rows, data_files, rows_of
+from tests.tables import candle, document, event, fetch, frame, price_file, pull
 
 # Per query: its job, its table, and the job's streamed and static arguments.
 JOBS = {
@@ -67,7 +70,7 @@ def test_shuffled_arrival_and_a_replayed_batch_change_nothing(
 @pytest.mark.parametrize("name", ["daily_bars", "gold_features"])
 def test_day_folders_give_the_same_table(spark, tmp_path, result_of, awkward_dir, name):
     follow, table, streamed, _ = JOBS[name]
-    inputs, lake = Inputs(spark, awkward_dir), Lake(spark, str(tmp_path), live_period="day")
+    inputs, lake = Inputs(spark, awkward_dir), Lake(spark, str(tmp_path), live=LiveLayout("day", 2))
     whole = {argument: getattr(inputs, TABLES.get(argument, argument)) for argument in streamed}
     replay(lake, follow, [whole])
     expected = result_of(getattr(streams, f"stream_{name}"), awkward_dir)
@@ -94,3 +97,49 @@ def test_a_bad_correction_withdraws_a_months_only_day(spark, lake):
     for row, days_left in zip(pulls, (1, 0)):
         replay(lake, loads.follow_vendor_bars, [{"pulls": frame(spark, "vendor_bars", [row])}])
         assert loads.live_days(lake).read().count() == days_left
+
+
+def test_a_stream_adds_to_months_that_a_batch_update_has_seeded(spark, lake, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    seeded = F.col("event_id") % 2 == 0
+    add_releases(lake, inputs.events.where(seeded), inputs.candles, update=0)
+    job = partial(features.follow_monthly_features, candles=inputs.candles)
+    replay(lake, job, [{"events": inputs.events.where(~seeded)}])
+    add_releases(lake, inputs.events.where(seeded), inputs.candles, update=0)
+    stored = monthly_table(lake).read().select(*MONTHLY_COLUMNS)
+    assert_same_rows(stored, monthly_features(inputs.events, inputs.candles))
+
+
+def test_a_corrected_bar_rewrites_one_day_of_one_bucket(spark, lake):
+    pairs = ("EURUSD", "GBPUSD", "USDJPY", "USDCHF", "AUDUSD", "USDCAD")
+    bars = [(f"2024-01-0{day} 13:00", f"{pair}=X") for day in (4, 5) for pair in pairs]
+    pulls = [pull(n, time, "2024-01-06", symbol=symbol) for n, (time, symbol) in enumerate(bars)]
+    states = []
+    for rows in (pulls, [pull(99, "2024-01-05 13:00", "2024-01-07", high=3.0)]):
+        replay(lake, loads.follow_vendor_bars, [{"pulls": frame(spark, "vendor_bars", rows)}])
+        states.append(data_files(lake.path("live")).items())
+    before, after = states
+    rewritten = {tuple(name.split("/")[1:3]) for name, _ in before ^ after}
+    assert [period for period, _ in rewritten] == ["period=2024-01-05"]
+    assert any("period=2024-01-05" in name for name, _ in before & after)
+
+
+def test_the_gold_stream_opens_only_touched_periods_and_reuses_folders(spark, lake, monkeypatch):
+    def deliver(number):
+        events = frame(spark, "calendar_events", [event(number, "2024-01-05 13:30")])
+        candles = frame(spark, "candles", [candle("EURUSD", "2024-01-05 13:00")])
+        replay(lake, features.follow_gold_rows, [{"events": events, "candles": candles}])
+
+    monkeypatch.setattr(features, "ARRIVAL_SLOTS", 2)
+    deliver(0)
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTable, "read", lambda _: pytest.fail("a whole table was listed"))
+        for number in (1, 2, 3):
+            deliver(number)
+    assert len(data_files(lake.path("live/gold_arrivals"))) == 2
+    assert features.live_gold(lake).read().count() == 16
+
+
+def test_the_layout_grows_with_the_volume():
+    layouts = [LiveLayout.for_volume(rows) for rows in (0, 5_000_000, 3_000_000_000)]
+    assert layouts == [LiveLayout("month", 1), LiveLayout("month", 5), LiveLayout("day", 100)]
