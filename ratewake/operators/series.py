@@ -3,6 +3,7 @@
 A window partitioned by a pair or an indicator sends all of that key's rows to one task. These
 operators cut each series into slices of time, work inside the slices in parallel, and pass only
 a few rows per slice through the window over the whole key. Results are those of the plain window.
+Where neighbours or smoothing meet a crowded slice, it is cut again into ranges of rows.
 """
 
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewake.functions.times import WEEK, period_number
+from ratewake.operators.crowds import PART_BITS, find_cuts, with_part
 from ratewake.session import snapshot
 
 _SLICE = "_slice"
@@ -48,7 +50,7 @@ def over_neighbours(
         ranges = rows.repartitionByRange(*keys, *order)
         sliced = snapshot(ranges.withColumn(_SLICE, F.spark_partition_id()))
     else:
-        sliced = rows.withColumn(_SLICE, period_number(time, slice_length))
+        sliced = _sliced(rows, keys, time, slice_length)
     reach = before + after
     placed = sliced.withColumns(
         {"_edge": near_edge(before, after), "_rim": near_edge(reach, reach)}
@@ -58,6 +60,14 @@ def over_neighbours(
     return inner.unionByName(edges).drop(_SLICE, "_edge", "_rim")
 
 
+def _sliced(rows: DataFrame, keys: Sequence[str], time: str, length: timedelta) -> DataFrame:
+    """Add slice numbers that rise with time: one per period, or several where it is crowded."""
+    timed = rows.withColumn("_period", period_number(time, length))
+    parted = with_part(timed, find_cuts(timed, [*keys, "_period"], time), time, "_part")
+    number = F.shiftleft("_period", PART_BITS) + F.col("_part")
+    return parted.select(*rows.columns, number.alias(_SLICE))
+
+
 def with_earlier_spread(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, slice_length: timedelta = WEEK
 ) -> DataFrame:
@@ -135,7 +145,7 @@ def with_smoothed(
     place = F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(time)) - 1
     step = F.col("_step")
     runs = (
-        rows.withColumn(_SLICE, period_number(time, slice_length))
+        _sliced(rows, keys, time, slice_length)
         .withColumn("_place", place)
         .withColumns(
             {

@@ -143,10 +143,13 @@ def training_rows(events: DataFrame, candles: DataFrame) -> DataFrame:
 
 
 def outlook(predictions: DataFrame) -> DataFrame:
-    """The forecasts of the greatest run year's greatest month, labelled for display."""
-    period = F.struct("year", "current_month")
-    trend = F.col("predicted_next_month_trend")
-    return predictions.where(period == predictions.select(F.max(period)).scalar()).select(
+    """The forecasts of the greatest run year's greatest month, labelled for display.
+
+    The year is found first, so that a stored table is read in that year's folder alone.
+    """
+    newest = predictions.where(F.col("year") == predictions.agg(F.max("year")).first()[0])
+    month, trend = F.col("current_month"), F.col("predicted_next_month_trend")
+    return newest.where(month == newest.select(F.max(month)).scalar()).select(
         "pair",
         "year",
         "current_month",

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from ratewake.functions.prices import in_basis_points, price_change, price_range
 from ratewake.functions.times import CALENDAR_ZONE, DAY, micros_into, period_number
-from ratewake.operators.bars import BAR_KEY, clean_bars, hourly_bars
+from ratewake.operators.bars import BAR_KEY, clean_bars, hourly_bars, usable_candles
+from ratewake.operators.crowds import find_cuts, with_part
 from ratewake.operators.series import over_neighbours, with_smoothed
+from ratewake.session import broadcast_if_small
+
+_PERIOD = ["pair", "period"]
+_COMBINED_BY = {"n": F.sum, "squares": F.sum, "high": F.max, "low": F.min}
 
 
 def trailing_volatility(candles: DataFrame, span: timedelta = DAY) -> DataFrame:
@@ -18,46 +23,81 @@ def trailing_volatility(candles: DataFrame, span: timedelta = DAY) -> DataFrame:
     A sliding frame costs the square of the bars in a span. Time is cut into periods of one span
     instead: a bar's window is the start of its own period plus the end of the period before,
     and both are running aggregates, so the cost stays linear however dense the bars are.
+    A crowded period is cut into parts, which exchange only their totals.
     """
 
     def previous_close(window: WindowSpec) -> dict[str, Column]:
         return {"previous_close": F.lag("close").over(window)}
 
     bars = over_neighbours(clean_bars(candles), ["pair"], ["timestamp"], previous_close, before=1)
+    returns = bars.select(
+        *BAR_KEY, "high", "low", F.log(F.col("close") / F.col("previous_close")).alias("log_return")
+    )
+    cuts = find_cuts(_listed(usable_candles(candles), span), _PERIOD, "offset")
+    listed = with_part(_listed(returns, span), cuts, "offset", "part")
     carried, offset = F.col("carried"), F.col("offset")
-    listed = bars.select(
+
+    def running(member: Column, *order: Column) -> Column:
+        in_part = Window.partitionBy(*_PERIOD, "part").orderBy(*order)
+        return _total(_measures(member), in_part.rowsBetween(Window.unboundedPreceding, 0))
+
+    summed = (
+        listed.withColumn("old", running(carried, offset.desc(), carried.asc()))
+        .where(~carried)
+        .withColumn("own", running(F.lit(True), offset.asc()))
+    )
+    pieces = ["old", "own"]
+    if cuts is not None:
+        summed = summed.join(_other_parts(listed, cuts), [*_PERIOD, "part"], "left")
+        pieces += ["old_elsewhere", "own_elsewhere"]
+    n, squares, high, low = ([F.col(piece)[name] for piece in pieces] for name in _COMBINED_BY)
+    realized = F.when(F.coalesce(*squares).isNotNull(), F.sqrt(sum(map(F.zeroifnull, squares))))
+    return summed.select(
         *BAR_KEY,
-        "high",
-        "low",
-        F.log(F.col("close") / F.col("previous_close")).alias("log_return"),
+        "log_return",
+        sum(map(F.zeroifnull, n)).alias("n_bars"),
+        realized.alias("realized_volatility"),
+        (F.greatest(*high) - F.least(*low)).alias("range"),
+    )
+
+
+def _listed(bars: DataFrame, span: timedelta) -> DataFrame:
+    """Each bar at its ``offset`` in its own ``period``, and again, ``carried``, in the next."""
+    return bars.select(
+        "*",
         micros_into("timestamp", span).alias("offset"),
         F.explode(F.array(F.lit(False), F.lit(True))).alias("carried"),
-    ).withColumn("period", period_number("timestamp", span) + carried.cast("int"))
+    ).withColumn("period", period_number("timestamp", span) + F.col("carried").cast("int"))
 
-    def running(prefix: str, member: Column, *order: Column) -> dict[str, Column]:
-        frame = (
-            Window.partitionBy("pair", "period")
-            .orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, 0)
-        )
-        return {
-            f"{prefix}_n": F.count_if(member).over(frame),
-            f"{prefix}_squares": F.sum(F.when(member, F.col("log_return") ** 2)).over(frame),
-            f"{prefix}_high": F.max(F.when(member, F.col("high"))).over(frame),
-            f"{prefix}_low": F.min(F.when(member, F.col("low"))).over(frame),
-        }
-
-    squares = F.coalesce(F.col("old_squares") + F.col("own_squares"), "old_squares", "own_squares")
-    return (
-        listed.withColumns(running("old", carried, offset.desc(), carried.asc()))
-        .where(~carried)
-        .withColumns(running("own", F.lit(True), offset.asc()))
+
+def _measures(member: Column) -> Column:
+    """What one bar adds to a window, if it is a ``member``."""
+    values = (F.lit(1), F.col("log_return") ** 2, F.col("high"), F.col("low"))
+    return F.struct(*(F.when(member, v).alias(name) for name, v in zip(_COMBINED_BY, values)))
+
+
+def _total(measures: Column, frame: WindowSpec | None = None) -> Column:
+    """``measures`` combined over a group, or over a window ``frame``."""
+    totals = {name: combine(measures[name]) for name, combine in _COMBINED_BY.items()}
+    return F.struct(*((t.over(frame) if frame else t).alias(name) for name, t in totals.items()))
+
+
+def _other_parts(listed: DataFrame, cuts: DataFrame) -> DataFrame:
+    """For each part of a crowded period, what the other parts add to the windows of its bars."""
+    carried, by_part = F.col("carried"), Window.partitionBy(*_PERIOD)
+    later, earlier = (
+        by_part.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.desc("part"), F.asc("part"))
+    )
+    return broadcast_if_small(
+        listed.join(cuts, _PERIOD, "left_semi")
+        .groupBy(*_PERIOD, "part")
+        .agg(_total(_measures(carried)).alias("old"), _total(_measures(~carried)).alias("own"))
         .select(
-            *BAR_KEY,
-            "log_return",
-            (F.col("old_n") + F.col("own_n")).alias("n_bars"),
-            F.sqrt(squares).alias("realized_volatility"),
-            (F.greatest("old_high", "own_high") - F.least("old_low", "own_low")).alias("range"),
+            *_PERIOD,
+            "part",
+            _total(F.col("old"), later).alias("old_elsewhere"),
+            _total(F.col("own"), earlier).alias("own_elsewhere"),
         )
     )
 

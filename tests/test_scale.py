@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewake import session
-from ratewake.operators import alignment, bars, monthly, releases
+from ratewake.operators import alignment, bars, crowds, monthly, releases, serving, volatility
+from ratewake.operators.price_quality import find_spikes
 from ratewake.plans import features, features_sql, health, ingestion, markets, reports
 from ratewake.sources.folders import in_folders
 from ratewake.sources.inputs import Inputs
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
@@ -105,3 +106,46 @@ def test_named_folders_are_pruned_at_the_scan(spark, lake, small_dir, final_plan
     wanted = spark.range(1).select(F.lit("2024").alias("year"))
     plan = final_plan(in_folders(lake.predictions.read(), wanted))
     assert re.search(r"PartitionFilters: \[.*year=2024", plan)
+
+
+def test_the_outlook_reads_one_year_folder(spark, lake, small_dir, final_plan):
+    lake.predictions.replace(Inputs(spark, small_dir).predictions)
+    plan = final_plan(serving.outlook(lake.predictions.read()))
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
+    assert filters and all(re.search(r"year.* = \d{4}", condition) for condition in filters)
+
+
+@pytest.fixture(scope="module")
+def crowded_day(spark):
+    """Made-up bars: one pair has 3000 within about a day, another one every ten hours."""
+    crowded = F.col("id") < 3000
+    seconds = F.when(crowded, F.col("id") * 40).otherwise(F.col("id") * 36_000)
+    close = 1 + F.hash("id") / 2**36
+    return spark.range(3020).select(
+        F.when(crowded, "EURUSD").otherwise("GBPUSD").alias("pair"),
+        F.timestamp_seconds(seconds).alias("timestamp"),
+        F.lit(1.0).alias("open"),
+        (close + 0.1).alias("high"),
+        (close - 0.1).alias("low"),
+        close.alias("close"),
+    )
+
+
+def test_a_crowded_group_is_cut_into_ordered_parts(crowded_day, monkeypatch):
+    assert crowds.find_cuts(crowded_day, ["pair"], "timestamp") is None
+    monkeypatch.setattr(crowds, "PART_ROWS", 100)
+    cuts = crowds.find_cuts(crowded_day, ["pair"], "timestamp")
+    parted = crowds.with_part(crowded_day, cuts, "timestamp", "part").where("pair = 'EURUSD'")
+    parts = [row["part"] for row in rows_of(parted.orderBy("timestamp"))]
+    assert parts == sorted(parts) and max(map(parts.count, set(parts))) < 600
+
+
+@pytest.mark.parametrize(
+    "operator", [volatility.trailing_volatility, volatility.smooth_volatility, find_spikes]
+)
+def test_cutting_a_crowded_day_changes_no_result(crowded_day, final_plan, monkeypatch, operator):
+    whole = rows_of(operator(crowded_day))
+    monkeypatch.setattr(crowds, "PART_ROWS", 100)
+    cut = operator(crowded_day)
+    assert whole and "cuts" in final_plan(cut)
+    assert_same_rows(cut, whole)
