@@ -9,10 +9,14 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
+# For strings, arrays and other values that a count of rows does not bound, measured as text.
+MAX_BROADCAST_BYTES = 32 << 20
 
+_UNBOUNDED_TYPES = ("string", "binary", "array", "map", "struct")
 _OWN_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -87,13 +91,17 @@ def snapshot(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Measure a summary of narrow rows, and mark it for broadcast only if it is small.
+    """Measure a summary, and mark it for broadcast only if it is small.
 
     Spark learns a summary's true size only after it has begun to shuffle the table on the other
     side of the join. Measuring first spares that shuffle; a large summary is joined as usual.
     """
     measured = snapshot(summary)
-    return measured.hint("broadcast") if measured.count() <= MAX_BROADCAST_ROWS else measured
+    unbounded = [name for name, kind in measured.dtypes if kind.startswith(_UNBOUNDED_TYPES)]
+    width = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in unbounded)))
+    n_rows, n_bytes = measured.agg(F.count("*"), F.zeroifnull(F.sum(width))).first()
+    is_small = n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
+    return measured.hint("broadcast") if is_small else measured
 
 
 @contextmanager

@@ -149,3 +149,11 @@ def test_cutting_a_crowded_day_changes_no_result(crowded_day, final_plan, monkey
     cut = operator(crowded_day)
     assert whole and "cuts" in final_plan(cut)
     assert_same_rows(cut, whole)
+
+
+def test_a_summary_of_few_but_wide_rows_is_not_broadcast(spark, final_plan, monkeypatch):
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", 1000)
+    wide = spark.range(3).withColumn("values", F.sequence(F.lit(1), F.lit(500)))
+    with settings(spark, NO_BROADCASTS):
+        joined = spark.range(10).join(session.broadcast_if_small(wide), "id")
+        assert "Broadcast" not in final_plan(joined)
