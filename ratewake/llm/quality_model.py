@@ -8,6 +8,8 @@ Texts are measured once. Each Newton step is then one Spark job over all stored
 returns a few sums of fixed size; nothing is sampled.
 """
 
+import logging
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +26,8 @@ from ratewake.llm.text_features import FEATURE_COUNT, text_features
 from ratewake.operators.rows import flag_matches
 from ratewake.session import snapshot
 
+_log = logging.getLogger(__name__)
+
 MAX_NEWTON_STEPS = 30
 TOLERANCE = 1e-4
 
@@ -63,8 +67,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ``trusted`` lists the ``doc_id`` of documents known to be good. Only the text enters a score.
 
     A null text is scored as an empty one. Null, repeated and unknown ids in ``trusted`` add
-    nothing. With no trusted document, every score is 0.5. Equal texts get equal scores, whatever
-    their ids, and no rows give no rows.
+    nothing. With no trusted document nothing speaks against any, and every score is 0.999. Equal
+    texts get equal scores, whatever their ids, and no rows give no rows.
     """
     marked = snapshot(flag_matches(measure_features(docs), trusted, ["doc_id"], "trusted"))
     model = fit_quality_model(marked)
@@ -94,7 +98,9 @@ def fit_quality_model(marked: DataFrame, prior: float | None = None) -> QualityM
     """
     n_trusted = marked.where("trusted").count()
     if not n_trusted:
-        return QualityModel((0.0,) * FEATURE_COUNT, 0.5)
+        _log.warning("no document is trusted, so all of them are taken to be good")
+        logit = math.log(_MAX_PRIOR / (1 - _MAX_PRIOR))
+        return QualityModel((logit, *[0.0] * (FEATURE_COUNT - 1)), _MAX_PRIOR)
     prior = estimate_prior(marked) if prior is None else prior
     risk = partial(_non_negative_risk, prior, _RIDGE * _PENALTY_PER_TRUSTED / n_trusted)
     return QualityModel(_minimize(marked, risk), prior)

@@ -26,7 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that the quality classifier rejects.
 
     Null texts are judged as empty ones, and repeated rows stay or go together. If none of the
-    documents is rated good, none is accepted.
+    documents is rated good, nothing can be learnt and all of them stay.
     """
     trusted = policy.trusted_documents(Corpus(spark, sf_dir).labels)
     return drop_low_quality(docs, trusted, policy.MIN_QUALITY_SCORE)

@@ -47,9 +47,10 @@ def test_the_prior_and_what_is_good_are_learnt_from_the_trusted(spark, shouting_
     assert marked.where((model.score(F.col("features")) >= 0.5) != good).isEmpty()
 
 
-def test_without_trusted_documents_every_score_is_a_half(spark):
+def test_without_trusted_documents_none_is_rejected(spark):
     docs = corpora.frame(spark, ["some words", "", None])
-    assert [row.score for row in score_quality(docs, docs.limit(0)).collect()] == [0.5] * 3
+    scores = [row.score for row in score_quality(docs, docs.limit(0)).collect()]
+    assert scores == pytest.approx([0.999] * 3)
 
 
 def test_a_corpus_that_is_all_trusted_is_accepted(spark):
