@@ -31,7 +31,8 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
 
     Covered are card numbers (Luhn check), IBANs (check digits), US social security numbers, phone
     numbers, IPv4 addresses, numeric dates of real days, and the name part of e-mail addresses.
-    Offsets count code points and hold before and after. ``restore`` undoes a run with the same key.
+    Offsets count code points and hold before and after. ``restore`` undoes a run with the same key,
+    unless a pseudonym happens to form another valid value with the digits beside it.
 
     A null text stays null; like any text without such values, it gets an empty ``pii``. Rows are
     handled one by one, so null ids, repeated rows and empty tables pass through. An existing
@@ -59,15 +60,16 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
 
 def rewrite_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
     """One text with its valid values permuted, and the kind, start and end of each."""
-    found = []
-
-    def replace(match: re.Match) -> str:
-        pseudonym = _FORMATS[match.lastgroup][1](match[0], cipher)
-        if pseudonym:
+    pieces, found, copied, position = [], [], 0, 0
+    while match := _VALUE.search(text, position):
+        if pseudonym := _FORMATS[match.lastgroup][1](match[0], cipher):
+            pieces += [text[copied : match.start()], pseudonym]
             found.append((match.lastgroup, *match.span()))
-        return pseudonym or match[0]
-
-    return _VALUE.sub(replace, text), found
+            copied = position = match.end()
+        else:
+            # A valid value may begin inside a match that is not one.
+            position = match.start() + 1
+    return "".join([*pieces, text[copied:]]), found
 
 
 def _permute_symbols(

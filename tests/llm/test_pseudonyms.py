@@ -69,6 +69,10 @@ def test_values_that_fail_validation_are_left_alone(text):
     assert rewrite_text(text, Feistel(KEY)) == (text, [])
 
 
+def test_a_number_before_a_card_does_not_hide_it():
+    assert pseudonym("1234 4111 1111 1111 1111") == "1234 " + pseudonym("4111 1111 1111 1111")
+
+
 def test_one_value_stays_linked_across_its_spellings_but_not_across_keys():
     assert pseudonym("4111-1111-1111-1111").replace("-", "") == pseudonym("4111111111111111")
     assert pseudonym("+1 202-555-0143") == "+1 " + pseudonym("202-555-0143")
