@@ -4,11 +4,12 @@ import math
 import re
 from collections import Counter
 
+import duckdb
 import pytest
 
-from ratewake.llm import policy, queries
+from ratewake.llm import policy, queries, queries_sql
 from tests.llm import brute_force
-from tests.llm.corpora import bag, read
+from tests.llm.corpora import SCHEMAS, bag, read
 
 
 @pytest.fixture
@@ -16,8 +17,17 @@ def docs(corpus_dir):
     return read(corpus_dir, "documents")
 
 
-def test_url_filter(spark, corpus_dir):
-    assert bag(queries.url_filter(spark, corpus_dir)) == Counter(
+@pytest.mark.parametrize("name", ["url_filter", "benchmark_contamination", "substring_dedup"])
+def test_query_agrees_with_its_sql(result_of, corpus_dir, name):
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{corpus_dir}/{table}.parquet'")
+        expected = connection.sql(getattr(queries_sql, name.upper())).fetchall()
+    assert bag(result_of(getattr(queries, name), corpus_dir)) == Counter(expected)
+
+
+def test_url_filter(result_of, corpus_dir):
+    assert bag(result_of(queries.url_filter, corpus_dir)) == Counter(
         (page["page_id"], *brute_force.url_verdict(page["url"], policy.URL_RULES))
         for page in read(corpus_dir, "pages")
     )
@@ -54,9 +64,9 @@ def test_simhash_near_duplicates(spark, corpus_dir, docs):
     assert bag(result) == Counter(brute_force.near_duplicates(docs))
 
 
-def test_benchmark_contamination(spark, corpus_dir, docs):
+def test_benchmark_contamination(result_of, corpus_dir, docs):
     expected = brute_force.contamination(docs, read(corpus_dir, "benchmark"))
-    assert bag(queries.benchmark_contamination(spark, corpus_dir)) == Counter(expected)
+    assert bag(result_of(queries.benchmark_contamination, corpus_dir)) == Counter(expected)
 
 
 def test_source_mixture(spark, corpus_dir, docs):
@@ -93,8 +103,8 @@ def test_pii_pseudonyms(spark, corpus_dir, docs):
     assert all(((row.doc_id, row.text) in originals) == (row.n_pii == 0) for row in rows)
 
 
-def test_substring_dedup(spark, corpus_dir, docs):
-    assert bag(queries.substring_dedup(spark, corpus_dir)) == Counter(
+def test_substring_dedup(result_of, corpus_dir, docs):
+    assert bag(result_of(queries.substring_dedup, corpus_dir)) == Counter(
         (doc_id, len(own), len(own) - len(kept), brute_force.sha256(" ".join(kept)))
         for doc_id, own, kept in brute_force.without_repeats(docs, 50)
     )
