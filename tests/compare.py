@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tests.tables import SCHEMAS
-
 
 def rows_of(frame: DataFrame) -> list[dict]:
     """A DataFrame's rows, with times as naive UTC whatever the machine's zone."""
@@ -19,8 +17,8 @@ def run_sql(data_dir: str, statement: str) -> list[dict]:
     """The rows of a DuckDB statement over the input tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         relation = connection.sql(statement)
         names = relation.columns
         return [_plain(dict(zip(names, row))) for row in relation.fetchall()]
