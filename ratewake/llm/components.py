@@ -1,23 +1,31 @@
-"""Connected components by repeated contraction, entirely in joins and aggregates."""
+"""Connected components by repeated contraction."""
 
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewake.llm.batches import scramble
 from ratewake.session import snapshot
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """Each ``node`` that links ``(a, b)`` tie to another, with a ``root`` that names its component.
 
-    In each step every node moves to the node of least priority among itself and its neighbours.
-    Priorities are hashes that change with the step, so even a long chain shrinks by a constant
-    factor each time (Lacki, Mirrokni and Wlodarczyk, 2018). A node's neighbours are only ever
-    reduced to a minimum, never gathered. Every step is checkpointed.
+    In each step the links are dealt evenly to tasks, however many a node has, and every node moves
+    to the node of least priority that some task connects it with. Priorities are hashes that change
+    with the step, so even a long chain shrinks by a constant factor each time (Lacki, Mirrokni and
+    Wlodarczyk, 2018). The last step is the one whose links fit one task. All are checkpointed.
     """
     links = snapshot(_distinct_links(links))
     moves: list[DataFrame] = []
-    while not links.isEmpty():
-        moves.append(snapshot(_moves(links, step=len(moves))))
+    while tasks := math.ceil(links.count() / links_per_task):
+        moves.append(snapshot(_moves(links.repartition(tasks), step=len(moves))))
+        if tasks == 1:
+            break
         for end in ("a", "b"):
             moved = links.join(moves[-1].withColumnRenamed("node", end), end)
             links = moved.drop(end).withColumnRenamed("root", end)
@@ -36,10 +44,23 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _moves(links: DataFrame, step: int) -> DataFrame:
-    priority_a, priority_b = (F.xxhash64(F.lit(step), end) for end in ("a", "b"))
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(priority_a <= priority_b, F.col("a")).otherwise(F.col("b")).alias("root"),
-        F.least(priority_a, priority_b).alias("priority"),
-    )
+    def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.hstack([np.empty((2, 0), np.int64), *([own["a"], own["b"]] for own in batches)])
+        hashed = scramble(ends.view(np.uint64) + np.uint64(step)).view(np.int64)
+        priorities, firsts, ranks = np.unique(hashed, return_index=True, return_inverse=True)
+        nodes, least = ends.ravel()[firsts], _least_connected(*ranks.reshape(2, -1), len(firsts))
+        yield pa.record_batch({"node": nodes, "root": nodes[least], "priority": priorities[least]})
+
+    offers = links.mapInArrow(offer, "node long, root long, priority long")
     return offers.groupBy("node").agg(F.min_by("root", "priority").alias("root"))
+
+
+def _least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each number below ``count``, the least one that the links connect it with."""
+    least = np.arange(count)
+    while (a != b).any():
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least != least[least]).any():
+            least = least[least]
+        a, b = least[a], least[b]
+    return least

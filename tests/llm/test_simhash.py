@@ -11,9 +11,9 @@ from tests.llm import brute_force
 from tests.llm.corpora import prose
 
 
-def groups(links):
+def groups(links, **options):
     found = {}
-    for node, root in connected_components(links).select("node", "root").collect():
+    for node, root in connected_components(links, **options).select("node", "root").collect():
         found.setdefault(root, set()).add(node % 2**64)
     return set(map(frozenset, found.values()))
 
@@ -53,9 +53,10 @@ def test_crowds_of_near_copies_form_the_same_groups_as_all_pairs(spark, distance
     assert found == {group for group in expected if len(group) > 1}
 
 
-def test_a_long_chain_and_a_star_are_each_one_component(spark):
+@pytest.mark.parametrize("links_per_task", [30, 1000])
+def test_a_long_chain_and_a_star_are_each_one_component(spark, links_per_task):
     links = [*pairwise(range(300)), *((1000, spoke) for spoke in range(1001, 1500)), (7000, 7000)]
-    found = groups(spark.createDataFrame(links, "a long, b long"))
+    found = groups(spark.createDataFrame(links, "a long, b long"), links_per_task=links_per_task)
     assert found == {frozenset(range(300)), frozenset(range(1000, 1500))}
 
 
