@@ -17,14 +17,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.llm.batches import map_pieces, utf8
 from ratewake.llm.documents import id_of_key, keyed_texts, without
 from ratewake.llm.text_features import FEATURE_COUNT, text_features
-from ratewake.operators.rows import flag_matches
-from ratewake.session import snapshot
+from ratewake.session import broadcast_if_small, snapshot
 
 _log = logging.getLogger(__name__)
 
@@ -70,7 +71,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     nothing. With no trusted document nothing speaks against any, and every score is 0.999. Equal
     texts get equal scores, whatever their ids, and no rows give no rows.
     """
-    marked = snapshot(flag_matches(measure_features(docs), trusted, ["doc_id"], "trusted"))
+    good = broadcast_if_small(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
+    marked = snapshot(measure_features(docs).join(good, "doc_id", "left").fillna(False, "trusted"))
     model = fit_quality_model(marked)
     return marked.select("doc_id", "doc_key", model.score(F.col("features")).alias("score"))
 
@@ -189,13 +191,13 @@ def _moments(marked: DataFrame, weights: np.ndarray) -> tuple[_Moments, _Moments
         for batch in batches:
             x = batch["features"].flatten().to_numpy().reshape(-1, FEATURE_COUNT).astype(float)
             totals += np.r_[sums(x[batch["trusted"].to_numpy(zero_copy_only=False)]), sums(x)]
-        yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
+        yield pa.record_batch({"totals": [totals]})
 
     def averaged(totals: np.ndarray) -> _Moments:
         gradient, mean, *hessian = totals[2:].reshape(-1, FEATURE_COUNT) / totals[0]
         return _Moments(totals[1] / totals[0], gradient, np.array(hessian), mean)
 
-    partials = marked.select("trusted", "features").mapInArrow(add_up, "slot long, total double")
-    summed = partials.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
-    good, mixed = np.split(summed.sort_by("slot")["total"].to_numpy(), 2)
+    partials = marked.select("trusted", "features").mapInArrow(add_up, "totals array<double>")
+    summed = partials.agg(Summarizer.sum(array_to_vector("totals"))).first()[0]
+    good, mixed = np.split(summed.toArray(), 2)
     return averaged(good), averaged(mixed)
