@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ratewake.llm import golay
 from ratewake.llm.batches import map_pieces, utf8
 from ratewake.llm.components import connected_components
-from ratewake.llm.documents import doc_key, id_of_key, keyed_texts
-from ratewake.session import snapshot
+from ratewake.llm.documents import doc_key, id_of_key, keyed_texts, without
+from ratewake.session import broadcast_if_small, snapshot
 
 SHINGLE_SEED = 42
 
@@ -90,14 +90,19 @@ def drop_near_duplicates(
 
     It is the group's first document. Of rows equal in id and text, a hash of the row picks one.
     """
-    firsts = group_near_duplicates(docs, shingle_words, max_distance).where("is_first")
-    return (
+    contested = snapshot(
+        group_near_duplicates(docs, shingle_words, max_distance)
+        .groupBy("doc_key", "is_first")
+        .count()
+        .where(~F.col("is_first") | (F.col("count") > 1))
+    )
+    one_of_repeated = (
         docs.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
+        .join(broadcast_if_small(contested.where("is_first")), "doc_key", "left_semi")
         .groupBy("doc_key")
         .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-        .join(firsts.select("doc_key").distinct(), "doc_key", "left_semi")
-        .select("row.*")
     )
+    return without(docs, contested).union(one_of_repeated.select("row.*"))
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = 2, max_bucket: int = 64) -> DataFrame:
