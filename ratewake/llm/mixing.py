@@ -24,7 +24,7 @@ _BANDS_PER_OCTAVE = 1024
 
 
 def draw_keys(docs: DataFrame, quality: Column | None = None, seed: int = 0) -> DataFrame:
-    """Each row's ``doc_key``, ``source``, ``size`` in words and sampling ``key``.
+    """Each ``row`` with its ``doc_key``, its source as ``pool``, its ``size`` and its ``key``.
 
     Without a ``quality``, lexical variety serves: the logarithm of the distinct words over that of
     all words, which is low for repetitive text. A quality that is null, not a number or below
@@ -37,8 +37,9 @@ def draw_keys(docs: DataFrame, quality: Column | None = None, seed: int = 0) ->
     weight = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(MIN_QUALITY))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_key()), 12) + 0.5) / 2**52
     return docs.withColumn(name, words(whole_text())).select(
+        F.struct("*").dropFields(name).alias("row"),
         doc_key().alias("doc_key"),
-        "source",
+        _pool().alias("pool"),
         size.alias("size"),
         (-F.log(uniform) / weight).alias("key"),
     )
@@ -64,7 +65,7 @@ def plan_mixture(
     """Decide how many ``copies`` of each document the mixture takes.
 
     The sources split ``share`` times the corpus's words by their ``weight`` in ``weights``; see
-    ``source_targets``. Returns ``doc_id``, ``doc_key``, ``source``, ``size``, ``source_size``,
+    ``source_targets``. Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``,
     ``target``, ``copies`` and ``taken`` words. A source's taken words miss its target by at most
     half a document. ``quality`` and ``seed`` are those of ``draw_keys``; reruns agree.
 
@@ -72,43 +73,39 @@ def plan_mixture(
     null. Rows equal in id, text and quality tie in their key and are taken together, as one
     document of their joint size. No rows give no rows.
     """
-    drawn = snapshot(draw_keys(docs, quality, seed).withColumn("pool", _pool()))
-    targets = source_targets(drawn, weights, share, max_epochs)
-    epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-    budgets = snapshot(
-        targets.withColumn("epochs", epochs).withColumn(
-            "rest", F.col("target") - F.col("epochs") * F.col("source_size")
-        )
-    )
-    cuts = budgets.join(_cut_off_keys(drawn, budgets), "pool", "left")
-    extra = F.when(F.col("key") <= F.col("cut_off"), 1).otherwise(0)
-    copies = F.when(F.col("size") > 0, F.col("epochs") + extra).otherwise(0)
-    return drawn.join(broadcast_if_small(cuts), "pool").select(
+    drawn = snapshot(draw_keys(docs, quality, seed).drop("row"))
+    return _with_copies(drawn, _quotas(drawn, weights, share, max_epochs)).select(
         id_of_key(),
-        "doc_key",
-        "source",
+        "pool.source",
         "size",
         "source_size",
         "target",
-        copies.alias("copies"),
-        (copies * F.col("size")).alias("taken"),
+        "copies",
+        (F.col("copies") * F.col("size")).alias("taken"),
     )
 
 
-def take_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``docs`` once per copy in its ``plan``, numbered from 1 in ``epoch``.
+def take_mixture(
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_epochs: int = 2,
+    quality: Column | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """Each row of ``docs`` once per copy that ``plan_mixture`` gives it, numbered in ``epoch``.
 
-    An existing ``epoch`` column is replaced, and other columns are kept.
+    Keys are drawn a second time, which is cheaper than joining the texts to a plan. An existing
+    ``epoch`` column is replaced, and other columns are kept.
     """
-    name = free_name(docs, "planned")
-    copies = plan.groupBy("doc_key", _pool().alias("pool")).agg(F.max("copies").alias("copies"))
-    taken = copies.where(F.col("copies") > 0).select(F.struct("*").alias(name))
-    planned = F.col(name)
-    is_planned = (doc_key() == planned.doc_key) & (_pool() == planned.pool)
+    drawn = draw_keys(docs, quality, seed)
+    quotas = _quotas(snapshot(drawn.select("pool", "size", "key")), weights, share, max_epochs)
+    epochs = F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies").cast("int")))
     return (
-        docs.join(broadcast_if_small(taken), is_planned)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(1), planned.copies.cast("int"))))
-        .drop(name)
+        _with_copies(drawn, quotas)
+        .select("row", F.explode(epochs).alias("epoch"))
+        .select(F.col("row").withField("epoch", F.col("epoch")).alias("row"))
+        .select("row.*")
     )
 
 
@@ -121,7 +118,7 @@ def source_targets(
     shared out again until none is above. Repeated weights of a source add up. A source whose
     weight is missing, null or not positive gets nothing.
     """
-    sizes = drawn.groupBy(_pool().alias("pool")).agg(F.sum("size").alias("source_size"))
+    sizes = drawn.groupBy("pool").agg(F.sum("size").alias("source_size"))
     given = weights.groupBy(_pool().alias("pool")).agg(F.sum("weight").alias("weight"))
     sources = snapshot(sizes.join(given, "pool", "left"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
@@ -145,6 +142,22 @@ def _pool() -> Column:
     return F.struct("source")
 
 
+def _quotas(drawn: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Each source's target, as complete ``epochs`` and the ``cut_off`` key of one more."""
+    budgets = snapshot(
+        source_targets(drawn, weights, share, max_epochs)
+        .withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
+        .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
+    )
+    return broadcast_if_small(budgets.join(_cut_off_keys(drawn, budgets), "pool", "left"))
+
+
+def _with_copies(drawn: DataFrame, quotas: DataFrame) -> DataFrame:
+    extra = F.when(F.col("key") <= F.col("cut_off"), 1).otherwise(0)
+    copies = F.when(F.col("size") > 0, F.col("epochs") + extra).otherwise(0)
+    return drawn.join(quotas, "pool").withColumn("copies", copies)
+
+
 def _cut_off_keys(drawn: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per source, the greatest key whose documents lie at least half within the budget's rest."""
     band = F.floor(F.log2(F.greatest("key", F.lit(1e-300))) * _BANDS_PER_OCTAVE)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewake.llm import policy
 from ratewake.llm.documents import doc_key, free_name
-from ratewake.llm.mixing import cyclic_weights, plan_mixture, take_mixture
+from ratewake.llm.mixing import cyclic_weights, take_mixture
 from ratewake.llm.quality_model import drop_low_quality
 from ratewake.llm.secret_scan import redact_secrets
 from ratewake.llm.simhash import drop_near_duplicates
@@ -68,7 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Texts without words are not taken, null is a source, and repeated rows are taken together.
     """
     weights = cyclic_weights(docs, policy.SOURCE_WEIGHT_CYCLE)
-    return take_mixture(docs, plan_mixture(docs, weights, policy.MIXTURE_SHARE, policy.MAX_EPOCHS))
+    return take_mixture(docs, weights, policy.MIXTURE_SHARE, policy.MAX_EPOCHS)
 
 
 def run_stages(spark: SparkSession, stages: Iterable[tuple[str, Stage]], sf_dir: str) -> DataFrame:

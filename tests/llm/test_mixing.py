@@ -18,7 +18,8 @@ def weights(spark, **values):
 
 def test_excess_is_shared_out_again_until_no_source_is_over_its_limit(spark):
     docs = corpus(spark, a=10, b=20, c=70, unweighted=20)
-    plan = plan_mixture(docs, weights(spark, a=5, b=2, c=1, absent=3), share=1.25)
+    given = weights(spark, a=5, b=2, c=1, absent=3)
+    plan = plan_mixture(docs, given, share=1.25)
     totals = plan.groupBy("source", "target").agg(F.sum("taken"), F.min("copies"), F.max("copies"))
     assert set(bag(totals)) == {
         ("a", 200, 200, 2, 2),
@@ -26,7 +27,8 @@ def test_excess_is_shared_out_again_until_no_source_is_over_its_limit(spark):
         ("c", 900, 900, 1, 2),
         ("unweighted", 0, 0, 0, 0),
     }
-    assert bag(take_mixture(docs, plan), "epoch") == {(1,): 100, (2,): 50}
+    planned = {(row.doc_id, copy + 1): 1 for row in plan.collect() for copy in range(row.copies)}
+    assert bag(take_mixture(docs, given, share=1.25), "doc_id", "epoch") == planned
 
 
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
