@@ -22,27 +22,31 @@ from ratewake.llm.batches import Words, lists, run_hashes, utf8
 from ratewake.llm.count_min import PARTS, CountMin
 from ratewake.llm.documents import doc_key
 
-_OCCURRENCES = "digest binary, doc_id long, block int, start int"
+_OCCURRENCES = "digest binary, doc_id long, block int, start int, extra int"
 _TRIMMED = "doc_id long, text string, n_words long, n_removed long, copies long"
 _SPACED_WORD = re.compile(rb"\S+\s*")
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, counters_per_byte: float = 1.5, block_bytes: int = 4 << 20
+    docs: DataFrame,
+    window: int = 50,
+    counters_per_byte: float = 1.5,
+    block_bytes: int = 4 << 20,
+    shard_cells: int = CountMin.shard_cells,
 ) -> DataFrame:
     """Cut out each word inside ``window`` consecutive words that a smaller ``doc_id`` also has.
 
     Returns ``doc_id``, the remaining ``text``, ``n_words`` and ``n_removed``. Kept words keep the
     white space after them. Windows are judged on the input and compared by a 128-bit digest of
-    their words. ``counters_per_byte`` of text sets the sketch's width and ``block_bytes`` the text
-    that a task holds at once; both change the cost, never the result.
+    their words. ``counters_per_byte`` of text sets the sketch's width. A task holds about
+    ``block_bytes`` of text or ``shard_cells`` counters at once. These never change the result.
 
     A null text comes back empty. Texts shorter than a window, and passages that repeat only under
     one id, are left alone, so repeated rows get equal results. A document with a null id neither
     loses words nor takes them from others. No rows give no rows.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    sketch = CountMin(width=math.ceil(text_bytes * counters_per_byte))
+    sketch = CountMin(width=math.ceil(text_bytes * counters_per_byte), shard_cells=shard_cells)
     blocks = partial(_blocks, docs, math.ceil(text_bytes / block_bytes))
 
     def sketch_block(block: pa.Table) -> pa.Table:
@@ -54,7 +58,7 @@ def remove_repeated_passages(
         return windows.occurrences(windows.starts[sketch.may_repeat(windows.hashes(), merged)])
 
     def cut(block: pa.Table, later: pa.Table) -> pa.Table:
-        return _Windows(block, window).without(later["start"].to_numpy())
+        return _Windows(block, window).without(later)
 
     merged = sketch.merge(blocks().groupBy("block").applyInArrow(sketch_block, PARTS))
     suspects = _with_blocks(blocks(), merged).applyInArrow(list_suspects, _OCCURRENCES)
@@ -77,11 +81,14 @@ def _with_blocks(blocks: DataFrame, facts: DataFrame):
 
 
 def _later_occurrences(occurrences: DataFrame) -> DataFrame:
-    """The occurrences outside their window's first document. A group holds one id per block."""
+    """The occurrences outside their window's first document.
+
+    However common a window is, its group holds only one document of each block.
+    """
     settled = F.col("digest").isNull()
-    rivals = Window.partitionBy("digest", F.when(settled, F.col("block")))
+    rivals = Window.partitionBy("digest", F.when(settled, F.hash("block", "start")))
     later = settled | (F.min("doc_id").over(rivals) < F.col("doc_id"))
-    return occurrences.withColumn("later", later).where("later").select("block", "start")
+    return occurrences.withColumn("later", later).where("later").select("block", "start", "extra")
 
 
 class _Windows:
@@ -99,25 +106,33 @@ class _Windows:
         return run_hashes(self.words.hashes(), self.length)[self.starts]
 
     def occurrences(self, starts: np.ndarray) -> pa.Table:
-        """The windows at ``starts``. Those that a smaller id of this block has get no digest."""
+        """The windows at ``starts``, with their digests.
+
+        Those that a smaller id of this block has are settled already. They get no digest, and a run
+        of them becomes one row for the first, with the number of ``extra`` ones.
+        """
         digests = self._digests(starts)
         ids = self.docs["doc_id"].take(self.words.owners[starts]).to_numpy()
         groups = digests.dictionary_encode().indices.to_numpy()
-        first_ids = ids[np.unique(groups, return_index=True)[1]]
+        settled = ids > ids[np.unique(groups, return_index=True)[1]][groups]
+        continues = settled & np.roll(settled, 1) & (starts == np.roll(starts, 1) + 1)
+        rows = np.flatnonzero(~continues)
         return pa.table(
             {
-                "digest": pc.if_else(ids == first_ids[groups], digests, None),
-                "doc_id": ids,
-                "block": np.full(len(starts), self.block, np.int32),
-                "start": starts.astype(np.int32),
+                "digest": pc.if_else(settled[rows], None, digests.take(rows)),
+                "doc_id": ids[rows],
+                "block": np.full(len(rows), self.block, np.int32),
+                "start": starts[rows].astype(np.int32),
+                "extra": (np.diff(rows, append=len(starts)) - 1).astype(np.int32),
             }
         )
 
-    def without(self, starts: np.ndarray) -> pa.Table:
-        """The block's documents without the words of the windows at ``starts``."""
+    def without(self, occurrences: pa.Table) -> pa.Table:
+        """The block's documents without the words of the given ``occurrences``."""
+        starts = occurrences["start"].to_numpy()
         change = np.zeros(len(self.words.values) + 1, np.int32)
         change[starts] += 1
-        change[starts + self.length] -= 1
+        change[starts + occurrences["extra"].to_numpy() + self.length] -= 1
         removed = change.cumsum()[:-1] > 0
         n_removed = self.words.sums(removed).astype(np.int64)
         texts = list(utf8(self.docs["text"]))
