@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 PIECE_BYTES = 4 << 20
 LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -28,7 +29,10 @@ def map_pieces(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], ddl:
     """Turn each piece of ``rows`` into the columns that ``function`` returns for it.
 
     A piece holds one ``text`` and at most ``PIECE_BYTES`` of others, which bounds a task's memory.
+    Unless the session says otherwise, Spark is also asked to send no larger batches than that.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, PIECE_BYTES)
     schema = arrow_schema(ddl)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
