@@ -8,6 +8,7 @@ underestimates, so no repeat is lost. The third cuts the later occurrences out.
 
 import math
 import re
+from collections import Counter
 from functools import partial
 from itertools import compress
 
@@ -15,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewake.llm.batches import Words, lists, run_hashes, utf8
+from ratewake.llm.batches import Words, lists, map_pieces, run_hashes, utf8
 from ratewake.llm.count_min import PARTS, CountMin
-from ratewake.llm.documents import doc_key
+from ratewake.llm.documents import doc_key, whole_text
 
 _OCCURRENCES = "digest binary, doc_id long, block int, start int, extra int"
 _TRIMMED = "doc_id long, text string, n_words long, n_removed long, copies long"
@@ -47,7 +49,7 @@ def remove_repeated_passages(
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     sketch = CountMin(width=math.ceil(text_bytes * counters_per_byte), shard_cells=shard_cells)
-    blocks = partial(_blocks, docs, math.ceil(text_bytes / block_bytes))
+    blocks = partial(_blocks, _packed(docs, math.ceil(text_bytes / block_bytes)))
 
     def sketch_block(block: pa.Table) -> pa.Table:
         windows = _Windows(block, window)
@@ -66,14 +68,28 @@ def remove_repeated_passages(
     return trimmed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
-def _blocks(docs: DataFrame, count: int) -> DataFrame:
-    """Distinct documents, dealt by id and text, so that a much-copied text spreads evenly."""
-    dealt = docs.select(
-        F.pmod(F.xxhash64(doc_key()), F.lit(count)).cast("int").alias("block"),
-        F.col("doc_id").cast("long"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    return dealt.repartition("block").groupBy(*dealt.columns).agg(F.count("*").alias("copies"))
+def _packed(docs: DataFrame, n_blocks: int) -> DataFrame:
+    """Documents ready for the shuffle: compressed, and with repeated rows counted as ``copies``.
+
+    They are dealt by id as well as text, so that a much-copied text spreads over all blocks.
+    """
+
+    def pack(piece: pa.RecordBatch) -> dict:
+        ids = piece["block"].to_pylist(), piece["doc_id"].to_pylist()
+        copies = Counter(zip(*ids, utf8(piece["text"]), strict=True))
+        blocks, doc_ids, texts = zip(*copies, strict=True)
+        packed = list(map(zstandard.ZstdCompressor(level=1).compress, texts))
+        return {"block": blocks, "doc_id": doc_ids, "text": packed, "copies": list(copies.values())}
+
+    block = F.pmod(F.xxhash64(doc_key()), F.lit(n_blocks)).alias("block")
+    dealt = docs.select(block, "doc_id", whole_text().alias("text"))
+    return map_pieces(dealt, pack, "block int, doc_id long, text binary, copies long")
+
+
+def _blocks(packed: DataFrame) -> DataFrame:
+    """The distinct documents by block. Spark reuses one shuffle for all calls in a query."""
+    gathered = packed.toDF(*packed.columns).repartition("block")
+    return gathered.groupBy("block", "doc_id", "text").agg(F.sum("copies").alias("copies"))
 
 
 def _with_blocks(blocks: DataFrame, facts: DataFrame):
@@ -97,7 +113,9 @@ class _Windows:
     def __init__(self, block: pa.Table, length: int) -> None:
         self.block = block["block"][0].as_py()
         self.length = length
-        self.docs = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        texts = pa.array(map(zstandard.ZstdDecompressor().decompress, utf8(block["text"])))
+        unpacked = block.drop_columns("text").append_column("text", texts)
+        self.docs = unpacked.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.words = Words(self.docs["text"])
         starts = self.words.run_starts(length)
         self.starts = starts[self.docs["doc_id"].is_valid().to_numpy()[self.words.owners[starts]]]

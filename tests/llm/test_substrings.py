@@ -43,3 +43,11 @@ def test_later_copies_are_cut_and_the_layout_of_the_rest_is_kept(spark):
     }
     rows = remove_repeated_passages(frame(spark, texts), window=3).sort("doc_id").collect()
     assert [row.text for row in rows] == list(texts.values())
+
+
+def test_one_shuffle_of_the_texts_serves_all_three_passes(spark, small_dir, capsys):
+    trimmed = remove_repeated_passages(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    trimmed.toArrow()
+    trimmed.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 2)
