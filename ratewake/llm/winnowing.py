@@ -99,16 +99,17 @@ def _winnow(
 
     def fingerprint(piece: pa.RecordBatch) -> dict:
         words = Words(piece["text"], _WORD_BYTES)
-        starts, lengths, hashes = _choose_grams(words, spans, wanted)
+        starts, lengths, hashes, own_spans = _choose_grams(words, spans, wanted)
         first, last = (words.bounds[words.owners[starts] + side] for side in (0, 1))
-        stops = starts + lengths
+        # No item that uses a span has longer passages than this.
+        stops, reach = starts + lengths, np.minimum(2 * own_spans - 1, window)
         fields = {
             "hash": hashes,
             "gram": pc.binary_join(words.slices(starts, stops), " "),
             "position": starts - first,
             "length": lengths,
-            "before": words.slices(np.maximum(stops - window, first), starts),
-            "after": words.slices(stops, np.minimum(starts + window, last)),
+            "before": words.slices(np.maximum(stops - reach, first), starts),
+            "after": words.slices(stops, np.minimum(starts + reach, last)),
         }
         prints = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         return {name: piece[name] for name, _ in carried} | {
@@ -121,9 +122,9 @@ def _winnow(
 
 
 def _choose_grams(words: Words, spans: Sequence[int], wanted: np.ndarray | None) -> np.ndarray:
-    """Three rows: the ascending starts, the lengths and the hashes of the chosen k-grams."""
+    """Four rows: the ascending starts, the lengths, hashes and spans of the chosen k-grams."""
     word_hashes = words.hashes()
-    chosen = [np.empty((3, 0), np.int64)]
+    chosen = [np.empty((4, 0), np.int64)]
     for span in spans:
         stretches = words.run_starts(span)
         if not len(stretches):
@@ -135,7 +136,7 @@ def _choose_grams(words: Words, spans: Sequence[int], wanted: np.ndarray | None)
         if wanted is not None:
             slots, bits = np.divmod(hashes[starts], 64)
             starts = starts[wanted[slots % _FILTER_WORDS] >> bits & 1 == 1]
-        chosen.append(np.stack([starts, np.full_like(starts, length), hashes[starts]]))
+        chosen.append(np.stack(np.broadcast_arrays(starts, length, hashes[starts], span)))
     grams = np.hstack(chosen)
     return grams[:, np.argsort(grams[0], kind="stable")]
 
