@@ -5,6 +5,7 @@ itself never writes them, so only files that lack its names need a look at their
 that, and the files are then read where they lie.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from datetime import UTC, date, datetime
 from urllib.parse import quote
@@ -20,7 +21,7 @@ from ratewake.settings import Bounds
 from ratewake.sources.folders import FolderTable, in_folders
 
 _SPARK_FILE_NAME = r"^part-\d+-\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}[-.]c\d+"
-_TICKS_PER_SECOND = {"ms": 10**3, "us": 10**6, "ns": 10**9}
+_TICKS_PER_SECOND = {"milliseconds": 10**3, "microseconds": 10**6, "nanoseconds": 10**9}
 
 
 class TypedTable(FolderTable):
@@ -50,7 +51,7 @@ class TypedTable(FolderTable):
 
         files = self.files().where(wanted & ~F.col("name").rlike(_SPARK_FILE_NAME))
         units = broadcast_if_small(self._time_units(files.select(*self.keys, "name", "path")))
-        if units.where(F.col("ticks") == _TICKS_PER_SECOND["ns"]).isEmpty():
+        if units.where(F.col("ticks") == _TICKS_PER_SECOND["nanoseconds"]).isEmpty():
             return self._declared(stored.where(in_time), self.schema)
 
         as_integers = {field.name: field.dataType for field in self.schema} | {time: LONG}
@@ -71,12 +72,13 @@ class TypedTable(FolderTable):
         return own.unionByName(foreign.select(*self.schema.names)).where(in_time)
 
     def _time_units(self, files: DataFrame) -> DataFrame:
-        """Replace each file's ``path`` by the ``ticks`` per second of its time column."""
+        """Replace each file's ``path`` by the ``ticks`` per second of its times, if it says so."""
         time = self.order[0]
 
-        def ticks_of(path: str) -> int:
-            stored = pq.read_schema(quote(path, safe=":/@"))
-            return _TICKS_PER_SECOND[stored.field(time).type.unit]
+        def ticks_of(path: str) -> int | None:
+            stored = pq.read_metadata(quote(path, safe=":/@")).schema
+            kind = json.loads(stored.column(stored.names.index(time)).logical_type.to_json())
+            return _TICKS_PER_SECOND.get(kind.get("timeUnit"))
 
         def read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -107,5 +109,5 @@ def _instant(name: str) -> Column:
     """The time in a column of integers that count ``ticks`` a second."""
     from_nanos = F.expr(f"(`{name}` - pmod(`{name}`, 1000)) div 1000")
     from_coarser = F.col(name) * F.expr("1000000 div ticks")
-    is_nanos = F.col("ticks") == _TICKS_PER_SECOND["ns"]
+    is_nanos = F.col("ticks") == _TICKS_PER_SECOND["nanoseconds"]
     return F.timestamp_micros(F.when(is_nanos, from_nanos).otherwise(from_coarser))
