@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewake.functions.times import month_label
 from ratewake.jobs.forecasting import forecast_year, has_forecasts
 from ratewake.jobs.landing import land_bars, land_documents
 from ratewake.jobs.loading import load_calendar, load_prices
 from ratewake.models.trend import Boosting
-from ratewake.operators.monthly import monthly_features
+from ratewake.operators.monthly import labelled_features, monthly_features, monthly_totals
 from ratewake.session import background, snapshot
 from ratewake.settings import Bounds, Coverage
 from ratewake.sources import catalog
@@ -83,6 +84,7 @@ def backfill(
     A year's model learns from a snapshot of the features as they stand after that year, so it
     can train while the next year loads.
     """
+    totals = None
     with background(lake.spark) as submit:
         for year in coverage.years:
             log.info("loading %s", year)
@@ -90,9 +92,30 @@ def backfill(
                 load(_backfill_calendar, lake, coverage.of_year(year), payloads, currencies)
                 load(_backfill_prices, lake, coverage.of_year(year), pulls)
             catalog.publish(lake)
-            if not has_forecasts(lake, year):
+            totals = None if has_forecasts(lake, year) else totals_after(lake, year, totals)
+            if totals is not None:
                 log.info("forecasting %s", year)
-                submit(forecast_year, lake, snapshot(lake_features(lake)), year, boosting)
+                submit(forecast_year, lake, snapshot(labelled_features(totals)), year, boosting)
+
+
+def totals_after(lake: Lake, year: str, before: DataFrame | None) -> DataFrame:
+    """The lake's monthly totals, given those from ``before`` the folders of ``year`` were loaded.
+
+    Months that end before the first row of those folders are not computed again.
+    """
+    events, candles = lake.calendar.read(), lake.prices.read()
+    if before is None:
+        return snapshot(monthly_totals(events, candles))
+    times = events.select("year", "datetime_utc").union(candles.select("year", "timestamp"))
+    first_month = F.unix_micros(F.date_trunc("month", F.min("datetime_utc")))
+    micros = times.where(F.col("year") == year).agg(first_month).first()[0]
+    if micros is None:
+        return before
+    since = F.timestamp_micros(F.lit(micros))
+    changed = monthly_totals(
+        events.where(F.col("datetime_utc") >= since), candles.where(F.col("timestamp") >= since)
+    )
+    return snapshot(before.where(F.col("year_month") < month_label(since)).unionByName(changed))
 
 
 def _backfill_calendar(

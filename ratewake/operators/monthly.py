@@ -54,8 +54,12 @@ def monthly_features(
 
     ``encode`` decides which impact labels count towards ``high_impact_count``.
     """
-    features = with_features(monthly_totals(events, candles, encode))
-    return with_target(features).select(*MONTHLY_COLUMNS)
+    return labelled_features(monthly_totals(events, candles, encode))
+
+
+def labelled_features(totals: DataFrame, *extra: str) -> DataFrame:
+    """Totals as features and a label, in the published columns and any ``extra`` ones."""
+    return with_target(with_features(totals)).select(*MONTHLY_COLUMNS, *extra)
 
 
 def monthly_totals(

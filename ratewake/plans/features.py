@@ -53,8 +53,7 @@ def point_in_time_monthly_features(spark: SparkSession, data_dir: str) -> DataFr
     inputs = Inputs(spark, data_dir)
     versions = inputs.events.drop("title", "country", "previous", "year", "month")
     totals = monthly.monthly_totals(known_at_month_end(versions), inputs.candles)
-    labelled = monthly.with_target(monthly.with_features(totals))
-    return labelled.select(*monthly.MONTHLY_COLUMNS, "n_rows")
+    return monthly.labelled_features(totals, "n_rows")
 
 
 def trend_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

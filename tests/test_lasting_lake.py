@@ -5,18 +5,22 @@ The inputs are made up.
 
 import shutil
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from ratewake.functions.times import year_label
 from ratewake.jobs import candles, loading, monthly, releases, runs
+from ratewake.operators.monthly import labelled_features
 from ratewake.settings import Bounds, Coverage
 from ratewake.sources import catalog
 from ratewake.sources.folders import FolderTable
+from ratewake.sources.inputs import Inputs
 from ratewake.sources.lake import Lake
-from tests.compare import data_files, rows_of
+from tests.compare import assert_same_rows, data_files, rows_of
 from tests.tables import at, candle, document, event, fetch, frame, price_file, pull
 
 CSV = "timestamp,open,high,low,close\n2024-01-05 13:00:00,1,2,0.5,1.5\n"
@@ -32,11 +36,12 @@ def spoil(table, folder):
     assert spoiled
 
 
-def write_with_pandas(table, folder, rows, unit="ns"):
+def write_with_pandas(table, folder, rows, unit="ns", **options):
     time = table.order[0]
     stored = pd.DataFrame(rows).astype({time: f"datetime64[{unit}, UTC]"})
-    (local(table) / folder).mkdir(parents=True)
-    stored.drop(columns=list(table.keys)).to_parquet(local(table) / folder / "data.parquet")
+    file = local(table) / folder / "data.parquet"
+    file.parent.mkdir(parents=True)
+    stored.drop(columns=list(table.keys)).to_parquet(file, **options)
 
 
 @pytest.mark.parametrize("rows_per_file", [10, 1000])
@@ -51,6 +56,18 @@ def test_a_backfill_types_every_landed_bar_wherever_files_are_cut(spark, lake, r
     assert typed == list(map(datetime.fromisoformat, times))
 
 
+def test_totals_carried_from_year_to_year_equal_those_of_the_whole_lake(spark, lake, small_dir):
+    inputs, totals = Inputs(spark, small_dir), None
+    events = inputs.events.selectExpr("*", "actual - forecast AS surprise_factor")
+    bars = inputs.candles.selectExpr("*", "high - low AS candle_volatility")
+    filed_late = bars.withColumn("year", year_label(F.col("timestamp") + timedelta(days=45)))
+    for year in ("2023", "2024", "2030"):
+        lake.calendar.append(events.where(F.col("year") == year))
+        lake.prices.append(filed_late.where(F.col("year") == year))
+        totals = runs.totals_after(lake, year, totals)
+    assert_same_rows(labelled_features(totals), runs.lake_features(lake))
+
+
 def test_a_folder_that_was_loaded_emptied_and_half_written_is_redone(spark, lake, monkeypatch):
     def write_one_row_and_stop(table, rows, folders):
         table.append(rows.limit(1))
@@ -159,6 +176,13 @@ def test_files_with_any_time_unit_reach_gold_and_are_left_alone(spark, lake):
     assert [row["timestamp"] for row in early] == [datetime(1969, 12, 31, 23, 59, 59, 999000)] * 3
 
 
+def test_times_in_the_old_twelve_byte_encoding_are_not_taken_for_nanoseconds(lake):
+    bars = [candle("EURUSD", "2024-01-05")]
+    old_encoding = {"use_deprecated_int96_timestamps": True}
+    write_with_pandas(lake.prices, "pair=EURUSD/year=2024", bars, **old_encoding)
+    assert lake.prices.read().toArrow()["timestamp"].to_pylist() == [at("2024-01-05")]
+
+
 @pytest.mark.parametrize("foreign", [True, False])
 def test_a_bounded_read_finds_misfiled_rows_and_skips_other_folders(spark, lake, foreign):
     folders = {
