@@ -22,6 +22,7 @@ from ratewake.operators.alignment import (
     gold_features,
     per_currency,
 )
+from ratewake.operators.releases import significant_events
 from ratewake.operators.rows import in_order, top_per_key
 from ratewake.operators.series import with_position
 from ratewake.session import broadcast_if_small, snapshot
@@ -36,6 +37,7 @@ def latest_events(events: DataFrame, candles: DataFrame, n: int = HISTORY_ROWS)
 
     Counts per hour show how far back ``n`` rows reach, and only that stretch is joined.
     """
+    events, candles = _recent_enough(events, candles, n)
     newer = Window.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     since = (
         gold_counts(events, candles, "hour")
@@ -46,9 +48,7 @@ def latest_events(events: DataFrame, candles: DataFrame, n: int = HISTORY_ROWS)
         .select(period_start(F.min("hour"), HOUR))
         .scalar()
     )
-    recent = gold_features(
-        events.where(F.col("datetime_utc") >= since), candles.where(F.col("timestamp") >= since)
-    )
+    recent = gold_features(*_since(events, candles, since))
     order = [F.desc(name) if name == "event_time" else F.asc(name) for name in GOLD_COLUMNS]
     return (
         recent.orderBy(*order)
@@ -61,6 +61,18 @@ def latest_events(events: DataFrame, candles: DataFrame, n: int = HISTORY_ROWS)
     )
 
 
+def _recent_enough(events: DataFrame, candles: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables from the hour of the ``n``-th newest release, if that leaves ``n`` gold rows."""
+    newest = significant_events(events).orderBy(F.desc("datetime_utc")).limit(n)
+    hour = newest.agg(period_number(F.min("datetime_utc"), HOUR)).first()[0]
+    recent = _since(events, candles, period_start(F.lit(hour).cast("long"), HOUR))
+    return recent if gold_counts(*recent).first().gold_rows >= n else (events, candles)
+
+
+def _since(events: DataFrame, candles: DataFrame, time: Column) -> tuple[DataFrame, DataFrame]:
+    return events.where(F.col("datetime_utc") >= time), candles.where(F.col("timestamp") >= time)
+
+
 def surprise_versus_move(latest: DataFrame) -> DataFrame:
     """The chart points among the latest events: those with both a surprise and a move."""
     return latest.dropna(subset=_CHART_AXES).select(
