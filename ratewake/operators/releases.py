@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewake.functions.lookups import is_significant
+from ratewake.operators.crowds import find_cuts, with_part
 from ratewake.operators.rows import first_per_key
 from ratewake.schemas import FIGURES
 
@@ -25,33 +26,67 @@ def significant_events(events: DataFrame) -> DataFrame:
 def known_at_month_end(events: DataFrame) -> DataFrame:
     """The version of each release that was the latest when the release's UTC month ended.
 
-    A release that was moved to another month can have one in each. Copies are merged before the
-    window, which therefore holds one row per daily load at most.
+    A release that was moved to another month can have one in each. Only a month's last load can
+    be such a version, so the window holds one row a month however often a release was loaded.
     """
+    dated = events.withColumn("load_month", F.date_trunc("month", "loaded_at"))
+    last_loads = first_per_key(dated, ["event_id", "load_month"], [F.desc("loaded_at")])
     month_end = F.date_trunc("month", "datetime_utc") + F.make_ym_interval(months=F.lit(1))
     next_load = F.lead("loaded_at").over(Window.partitionBy("event_id").orderBy("loaded_at"))
     was_latest = (F.col("loaded_at") < month_end) & (F.coalesce(next_load, month_end) >= month_end)
-    return events.distinct().withColumn("known", was_latest).where("known").drop("known")
+    return last_loads.withColumn("known", was_latest).where("known").select(*events.columns)
 
 
 def version_history(events: DataFrame) -> DataFrame:
     """The periods over which each release's time and figures stood unchanged.
 
-    Copies are merged before the window, which therefore holds one row per daily load at most.
+    Copies are merged first. A release with very many loads is cut into parts, whose versions are
+    found apart and then numbered through.
     """
-    by_load = Window.partitionBy("event_id").orderBy("loaded_at")
+    loads = events.select("event_id", *_VERSIONED, F.col("loaded_at").alias("valid_from"))
+    cuts = find_cuts(loads, ["event_id"], "valid_from")
+    by_load = Window.partitionBy("event_id", "part").orderBy("valid_from")
     state = F.struct(*_VERSIONED)
-    return (
-        events.select("event_id", "loaded_at", *_VERSIONED)
-        .distinct()
+    versions = (
+        with_part(loads.distinct(), cuts, "valid_from", "part")
         .withColumn("changed", ~state.eqNullSafe(F.lag(state).over(by_load)))
         .where("changed")
+        .withColumn("version", F.row_number().over(by_load))
+        .withColumn("valid_to", F.lead("valid_from").over(by_load))
+    )
+    if cuts is not None:
+        versions = _across_parts(versions)
+    is_current = F.col("valid_to").isNull().alias("is_current")
+    return versions.select("event_id", "version", *_VERSIONED, "valid_from", "valid_to", is_current)
+
+
+def _across_parts(versions: DataFrame) -> DataFrame:
+    """Join the parts' histories. A part that opens as the one before it closed continues that."""
+    state, continues = F.struct(*_VERSIONED), F.col("continues")
+    in_order = Window.partitionBy("event_id").orderBy("part")
+    later = in_order.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    first_change = F.when(continues, F.col("first_end")).otherwise(F.col("first_start"))
+    seams = (
+        versions.groupBy("event_id", "part")
+        .agg(
+            F.count("*").alias("n"),
+            F.min_by(state, "version").alias("opening"),
+            F.max_by(state, "version").alias("closing"),
+            F.min("valid_from").alias("first_start"),
+            F.min("valid_to").alias("first_end"),
+        )
+        .withColumn("continues", F.col("opening").eqNullSafe(F.lag("closing").over(in_order)))
         .select(
             "event_id",
-            F.row_number().over(by_load).alias("version"),
-            *_VERSIONED,
-            F.col("loaded_at").alias("valid_from"),
-            F.lead("loaded_at").over(by_load).alias("valid_to"),
+            "part",
+            continues,
+            (F.sum(F.col("n") - continues.cast("int")).over(in_order) - F.col("n")).alias("offset"),
+            F.min(first_change).over(later).alias("next_change"),
         )
-        .withColumn("is_current", F.col("valid_to").isNull())
+    )
+    return (
+        versions.join(seams, ["event_id", "part"])
+        .where((F.col("version") > 1) | ~continues)
+        .withColumn("version", (F.col("version") + F.col("offset")).cast("int"))
+        .withColumn("valid_to", F.coalesce("valid_to", "next_change"))
     )

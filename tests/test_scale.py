@@ -151,6 +151,37 @@ def test_cutting_a_crowded_day_changes_no_result(crowded_day, final_plan, monkey
     assert_same_rows(cut, whole)
 
 
+@pytest.fixture(scope="module")
+def crowded_release(spark):
+    """Made-up loads: release 1 hourly for 3000 hours, with ever rarer changes, and ten others."""
+    return spark.range(3020).select(
+        F.when(F.col("id") < 3000, 1).otherwise(F.floor(F.col("id") / 2)).alias("event_id"),
+        F.timestamp_seconds(F.col("id") * 3600).alias("loaded_at"),
+        F.timestamp_seconds(F.floor(F.col("id") / 1000) * 3_600_000).alias("datetime_utc"),
+        F.nullif(F.floor(F.log2(F.col("id") + 1) * 3) % 3, F.lit(0)).cast("double").alias("actual"),
+        F.lit(None).cast("double").alias("forecast"),
+        F.lit(1.0).alias("previous"),
+    )
+
+
+@pytest.mark.parametrize("part_rows", [2, 100])
+def test_cutting_a_crowded_release_keeps_its_history(
+    crowded_release, final_plan, monkeypatch, part_rows
+):
+    whole = rows_of(releases.version_history(crowded_release))
+    monkeypatch.setattr(crowds, "PART_ROWS", part_rows)
+    cut = releases.version_history(crowded_release)
+    assert len(whole) > 30 and "cuts" in final_plan(cut)
+    assert_same_rows(cut, whole)
+
+
+def test_a_crowded_release_is_thinned_to_its_month_ends(crowded_release, final_plan):
+    known = releases.known_at_month_end(crowded_release).where("event_id = 1")
+    hours = known.select((F.unix_seconds("loaded_at") / 3600).alias("hour"))
+    assert sorted(row.hour for row in hours.collect()) == [24 * days - 1 for days in (31, 59, 90)]
+    assert re.search("WindowGroupLimit.*Partial", final_plan(known))
+
+
 def test_a_summary_of_few_but_wide_rows_is_not_broadcast(spark, final_plan, monkeypatch):
     monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", 1000)
     wide = spark.range(3).withColumn("values", F.sequence(F.lit(1), F.lit(500)))
