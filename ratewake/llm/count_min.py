@@ -4,64 +4,64 @@ To separate single items from repeated ones, a sketch needs more counters than t
 it cannot be broadcast. Its counters are cut into shards of fixed size instead. Every block of the
 input sketches its own items in sparse form, each shard adds up its part of all blocks' sketches,
 and every block is told which of its own counters have reached two.
+
+Blocks and shards both grow with the input, so a row for each pair of them would grow with its
+square. Many shards are therefore reached in levels: a block cuts its sketch into a few regions, a
+team of blocks pools its parts of one region and cuts that finer, and answers return the same way.
 """
 
+import math
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from ratewake.llm.batches import scramble
 
-PARTS = "block int, shard long, cells binary"
+PARTS = "block int, region long, cells binary"
 
 
 @dataclass(frozen=True)
 class CountMin:
-    """``depth`` rows of ``width`` counters that stop counting at two."""
+    """``depth`` rows of ``width`` counters that stop counting at two.
+
+    No sketch is cut into more than ``max_parts`` rows at once.
+    """
 
     width: int
     depth: int = 2
     shard_cells: int = 1 << 26
+    max_parts: int = 4096
+
+    def __post_init__(self) -> None:
+        if self.max_parts < 2:
+            raise ValueError("max_parts must be at least 2")
+
+    @property
+    def region_sizes(self) -> list[int]:
+        """The cells in a region at each level, from the coarsest down to one shard."""
+        shards = math.ceil(self.width * self.depth / self.shard_cells)
+        levels = next(levels for levels in count(1) if self.max_parts**levels >= shards)
+        fan_out = next(parts for parts in count(1) if parts**levels >= shards)
+        return [self.shard_cells * fan_out**level for level in reversed(range(levels))]
 
     def sketch(self, block: int, hashes: np.ndarray) -> pa.Table:
-        """One block's sketch, as a ``PARTS`` row per shard. A cell is listed once per count."""
-        cells = np.sort(np.concatenate([self._cells(hashes, row) for row in range(self.depth)]))
-        cells = np.delete(cells, np.flatnonzero(cells[2:] == cells[:-2]))
-        shards, offsets = np.divmod(cells, self.shard_cells)
-        firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-        packed = [_pack(offsets[start:stop]) for start, stop in pairwise([*firsts, len(cells)])]
-        return pa.table(
-            {
-                "block": np.full(len(firsts), block, np.int32),
-                "shard": shards[firsts],
-                "cells": pa.array(packed, pa.binary()),
-            }
-        )
+        """One block's sketch, as a ``PARTS`` row per region. A cell is listed once per count."""
+        cells = np.concatenate([self._cells(hashes, row) for row in range(self.depth)])
+        return _cut(block, cells, self.region_sizes[0])
 
     def merge(self, parts: DataFrame) -> DataFrame:
         """Add up all blocks' sketches, and thin each part to the cells that reach two in sum."""
-
-        def merge_shard(shard: pa.Table) -> pa.Table:
-            counters = np.zeros(self.shard_cells, np.uint8)
-            for cells in map(_unpack, shard["cells"]):
-                counters[cells] = np.minimum(counters[cells] + 1, 2)
-                counters[cells[1:][cells[1:] == cells[:-1]]] = 2
-            full = [_pack(cells[counters[cells] == 2]) for cells in map(_unpack, shard["cells"])]
-            return shard.drop_columns("cells").append_column("cells", pa.array(full, pa.binary()))
-
-        return parts.groupBy("shard").applyInArrow(merge_shard, PARTS)
+        return _merge(parts, *self.region_sizes)
 
     def may_repeat(self, hashes: np.ndarray, merged: pa.Table) -> np.ndarray:
         """The indexes of a block's hashes whose least counter is two, given its merged parts."""
-        shards = zip(merged["shard"].to_pylist(), merged["cells"], strict=True)
-        full = pa.chunked_array(
-            [shard * self.shard_cells + _unpack(cells) for shard, cells in shards], pa.int64()
-        )
+        full = _joined(merged, self.region_sizes[0])
         suspects = np.arange(len(hashes))
         for row in range(self.depth):
             reached = pc.is_in(self._cells(hashes[suspects], row), value_set=full)
@@ -73,12 +73,78 @@ class CountMin:
         return columns.astype(np.int64) + row * self.width
 
 
+def _merge(parts: DataFrame, size: int, *finer: int) -> DataFrame:
+    """Thin the parts of regions of ``size`` cells, by way of regions of the ``finer`` sizes.
+
+    A team has as many blocks as a region has subregions, so it pools about one block's cells.
+    """
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        counters = np.zeros(size, np.uint8)
+        for cells in map(_unpack, shard["cells"]):
+            counters[cells] = np.minimum(counters[cells] + 1, 2)
+            counters[cells[1:][cells[1:] == cells[:-1]]] = 2
+        full = [_pack(cells[counters[cells] == 2]) for cells in map(_unpack, shard["cells"])]
+        return _with_cells(shard, full)
+
+    if not finer:
+        return parts.groupBy("region").applyInArrow(add_up, PARTS)
+    fan_out = size // finer[0]
+
+    def teams() -> GroupedData:
+        teamed = parts.withColumn("team", F.floor(F.col("block") / fan_out).cast("int"))
+        return teamed.toDF(*teamed.columns).repartition("team", "region").groupBy("team", "region")
+
+    def pool(team: pa.Table) -> pa.Table:
+        return _cut(team["team"][0].as_py(), _joined(team, size).to_numpy(), finer[0])
+
+    def hand_back(team: pa.Table, answers: pa.Table) -> pa.Table:
+        own = _joined(answers, finer[0]).to_numpy() - team["region"][0].as_py() * size
+        reached = np.append(np.sort(own), size)
+        full = [
+            _pack(cells[reached[np.searchsorted(reached, cells)] == cells])
+            for cells in map(_unpack, team["cells"])
+        ]
+        return _with_cells(team, full)
+
+    answers = _merge(teams().applyInArrow(pool, PARTS), *finer)
+    answers = answers.withColumn("parent", F.floor(F.col("region") / fan_out))
+    return teams().cogroup(answers.groupBy("block", "parent")).applyInArrow(hand_back, PARTS)
+
+
+def _cut(block: int, cells: np.ndarray, size: int) -> pa.Table:
+    """``cells``, each at most twice, as one ``PARTS`` row per region of ``size`` cells."""
+    cells = np.sort(cells)
+    cells = np.delete(cells, np.flatnonzero(cells[2:] == cells[:-2]))
+    regions, offsets = np.divmod(cells, size)
+    firsts = np.flatnonzero(np.diff(regions, prepend=-1))
+    packed = [_pack(offsets[start:stop]) for start, stop in pairwise([*firsts, len(cells)])]
+    keys = pa.table({"block": np.full(len(firsts), block, np.int32), "region": regions[firsts]})
+    return _with_cells(keys, packed)
+
+
+def _joined(parts: pa.Table, size: int) -> pa.ChunkedArray:
+    """The cells of parts of regions of ``size`` cells, numbered as in the whole sketch."""
+    regions = zip(parts["region"].to_pylist(), parts["cells"], strict=True)
+    return pa.chunked_array([at * size + _unpack(cells) for at, cells in regions], pa.int64())
+
+
+def _with_cells(parts: pa.Table, packed: list[bytes]) -> pa.Table:
+    return parts.select(["block", "region"]).append_column("cells", pa.array(packed, pa.binary()))
+
+
 def _pack(cells: np.ndarray) -> bytes:
-    """Compress ascending cells. Their gaps are small, so the high bytes are stored together."""
-    gaps = np.diff(cells, prepend=0).astype("<u4")
-    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress ascending cells. Their gaps are small, so the high bytes are stored together.
+
+    The first byte says how many bytes a gap has.
+    """
+    gaps = np.diff(cells, prepend=0)
+    size = np.min_scalar_type(gaps.max(initial=0)).itemsize
+    planes = gaps.astype(f"<u{size}").view(np.uint8).reshape(-1, size).T
+    return bytes([size]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<u4").cumsum(dtype=np.int64)
+    content = packed.as_py()
+    planes = np.frombuffer(zstandard.decompress(content[1:]), np.uint8).reshape(content[0], -1)
+    return np.frombuffer(planes.T.tobytes(), f"<u{content[0]}").cumsum(dtype=np.int64)

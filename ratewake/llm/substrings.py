@@ -35,20 +35,23 @@ def remove_repeated_passages(
     counters_per_byte: float = 1.5,
     block_bytes: int = 4 << 20,
     shard_cells: int = CountMin.shard_cells,
+    max_parts: int = CountMin.max_parts,
 ) -> DataFrame:
     """Cut out each word inside ``window`` consecutive words that a smaller ``doc_id`` also has.
 
     Returns ``doc_id``, the remaining ``text``, ``n_words`` and ``n_removed``. Kept words keep the
     white space after them. Windows are judged on the input and compared by a 128-bit digest of
     their words. ``counters_per_byte`` of text sets the sketch's width. A task holds about
-    ``block_bytes`` of text or ``shard_cells`` counters at once. These never change the result.
+    ``block_bytes`` of text or ``shard_cells`` counters at once, and cuts a sketch into at most
+    ``max_parts`` rows. These never change the result.
 
     A null text comes back empty. Texts shorter than a window, and passages that repeat only under
     one id, are left alone, so repeated rows get equal results. A document with a null id neither
     loses words nor takes them from others. No rows give no rows.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    sketch = CountMin(width=math.ceil(text_bytes * counters_per_byte), shard_cells=shard_cells)
+    width = math.ceil(text_bytes * counters_per_byte)
+    sketch = CountMin(width, shard_cells=shard_cells, max_parts=max_parts)
     blocks = partial(_blocks, _packed(docs, math.ceil(text_bytes / block_bytes)))
 
     def sketch_block(block: pa.Table) -> pa.Table:

@@ -12,9 +12,11 @@ from tests.llm import brute_force
 from tests.llm.corpora import frame
 
 
-def test_the_merged_sketch_flags_every_repeat_and_few_others(spark):
+@pytest.mark.parametrize(("max_parts", "levels"), [(5, 1), (3, 2), (2, 3)])
+def test_the_merged_sketch_flags_every_repeat_and_few_others(spark, max_parts, levels):
     blocks = np.random.default_rng(6).integers(200_000, size=(3, 5000), dtype=np.uint64)
-    sketch = CountMin(width=150_000, shard_cells=1 << 16)
+    sketch = CountMin(width=150_000, shard_cells=1 << 16, max_parts=max_parts)
+    assert len(sketch.region_sizes) == levels
     parts = pa.concat_tables(sketch.sketch(block, hashes) for block, hashes in enumerate(blocks))
     merged = sketch.merge(spark.createDataFrame(parts)).toArrow()
     counts = Counter(blocks.ravel())
@@ -24,6 +26,21 @@ def test_the_merged_sketch_flags_every_repeat_and_few_others(spark):
         assert repeated <= flagged and len(flagged - repeated) < 0.02 * len(hashes)
 
 
+def test_a_block_sends_few_rows_to_a_sketch_as_wide_as_for_100_terabytes():
+    sketch, hashes = CountMin(width=150 * 10**12), np.arange(50_000, dtype=np.uint64)
+    parts = sketch.sketch(0, hashes[::2])
+    assert len(parts) <= sketch.max_parts and len(sketch.region_sizes) == 2
+    assert sketch.may_repeat(hashes, parts).tolist() == hashes[::2].tolist()
+
+
+def test_merging_in_levels_gives_the_same_texts_from_one_scan(spark, small_dir, capsys):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    trimmed = remove_repeated_passages(docs, block_bytes=20_000, shard_cells=1 << 16, max_parts=4)
+    assert sorted(trimmed.collect()) == sorted(remove_repeated_passages(docs).collect())
+    trimmed.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 @pytest.mark.parametrize(("counters", "block_bytes"), [(1.5, 500), (1e-9, 500), (0.2, 10**6)])
 def test_neither_a_saturated_sketch_nor_the_blocks_change_the_result(spark, counters, block_bytes):
     rng = random.Random(7)
