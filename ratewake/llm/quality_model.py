@@ -36,21 +36,42 @@ _RANKER_PENALTY = 0.003
 _PENALTY_PER_TRUSTED = 0.1
 _SCORE_BINS = 1000
 _MAX_PRIOR = 0.999
+# Added to every spread, since some features do not vary among the trusted texts.
+_MIN_SPREAD = 0.01
+_INPUT_COUNT = FEATURE_COUNT + 1
 # The constant feature is all but free.
-_RIDGE = np.diag([1e-3] + [1.0] * (FEATURE_COUNT - 1))
+_RIDGE = np.diag([1e-3] + [1.0] * (_INPUT_COUNT - 1))
+
+
+@dataclass(frozen=True)
+class TrustedProfile:
+    """The mean and spread of each text feature among the trusted documents."""
+
+    means: tuple[float, ...] = (0.0,) * FEATURE_COUNT
+    spreads: tuple[float, ...] = (1.0,) * FEATURE_COUNT
+
+    def inputs(self, features: Column) -> Column:
+        """``features``, and then the logarithm of their squared distance from the means.
+
+        Bad texts stray in many directions. The distance lets a linear model reject a rare kind,
+        of which the corpus holds too few examples to earn weights of its own.
+        """
+        offsets = F.zip_with(features, F.lit(list(self.means)), lambda own, mean: own - mean)
+        squares = F.zip_with(offsets, F.lit(list(self.spreads)), lambda by, unit: (by / unit) ** 2)
+        return F.array_append(features, F.log1p(_total(squares) / FEATURE_COUNT).cast("float"))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Logistic ``weights`` on the text features, and the estimated share of good documents."""
+    """Logistic ``weights`` on the profile's inputs, and the estimated share of good documents."""
 
+    profile: TrustedProfile
     weights: tuple[float, ...]
     prior: float
 
     def score(self, features: Column) -> Column:
         """The probability that a text with these features is good."""
-        logit = sum(weight * features[index] for index, weight in enumerate(self.weights))
-        return 1 / (1 + F.exp(-logit))
+        return _logistic(self.weights, self.profile.inputs(features))
 
 
 class _Moments(NamedTuple):
@@ -102,10 +123,12 @@ def fit_quality_model(marked: DataFrame, prior: float | None = None) -> QualityM
     if not n_trusted:
         _log.warning("no document is trusted, so all of them are taken to be good")
         logit = math.log(_MAX_PRIOR / (1 - _MAX_PRIOR))
-        return QualityModel((logit, *[0.0] * (FEATURE_COUNT - 1)), _MAX_PRIOR)
-    prior = estimate_prior(marked) if prior is None else prior
+        return QualityModel(TrustedProfile(), (logit, *[0.0] * (_INPUT_COUNT - 1)), _MAX_PRIOR)
+    profile = _profile(marked.where("trusted"))
+    inputs = snapshot(marked.select("trusted", profile.inputs(F.col("features")).alias("features")))
+    prior = estimate_prior(inputs) if prior is None else prior
     risk = partial(_non_negative_risk, prior, _RIDGE * _PENALTY_PER_TRUSTED / n_trusted)
-    return QualityModel(_minimize(marked, risk), prior)
+    return QualityModel(profile, _minimize(inputs, risk), prior)
 
 
 def estimate_prior(marked: DataFrame) -> float:
@@ -115,9 +138,9 @@ def estimate_prior(marked: DataFrame) -> float:
     do not reach, the corpus's share divided by the trusted share is the prior; lower cuts give
     more. The cut with the least upper confidence bound is used.
     """
-    ranker = QualityModel(_minimize(marked, _ranking_risk), 0.5)
+    likeness = _logistic(_minimize(marked, _ranking_risk), F.col("features"))
     bins = (
-        marked.groupBy(F.floor(ranker.score(F.col("features")) * _SCORE_BINS).alias("bin"))
+        marked.groupBy(F.floor(likeness * _SCORE_BINS).alias("bin"))
         .agg(F.count_if("trusted").alias("trusted"), F.count("*").alias("all"))
         .toArrow()
         .sort_by([("bin", "descending")])
@@ -130,6 +153,21 @@ def estimate_prior(marked: DataFrame) -> float:
     return min(float(share[best] / recall[best]), _MAX_PRIOR)
 
 
+def _profile(trusted: DataFrame) -> TrustedProfile:
+    summary = Summarizer.metrics("mean", "std").summary(array_to_vector("features"))
+    means, spreads = (vector.toArray() for vector in trusted.agg(summary).first()[0])
+    return TrustedProfile(tuple(means.tolist()), tuple((spreads + _MIN_SPREAD).tolist()))
+
+
+def _logistic(weights: tuple[float, ...], inputs: Column) -> Column:
+    terms = F.zip_with(inputs, F.lit(list(weights)), lambda value, weight: value * weight)
+    return 1 / (1 + F.exp(-_total(terms)))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def _ranking_risk(weights: np.ndarray, good: _Moments, mixed: _Moments) -> tuple[float, np.ndarray]:
     """The balanced logistic loss of trusted against all documents, and its Newton step."""
     ridge = _RIDGE * _RANKER_PENALTY
@@ -163,7 +201,7 @@ def _non_negative_risk(
 
 def _minimize(marked: DataFrame, risk: Callable) -> tuple[float, ...]:
     """Newton's method from zero, halving any step that does not lower the risk."""
-    weights, step, least = np.zeros(FEATURE_COUNT), np.zeros(FEATURE_COUNT), np.inf
+    weights, step, least = np.zeros(_INPUT_COUNT), np.zeros(_INPUT_COUNT), np.inf
     for _ in range(MAX_NEWTON_STEPS):
         trial = weights + step
         value, onward = risk(trial, *_moments(marked, trial))
@@ -187,14 +225,14 @@ def _moments(marked: DataFrame, weights: np.ndarray) -> tuple[_Moments, _Moments
         return np.r_[len(x), losses.sum(), scores @ x, x.sum(axis=0), hessian.ravel()]
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.tile(sums(np.empty((0, FEATURE_COUNT))), 2)
+        totals = np.tile(sums(np.empty((0, _INPUT_COUNT))), 2)
         for batch in batches:
-            x = batch["features"].flatten().to_numpy().reshape(-1, FEATURE_COUNT).astype(float)
+            x = batch["features"].flatten().to_numpy().reshape(-1, _INPUT_COUNT).astype(float)
             totals += np.r_[sums(x[batch["trusted"].to_numpy(zero_copy_only=False)]), sums(x)]
         yield pa.record_batch({"totals": [totals]})
 
     def averaged(totals: np.ndarray) -> _Moments:
-        gradient, mean, *hessian = totals[2:].reshape(-1, FEATURE_COUNT) / totals[0]
+        gradient, mean, *hessian = totals[2:].reshape(-1, _INPUT_COUNT) / totals[0]
         return _Moments(totals[1] / totals[0], gradient, np.array(hessian), mean)
 
     partials = marked.select("trusted", "features").mapInArrow(add_up, "totals array<double>")

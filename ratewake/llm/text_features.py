@@ -1,5 +1,6 @@
 """Language-neutral measurements of a whole text, as inputs for classifiers."""
 
+import operator
 import string
 from collections import Counter
 
@@ -44,8 +45,9 @@ def text_features(text: bytes) -> np.ndarray:
         sum(map(bytes.isalpha, words)) / n_words,
         (len(words) - len(frequencies)) / n_words,
         max(frequencies.values(), default=0) / n_words,
+        sum(map(operator.eq, words, words[1:])) / n_words,
         (max(len(words) - 2, 0) - distinct_triples) / n_words,
-        (len(lines) - len(set(lines))) / max(len(lines), 1),
+        (sum(map(len, lines)) - sum(map(len, set(lines)))) / max(len(text), 1),
         *(limit / (len(words) + limit) for limit in _SHORT_TEXT_WORDS),
     ]
     return np.sqrt(shares, dtype=np.float32)

@@ -47,6 +47,12 @@ def test_the_prior_and_what_is_good_are_learnt_from_the_trusted(spark, shouting_
     assert marked.where((model.score(F.col("features")) >= 0.5) != good).isEmpty()
 
 
+def test_few_trusted_documents_suffice(spark, small_dir):
+    scored = {row.doc_id: row.predicted for row in quality_classifier(spark, small_dir).collect()}
+    labels = corpora.read(small_dir, "labels")
+    assert sum(scored[row["doc_id"]] == row["quality"] for row in labels) >= 0.97 * len(labels)
+
+
 def test_without_trusted_documents_none_is_rejected(spark):
     docs = corpora.frame(spark, ["some words", "", None])
     scores = [row.score for row in score_quality(docs, docs.limit(0)).collect()]
