@@ -31,6 +31,8 @@ _log = logging.getLogger(__name__)
 
 MAX_NEWTON_STEPS = 30
 TOLERANCE = 1e-4
+# About 60 MB of measurements, which stand for some gigabytes of text.
+ROWS_PER_TASK = 500_000
 
 _RANKER_PENALTY = 0.003
 _PENALTY_PER_TRUSTED = 0.1
@@ -118,14 +120,19 @@ def fit_quality_model(marked: DataFrame, prior: float | None = None) -> QualityM
     """Fit on stored ``features``, of which the ``trusted`` are good and all are unlabelled.
 
     ``prior`` is the share of good documents. It is estimated unless given.
+
+    Measurements are far smaller than their texts, so their partitions are merged first, without a
+    shuffle. Every step then starts fewer tasks and has fewer partial sums to add up.
     """
-    n_trusted = marked.where("trusted").count()
+    n_rows, n_trusted = marked.agg(F.count("*"), F.count_if("trusted")).first()
     if not n_trusted:
         _log.warning("no document is trusted, so all of them are taken to be good")
         logit = math.log(_MAX_PRIOR / (1 - _MAX_PRIOR))
         return QualityModel(TrustedProfile(), (logit, *[0.0] * (_INPUT_COUNT - 1)), _MAX_PRIOR)
     profile = _profile(marked.where("trusted"))
-    inputs = snapshot(marked.select("trusted", profile.inputs(F.col("features")).alias("features")))
+    cores = marked.sparkSession.sparkContext.defaultParallelism
+    merged = marked.coalesce(max(math.ceil(n_rows / ROWS_PER_TASK), cores))
+    inputs = snapshot(merged.select("trusted", profile.inputs(F.col("features")).alias("features")))
     prior = estimate_prior(inputs) if prior is None else prior
     risk = partial(_non_negative_risk, prior, _RIDGE * _PENALTY_PER_TRUSTED / n_trusted)
     return QualityModel(profile, _minimize(inputs, risk), prior)

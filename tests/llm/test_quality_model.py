@@ -47,6 +47,22 @@ def test_the_prior_and_what_is_good_are_learnt_from_the_trusted(spark, shouting_
     assert marked.where((model.score(F.col("features")) >= 0.5) != good).isEmpty()
 
 
+def test_many_small_partitions_change_neither_the_model_nor_a_steps_tasks(spark):
+    measured = measure_features(corpora.frame(spark, [corpora.prose(n, 60) for n in range(200)]))
+    marked = snapshot(measured.withColumn("trusted", F.col("doc_id") % 2 == 0))
+    expected = fit_quality_model(marked, prior=0.9)
+
+    context = spark.sparkContext
+    scattered = snapshot(marked.repartition(5 * context.defaultParallelism))
+    model = fit_quality_model(scattered, prior=0.9)
+    assert model.weights == pytest.approx(expected.weights, abs=1e-3)
+
+    tracker = context.statusTracker()
+    last_step = tracker.getJobInfo(max(tracker.getJobIdsForGroup()))
+    tasks = [tracker.getStageInfo(stage).numTasks for stage in last_step.stageIds]
+    assert max(tasks) <= context.defaultParallelism
+
+
 def test_few_trusted_documents_suffice(spark, small_dir):
     scored = {row.doc_id: row.predicted for row in quality_classifier(spark, small_dir).collect()}
     labels = corpora.read(small_dir, "labels")
