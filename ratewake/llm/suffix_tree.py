@@ -1,86 +1,84 @@
 """A word-level language model with variable memory: the probabilistic suffix tree.
 
-As in Ron, Singer and Tishby (1996), a context is a candidate if it makes up at least a fixed share
-of the training tokens, and it becomes a state if its next-word distribution diverges from that of
-its longest proper suffix. A word is predicted by the longest state that ends just before it.
+After Ron, Singer and Tishby (1996), a context is a candidate if it occurs a fixed number of times,
+and it becomes a state if its next-word distribution diverges from that of its longest proper
+suffix. A word is predicted by the longest state that ends just before it.
 
-The share proves a size bound: there are at most ``1 / min_share`` frequent runs of each length, so
-the states travel with the tasks. The root's distribution covers the whole vocabulary, grows with
-the corpus and stays a table. Only rare words are joined to it, so that join has no hot keys.
+The vocabulary and the states grow with the corpus, so they are tables. A text's log probability is
+a sum with one term for each word and each run of words in it. The most frequent ones travel with
+the tasks and all others are joined, which keeps the hot keys out of the joins.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewake.llm.batches import LOWER_CASE, Words, map_pieces
+from ratewake.llm.batches import Words, map_pieces
 from ratewake.llm.documents import whole_text
-from ratewake.session import snapshot
+from ratewake.llm.run_counts import KeyFilter, count_longer_runs, keyed_words, run_keys, tokenize
+from ratewake.session import cached, snapshot
 
 PSEUDO_COUNT = 0.5
 MAX_CONTEXT_WORD_BYTES = 256
+# Of each length. This decides where a run is looked up, and changes no score.
+MAX_SHIPPED_RUNS = 1_000_000
 
-# Words are lower-cased, so none can equal this token.
-_END_OF_TEXT = b" END"
 _SCORED = (
-    "doc_id long, n_tokens long, root_score double, context_gain double, rare_words array<string>"
+    "doc_id long, n_tokens long, root_score double, context_gain double, "
+    "rare_words array<string>, rare_runs array<long>"
 )
 
 
-def tokenize(texts: pa.Array) -> Words:
-    """Each text's words, with A to Z lower-cased, and then one end token."""
-    return Words(texts, LOWER_CASE, _END_OF_TEXT)
-
-
 @dataclass(frozen=True)
 class Level:
-    """The contexts of one length, and the frequent runs that extend them by a word.
+    """The shipped contexts of one length, and the sorted ``keys`` of shipped runs a word longer.
 
-    A run's key joins the numbers of the two runs one word shorter that it starts and ends with:
-    its context, and the same prediction under the context's suffix. ``probabilities`` has each
-    run's last word given its context. Any other word has the probability that the suffix gives it,
-    times the context's ``backoffs`` entry. A context that is not ``retained`` acts as its suffix.
+    After a context, a word has the probability that the context's suffix gives it, times the
+    context's ``backoffs`` entry, times the ``lifts`` entry of the run that the two make, if that is
+    frequent. Both are 1 for a context that is not ``retained``, so it acts as its suffix.
     """
 
     keys: np.ndarray
-    probabilities: np.ndarray
+    lifts: np.ndarray
     backoffs: np.ndarray
     retained: np.ndarray
 
 
 @dataclass(frozen=True)
 class Tree:
-    """The frequent words, their probabilities at the root, and the levels of contexts."""
+    """What travels with the tasks: keys of words, their probabilities at the root, and levels."""
 
-    words: pa.Array
+    words: pd.Index
     probabilities: np.ndarray
     levels: tuple[Level, ...] = ()
 
-    def runs(self, tokens: Words) -> Iterator[np.ndarray]:
-        """For lengths 1, 2, ...: the number of the frequent run that ends at each token, or -1."""
-        numbers = _numbers(tokens.values, self.words)
-        yield numbers
-        for level in self.levels:
-            numbers = _numbers(_longer_keys(numbers, tokens), pa.array(level.keys))
-            yield numbers
+    def runs(self, tokens: Words) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """For lengths 1, 2, ...: the key of the run ending at each token, and its number or -1."""
+        keys = list(islice(run_keys(tokens), len(self.levels) + 1))
+        longer = map(_numbers, keys[1:], (level.keys for level in self.levels))
+        return keys, [self.words.get_indexer(keys[0]), *longer]
 
-    def predict(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def predict(
+        self, tokens: Words, numbers: list[np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which tokens are rare, and each one's probability at the root and at its longest state.
 
-        Both probabilities of a rare word lack one factor, its true probability at the root.
+        The factors of words and runs that are not shipped are left out. ``numbers`` spares the
+        look-ups for a caller who has the result of ``runs``.
         """
-        runs = list(self.runs(tokens))
+        runs = numbers or self.runs(tokens)[1]
         at_root = at_state = _at(self.probabilities, runs[0])
         for level, shorter, longer in zip(self.levels, runs, runs[1:], strict=False):
-            backed_off = at_state * _at(level.backoffs, _before(shorter, tokens))
-            at_state = np.where(longer >= 0, _at(level.probabilities, longer), backed_off)
+            backed_off = at_state * _at(level.backoffs, np.roll(shorter, 1))
+            at_state = backed_off * _at(level.lifts, longer)
         return np.flatnonzero(runs[0] < 0), at_root, at_state
 
 
@@ -89,12 +87,17 @@ class SuffixTreeModel:
     """A fitted tree, with the ``vocabulary`` table of every training ``word`` and its count ``n``.
 
     ``root_total`` is the sum of the smoothed counts, including that of one unknown word.
+    ``rare_runs`` has the ``key`` of every run that changes a score and is not shipped in ``tree``,
+    with the ``gain`` in log10 probability from each occurrence: one row for its lift, and one for
+    its backoff if it is a state. ``rare_filter`` holds those keys.
     """
 
     tree: Tree
     vocabulary: DataFrame
     train_tokens: int
     root_total: float
+    rare_runs: DataFrame
+    rare_filter: KeyFilter
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each text's log10 probability, as ``score``, and under the root alone, as ``base_score``.
@@ -103,10 +106,12 @@ class SuffixTreeModel:
         or empty text is the end token alone. Rows are scored one by one, whether their ids are
         null or repeated. No rows give no rows.
         """
+        shipped = docs.sparkSession.sparkContext.broadcast((self.tree, self.rare_filter))
         # Row numbers are stored before they are used, so a retried task cannot change them.
         scored = snapshot(
-            _score_frequent(docs, self.tree).withColumn("row", F.monotonically_increasing_id())
+            _score_shipped(docs, shipped).withColumn("row", F.monotonically_increasing_id())
         )
+        shipped.destroy()
         known_rare = (
             scored.select("row", F.explode("rare_words").alias("word"))
             .join(self.vocabulary, "word")
@@ -116,18 +121,25 @@ class SuffixTreeModel:
                 F.sum(F.log10(F.col("n") / PSEUDO_COUNT + 1)).alias("above_unknown"),
             )
         )
+        rare_gains = (
+            scored.select("row", F.explode("rare_runs").alias("key"))
+            .join(self.rare_runs, "key")
+            .groupBy("row")
+            .agg(F.sum("gain").alias("rare_gain"))
+        )
         n_rare = F.col("n_rare")
         as_unknown = n_rare * math.log10(PSEUDO_COUNT / self.root_total)
         base_score = F.col("root_score") + as_unknown + F.zeroifnull("above_unknown")
         return (
             scored.withColumn("n_rare", F.size("rare_words"))
             .join(known_rare, "row", "left")
+            .join(rare_gains, "row", "left")
             .select(
                 "doc_id",
                 "n_tokens",
                 (F.col("n_tokens") - n_rare + F.zeroifnull("found")).alias("n_known"),
                 base_score.alias("base_score"),
-                (base_score + F.col("context_gain")).alias("score"),
+                (base_score + F.col("context_gain") + F.zeroifnull("rare_gain")).alias("score"),
             )
         )
 
@@ -135,15 +147,14 @@ class SuffixTreeModel:
 def fit_suffix_tree(
     docs: DataFrame,
     max_context: int = 3,
-    min_share: float = 1e-6,
     min_count: int = 5,
     min_divergence: float = 2.0,
     smoothing: float = 20.0,
 ) -> SuffixTreeModel:
     """Learn from all tokens of every text.
 
-    Runs of words are counted exactly, one length per pass. A run is frequent if it occurs
-    ``min_count`` times and makes up ``min_share`` of the tokens. A context of up to
+    Runs of words are counted in full, one length per pass. A run is frequent if it occurs
+    ``min_count`` times, whatever the size of the corpus. A frequent context of up to
     ``max_context`` words is retained if its count times the Kullback-Leibler divergence from its
     suffix exceeds ``min_divergence`` nats for each probability that it adds to the model, plus the
     logarithm of the number of contexts tested, which guards against chance findings.
@@ -156,72 +167,136 @@ def fit_suffix_tree(
     vocabulary = snapshot(_summed(map_pieces(texts, _count_words, "word string, n long"), "word"))
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
     root_total = n_tokens + PSEUDO_COUNT * (n_distinct + 1)
-    is_frequent = F.col("n") >= max(min_count, math.ceil(min_share * n_tokens))
 
     is_short = F.octet_length("word") <= MAX_CONTEXT_WORD_BYTES
-    runs = vocabulary.where(is_frequent & is_short).toArrow().sort_by("word")
-    counts = runs["n"].to_numpy()
-    frequencies, probabilities = counts / max(n_tokens, 1), (counts + PSEUDO_COUNT) / root_total
-    tree = Tree(runs["word"].combine_chunks(), probabilities)
-    while len(counts) and len(tree.levels) < max_context:
-        runs = _count_longer_runs(texts, tree).where(is_frequent).toArrow().sort_by("key")
-        keys, context_counts, counts = runs["key"].to_numpy(), counts, runs["n"].to_numpy()
-        context, shorter = np.divmod(keys, 1 << 32)
-        add_up = partial(np.bincount, context, minlength=len(context_counts))
-
-        observed, expected = counts / context_counts[context], frequencies[shorter]
-        evidence = context_counts * _divergence(observed, expected, add_up)
-        retained = evidence > min_divergence * add_up() + math.log(len(context_counts))
-        frequencies = np.where(retained[context], observed, expected)
-
-        inherited = probabilities[shorter]
-        smoothed = (counts + smoothing * inherited) / (context_counts[context] + smoothing)
-        probabilities = np.where(retained[context], smoothed, inherited)
-        backoffs = _rest(add_up(probabilities)) / _rest(add_up(inherited))
-        tree = replace(tree, levels=(*tree.levels, Level(keys, probabilities, backoffs, retained)))
-    return SuffixTreeModel(tree, vocabulary, n_tokens, root_total)
-
-
-def _divergence(observed: np.ndarray, expected: np.ndarray, add_up: Callable) -> np.ndarray:
-    """Each context's divergence in nats, over its frequent next words and all others as one."""
-    observed_rest, expected_rest = _rest(add_up(observed)), _rest(add_up(expected))
-    of_frequent = add_up(observed * np.log(observed / expected))
-    return of_frequent + observed_rest * np.log(observed_rest / expected_rest)
-
-
-def _rest(mass: np.ndarray) -> np.ndarray:
+    at_root = {
+        "frequency": F.col("n") / max(n_tokens, 1),
+        "probability": (F.col("n") + PSEUDO_COUNT) / root_total,
+    }
+    frequent_words = vocabulary.where((F.col("n") >= min_count) & is_short)
+    runs = snapshot(keyed_words(frequent_words).withColumns(at_root))
+    n_runs, is_shipped = _measure(runs)
+    keys, probabilities = _collect(runs.where(is_shipped), "probability")
+    # Frequent words get small numbers, which shuffle in fewer bytes.
+    order = np.argsort(-probabilities)
+    keys, probabilities = keys[order], probabilities[order]
+
+    words, levels = pd.Index(keys), []
+    factors = [runs.select("key", F.lit(1.0).alias("factor")).limit(0)]
+    while n_runs and len(levels) < max_context:
+        length, frequent = len(levels) + 1, KeyFilter.of(runs)
+        counted = count_longer_runs(texts, n_tokens, length, frequent, words, min_count)
+        states, runs = _fit_level(counted, runs, n_runs, min_divergence, smoothing)
+
+        retained, backoffs = _collect(states.where(is_shipped), "backoff")
+        factors.append(states.where(~is_shipped).select("key", "backoff"))
+        numbers = _numbers(keys, retained)
+
+        n_runs, is_shipped = _measure(runs)
+        keys, lifts = _collect(runs.where(is_shipped), "lift")
+        factors.append(runs.where(~is_shipped & (F.col("lift") != 1)).select("key", "lift"))
+        levels.append(Level(keys, lifts, _at(backoffs, numbers), numbers >= 0))
+
+    # A state is always followed by a token, so its backoff is due wherever the state occurs.
+    rare = reduce(lambda a, b: a.union(b), factors).select("key", F.log10("factor").alias("gain"))
+    rare = snapshot(rare)
+    tree = Tree(words, probabilities, tuple(levels))
+    return SuffixTreeModel(tree, vocabulary, n_tokens, root_total, rare, KeyFilter.of(rare))
+
+
+def _fit_level(
+    counted: DataFrame, shorter: DataFrame, n_tested: int, min_divergence: float, smoothing: float
+) -> tuple[DataFrame, DataFrame]:
+    """The states among the ``shorter`` runs, and the estimates for the ``counted`` ones.
+
+    These are the ``frequency``, smoothed ``probability`` and ``lift`` of each run's last word.
+    """
+    n, context_n, inherited = F.col("n"), F.col("context_n"), F.col("inherited")
+    smoothed = (n + smoothing * inherited) / (context_n + smoothing)
+    suffixes = shorter.select("key", "frequency", "probability")
+    with cached(counted.join(suffixes.toDF("suffix", "expected", "inherited"), "suffix")) as runs:
+        states = snapshot(_states(runs, shorter, n_tested, min_divergence, smoothing))
+        contexts = states.toDF("context", "context_n", "backoff")
+        fitted = runs.join(contexts, "context", "left").select(
+            "key",
+            "n",
+            F.coalesce(n / context_n, "expected").alias("frequency"),
+            F.coalesce(smoothed, inherited).alias("probability"),
+            F.coalesce(smoothed / inherited / F.col("backoff"), F.lit(1.0)).alias("lift"),
+        )
+        return states, snapshot(fitted)
+
+
+def _states(
+    runs: DataFrame, contexts: DataFrame, n_tested: int, min_divergence: float, smoothing: float
+) -> DataFrame:
+    """The ``key``, count ``n`` and ``backoff`` of each context that diverges from its suffix.
+
+    The divergence is taken over the context's frequent next words, and all others as one.
+    """
+    n, seen, inherited = F.col("n"), F.col("seen"), F.col("inherited")
+    sums = runs.groupBy(F.col("context").alias("key")).agg(
+        F.count("*").alias("n_next"),
+        F.sum(n).alias("seen"),
+        F.sum(n * F.log(n / F.col("expected"))).alias("log_ratios"),
+        F.sum("expected").alias("expected"),
+        F.sum(inherited).alias("inherited"),
+    )
+    of_frequent = F.col("log_ratios") - seen * F.log(n)
+    of_others = (n - seen) * F.log(_rest(seen / n) / _rest(F.col("expected")))
+    backoff = _rest((seen + smoothing * inherited) / (n + smoothing)) / _rest(inherited)
+    return (
+        sums.join(contexts.select("key", "n"), "key")
+        .where(of_frequent + of_others > min_divergence * F.col("n_next") + math.log(n_tested))
+        .select("key", "n", backoff.alias("backoff"))
+    )
+
+
+def _rest(mass: Column) -> Column:
     """The probability left for other words, which floating-point error must not make zero."""
-    return np.maximum(1 - mass, np.finfo(float).eps)
+    return F.greatest(1 - mass, F.lit(math.ulp(1.0)))
 
 
-def _count_words(piece: pa.RecordBatch) -> dict:
-    counted = tokenize(piece["text"]).values.value_counts()
-    return {"word": counted.field("values"), "n": counted.field("counts")}
+def _measure(runs: DataFrame) -> tuple[int, Column]:
+    """The number of runs, and a test of ``n`` that at most ``MAX_SHIPPED_RUNS`` of them pass."""
+    sizes = runs.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    counts = sizes["count"].to_numpy()
+    left_out = sizes["n"].to_numpy()[np.cumsum(counts) > MAX_SHIPPED_RUNS]
+    return int(counts.sum()), F.col("n") > int(left_out.max(initial=0))
 
 
-def _count_longer_runs(texts: DataFrame, tree: Tree) -> DataFrame:
-    """Count the runs one word longer than the tree's that start and end with a frequent one."""
+def _collect(runs: DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and their values of ``column``."""
+    table = runs.select("key", column).toArrow()
+    keys, values = table["key"].to_numpy(), table[column].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], values[order]
 
-    def count(piece: pa.RecordBatch) -> dict:
-        tokens = tokenize(piece["text"])
-        *_, longest = tree.runs(tokens)
-        keys = _longer_keys(longest, tokens)
-        keys, counts = np.unique(keys[keys >= 0], return_counts=True)
-        return {"key": keys, "n": counts}
 
-    return _summed(map_pieces(texts, count, "key long, n long"), "key")
+def _count_words(piece: pa.RecordBatch) -> dict:
+    counted = tokenize(piece["text"]).values.value_counts()
+    return {"word": counted.field("values"), "n": counted.field("counts")}
 
 
-def _score_frequent(docs: DataFrame, tree: Tree) -> DataFrame:
+def _score_shipped(docs: DataFrame, shipped: Broadcast[tuple[Tree, KeyFilter]]) -> DataFrame:
     def score(piece: pa.RecordBatch) -> dict:
+        tree, rare_filter = shipped.value
         tokens = tokenize(piece["text"])
-        rare, at_root, at_state = tree.predict(tokens)
+        keys, numbers = tree.runs(tokens)
+        rare, at_root, at_state = tree.predict(tokens, numbers)
+        to_join = [
+            np.flatnonzero((at < 0) & rare_filter.may_hold(own))
+            for own, at in zip(keys, numbers, strict=True)
+        ]
+        rare_runs = np.concatenate([own[at] for own, at in zip(keys, to_join, strict=True)])
+        ends = np.concatenate(to_join)
         return {
             "doc_id": piece["doc_id"],
             "n_tokens": tokens.counts,
             "root_score": tokens.sums(np.log10(at_root)),
             "context_gain": tokens.sums(np.log10(at_state / at_root)),
             "rare_words": tokens.per_text(tokens.values.take(rare), rare),
+            "rare_runs": tokens.per_text(pa.array(rare_runs[np.argsort(ends)]), np.sort(ends)),
         }
 
     return map_pieces(docs.select("doc_id", whole_text().alias("text")), score, _SCORED)
@@ -231,22 +306,18 @@ def _summed(counts: DataFrame, key: str) -> DataFrame:
     return counts.groupBy(key).agg(F.sum("n").alias("n"))
 
 
-def _numbers(values: pa.Array | np.ndarray, known: pa.Array) -> np.ndarray:
-    return pc.index_in(values, value_set=known).fill_null(-1).to_numpy().astype(np.int64)
+def _numbers(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each key's position among the sorted ``known`` ones, or -1. Searching in order is faster."""
+    numbers = np.full(len(keys), -1, np.int32)
+    if len(known):
+        order = np.argsort(keys)
+        ascending = keys[order]
+        at = np.searchsorted(known[:-1], ascending)
+        found = known[at] == ascending
+        numbers[order[found]] = at[found]
+    return numbers
 
 
 def _at(factors: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """``factors[numbers]``, with 1 for the number -1."""
     return np.append(factors, 1.0)[numbers]
-
-
-def _before(numbers: np.ndarray, tokens: Words) -> np.ndarray:
-    """The number at each token's predecessor, or -1 at the start of a text."""
-    shifted = np.roll(numbers, 1)
-    shifted[tokens.bounds[:-1]] = -1
-    return shifted
-
-
-def _longer_keys(numbers: np.ndarray, tokens: Words) -> np.ndarray:
-    """The key of the run one word longer at each token; negative if either part is not frequent."""
-    return _before(numbers, tokens) << 32 | numbers

@@ -1,9 +1,12 @@
 import math
 import random
+from collections import Counter, defaultdict
+from functools import cache
 
 import pyarrow as pa
 import pytest
 
+from ratewake.llm import run_counts, suffix_tree
 from ratewake.llm.queries import language_model_scores
 from ratewake.llm.suffix_tree import fit_suffix_tree, tokenize
 from tests.llm.corpora import frame
@@ -51,3 +54,62 @@ def test_held_out_text_is_likelier_than_under_word_counts_alone(spark, sample_di
 
 def test_without_training_text_every_token_is_the_one_unknown_word(spark):
     assert scores(spark, fit_suffix_tree(frame(spark, [])), ["any words", None]) == [0, 0]
+
+
+def test_a_context_seen_five_times_predicts_among_millions_of_tokens(spark):
+    filler = spark.range(600).selectExpr("repeat('a ', 10000) AS text")
+    phrases = frame(spark, ["cup of tea", "lot of fun"] * 5).select("text")
+    model = fit_suffix_tree(filler.union(phrases))
+    in_order, reordered = scores(spark, model, ["cup of tea", "tea of cup"])
+    assert model.train_tokens > 6_000_000
+    assert in_order > reordered + 3
+
+
+def plain_scores(training, texts):
+    """The default model's scores, worked out word by word."""
+    counts, following = Counter(), defaultdict(dict)
+    for own in ((*text.split(), "END") for text in training):
+        counts.update(own[i : i + k] for k in range(1, 5) for i in range(len(own) - k + 1))
+    singles = [n for run, n in counts.items() if len(run) == 1]
+    tested = Counter(len(run) for run, n in counts.items() if n >= 5)
+    for run, n in counts.items():
+        if n >= 5:
+            following[run[:-1]][run[-1]] = n
+
+    @cache
+    def estimate(context, word):
+        if not context:
+            n, total = counts[(word,)], sum(singles)
+            return n / total, (n + 0.5) / (total + 0.5 * (len(singles) + 1))
+        total, seen = counts[context], following[context]
+        frequency, probability = estimate(context[1:], word)
+        if not seen:
+            return frequency, probability
+        expected, inherited = zip(*(estimate(context[1:], other) for other in seen))
+        rest = total - sum(seen.values())
+        cells = [*zip(seen.values(), expected), (rest, 1 - sum(expected))]
+        evidence = sum(n * math.log(n / total / share) for n, share in cells if n)
+        if evidence <= 2 * len(seen) + math.log(tested[len(context)]):
+            return frequency, probability
+        if word in seen:
+            return seen[word] / total, (seen[word] + 20 * probability) / (total + 20)
+        return None, probability * (rest / (1 - sum(inherited)) + 20) / (total + 20)
+
+    return [
+        sum(math.log10(estimate(own[max(i - 3, 0) : i], word)[1]) for i, word in enumerate(own))
+        for own in ((*text.split(), "END") for text in texts)
+    ]
+
+
+@pytest.mark.parametrize(("shipped", "slots"), [(0, 1), (12, 1024), (1_000_000, 1024)])
+def test_every_state_counts_however_few_are_shipped(spark, monkeypatch, shipped, slots):
+    monkeypatch.setattr(suffix_tree, "MAX_SHIPPED_RUNS", shipped)
+    monkeypatch.setattr(run_counts, "FILTER_SLOTS", slots)
+    monkeypatch.setattr(run_counts, "BUCKET_TOKENS", 1000)
+    rng = random.Random(5)
+    phrases = ["cup of tea", "lot of fun", "x in the y", "z in the w"] * 5 + [*"abcdefghijklmnop"]
+    texts = [" ".join(rng.choices(phrases, k=rng.randint(0, 20))) for _ in range(300)]
+    training, texts = [*texts[:240], "rare"], [*texts, "rare of tea", "cup of unseen"]
+    model = fit_suffix_tree(frame(spark, training))
+    assert all(len(level.keys) <= shipped for level in model.tree.levels)
+    assert scores(spark, model, texts) == pytest.approx(plain_scores(training, texts), abs=1e-9)
