@@ -6,7 +6,8 @@ suffix. A word is predicted by the longest state that ends just before it.
 
 The vocabulary and the states grow with the corpus, so they are tables. A text's log probability is
 a sum with one term for each word and each run of words in it. The most frequent ones travel with
-the tasks and all others are joined, which keeps the hot keys out of the joins.
+the tasks and all others are joined, which keeps the hot keys out of the joins. Words and runs are
+keyed by 64-bit digests, so a word of any length takes the same room in the tree.
 """
 
 import math
@@ -27,7 +28,6 @@ from ratewake.llm.run_counts import KeyFilter, count_longer_runs, keyed_words, r
 from ratewake.session import cached, snapshot
 
 PSEUDO_COUNT = 0.5
-MAX_CONTEXT_WORD_BYTES = 256
 # Of each length. This decides where a run is looked up, and changes no score.
 MAX_SHIPPED_RUNS = 1_000_000
 
@@ -168,12 +168,11 @@ def fit_suffix_tree(
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
     root_total = n_tokens + PSEUDO_COUNT * (n_distinct + 1)
 
-    is_short = F.octet_length("word") <= MAX_CONTEXT_WORD_BYTES
     at_root = {
         "frequency": F.col("n") / max(n_tokens, 1),
         "probability": (F.col("n") + PSEUDO_COUNT) / root_total,
     }
-    frequent_words = vocabulary.where((F.col("n") >= min_count) & is_short)
+    frequent_words = vocabulary.where(F.col("n") >= min_count)
     runs = snapshot(keyed_words(frequent_words).withColumns(at_root))
     n_runs, is_shipped = _measure(runs)
     keys, probabilities = _collect(runs.where(is_shipped), "probability")

@@ -113,3 +113,13 @@ def test_every_state_counts_however_few_are_shipped(spark, monkeypatch, shipped,
     model = fit_suffix_tree(frame(spark, training))
     assert all(len(level.keys) <= shipped for level in model.tree.levels)
     assert scores(spark, model, texts) == pytest.approx(plain_scores(training, texts), abs=1e-9)
+
+
+def test_long_words_are_contexts_and_next_words_like_any_other(spark):
+    # Addresses made up for the test, which differ only in their last byte.
+    first, second = (f"https://example.test/{'x' * 1000}{n}" for n in (1, 2))
+    training = [f"see {first} tea", f"open {second} fun"] * 20
+    texts = [f"see {first} tea", f"see {first} fun", f"see {second} fun"]
+    found = scores(spark, fit_suffix_tree(frame(spark, training)), texts)
+    assert found[0] > max(found[1:]) + 0.5
+    assert found == pytest.approx(plain_scores(training, texts), abs=1e-9)
