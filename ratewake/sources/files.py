@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from ratewake import schemas
 from ratewake.settings import HOURLY
-from ratewake.sources import storage
-from ratewake.sources.folders import no_rows
-
-_WHOLE_FILE = schemas.schema_of(id=schemas.LONG, modified_at=schemas.INSTANT, value=schemas.TEXT)
+from ratewake.sources.whole_files import read_whole
 
 
 def read_document_files(spark: SparkSession, root: str, feed_id: int = 0) -> DataFrame:
     """One feed's calendar documents under ``root/year=Y/month=MM``, one document per file."""
     return (
-        _read_whole(spark, root, schemas.CALENDAR_FOLDER, "*")
+        read_whole(spark, root, schemas.CALENDAR_FOLDER, "*")
         .withColumnsRenamed({"id": "payload_id", "modified_at": "fetched_at", "value": "payload"})
         .withColumn("feed_id", F.lit(feed_id).cast("long"))
         .select(*schemas.CALENDAR_PAYLOADS.names)
@@ -32,25 +29,8 @@ def read_price_files(
     Where timeframes share folders, tell them apart with a pattern such as ``*_h1.csv``.
     """
     return (
-        _read_whole(spark, root, schemas.PRICE_FOLDER, file_pattern)
+        read_whole(spark, root, schemas.PRICE_FOLDER, file_pattern)
         .withColumnsRenamed({"id": "file_id", "modified_at": "landed_at", "value": "content"})
         .withColumn("timeframe", F.lit(timeframe))
         .select(*schemas.PRICE_FILES.names)
     )
-
-
-def _read_whole(spark: SparkSession, root: str, keys: tuple[str, ...], pattern: str) -> DataFrame:
-    folder = dict.fromkeys(keys, schemas.TEXT)
-    if not storage.holds(spark, root, *[f"{key}=*" for key in keys], pattern):
-        return no_rows(spark, schemas.schema_of(_WHOLE_FILE, **folder))
-    return (
-        spark.read.schema(schemas.schema_of(value=schemas.TEXT, **folder))
-        .text(root, wholetext=True, pathGlobFilter=pattern)
-        .select(
-            F.xxhash64("_metadata.file_path").alias("id"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            "value",
-            *keys,
-        )
-        .fillna("", list(keys))
-    )

@@ -14,7 +14,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 from ratewake.functions.display import folder_label
 from ratewake.schemas import INSTANT, LONG, TEXT, schema_of
-from ratewake.session import snapshot
+from ratewake.session import broadcast_if_small, snapshot
 from ratewake.sources import staging, storage
 
 # Up to this many folders are named to the scan, which then opens no others.
@@ -191,6 +191,16 @@ def in_folders(stored: DataFrame, folders: DataFrame) -> DataFrame:
     return stored.where(label.isin([row[0] for row in named]))
 
 
+def outside_folders(rows: DataFrame, folders: DataFrame) -> DataFrame:
+    """The rows in none of the distinct ``folders``, as those stand at the time of the call."""
+    # Unlike a label, JSON keeps null keys and keys that hold a slash apart from all others.
+    key = F.to_json(F.array(*[F.col(name).cast(TEXT) for name in folders.columns]))
+    named = folders.select(key).take(MAX_NAMED_FOLDERS + 1)
+    if len(named) > MAX_NAMED_FOLDERS:
+        return rows.join(broadcast_if_small(folders), folders.columns, "left_anti")
+    return rows.where(~key.isin([row[0] for row in named]))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from ratewake.operators.rows import first_per_key
 from ratewake.schemas import BOOLEAN, INSTANT, LONG, TEXT, schema_of
-from ratewake.session import broadcast_if_small
-from ratewake.sources.folders import FolderTable
+from ratewake.sources.folders import FolderTable, outside_folders
 
 
 class LoadLog:
@@ -62,4 +61,4 @@ class LoadLog:
         """The inputs whose typed folder is missing or unfinished at the time of the call."""
         if not self.table.exists():
             return inputs
-        return inputs.join(broadcast_if_small(self.finished_folders()), self._keys, "left_anti")
+        return outside_folders(inputs, self.finished_folders())
