@@ -26,7 +26,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame
     They lie about ``PART_ROWS`` distinct positions apart.
     """
     cuts = broadcast_if_small(
-        rows.where(F.xxhash64(*keys, position) % PART_ROWS == 0)
+        _cut_points(rows, keys, position)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set(position)).alias("cuts"))
         .where(F.size("cuts") >= _MIN_CUTS)
@@ -34,6 +34,15 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame
     return None if cuts.isEmpty() else cuts
 
 
+def task_count(rows: DataFrame, keys: Sequence[str], position: str) -> int:
+    """Enough tasks to give each about ``PART_ROWS`` distinct positions, and every core a task.
+
+    Spark sizes tasks by their compressed bytes, and narrow rows take many times that in a sort.
+    """
+    n_parts = _cut_points(rows, keys, position).select(*keys, position).distinct().count()
+    return max(rows.sparkSession.sparkContext.defaultParallelism, n_parts)
+
+
 def with_part(rows: DataFrame, cuts: DataFrame | None, position: str, name: str) -> DataFrame:
     """Add a column that numbers the parts of a group in order: the cuts at or before each row."""
     if cuts is None:
@@ -47,3 +56,7 @@ def with_part(rows: DataFrame, cuts: DataFrame | None, position: str, name: str)
     part = F.when(F.col("cuts").isNull(), 0).otherwise(searched)
     keys = cuts.drop("cuts").columns
     return rows.join(cuts, keys, "left").select(*rows.columns, part.alias(name))
+
+
+def _cut_points(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    return rows.where(F.xxhash64(*keys, position) % PART_ROWS == 0)

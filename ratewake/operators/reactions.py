@@ -16,23 +16,21 @@ from ratewake.functions.prices import (
     BASIS_POINTS,
     currency_side,
     in_basis_points,
+    pair_currencies,
     pair_legs,
     price_change,
     price_range,
 )
-from ratewake.operators.alignment import (
-    MATCH_KEY,
-    align,
-    candle_side,
-    event_side,
-    per_currency,
-    with_hour,
-)
+from ratewake.operators.alignment import MATCH_KEY, align, candle_side, event_side, with_hour
 from ratewake.operators.bars import hourly_bars
+from ratewake.operators.crowds import task_count
 from ratewake.operators.releases import INDICATOR, current_releases
 from ratewake.operators.rows import top_per_key
 from ratewake.session import broadcast_if_small
 
+# Longer stretches repeat fewer bars at their ends; shorter ones spread over more tasks.
+STRETCH_HOURS = 72
+
 _OUTCOMES = {1: "beat", 0: "inline", -1: "miss"}
 _NEWS_LEVELS = {HIGH: "high", MEDIUM: "medium"}
 
@@ -133,26 +131,17 @@ def window_returns(
         .groupBy(*MATCH_KEY, surprise_sign().alias("sign"))
         .count()
     )
-    # The bars within some hours of a bar are among that many neighbouring rows.
-    in_order = Window.partitionBy("pair").orderBy("hour")
-    steps = range(-hours_before, hours_after + 1)
-    around = F.array(*[F.lead("point", step).over(in_order) for step in steps])
-    bars = per_currency(
-        hourly_bars(candles)
-        .withColumn("point", F.struct("hour", "close"))
-        .withColumn("around", around)
-    )
-    log_return = F.log(F.col("near.close") / F.col("open"))
     weight = F.col("count")
     return (
-        bars.join(broadcast_if_small(news), MATCH_KEY)
-        .withColumn("near", F.explode("around"))
-        .withColumn("offset_hours", (F.col("near.hour") - F.col("hour")).cast("int"))
-        .where(F.col("offset_hours").between(-hours_before, hours_after))
+        _news_and_paths(news, hourly_bars(candles), range(-hours_before, hours_after + 1))
+        .select("currency", "path", F.explode("releases").alias("sign", "count"))
+        .where(weight > 0)
+        .select("currency", "sign", "count", F.inline("path"))
+        .where(F.col("n_pairs") > 0)
         .groupBy("currency", "sign", "offset_hours")
         .agg(
-            F.sum(weight).alias("n_returns"),
-            F.sum(weight * currency_side() * BASIS_POINTS * log_return).alias("total"),
+            F.sum(weight * F.col("n_pairs")).alias("n_returns"),
+            F.sum(weight * BASIS_POINTS * F.col("summed_return")).alias("total"),
         )
         .select(
             "currency",
@@ -164,6 +153,46 @@ def window_returns(
     )
 
 
+def _news_and_paths(news: DataFrame, bars: DataFrame, offsets: range) -> DataFrame:
+    """Per currency and hour: its ``releases`` by sign, and the ``path`` of its pairs' returns.
+
+    The news and bars of a short stretch of time meet in one task, with the bars just outside it.
+    A bar is thus shuffled without its neighbours, and no join is needed however much news there is.
+    """
+
+    def stretch_at(offset: int) -> Column:
+        return F.floor((F.col("hour") - offset) / STRETCH_HOURS)
+
+    def summed(offset: int) -> Column:
+        log_return = F.log(F.col(f"close_{offset}") / F.col("open"))
+        return F.struct(
+            F.lit(offset).alias("offset_hours"),
+            F.count(f"close_{offset}").alias("n_pairs"),
+            F.sum(F.col("side") * log_return).alias("summed_return"),
+        )
+
+    reached = F.sequence(stretch_at(max([0, *offsets])), stretch_at(min([0, *offsets])))
+    # A bar has no currency yet and news has no pair, so the two never share a window.
+    in_order = Window.partitionBy("stretch", "pair", "currency").orderBy("hour")
+    closes = {f"close_{n}": F.first("close").over(in_order.rangeBetween(n, n)) for n in offsets}
+    currencies = F.when(F.col("pair").isNull(), F.array("currency")).otherwise(pair_currencies())
+    counts = [F.sum(F.when(F.col("sign") == sign, F.col("count"))) for sign in _OUTCOMES]
+    return (
+        bars.select("pair", "hour", "open", "close", F.explode(reached).alias("stretch"))
+        .unionByName(news.withColumn("stretch", stretch_at(0)), allowMissingColumns=True)
+        .repartition(task_count(bars, ["pair"], "timestamp"), "stretch")
+        .withColumns(closes)
+        .where(F.col("stretch") == stretch_at(0))
+        .withColumn("currency", F.explode(currencies))
+        .withColumn("side", currency_side())
+        .groupBy("stretch", *MATCH_KEY)
+        .agg(
+            F.map_from_arrays(F.lit(list(_OUTCOMES)), F.array(*counts)).alias("releases"),
+            F.array(*map(summed, offsets)).alias("path"),
+        )
+    )
+
+
 def with_leg_news(bars: DataFrame, news: DataFrame) -> DataFrame:
     """Attach ``news``, unique per currency and hour, to hourly bars as ``base`` and ``quote``.
 

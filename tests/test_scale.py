@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from ratewake import session
 from ratewake.operators import alignment, bars, crowds, monthly, releases, serving, volatility
 from ratewake.operators.price_quality import find_spikes
+from ratewake.operators.reactions import window_returns
 from ratewake.plans import features, features_sql, health, ingestion, markets, reports
+from ratewake.plans.releases_sql import EVENT_WINDOW_RETURNS
 from ratewake.sources.folders import in_folders
 from ratewake.sources.inputs import Inputs
+from tests import tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -188,3 +191,26 @@ def test_a_summary_of_few_but_wide_rows_is_not_broadcast(spark, final_plan, monk
     with settings(spark, NO_BROADCASTS):
         joined = spark.range(10).join(session.broadcast_if_small(wide), "id")
         assert "Broadcast" not in final_plan(joined)
+
+
+def test_returns_are_summed_over_pairs_before_they_meet_the_news(
+    spark, tmp_path, final_plan, monkeypatch
+):
+    # Made-up bars with gaps, and releases, over ten days.
+    times = [f"2024-01-{day:02d} {hour:02d}:00" for day in range(1, 11) for hour in range(24)]
+    candles = [
+        tables.candle(pair, time, 1 + n / 900, 3.0, 0.5, 1 + n * gap % 17 / 50)
+        for pair, gap in {"EURUSD": 5, "GBPUSD": 7, "USDJPY": 11, "USDUSD": 2}.items()
+        for n, time in enumerate(times)
+        if n % gap
+    ]
+    events = [tables.event(n, times[n % len(times)], actual=n % 7 / 2) for n in range(500)]
+    data_dir = tables.write(tmp_path, candles=candles, calendar_events=events)
+    inputs = Inputs(spark, data_dir)
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 0)
+    with settings(spark, NO_BROADCASTS):
+        returns = window_returns(inputs.events, inputs.candles)
+        plan = final_plan(returns)
+        assert_same_rows(returns, run_sql(data_dir, EVENT_WINDOW_RETURNS))
+    above_neighbours = plan[: re.search(r"Window \[.*pair#", plan).start()]
+    assert "Aggregate" in above_neighbours.rpartition("Exchange")[2]
