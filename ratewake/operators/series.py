@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewake.functions.times import WEEK, period_number
-from ratewake.operators.crowds import PART_BITS, find_cuts, with_part
+from ratewake.operators.crowds import PART_BITS, find_cuts, task_count, with_part
 from ratewake.session import snapshot
 
 _SLICE = "_slice"
@@ -61,11 +61,15 @@ def over_neighbours(
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], time: str, length: timedelta) -> DataFrame:
-    """Add slice numbers that rise with time: one per period, or several where it is crowded."""
+    """Add slice numbers that rise with time: one per period, or several where it is crowded.
+
+    The slices are dealt over more tasks as the rows grow, so that a task's sorts stay small.
+    """
     timed = rows.withColumn("_period", period_number(time, length))
     parted = with_part(timed, find_cuts(timed, [*keys, "_period"], time), time, "_part")
     number = F.shiftleft("_period", PART_BITS) + F.col("_part")
-    return parted.select(*rows.columns, number.alias(_SLICE))
+    n_tasks = task_count(rows, keys, time)
+    return parted.select(*rows.columns, number.alias(_SLICE)).repartition(n_tasks, *keys, _SLICE)
 
 
 def with_earlier_spread(

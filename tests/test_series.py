@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ratewake.operators import series
+from ratewake.operators import crowds, series
 from tests.compare import assert_same_rows, rows_of
 
 SLICES = [timedelta(seconds=40), timedelta(hours=1), timedelta(days=9000)]
@@ -74,6 +74,17 @@ def test_smoothing_carries_over_slices_and_runs(points, slice_length, decay):
         assert list(rows["previous_smoothed"]) == previous
 
 
+@pytest.mark.parametrize("n_rows", [12_000, 24_000])
+def test_a_task_smooths_no_more_rows_as_the_series_multiply(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(crowds, "PART_ROWS", 400)
+    rows = spark.range(n_rows).select(
+        F.floor(F.col("id") / 20).alias("key"), F.timestamp_seconds("id").alias("time"), "id"
+    )
+    smoothed = series.with_smoothed(rows, ["key"], "time", F.col("id"), 0.94)
+    tasks = pd.DataFrame(rows_of(smoothed.withColumn("task", F.spark_partition_id())))["task"]
+    assert len(tasks) == n_rows and tasks.value_counts().max() <= 3 * crowds.PART_ROWS
+
+
 def test_positions_equal_a_global_rank(points):
     rows = points.select("key", F.round("value", 1).alias("value"))
     found = series.with_position(
